@@ -84,10 +84,10 @@ def orphans(
     ``missing_circuit`` speaks of a listed race only, so that each gap is reported once.
     """
     races = races.select(FILE_DATE, "race_id", "circuit_id")
-    races = with_match_flag(races, circuits.select(FILE_DATE, "circuit_id"), "has_circuit")
-    checked = lookup(results, races, [FILE_DATE, "race_id"], "left")
-    checked = with_match_flag(checked, drivers.select(FILE_DATE, "driver_id"), "has_driver")
-    checked = with_match_flag(checked, constructors.select(FILE_DATE, "constructor_id"), "has_constructor")
+    races = with_match_flag(races, circuits.select("circuit_id", FILE_DATE), "has_circuit")
+    checked = lookup(results, races, ["race_id", FILE_DATE], "left")
+    checked = with_match_flag(checked, drivers.select("driver_id", FILE_DATE), "has_driver")
+    checked = with_match_flag(checked, constructors.select("constructor_id", FILE_DATE), "has_constructor")
     flags = {
         "missing_race": "has_circuit IS NULL",
         "missing_circuit": "has_circuit IS FALSE",
@@ -106,7 +106,7 @@ def key_violations(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
     def per_race(feed: Feed, records: DataFrame) -> DataFrame:
         keyed, conflicting = has_keys(feed), F.col(CONFLICTING)
         return (
-            collapse_copies(records, [FILE_DATE, *feed.merge_key])
+            collapse_copies(records, [*feed.merge_key, FILE_DATE])
             .groupBy(F.lit(feed.name).alias("feed"), FILE_DATE, "race_id")
             .agg(
                 F.sum(COPIES).alias("rows_read"),

@@ -50,7 +50,7 @@ def full_calendar(races: DataFrame, circuits: DataFrame, season: int) -> DataFra
 
 def circuits_with_races(races: DataFrame, circuits: DataFrame, season: int) -> DataFrame:
     """Every circuit with each of its races of the season, or once with none."""
-    listed = full_calendar(circuits, races, season).where("circuit_known")
+    listed = full_calendar(races, circuits, season).where("circuit_known")
     return listed.select("circuit_id", "race_id", *_CIRCUIT_DETAILS, "race_name", "round")
 
 

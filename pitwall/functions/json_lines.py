@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,13 +25,13 @@ JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 def parse_object(line: Column | str, schema: StructType) -> Column:
     """The line as a struct of ``schema``; null unless it is exactly one valid JSON object.
 
-    The line is parsed as a field of an outer object. The marker behind it is only reached if
-    the line neither breaks off nor goes on after its closing brace.
+    The line is parsed as the first element of an array with a null behind it. That array has two
+    elements only if the line neither breaks off nor goes on after its closing brace.
     """
-    envelope = F.concat(F.lit('{"record":'), _quote_numbers_in_text_fields(line, schema), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, StructType().add("record", schema).add("complete", BooleanType()), STRICT_JSON)
-    # Passing the parsed value through a lambda lets both of its fields be used with one parse.
-    return F.transform(F.array(parsed), lambda outer: F.when(outer["complete"], outer["record"]))[0]
+    pair = F.concat(F.lit("["), _quote_numbers_in_text_fields(line, schema), F.lit(",null]"))
+    parsed = F.from_json(pair, ArrayType(schema), STRICT_JSON)
+    # Passing the parsed value through a lambda lets it be used twice with one parse.
+    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
 
 
 def _quote_numbers_in_text_fields(line: Column | str, schema: StructType) -> Column | str:

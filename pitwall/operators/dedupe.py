@@ -1,4 +1,7 @@
-"""Reduce rows to one per key. Each task reduces its own rows before the shuffle, so a hot key stays small."""
+"""Reduce rows to one per key. Each task reduces its own rows before the shuffle, so a hot key stays small.
+
+Both operators sort by the key, which is fastest if its most varied column comes first.
+"""
 
 from collections.abc import Sequence
 

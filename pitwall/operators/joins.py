@@ -1,12 +1,16 @@
-"""Joins whose hot keys Spark can split. None forces a broadcast; Spark decides from the sizes it sees."""
+"""Joins whose hot keys Spark can split. They leave broadcasting to Spark, which decides from the sizes it sees."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
 
 from pitwall.functions.predicates import all_present, quoted
 
+BROADCAST_BYTES_SETTING = "spark.pitwall.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -38,3 +42,15 @@ def with_match_flag(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 def rows_of_groups(rows: DataFrame, members: DataFrame, group: Sequence[str]) -> DataFrame:
     """Keep all rows of every group that occurs in ``members``. A null names no group."""
     return lookup(rows, members.select(*group).distinct(), group, "left_semi")
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About the size of each row in memory: a word per column and one more, plus its text."""
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, (NumericType, DateType))]
+    lengths = (f"zeroifnull(octet_length(CAST({quoted(name)} AS STRING)))" for name in texts)
+    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths]))
+
+
+def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Tell whether rows of a measured size may be sent to every executor."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -51,8 +51,8 @@ def team_lineup_comparison(spark: SparkSession, archive_dir: str, first: int = 2
 def touched_season_rows(spark: SparkSession, archive_dir: str, file_date: date | None = None) -> DataFrame:
     """All race results of the seasons that a delivery, by default the latest, touched: what standings recompute."""
     tables = DirectTables(spark, archive_dir)
-    rows = materialize(tables.race_results().select("race_id", "driver_id", "race_year", "position", "points", FILE_DATE))
-    return rows_of_touched_seasons(rows, _delivery(tables, file_date))
+    rows = tables.race_results().select("race_id", "driver_id", "race_year", "position", "points", FILE_DATE)
+    return rows_of_touched_seasons(materialize(rows), _delivery(tables, file_date))
 
 
 def standings_movement(spark: SparkSession, archive_dir: str, file_date: date | None = None) -> DataFrame:

@@ -16,17 +16,19 @@ from pitwall.tables.catalog import Database, Table
 from pitwall.tables.layout import Blocks
 from pitwall.warehouse.direct import DirectTables
 from pitwall.warehouse.race_replacement import RaceReplacement
-from pitwall.warehouse.rules import has_keys
+from pitwall.warehouse.rules import ENTRY, has_keys
 
-SEASON_SHEET = ("race_id", "driver_id", "race_name", "circuit_location", "driver_name", "team", "grid", "points", "position")
-EXTRACT_SCHEMA = "race_year INT, race_name STRING, driver_name STRING, team STRING, grid INT, points FLOAT, position INT"
+SEASON_SHEET = (*ENTRY, "race_name", "circuit_location", "driver_name", "team", "grid", "points", "position")
+EXTRACT_SCHEMA = """
+    race_year INT, race_name STRING, driver_name STRING, team STRING, grid INT, points FLOAT, position INT
+"""
 
 
 def overwrite_race_partitions(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load laps so that each delivery replaces all stored rows of the races it has, and no others."""
     archive = Archive(spark, archive_dir)
     layout = [FILE_DATE, race_blocks(archive, LAP_TIMES)]
-    table = Database.scratch(spark).table("lap_times", archive.read(LAP_TIMES).schema, layout)
+    table = Database.scratch(spark).table("lap_times", LAP_TIMES.record_schema, layout)
     for file_date in archive.deliveries(LAP_TIMES):
         changes.replace_groups(table, archive.read(LAP_TIMES, file_date), ["race_id"])
     return table.read()
@@ -45,7 +47,7 @@ def insert_missing_qualifying(spark: SparkSession, archive_dir: str) -> DataFram
     """Load qualifying so that the first delivery of a row stands: late rows are taken, corrections are not."""
     archive = Archive(spark, archive_dir)
     layout = [race_blocks(archive, QUALIFYING)]
-    table = Database.scratch(spark).table("qualifying", archive.read(QUALIFYING).schema, layout)
+    table = Database.scratch(spark).table("qualifying", QUALIFYING.record_schema, layout)
     for file_date in archive.deliveries(QUALIFYING):
         delivered = archive.read(QUALIFYING, file_date).where(has_keys(QUALIFYING)).distinct()
         changes.insert_missing(table, delivered, QUALIFYING.merge_key)

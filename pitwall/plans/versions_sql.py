@@ -71,6 +71,11 @@ ENTRIES_KEPT_BY_PRUNING = f"""
     FROM (SELECT *, unnest([168, 0]) AS retain_hours FROM entries) GROUP BY retain_hours, file_date
 """
 
+CONVERTED_DRIVERS = f"""
+    SELECT unnest(['table', 'folder']) AS source, * EXCLUDE (file_date), 0 AS version, 'insert' AS change
+    FROM ({tables.CURRENT_DRIVERS})
+"""
+
 PIT_STOP_WRITE_LOG = """
     WITH writes AS (
         SELECT 0 AS step, NULL AS file_date, 'create' AS operation, 0 AS rows_added, 0 AS rows_removed

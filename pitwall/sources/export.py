@@ -3,7 +3,7 @@
 The executors write the files, all deliveries in one pass. Files already there are left alone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pitwall.sources.landing import Arrangement, LandingZone
 RECORDS_PER_ARRAY = 25_000
 RECORDS_PER_FILE = 250_000
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -33,14 +35,27 @@ def land_records(zone: LandingZone, feed: Feed, records: DataFrame) -> None:
     writer.partitionBy(FILE_DATE).mode("append").save(zone.path(feed))
 
 
-def land_files(zone: LandingZone, landing_files: DataFrame, feeds: Iterable[Feed] = FEEDS) -> None:
-    """Write the ``content`` of each row of the given feeds as a file of its own, by ``feed`` and ``file_date``."""
+def land_files(zone: LandingZone, landing_files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Write the ``content`` of the given feeds' rows to files, in the folder of their ``feed`` and ``file_date``.
+
+    A text with a header or a JSON array has to be a file of its own. Texts that are nothing but
+    lines are joined, which spares the cluster a great many tiny files.
+    """
     _require_arrangement_by_feed(zone)
-    chosen = landing_files.where(F.col("feed").isin([feed.name for feed in feeds]))
-    # Creating files costs more than their bytes, and one scan task can hold thousands of them.
-    tasks = max(zone.spark.sparkContext.defaultParallelism, int(zone.spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = chosen.repartition(tasks, "file_id").select("content", "feed", FILE_DATE)
-    spread.write.option("maxRecordsPerFile", 1).partitionBy("feed", FILE_DATE).mode("append").text(zone.root)
+    joined = [feed.name for feed in feeds if feed.format in (Format.CSV, Format.JSON_LINES)]
+    separate = [feed.name for feed in feeds if feed.name not in joined]
+
+    def write(rows: DataFrame, **options: int) -> None:
+        texts = rows.select(F.ltrim("content", F.lit(BYTE_ORDER_MARK)).alias("content"), "feed", FILE_DATE)
+        texts.write.options(**options).partitionBy("feed", FILE_DATE).mode("append").text(zone.root)
+
+    if joined:
+        write(landing_files.where(F.col("feed").isin(joined)))
+    if separate:
+        # Creating files costs more than their bytes, and one scan task can hold thousands of them.
+        spark = zone.spark
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write(landing_files.where(F.col("feed").isin(separate)).repartition(tasks, "file_id"), maxRecordsPerFile=1)
 
 
 def _json_arrays(fields: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pitwall.functions.json_lines import STRICT_JSON, parse_object
 from pitwall.functions.text import non_blank_lines
 from pitwall.runtime.frames import literal_frame
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Format
-from pitwall.sources.landing import LandingZone
+from pitwall.sources.landing import SOURCE_LINE, LandingZone
 
 JSON_LINES_FEEDS = [feed for feed in FEEDS if feed.format is Format.JSON_LINES]
 DAMAGED_LINE = "damaged_line"
@@ -64,7 +64,8 @@ def drift_from_declared(inferred: DataFrame) -> DataFrame:
         for feed in JSON_LINES_FEEDS
         for field in feed.schema
     ]
-    declared = literal_frame(inferred.sparkSession, "feed STRING, field STRING, declared_type STRING, kind STRING", fields)
+    schema = "feed STRING, field STRING, declared_type STRING, kind STRING"
+    declared = literal_frame(inferred.sparkSession, schema, fields)
     effect = (
         F.when(F.isnull("kind"), "ignored")
         .when(F.expr("inferred_type = kind OR (inferred_type = 'bigint' AND kind = 'double')"), None)
@@ -76,15 +77,13 @@ def drift_from_declared(inferred: DataFrame) -> DataFrame:
 
 
 def read_inferred(zone: LandingZone, feed: Feed, file_date: date) -> DataFrame:
-    """One delivery of a JSON feed under the schema that Spark infers from all of it.
+    """One delivery of a JSON-lines feed under the schema that Spark infers from all of it.
 
-    Lines that cannot be parsed stay, with their text in ``damaged_line``.
+    A line that is not a JSON object stays as a row of nulls, with its text in ``damaged_line``.
     """
-    options = {**STRICT_JSON, **zone.options(feed), "columnNameOfCorruptRecord": DAMAGED_LINE}
-    records = zone.spark.read.options(**options).json(zone.path(feed, file_date))
-    if DAMAGED_LINE not in records.columns:
-        records = records.withColumn(DAMAGED_LINE, F.lit(None).cast("string"))
-    return records.withColumn(FILE_DATE, F.lit(file_date))
+    schema = zone.spark.read.options(**STRICT_JSON, mode="DROPMALFORMED").json(zone.path(feed, file_date)).schema
+    parsed = zone.read_lines(feed, file_date).withColumn("_record", parse_object(SOURCE_LINE, schema))
+    return parsed.select("_record.*", F.when(F.isnull("_record"), F.col(SOURCE_LINE)).alias(DAMAGED_LINE), FILE_DATE)
 
 
 def _kind_of(declared: DataType) -> str:

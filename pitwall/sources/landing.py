@@ -91,6 +91,10 @@ class LandingZone:
         options = {**self.options(feed), "header": "false"}
         return self._load(self.spark.read, feed, file_date, "csv", schema, options).drop(SOURCE_FILE)
 
+    def read_lines(self, feed: Feed, file_date: date | None = None) -> DataFrame:
+        """The non-blank lines of a feed's files as ``source_line``, with ``file_date`` and ``source_file``."""
+        return self._lines(self.spark.read, feed, file_date)
+
     def stream(self, feed: Feed, bytes_per_batch: int = 1 << 37) -> DataFrame:
         """The feed's records as a stream that picks up each file once."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
@@ -99,12 +103,15 @@ class LandingZone:
 
     def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed, file_date: date | None) -> DataFrame:
         if feed.format is Format.JSON_LINES and not self.lossless:
-            lines = self._load(reader, feed, file_date, "text", StructType().add(SOURCE_LINE, StringType()), {})
-            parsed = lines.where(~is_blank(SOURCE_LINE)).withColumn("_record", parse_object(SOURCE_LINE, feed.schema))
+            parsed = self._lines(reader, feed, file_date).withColumn("_record", parse_object(SOURCE_LINE, feed.schema))
             return feed.to_columns(parsed.select("_record.*", FILE_DATE, SOURCE_FILE, SOURCE_LINE))
         fields = self._load(reader, feed, file_date, feed.format.provider, feed.schema, self.options(feed))
         return feed.to_columns(fields)
 
+    def _lines(self, reader: DataFrameReader | DataStreamReader, feed: Feed, file_date: date | None) -> DataFrame:
+        lines = self._load(reader, feed, file_date, "text", StructType().add(SOURCE_LINE, StringType()), {})
+        return lines.where(~is_blank(SOURCE_LINE))
+
     def _load(
         self,
         reader: DataFrameReader | DataStreamReader,

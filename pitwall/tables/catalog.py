@@ -8,7 +8,6 @@ partitions, which is why the jobs built on these tables can all be run again.
 import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
@@ -31,32 +30,38 @@ class TableLayoutError(ValueError):
     """A stored table is not laid out the way the caller says."""
 
 
-@dataclass(frozen=True)
 class Database:
     """A database whose managed tables lie below ``location``."""
 
-    spark: SparkSession
-    name: str
-    location: str
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark = spark
+        self.name = name
+        self.location = files.absolute(spark, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Database":
         """A new database in the shared scratch space, for work that need not outlive the application."""
         return cls(spark, f"pitwall_{uuid.uuid4().hex}", scratch_folder(spark, "database")).create()
 
+    def exists(self) -> bool:
+        """Tell whether the catalog has this database. One of the same name that lies elsewhere is an error."""
+        if not self.spark.catalog.databaseExists(quoted(self.name)):
+            return False
+        registered = unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri)
+        if files.absolute(self.spark, registered) != self.location:
+            raise ValueError(f"Database {self.name} lies at {registered}, not at {self.location}.")
+        return True
+
     def create(self) -> "Database":
         """Create the database unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION :path", {"path": self.location})
+        if not self.exists():
+            self.spark.sql(f"CREATE DATABASE {quoted(self.name)} LOCATION :path", {"path": self.location})
         return self
 
     def drop(self) -> None:
-        """Drop the database with its tables, provided the catalog's database of this name is the one meant."""
-        if not self.spark.catalog.databaseExists(quoted(self.name)):
-            return
-        registered = unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri)
-        if files.absolute(self.spark, registered) != files.absolute(self.spark, self.location):
-            raise ValueError(f"Database {self.name} lies at {registered}, not at {self.location}.")
-        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
+        """Drop the database, if it exists, with its tables and their data."""
+        if self.exists():
+            self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
 
     def qualify(self, name: str) -> str:
         """The full name of a table or view, ready for use in SQL."""
@@ -90,7 +95,7 @@ class Table:
         self.spark = database.spark
         self.name = database.qualify(name)
         self.layout = Layout(partition_by)
-        self.location = location or f"{database.location}/{name.lower()}"
+        self.location = files.absolute(self.spark, location) if location else f"{database.location}/{name.lower()}"
         self._external = location is not None
         self._schema = None if schema is None else as_schema(schema)
 
@@ -180,9 +185,12 @@ class Table:
         else:
             self._insert(rows, overwrite=True)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for and leave all others alone."""
-        self._insert(rows, overwrite=True)
+    def overwrite_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Replace the partitions that ``rows`` has rows for and leave all others alone.
+
+        Rows that are grouped by partition already can skip the shuffle with ``regroup=False``.
+        """
+        self._insert(rows, overwrite=True, regroup=regroup)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows."""
@@ -217,12 +225,10 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}", values)
 
     def _insert(self, rows: DataFrame, *, overwrite: bool, regroup: bool = True) -> None:
-        rows = self.layout.with_blocks(self.conform(rows))
+        rows = self.conform(rows)
         if overwrite:
             self._require_safe_overwrite()
-        if regroup and self.layout.columns:
-            # Gathers a partition's rows into few files, yet splits a hot partition over many tasks.
-            rows = rows.hint("rebalance", *self.layout.columns)
+        rows = self.layout.with_blocks(self.layout.regrouped(rows) if regroup else rows)
         rows.selectExpr(*map(quoted, self.scan().columns)).write.insertInto(self.name, overwrite)
 
     def _overwrite_with_nothing(self, partition: Partition) -> None:
@@ -272,10 +278,17 @@ class Table:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
         return json.loads(description[0])
 
-    def _partition_clauses(self, partitions: Sequence[Partition]) -> tuple[str, list]:
-        clause = f"PARTITION ({', '.join(f'{quoted(name)} = ?' for name in self.layout.columns)})"
-        values = [None if value is None else str(value) for partition in partitions for value in partition]
-        return ", ".join([clause] * len(partitions)), values
+    def _partition_clauses(self, partitions: Sequence[Partition]) -> tuple[str, dict]:
+        """SQL for the partitions and its parameters. They are named: Spark 4.1 mixes up five or more by position."""
+        values = {}
+
+        def bound(column: str, value: object) -> str:
+            parameter = f"value{len(values)}"
+            values[parameter] = None if value is None else str(value)
+            return f"{quoted(column)} = :{parameter}"
+
+        clauses = [f"PARTITION ({', '.join(map(bound, self.layout.columns, partition))})" for partition in partitions]
+        return ", ".join(clauses), values
 
 
 def _partition_value(level: str, schema: StructType) -> object:

@@ -5,13 +5,14 @@ naming the rows that come, and rewriting just the partitions in which either hap
 partitions reads only the key or condition columns, and only in partitions that the keys can reach.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence, Set
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import as_expression, holds
-from pitwall.operators.joins import lookup, rows_of_groups, with_match_flag
+from pitwall.operators.joins import fits_broadcast, lookup, row_bytes, rows_of_groups, with_match_flag
 from pitwall.operators.merge import MergeRule, merged_rows, require_unique_keys
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.tables.catalog import Table
@@ -19,7 +20,21 @@ from pitwall.tables.layout import Partition
 
 _STALE = "_stale"
 
-BeforeWrite = Callable[[set[Partition]], None]
+
+@dataclass(frozen=True)
+class Changed:
+    """The partitions into which a change puts rows, and those from which it takes rows. No others are written."""
+
+    gaining: Set[Partition] = frozenset()
+    losing: Set[Partition] = frozenset()
+
+
+@dataclass(frozen=True)
+class _Marked:
+    """Whole partitions with the rows to go flagged; ``in_place`` if they come straight from the scan, unshuffled."""
+
+    rows: DataFrame
+    in_place: bool
 
 
 @scratch_scope()
@@ -29,13 +44,13 @@ def upsert(
     keys: Sequence[str],
     *,
     check_keys: bool = True,
-    before_write: BeforeWrite | None = None,
-) -> set[Partition]:
-    """Let each row replace the stored row of its key, or insert it. Returns the partitions written.
+    before_write: Callable[[Changed], None] | None = None,
+) -> Changed:
+    """Let each row replace the stored row of its key, or insert it.
 
     Null or repeated keys are refused before anything is written; a caller that has just made the
-    keys unique can skip that shuffle with ``check_keys=False``. ``before_write`` is told the
-    partitions ahead of any change to stored rows, while it can still be seen where they were.
+    keys unique can skip that shuffle with ``check_keys=False``. ``before_write`` is called ahead
+    of any change to stored rows, while it can still be seen where they were.
     """
     rows = table.conform(rows)
     first_write = table.is_new()
@@ -45,12 +60,12 @@ def upsert(
         require_unique_keys(rows, keys)
     if first_write:
         return _fill(table, rows)
-    return _rewrite(table, _marked(table, rows.select(*keys)), rows, before_write)
+    return _rewrite(table, _mark_keys(table, rows.select(*keys)), rows, before_write)
 
 
 @scratch_scope()
-def merge(table: Table, source: DataFrame, rule: MergeRule, *, check_keys: bool = True) -> set[Partition]:
-    """Update, insert and delete rows as the rule says. Returns the partitions written."""
+def merge(table: Table, source: DataFrame, rule: MergeRule, *, check_keys: bool = True) -> Changed:
+    """Update, insert and delete rows as the rule says. Keys are checked as in :func:`upsert`."""
     first_write = table.is_new()
     if check_keys or not first_write:
         source = materialize(source)
@@ -58,15 +73,13 @@ def merge(table: Table, source: DataFrame, rule: MergeRule, *, check_keys: bool
         require_unique_keys(source, rule.keys)
     if first_write:
         return _fill(table, merged_rows(table.read().limit(0), source, rule))
-    marked = _marked(table, source.select(*rule.keys))
-    matched = marked.where(_STALE).drop(_STALE, *table.layout.hidden)
+    marked = _mark_keys(table, source.select(*rule.keys))
+    matched = marked.rows.where(_STALE).drop(_STALE, *table.layout.hidden)
     return _rewrite(table, marked, materialize(merged_rows(matched, source, rule)))
 
 
 @scratch_scope()
-def fold_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
-) -> set[Partition]:
+def fold_into(table: Table, rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> Changed:
     """Upsert what ``reduce`` makes of the new rows together with the stored rows of their keys.
 
     ``reduce`` returns one row per key. If neither the order nor the repetition of its input matters
@@ -90,9 +103,7 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 @scratch_scope()
-def replace_groups(
-    table: Table, rows: DataFrame, group: Sequence[str], groups: DataFrame | None = None
-) -> set[Partition]:
+def replace_groups(table: Table, rows: DataFrame, group: Sequence[str], groups: DataFrame | None = None) -> Changed:
     """Replace all stored rows of each group, such as a race, by the group's new rows.
 
     The groups replaced are those in ``rows``, or those in ``groups`` if some are to end up empty.
@@ -102,72 +113,81 @@ def replace_groups(
         return _fill(table, rows)
     rows = materialize(rows)
     replaced = (rows if groups is None else groups).select(*group).distinct()
-    return _rewrite(table, _marked(table, replaced), rows)
+    return _rewrite(table, _mark_keys(table, replaced), rows)
 
 
 @scratch_scope()
-def delete_groups(table: Table, groups: DataFrame) -> set[Partition]:
+def delete_groups(table: Table, groups: DataFrame) -> Changed:
     """Delete all stored rows that equal a row of ``groups`` in its columns. Absent groups are no error."""
-    return _rewrite(table, _marked(table, materialize(groups.distinct())))
+    if table.is_new():
+        return Changed()
+    return _rewrite(table, _mark_keys(table, materialize(groups.distinct())))
 
 
 @scratch_scope()
-def update_where(table: Table, condition: Column | str, values: Mapping[str, Column | str]) -> set[Partition]:
+def update_where(table: Table, condition: Column | str, values: Mapping[str, Column | str]) -> Changed:
     """Set columns where a deterministic condition is true. Every value is computed from the old row."""
-    marked = table.scan().withColumn(_STALE, holds(condition))
-    changed = table.read().where(condition)
-    updated = changed.withColumns({name: as_expression(value) for name, value in values.items()})
-    return _rewrite(table, marked, table.conform(updated))
+    updated = table.read().where(condition).withColumns({name: as_expression(new) for name, new in values.items()})
+    return _rewrite(table, _mark_where(table, condition), table.conform(updated))
 
 
 @scratch_scope()
-def delete_where(table: Table, condition: Column | str) -> set[Partition]:
+def delete_where(table: Table, condition: Column | str) -> Changed:
     """Delete the rows where a deterministic condition is true; where it is null they stay."""
-    return _rewrite(table, table.scan().withColumn(_STALE, holds(condition)))
+    return _rewrite(table, _mark_where(table, condition))
 
 
-def _marked(table: Table, keys: DataFrame) -> DataFrame:
-    """The rows of all partitions that can hold one of the distinct keys, flagged if they have one."""
-    return with_match_flag(table.scan_near(keys, keys.columns), keys, _STALE)
+def _mark_where(table: Table, condition: Column | str) -> _Marked:
+    return _Marked(table.scan().withColumn(_STALE, holds(condition)), in_place=True)
 
 
-def _fill(table: Table, rows: DataFrame) -> set[Partition]:
-    if not table.layout.columns:
-        table.append(rows)
-        return {()}
-    table.overwrite_partitions(rows)
-    return table.partitions()
+def _mark_keys(table: Table, keys: DataFrame) -> _Marked:
+    """Flag the rows that have one of the distinct keys, in all partitions that can hold one.
 
+    The pass that finds those partitions also measures the keys. If they are few enough to
+    broadcast, the stored rows are not shuffled at all.
+    """
+    reachable = table.layout.fixed_by(keys.columns)
+    sizes = reachable.with_blocks(keys).groupBy(*reachable.columns).agg(F.sum(row_bytes(keys))).collect()
+    candidates = table.scan().where(reachable.selects([size[:-1] for size in sizes]))
+    few = fits_broadcast(table.spark, sum(size[-1] or 0 for size in sizes))
+    return _Marked(with_match_flag(candidates, F.broadcast(keys) if few else keys, _STALE), in_place=few)
 
-def _rewrite(
-    table: Table, marked: DataFrame, added: DataFrame | None = None, before_write: BeforeWrite | None = None
-) -> set[Partition]:
-    """Take out the flagged rows of ``marked``, which holds whole partitions, and put in ``added``."""
-    layout = table.layout
 
-    def new_content(stored: DataFrame) -> DataFrame:
-        kept = stored.where(f"NOT {_STALE}").drop(_STALE, *layout.hidden)
-        return kept if added is None else kept.unionByName(added)
+def _fill(table: Table, rows: DataFrame) -> Changed:
+    table.replace(rows)
+    return Changed(gaining=table.partitions() if table.layout.columns else {()})
 
-    touched, emptied = _affected_partitions(table, marked, added) if layout.columns else ({()}, set())
+
+def _rewrite(
+    table: Table, marked: _Marked, added: DataFrame | None = None, before_write: Callable[[Changed], None] | None = None
+) -> Changed:
+    """Take out the flagged rows and put in ``added``."""
+    layout = table.layout
+    changed, emptied = _effect(table, marked.rows, added)
     if before_write:
-        before_write(touched)
-    if not layout.columns:
-        table.replace(materialize(new_content(marked)))
-    elif touched - emptied:
-        table.overwrite_partitions(new_content(marked.where(layout.selects(touched - emptied))))
+        before_write(changed)
+    rewritten = (changed.gaining | changed.losing) - emptied
+    if rewritten:
+        rows = marked.rows.where(layout.selects(rewritten) & ~F.col(_STALE)).drop(_STALE, *layout.hidden)
+        if added is not None:
+            rows = rows.unionByName(layout.regrouped(added) if marked.in_place else added)
+        if layout.columns:
+            table.overwrite_partitions(rows, regroup=not marked.in_place)
+        else:
+            table.replace(materialize(rows))
     table.drop_partitions(emptied)
-    return touched
+    return changed
 
 
-def _affected_partitions(
-    table: Table, marked: DataFrame, added: DataFrame | None
-) -> tuple[set[Partition], set[Partition]]:
-    """The partitions that lose or gain a row, and those of them that end up with none."""
+def _effect(table: Table, marked: DataFrame, added: DataFrame | None) -> tuple[Changed, set[Partition]]:
+    """The partitions that a change affects, and those of them that it leaves without a row."""
     columns = table.layout.columns
-    effects = marked.select(*columns, F.col(_STALE).alias("_changes"), (~F.col(_STALE)).alias("_fills"))
+    events = marked.select(*columns, F.when(F.col(_STALE), "loses").otherwise("keeps"))
     if added is not None:
-        effects = effects.union(table.layout.with_blocks(added).select(*columns, F.lit(True), F.lit(True)))
-    outcome = effects.groupBy(*columns).agg(F.bool_or("_fills"), F.bool_or("_changes").alias("_changes"))
-    filled = {tuple(partition): fills for *partition, fills, _ in outcome.where("_changes").collect()}
-    return set(filled), {partition for partition, fills in filled.items() if not fills}
+        events = events.union(table.layout.with_blocks(added).select(*columns, F.lit("gains")))
+    partitions = {"gains": set(), "loses": set(), "keeps": set()}
+    for *partition, event in events.distinct().collect():
+        partitions[event].add(tuple(partition))
+    emptied = partitions["loses"] - partitions["keeps"] - partitions["gains"] if columns else set()
+    return Changed(partitions["gains"], partitions["loses"]), emptied

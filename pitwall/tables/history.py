@@ -94,13 +94,17 @@ class VersionedTable:
 
     def delete_where(self, condition: Column | str, at: datetime | None = None, label: str | None = None) -> int:
         """Delete the current rows for which the condition is true."""
-        return self._write("delete", lambda _: self.read().where(condition).withColumn(CHANGE, F.lit(DELETE)), at, label)
+
+        def entries(latest: int) -> DataFrame:
+            return self.read(latest).where(condition).withColumn(CHANGE, F.lit(DELETE))
+
+        return self._write("delete", entries, at, label)
 
     def restore_deleted(self, version: int, at: datetime | None = None, label: str | None = None) -> int:
         """Insert again the rows of an earlier version whose keys are now absent. Current rows stay as they are."""
 
-        def entries(_: int) -> DataFrame:
-            gone = lookup(self.read(version), self.read().select(*self.keys), self.keys, "left_anti")
+        def entries(latest: int) -> DataFrame:
+            gone = lookup(self.read(version), self.read(latest).select(*self.keys), self.keys, "left_anti")
             return gone.withColumn(CHANGE, F.lit(INSERT))
 
         return self._write("restore", entries, at, label)

@@ -13,9 +13,11 @@ from pitwall.functions.predicates import any_of, is_among, quoted
 Partition = tuple
 """The values of a table's partition columns, in their order."""
 
-ROWS_PER_BLOCK = 10_000_000
-FEWEST_BLOCKS = 8
+ROWS_IN_ONE_BLOCK = 10_000
 MOST_BLOCKS = 4096
+# Shuffle partitions are offered well in excess of the folders, so that few folders have to share one.
+SHUFFLE_PARTITIONS_PER_BLOCK = 4
+FEWEST_SHUFFLE_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,9 @@ class Blocks:
 
     @classmethod
     def fitted_to(cls, rows: DataFrame, column: str) -> "Blocks":
-        """Choose as many blocks as the rows can fill, wide enough to go round the ids about once."""
+        """Blocks that cover the ids about once. Their number and their size both grow with the root of the rows."""
         size, ids = rows.agg(F.count("*"), F.approx_count_distinct(column)).first()
-        count = min(max(math.ceil(size / ROWS_PER_BLOCK), FEWEST_BLOCKS), MOST_BLOCKS)
+        count = min(max(math.isqrt(size // ROWS_IN_ONE_BLOCK), 1), MOST_BLOCKS)
         return cls(column, count, max(math.ceil(ids / count), 1))
 
     @property
@@ -57,18 +59,28 @@ class Layout:
         self.hidden = [blocks.name for blocks in self.blocks]
 
     def fixed_by(self, keys: Sequence[str]) -> "Layout":
-        """The part of the layout that follows from the key columns alone."""
+        """The part of the layout that follows from the given columns alone."""
         return Layout([part for part in self.parts if (part.column if isinstance(part, Blocks) else part) in keys])
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({blocks.name: blocks.number() for blocks in self.blocks}) if self.blocks else rows
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together so that they make few files, yet split a hot one over many tasks."""
+        if not self.columns:
+            return rows
+        wanted = SHUFFLE_PARTITIONS_PER_BLOCK * math.prod(blocks.count for blocks in self.blocks)
+        together = self.with_blocks(rows).hint("rebalance", max(wanted, FEWEST_SHUFFLE_PARTITIONS), *self.columns)
+        return together.drop(*self.hidden)
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong in: one value per folder, however many rows there are."""
         return {tuple(row) for row in self.with_blocks(rows).select(*self.columns).distinct().collect()}
 
     def selects(self, partitions: Collection[Partition]) -> Column:
         """A condition of literals that is true in the given partitions, so that a scan skips all others."""
+        if not self.columns:
+            return F.lit(bool(partitions))
         *outer, inner = self.columns
         by_parent = defaultdict(list)
         for *parent, value in partitions:

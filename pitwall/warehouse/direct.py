@@ -86,7 +86,7 @@ def _accepted(feed: Feed, records: DataFrame) -> DataFrame:
     if feed is RESULTS:
         return rules.processed_shape(feed, rules.one_result_per_entry(records))
     rows = rules.processed_shape(feed, records.where(rules.has_keys(feed)))
-    identity = [FILE_DATE, *feed.identity]
+    identity = [*feed.identity, FILE_DATE]
     if not feed.merge_key:
         return rows.dropDuplicates(identity)
     return collapse_copies(rows, identity).where(f"NOT {CONFLICTING}").drop(COPIES, CONFLICTING)

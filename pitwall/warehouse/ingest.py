@@ -6,17 +6,17 @@ incremental feeds are upserted, so loading a delivery again changes only ``inges
 """
 
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.predicates import all_present
 from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies
 from pitwall.operators.joins import with_match_flag
 from pitwall.runtime.concurrency import run_together
-from pitwall.runtime.frames import literal_frame
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.sources.feeds import FEEDS, FILE_DATE, RESULTS, Feed, Source
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
@@ -30,13 +30,12 @@ CONFLICTING_KEY = "conflicting_key"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. ``rows_read`` and ``rows_refused`` count repeats; ``rows_stored`` is the table's new size."""
+    """How many records one load read and how many of them it refused, repeats included."""
 
     feed: str
     file_date: date
     rows_read: int
     rows_refused: int
-    rows_stored: int
 
 
 def load_delivery(
@@ -56,31 +55,30 @@ def load_feed(warehouse: Warehouse, source: Source, feed: Feed, data_source: str
     """Load one feed of one delivery. The last write wins, whatever the dates of the deliveries."""
     records = source.read(feed, file_date, origin=True)
     verdicts = materialize(collapse_copies(records.select(*feed.columns), feed.identity))
+    if not feed.merge_key and verdicts.isEmpty() and file_date not in source.deliveries(feed):
+        raise FileNotFoundError(f"No {feed.name} were delivered on {file_date}; loading would empty their table.")
     accepted = rules.has_keys(feed) & ~F.col(CONFLICTING)
 
-    def store_accepted() -> int:
+    def store_accepted() -> None:
         rows = verdicts.where(accepted).select(*feed.columns, F.lit(file_date).alias(FILE_DATE))
-        return _store(warehouse, feed, rows, data_source)
+        _store(warehouse, feed, rows, data_source)
 
-    def set_aside_refused() -> tuple[int, int]:
-        read, refused = verdicts.agg(F.sum(COPIES), F.sum(F.when(~accepted, F.col(COPIES)))).first()
+    @scratch_scope()
+    def set_aside_refused() -> LoadReport:
+        totals = (F.sum(COPIES), F.sum(F.when(~accepted, F.col(COPIES))), F.bool_or(_is_conflict(feed)))
+        read, refused, conflicts = verdicts.agg(*totals).first()
         if refused:
-            warehouse.quarantine(feed).put({FILE_DATE: file_date}, _refused_records(feed, records, verdicts))
+            rows = _refused_records(feed, records, verdicts if conflicts else None)
+            warehouse.quarantine(feed).put({FILE_DATE: file_date}, rows)
         else:
             warehouse.quarantine(feed).clear({FILE_DATE: file_date})
-        return read or 0, refused or 0
+        return LoadReport(feed.name, file_date, read or 0, refused or 0)
 
-    stored, (read, refused) = run_together(warehouse.spark, [store_accepted, set_aside_refused])
-    return LoadReport(feed.name, file_date, read, refused, stored)
+    _, report = run_together(warehouse.spark, [store_accepted, set_aside_refused])
+    return report
 
 
-def reports_frame(spark: SparkSession, reports: Iterable[LoadReport]) -> DataFrame:
-    """Load reports as a DataFrame."""
-    schema = "feed STRING, file_date DATE, rows_read BIGINT, rows_refused BIGINT, rows_stored BIGINT"
-    return literal_frame(spark, schema, [astuple(report) for report in reports])
-
-
-def _store(warehouse: Warehouse, feed: Feed, records: DataFrame, data_source: str) -> int:
+def _store(warehouse: Warehouse, feed: Feed, records: DataFrame, data_source: str) -> None:
     if feed is RESULTS:
         records = rules.one_result_per_entry(records)
     rows = rules.with_lineage(rules.processed_shape(feed, records), data_source)
@@ -89,12 +87,19 @@ def _store(warehouse: Warehouse, feed: Feed, records: DataFrame, data_source: st
         upsert(table, rows, feed.merge_key, check_keys=False)
     else:
         table.replace(rows)
-    return table.scan().count()
 
 
-def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    flagged = with_match_flag(records, verdicts.where(CONFLICTING).select(*feed.identity), CONFLICTING)
-    reason = F.when(~rules.has_keys(feed), NULL_KEY).when(F.col(CONFLICTING), CONFLICTING_KEY)
+def _is_conflict(feed: Feed) -> Column:
+    return F.col(CONFLICTING) & all_present(feed.identity)
+
+
+def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """Read the delivery again for the records behind the refusals. Without conflicts that is a plain filter."""
+    reason = F.when(~rules.has_keys(feed), NULL_KEY)
+    if verdicts is not None:
+        conflicts = materialize(verdicts.where(_is_conflict(feed)).select(*feed.identity))
+        records = with_match_flag(records, conflicts, CONFLICTING)
+        reason = reason.when(F.col(CONFLICTING), CONFLICTING_KEY)
     unknown_origin = {name: F.lit(None) for name in (SOURCE_FILE, SOURCE_LINE) if name not in records.columns}
-    refused = flagged.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL")
+    refused = records.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL")
     return refused.drop(CONFLICTING).hint("rebalance")

@@ -20,12 +20,12 @@ class Stage(Enum):
 
 
 class Progress:
-    """Two small tables in the processed layer: the stages each delivery has passed, and the seasons it touched."""
+    """Two small tables in the processed layer: the stages each delivery has passed, and the seasons it vacated."""
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         self._stages = warehouse.processed.table("delivery_stages", _STAGES_SCHEMA, [FILE_DATE, "stage"])
-        self._seasons = warehouse.processed.table("delivery_seasons", _SEASONS_SCHEMA, [FILE_DATE])
+        self._seasons = warehouse.processed.table("vacated_seasons", _SEASONS_SCHEMA, [FILE_DATE])
 
     def passed(self, stage: Stage) -> set[date]:
         """The deliveries that have passed a stage."""
@@ -35,14 +35,14 @@ class Progress:
         entry = literal_frame(self._spark, _STAGES_SCHEMA, [(file_date, stage.value, datetime.now(timezone.utc))])
         self._stages.put({FILE_DATE: file_date, "stage": stage.value}, entry)
 
-    def touched_seasons(self, file_date: date) -> set[int]:
-        """The seasons in which the delivery added, changed or removed race results."""
+    def vacated_seasons(self, file_date: date) -> set[int]:
+        """The seasons that lost race results to the delivery without getting any from it."""
         if (file_date,) not in self._seasons.partitions():
             return set()
         return {row.race_year for row in self._seasons.read().where(F.col(FILE_DATE) == file_date).collect()}
 
-    def add_touched_seasons(self, file_date: date, seasons: Set[int]) -> None:
-        known = self.touched_seasons(file_date)
+    def add_vacated_seasons(self, file_date: date, seasons: Set[int]) -> None:
+        known = self.vacated_seasons(file_date)
         if not seasons <= known:
             rows = [(file_date, season) for season in sorted(known | seasons)]
             self._seasons.overwrite_partitions(literal_frame(self._spark, _SEASONS_SCHEMA, rows))

@@ -19,7 +19,7 @@ from pitwall.operators.merge import MergeRule, from_source
 from pitwall.runtime.concurrency import run_together
 from pitwall.sources.feeds import FILE_DATE
 from pitwall.tables.catalog import Table
-from pitwall.tables.changes import merge, upsert
+from pitwall.tables.changes import Changed, merge, upsert
 from pitwall.tables.layout import Partition
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
 from pitwall.warehouse.progress import Progress
@@ -33,8 +33,8 @@ def publish_delivery(warehouse: Warehouse, file_date: date, tables: Collection[s
     standings = [name for name in STANDINGS if name in tables]
 
     def results_then_standings() -> None:
-        refresh_race_results(warehouse, file_date)
-        run_together(warehouse.spark, (partial(refresh_standings, warehouse, name, file_date) for name in standings))
+        seasons = refresh_race_results(warehouse, file_date)
+        run_together(warehouse.spark, (partial(refresh_standings, warehouse, name, seasons) for name in standings))
 
     jobs = [results_then_standings] if standings or "race_results" in tables else []
     if "calculated_race_results" in tables:
@@ -42,21 +42,22 @@ def publish_delivery(warehouse: Warehouse, file_date: date, tables: Collection[s
     run_together(warehouse.spark, jobs)
 
 
-def refresh_race_results(warehouse: Warehouse, file_date: date) -> None:
-    """Widen the results that the delivery wrote and upsert them by race and driver."""
+def refresh_race_results(warehouse: Warehouse, file_date: date) -> set[int]:
+    """Widen the results that the delivery wrote, upsert them by race and driver, and return the seasons touched."""
     inputs = _written_by(warehouse, file_date, "results", "races", "circuits", "drivers", "constructors")
     rows = widen_results(*inputs).withColumn("created_date", F.current_timestamp())
+    progress = Progress(warehouse)
 
-    def note_seasons(partitions: set[Partition]) -> None:
-        Progress(warehouse).add_touched_seasons(file_date, {season for season, _ in partitions} - {None})
+    def note_vacated_seasons(changed: Changed) -> None:
+        # Once a race has moved to another season, a repeated run could no longer tell which one it left.
+        progress.add_vacated_seasons(file_date, _seasons(changed.losing) - _seasons(changed.gaining))
 
-    # A race can move to another season. The one it leaves is noted before the move erases the evidence.
-    note_seasons(upsert(warehouse.table("race_results"), rows, ENTRY, check_keys=False, before_write=note_seasons))
+    changed = upsert(warehouse.table("race_results"), rows, ENTRY, check_keys=False, before_write=note_vacated_seasons)
+    return _seasons(changed.gaining) | progress.vacated_seasons(file_date)
 
 
-def refresh_standings(warehouse: Warehouse, name: str, file_date: date) -> None:
-    """Recompute, from all of their rows, the seasons whose race results the delivery changed."""
-    seasons = Progress(warehouse).touched_seasons(file_date)
+def refresh_standings(warehouse: Warehouse, name: str, seasons: Collection[int]) -> None:
+    """Recompute some seasons of ``driver_standings`` or ``constructor_standings`` from all of their race results."""
     store_standings(warehouse.table(name), warehouse.read("race_results"), STANDINGS[name], seasons)
 
 
@@ -70,9 +71,11 @@ def refresh_scores(warehouse: Warehouse, file_date: date, clock: Column | None =
     clock = F.lit(midnight_utc(file_date)) if clock is None else clock
     scored = score_results(*_written_by(warehouse, file_date, "results", "races", "drivers", "constructors"))
     outcome = {**from_source("position", "calculated_points"), "points": whole_points("source.points")}
+    # A row that this very delivery inserted in an earlier attempt has not been updated.
+    updated = F.when(F.col("target.created_date") == clock, F.col("target.updated_date")).otherwise(clock)
     rule = MergeRule(
         keys=ENTRY,
-        update={**outcome, "updated_date": clock},
+        update={**outcome, "updated_date": updated},
         insert={**outcome, **from_source("race_year", "driver_name", "team_name"), "created_date": clock},
         remove=~holds(is_top_ten("source.position")),
     )
@@ -87,5 +90,9 @@ def build_scores(
     return table.create(scored.drop("driver_id", FILE_DATE))
 
 
+def _seasons(partitions: Collection[Partition]) -> set[int]:
+    return {season for season, _ in partitions if season is not None}
+
+
 def _written_by(warehouse: Warehouse, file_date: date, *names: str) -> list[DataFrame]:
     return [warehouse.read(name).where(F.col(FILE_DATE) == file_date) for name in names]

@@ -25,7 +25,7 @@ def has_keys(feed: Feed) -> Column:
 
 def one_result_per_entry(results: DataFrame) -> DataFrame:
     """Of the results that a delivery has for one race and driver, keep the one with the lowest id."""
-    return first_per_key(results.where(has_keys(RESULTS)), [FILE_DATE, *ENTRY], "result_id")
+    return first_per_key(results.where(has_keys(RESULTS)), [*ENTRY, FILE_DATE], "result_id")
 
 
 def latest_per_entry(records: DataFrame, record_id: str) -> DataFrame:
@@ -58,7 +58,7 @@ def widen_results(
     A result drops out if any of the four is not listed.
     """
     towns = circuits.selectExpr(FILE_DATE, "circuit_id", "location AS circuit_location")
-    races = lookup(races, towns, [FILE_DATE, "circuit_id"])
+    races = lookup(races, towns, ["circuit_id", FILE_DATE])
     details = ["name AS race_name", "race_timestamp AS race_date", "circuit_location"]
     races = races.selectExpr(FILE_DATE, "race_id", "race_year", *details)
     return _with_names(results, races, drivers, constructors, [FILE_DATE]).selectExpr(
@@ -95,5 +95,5 @@ def _with_names(
         "constructor_id": constructors.selectExpr(*scope, "constructor_id", "name AS team_name"),
     }
     for key, dimension in dimensions.items():
-        results = lookup(results, dimension, [*scope, key])
+        results = lookup(results, dimension, [key, *scope])
     return results
