@@ -1 +1,4 @@
-"""Reports, checks and models. Each takes DataFrames, so it runs on stored tables and on an archive alike."""
+"""Reports, checks and models. Each takes DataFrames, so it runs on stored tables and on an archive alike.
+
+Every sort ends in columns that tell the rows apart. Spark would otherwise send all tied rows to one task.
+"""

@@ -23,6 +23,7 @@ class Contenders:
     top: int
 
 
+# The customary thresholds. A team has two cars, so it needs twice as many finishes.
 DRIVERS = Contenders("driver_name", "driver_rank", min_races=50, top=10)
 TEAMS = Contenders("team_name", "team_rank", min_races=100, top=5)
 
@@ -31,25 +32,27 @@ def dominant(scores: DataFrame, who: Contenders, years: tuple[int, int] | None =
     """The contenders of all time or of a span of years, both ends included, best average first."""
     if years:
         scores = scores.where(F.col("race_year").between(*years))
-    return _established(_measures(scores, who.name), who).orderBy(F.desc("avg_points"))
+    return _established(_measures(scores, who.name), who).orderBy(F.desc("avg_points"), who.name)
 
 
 def ranking(scores: DataFrame, who: Contenders) -> DataFrame:
     """The all-time rank of each contender. Those with too few finishes take up no rank."""
     established = _established(_measures(scores, who.name), who)
-    return with_rank(established, [], [descending("avg_points")], who.rank).orderBy(who.rank)
+    return with_rank(established, [], [descending("avg_points")], who.rank).orderBy(who.rank, who.name)
 
 
-def trend_of_best(scores: DataFrame, who: Contenders) -> DataFrame:
-    """Year by year, the measures of those at the top of the all-time ranking, ties included.
+def trend_of_best(scores: DataFrame, who: Contenders, *, by_year: bool = False) -> DataFrame:
+    """The yearly measures of those at the top of the all-time ranking, ties included.
 
+    The best averages come first: of all, or with ``by_year`` within each year.
     The unnamed contender can hold a place at the top but is not reported.
     """
     yearly = materialize(_measures(scores, "race_year", who.name))
     races, points = F.sum("total_races"), F.sum("total_points")
     overall = yearly.groupBy(who.name).agg(races.alias("total_races"), (points / races).alias("avg_points"))
     best = top_with_ties(_established(overall, who), "avg_points", who.top)
-    return lookup(yearly, best.select(who.name), [who.name], "left_semi")
+    order = ["race_year", F.desc("avg_points")] if by_year else [F.desc("avg_points"), "race_year"]
+    return lookup(yearly, best.select(who.name), [who.name], "left_semi").orderBy(*order, who.name)
 
 
 def _measures(scores: DataFrame, *by: str) -> DataFrame:

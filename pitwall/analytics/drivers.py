@@ -21,7 +21,7 @@ def of_nationalities(drivers: DataFrame, born_from: Mapping[str, date | None]) -
         is_national = F.col("nationality") == nationality
         wanted.append(is_national if earliest is None else is_national & (F.col("dob") >= earliest))
     found = drivers.where(any_of(wanted)).selectExpr("driver_id", "name", "nationality", "dob AS date_of_birth")
-    return found.orderBy(F.asc_nulls_first("date_of_birth"))
+    return found.orderBy(F.asc_nulls_first("date_of_birth"), "driver_id")
 
 
 def display_fields(drivers: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def youngest(drivers: DataFrame) -> DataFrame:
 def age_rank(drivers: DataFrame) -> DataFrame:
     """Rank each nationality from youngest to oldest; unknown dates of birth tie in last place."""
     people = drivers.select("driver_id", "nationality", "name", "dob")
-    return with_rank(people, ["nationality"], [descending("dob")], "age_rank").orderBy("nationality", "age_rank")
+    ranked = with_rank(people, ["nationality"], [descending("dob")], "age_rank")
+    return ranked.orderBy("nationality", "age_rank", "driver_id")
 
 
 def numbered_list(drivers: DataFrame) -> DataFrame:
@@ -65,4 +66,4 @@ def number_groups(drivers: DataFrame, large_above: int = LARGE_GROUP) -> DataFra
     """How many drivers share each nationality and personal number. The number itself is not shown."""
     groups = drivers.groupBy("nationality", "number").agg(F.count("*").alias("driver_count"))
     is_large = (F.col("driver_count") > large_above).alias("is_large")
-    return groups.select("nationality", "driver_count", is_large).orderBy("nationality")
+    return groups.orderBy("nationality", "number").select("nationality", "driver_count", is_large)

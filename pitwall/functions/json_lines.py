@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,16 +20,44 @@ STRICT_JSON = {
 }
 
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+_KIND_BY_START = {
+    "string": "^s",
+    "boolean": "^[tf]",
+    "struct": r"^\{",
+    "array": r"^\[",
+    "bigint": "^-?[0-9]+$",
+    "double": "^",
+}
 
 
 def parse_object(line: Column | str, schema: StructType) -> Column:
-    """The line as a struct of ``schema``; null unless it is exactly one valid JSON object.
+    """The line as a struct of ``schema``; null unless it is exactly one valid JSON object."""
+    return _parse_whole(_quote_numbers_in_text_fields(line, schema), schema)
+
+
+def field_kinds(line: Column | str) -> Column:
+    """Each top-level ``field`` of the line with the ``kind`` of its value; null unless the line is a valid object.
+
+    The kinds are bigint, double, boolean, struct, array and string, and null for a null. Values are
+    read as text, after a mark has been put at the start of every string so that "1" differs from 1.
+    """
+    marked = F.regexp_replace(line, JSON_STRING, '"s$1"')
+
+    def described(entry: Column) -> Column:
+        kind = F.coalesce(*(F.when(entry["value"].rlike(start), kind) for kind, start in _KIND_BY_START.items()))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
+
+    return F.transform(F.map_entries(_parse_whole(marked, MapType(StringType(), StringType()))), described)
+
+
+def _parse_whole(line: Column | str, kind: DataType) -> Column:
+    """Parse the line as the first element of an array with a null behind it.
 
-    The line is parsed as the first element of an array with a null behind it. That array has two
-    elements only if the line neither breaks off nor goes on after its closing brace.
+    That array has two elements only if the line neither breaks off nor goes on after its closing brace.
     """
-    pair = F.concat(F.lit("["), _quote_numbers_in_text_fields(line, schema), F.lit(",null]"))
-    parsed = F.from_json(pair, ArrayType(schema), STRICT_JSON)
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(kind), STRICT_JSON)
     # Passing the parsed value through a lambda lets it be used twice with one parse.
     return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
 

@@ -1,5 +1,6 @@
 """Joins whose hot keys Spark can split. They leave broadcasting to Spark, which decides from the sizes it sees."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +9,6 @@ from pyspark.sql.types import DateType, NumericType
 
 from pitwall.functions.predicates import all_present, quoted
 
-BROADCAST_BYTES_SETTING = "spark.pitwall.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, match_nulls: bool = False
@@ -52,5 +50,7 @@ def row_bytes(rows: DataFrame) -> Column:
 
 
 def fits_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
-    """Tell whether rows of a measured size may be sent to every executor."""
-    return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    """Tell whether rows of a measured size are within the session's limit for broadcasts."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit.lower()).groups()
+    return measured_bytes <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -1,7 +1,6 @@
 """The dominance reports. Scores run from ten for a win to one for tenth place, in every season alike."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.analytics.dominance import DRIVERS, TEAMS, dominant, ranking, trend_of_best
 from pitwall.tables.views import session_view
@@ -35,9 +34,9 @@ def team_ranking(spark: SparkSession, archive_dir: str, view: str = "team_rankin
 
 def top_driver_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The seasons of the ten best drivers of all time, best first."""
-    return trend_of_best(DirectTables(spark, archive_dir).scores(), DRIVERS).orderBy(F.desc("avg_points"))
+    return trend_of_best(DirectTables(spark, archive_dir).scores(), DRIVERS)
 
 
 def top_team_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The five best teams of all time, season by season."""
-    return trend_of_best(DirectTables(spark, archive_dir).scores(), TEAMS).orderBy("race_year", F.desc("avg_points"))
+    return trend_of_best(DirectTables(spark, archive_dir).scores(), TEAMS, by_year=True)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import checks
 from pitwall.plans.workspace import DATA_SOURCE, pipeline_from_archive, pipeline_from_files
-from pitwall.runtime.concurrency import run_together
-from pitwall.runtime.frames import literal_frame
 from pitwall.sources import feeds
 from pitwall.sources.archive import Archive
 from pitwall.sources.feeds import FILE_DATE, Feed
 from pitwall.warehouse.ingest import LoadReport, load_delivery
 from pitwall.warehouse.pipeline import Pipeline
+from pitwall.warehouse.progress import Progress
 
 
 def ingest_circuits(spark: SparkSession, archive_dir: str, data_source: str = DATA_SOURCE) -> DataFrame:
@@ -58,12 +57,9 @@ def ingest_qualifying(spark: SparkSession, archive_dir: str, data_source: str =
 def ingest_all_feeds(spark: SparkSession, archive_dir: str, data_source: str = DATA_SOURCE) -> DataFrame:
     """Load all eight feeds delivery by delivery, and report the rows each load read and left stored."""
     pipeline = pipeline_from_files(Archive(spark, archive_dir), feeds.FEEDS, data_source=data_source)
-    loads = []
     for file_date in pipeline.deliveries():
-        reports = load_delivery(pipeline.warehouse, pipeline.source, data_source, file_date)
-        sizes = run_together(spark, (pipeline.warehouse.read(report.feed).count for report in reports))
-        loads += [(report.feed, file_date, report.rows_read, size) for report, size in zip(reports, sizes)]
-    return literal_frame(spark, "feed STRING, file_date DATE, rows_read BIGINT, rows_stored BIGINT", loads)
+        pipeline.load(file_date)
+    return Progress(pipeline.warehouse).loads().select("feed", FILE_DATE, "rows_read", "rows_stored")
 
 
 def reload_earlier_delivery(spark: SparkSession, archive_dir: str, file_date: date | None = None) -> DataFrame:

@@ -13,7 +13,10 @@ LANDING_FILES_SCHEMA = "file_id BIGINT, feed STRING, content STRING, file_date D
 
 @dataclass(frozen=True)
 class Archive:
-    """The folder ``root`` holds ``<feed>.parquet`` for each feed, as a file or as a folder of files."""
+    """The folder ``root`` holds ``<feed>.parquet`` for each feed: a file, or a folder best partitioned by date.
+
+    In a feed whose records have an id of their own, those with the same id and date must be exact copies.
+    """
 
     spark: SparkSession
     root: str
@@ -27,6 +30,10 @@ class Archive:
         records = feed.to_columns(self.spark.read.schema(feed.dated_schema).parquet(self._path(feed.name)))
         return records if file_date is None else records.where(F.col(FILE_DATE) == file_date)
 
+    def may_conflict(self, feed: Feed) -> bool:
+        """Only laps and pit stops, which have no id of their own, can."""
+        return len(feed.identity) > 1
+
     def landing_files(self) -> DataFrame:
         """Delivered files that were archived unparsed: one row per file, with its whole text."""
         return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(self._path("landing_files"))

@@ -87,6 +87,9 @@ class Source(Protocol):
         With ``origin``, further columns may say where each record came from.
         """
 
+    def may_conflict(self, feed: Feed) -> bool:
+        """Tell whether a delivery can have differing records of one identity, and not just exact repeats."""
+
 
 def _fields(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])

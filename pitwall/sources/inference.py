@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
-from pitwall.functions.json_lines import STRICT_JSON, parse_object
+from pitwall.functions.json_lines import STRICT_JSON, field_kinds, parse_object
 from pitwall.functions.text import non_blank_lines
 from pitwall.runtime.frames import literal_frame
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Format
@@ -15,16 +15,6 @@ from pitwall.sources.landing import SOURCE_LINE, LandingZone
 JSON_LINES_FEEDS = [feed for feed in FEEDS if feed.format is Format.JSON_LINES]
 DAMAGED_LINE = "damaged_line"
 
-# A variant holds whole numbers beyond 64 bits as decimals of at least 19 digits without a fraction.
-_KIND_OF_VALUE = r"""
-    CASE
-        WHEN type = 'VOID' THEN NULL
-        WHEN type = 'BIGINT' OR type RLIKE '^DECIMAL[(](19|[23][0-9]),0[)]' THEN 'bigint'
-        WHEN type = 'DOUBLE' OR startswith(type, 'DECIMAL') THEN 'double'
-        WHEN type = 'OBJECT' THEN 'struct'
-        ELSE lower(type)
-    END
-"""
 _COMMON_KIND = """
     CASE
         WHEN size(kinds) = 1 THEN kinds[0]
@@ -42,14 +32,8 @@ def infer_field_types(landing_files: DataFrame) -> DataFrame:
     """
     chosen = landing_files.where(F.col("feed").isin([feed.name for feed in JSON_LINES_FEEDS]))
     lines = chosen.select("feed", FILE_DATE, F.explode(non_blank_lines("content")).alias("line"))
-    objects = lines.where(parse_object("line", StructType()).isNotNull())
-    fields = F.explode(F.try_parse_json("line").cast("map<string, variant>")).alias("field", "value")
-    types = (
-        objects.select("feed", FILE_DATE, fields)
-        .select("feed", FILE_DATE, "field", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("type"))
-        .distinct()
-    )
-    kinds = types.groupBy("feed", FILE_DATE, "field").agg(F.collect_set(F.expr(_KIND_OF_VALUE)).alias("kinds"))
+    fields = lines.select("feed", FILE_DATE, F.inline(field_kinds("line"))).distinct()
+    kinds = fields.groupBy("feed", FILE_DATE, "field").agg(F.collect_set("kind").alias("kinds"))
     return kinds.select("feed", FILE_DATE, "field", F.expr(_COMMON_KIND).alias("inferred_type"))
 
 

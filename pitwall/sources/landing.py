@@ -30,9 +30,9 @@ _READ_OPTIONS = {
     "csv": {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"},
     "json": STRICT_JSON,
 }
-# A quoted empty field is only read as empty text if the null marker is something else: here a noncharacter.
+# A quoted empty field is only read as empty text if the null marker is something else: noncharacters.
 _LOSSLESS_OPTIONS = {
-    "csv": {"multiLine": "true", "lineSep": "\n", "nullValue": "\uffff"},
+    "csv": {"multiLine": "true", "lineSep": "\n", "nullValue": "\uffffnull\uffff"},
     "json": {"allowNonNumericNumbers": "true"},
 }
 _FORMAT_OPTIONS = {Format.CSV_WITH_HEADER: {"header": "true"}, Format.JSON_ARRAY: {"multiLine": "true"}}
@@ -85,6 +85,10 @@ class LandingZone:
         records = self._records(self.spark.read, feed, file_date)
         return records if origin else records.drop(SOURCE_FILE, SOURCE_LINE)
 
+    def may_conflict(self, feed: Feed) -> bool:
+        """Files can hold anything."""
+        return True
+
     def read_untyped(self, feed: Feed, file_date: date | None = None) -> DataFrame:
         """A CSV feed's lines as they are, header lines included, in text columns ``c0``, ``c1`` and so on."""
         schema = StructType([StructField(f"c{index}", StringType()) for index in range(len(feed.schema))])

@@ -1,13 +1,17 @@
 """A sink for a stream of lap times."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.timing import lap_totals
 from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies, first_per_key
 from pitwall.operators.joins import lookup
+from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.sources.feeds import FILE_DATE, LAP_TIMES
+from pitwall.streaming.runner import BATCH_ID
 from pitwall.tables.catalog import Database
 from pitwall.tables.changes import fold_into, replace_groups
 from pitwall.tables.layout import Blocks
@@ -36,13 +40,22 @@ class LapTotals:
     def __init__(self, database: Database, race_blocks: Blocks = DEFAULT_RACE_BLOCKS):
         self.table = database.table("lap_totals", LAP_TOTALS_SCHEMA, [race_blocks])
         self.delivered = database.table("delivered_laps", DELIVERED_LAPS_SCHEMA, [FILE_DATE, race_blocks])
+        self.quarantine = database.table("delivered_laps_quarantine", partition_by=[BATCH_ID])
 
-    @scratch_scope()
     def __call__(self, laps: DataFrame, batch_id: int) -> None:
-        keyed = laps.where(has_keys(LAP_TIMES)).withColumn(CONFLICTING, F.lit(False))
-        fold_into(self.delivered, keyed, _DELIVERED_LAP, _one_row_per_delivered_lap)
+        keyed = has_keys(LAP_TIMES)
+        jobs = [
+            partial(self._update, laps.where(keyed)),
+            partial(self.quarantine.put, {BATCH_ID: batch_id}, laps.where(~keyed).hint("rebalance")),
+        ]
+        run_together(self.table.spark, jobs)
+
+    @scratch_scope()
+    def _update(self, laps: DataFrame) -> None:
+        undisputed = laps.withColumn(CONFLICTING, F.lit(False))
+        fold_into(self.delivered, undisputed, _DELIVERED_LAP, _one_row_per_delivered_lap)
 
-        cars = materialize(keyed.select(*ENTRY).distinct())
+        cars = materialize(laps.select(*ENTRY).distinct())
         agreed = self.delivered.scan_near(cars, ENTRY).where(f"NOT {CONFLICTING}")
         counting = first_per_key(lookup(agreed, cars, ENTRY, "left_semi"), LAP_TIMES.merge_key, F.desc(FILE_DATE))
         replace_groups(self.table, lap_totals(counting), ENTRY, cars)

@@ -6,6 +6,7 @@ partitions, which is why the jobs built on these tables can all be run again.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
@@ -25,6 +26,9 @@ from pitwall.tables.layout import Blocks, Layout, Partition
 OVERWRITE_MODE = "partitionOverwriteMode"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Jobs that run side by side may be the first to use the same table, and none must see it half attached.
+_DECLARING = threading.Lock()
+
 
 class TableLayoutError(ValueError):
     """A stored table is not laid out the way the caller says."""
@@ -104,20 +108,9 @@ class Table:
 
     def declare(self, fallback: StructType | None = None) -> "Table":
         """Put the table in the catalog unless it is there, with all partitions in its folder visible."""
-        if self.exists():
-            return self
-        has_files = files.has_entries(self.spark, self.location)
-        found = self._schema_of_files() if has_files else None
-        schema = self._schema or found or fallback
-        if schema is None:
-            raise ValueError(f"{self.name} does not exist and has no declared schema.")
-        own = [field for field in schema.toNullable() if field.name not in self.layout.hidden]
-        columns = StructType(own + [StructField(name, IntegerType()) for name in self.layout.hidden])
-        if found and set(found.names) != set(columns.names):
-            raise TableLayoutError(f"The files in {self.location} have columns {found.names}, not {columns.names}.")
-        self._register(columns, external=self._external or has_files)
-        if has_files and self.layout.columns:
-            self.spark.catalog.recoverPartitions(self.name)
+        with _DECLARING:
+            if not self.exists():
+                self._attach(fallback)
         return self
 
     def drop(self) -> None:
@@ -193,7 +186,10 @@ class Table:
         self._insert(rows, overwrite=True, regroup=regroup)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows."""
+        """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows.
+
+        Finding them reads ``rows`` a second time, so these must be deterministic.
+        """
         emptied = set(partitions) - self.layout.partitions_of(self.conform(rows)) if partitions else set()
         self.overwrite_partitions(rows)
         self.drop_partitions(emptied)
@@ -241,6 +237,20 @@ class Table:
             if None not in partition:
                 raise
 
+    def _attach(self, fallback: StructType | None) -> None:
+        has_files = files.has_entries(self.spark, self.location)
+        found = self._schema_of_files() if has_files else None
+        schema = self._schema or found or fallback
+        if schema is None:
+            raise ValueError(f"{self.name} does not exist and has no declared schema.")
+        own = [field for field in schema.toNullable() if field.name not in self.layout.hidden]
+        columns = StructType(own + [StructField(name, IntegerType()) for name in self.layout.hidden])
+        if found and set(found.names) != set(columns.names):
+            raise TableLayoutError(f"The files in {self.location} have columns {found.names}, not {columns.names}.")
+        self._register(columns, external=self._external or has_files)
+        if has_files and self.layout.columns:
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _register(self, columns: StructType, external: bool) -> None:
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) USING parquet"
         if self.layout.columns:

@@ -62,13 +62,17 @@ class VersionedTable:
         """Start with an empty version 0, unless there is a history already."""
         return self._start(lambda: literal_frame(self._spark, as_schema(schema).toNullable()), "create", at)
 
+    def convert(self, rows: DataFrame, at: datetime | None = None) -> "VersionedTable":
+        """Start with a copy of existing rows as version 0, unless there is a history already."""
+        return self._start(lambda: self._with_checked_keys(rows), "convert", at)
+
     def convert_table(self, name: str, at: datetime | None = None) -> "VersionedTable":
-        """Start with the rows of a plain table as version 0, unless there is a history already."""
-        return self._start(lambda: self._with_checked_keys(self._spark.table(name)), "convert", at)
+        """:meth:`convert` for a plain table of the catalog."""
+        return self.convert(self._spark.table(name), at)
 
     def convert_folder(self, path: str, at: datetime | None = None) -> "VersionedTable":
-        """Start with the rows of a Parquet folder as version 0, unless there is a history already."""
-        return self._start(lambda: self._with_checked_keys(self._spark.read.parquet(path)), "convert", at)
+        """:meth:`convert` for a folder of Parquet files."""
+        return self.convert(self._spark.read.parquet(path), at)
 
     def replace(self, rows: DataFrame, at: datetime | None = None, label: str | None = None) -> int:
         """Make ``rows`` the whole table. Only the keys that differ get an entry."""

@@ -14,6 +14,7 @@ Partition = tuple
 """The values of a table's partition columns, in their order."""
 
 ROWS_IN_ONE_BLOCK = 10_000
+FEWEST_BLOCKS = 2
 MOST_BLOCKS = 4096
 # Shuffle partitions are offered well in excess of the folders, so that few folders have to share one.
 SHUFFLE_PARTITIONS_PER_BLOCK = 4
@@ -37,7 +38,7 @@ class Blocks:
     def fitted_to(cls, rows: DataFrame, column: str) -> "Blocks":
         """Blocks that cover the ids about once. Their number and their size both grow with the root of the rows."""
         size, ids = rows.agg(F.count("*"), F.approx_count_distinct(column)).first()
-        count = min(max(math.isqrt(size // ROWS_IN_ONE_BLOCK), 1), MOST_BLOCKS)
+        count = min(max(math.isqrt(size // ROWS_IN_ONE_BLOCK), FEWEST_BLOCKS), MOST_BLOCKS)
         return cls(column, count, max(math.ceil(ids / count), 1))
 
     @property
@@ -50,7 +51,7 @@ class Blocks:
 
 
 class Layout:
-    """A table's partitioning: columns of its own, and blocks that readers never see."""
+    """A table's partitioning: columns of its own, and blocks, whose columns are added on write and left out on read."""
 
     def __init__(self, parts: Sequence[str | Blocks] = ()):
         self.parts = tuple(parts)

@@ -2,7 +2,6 @@
 
 Loading replays deliveries one after the other. The state that this leads to can also be written as
 a single query over all of them, which costs a few shuffles however many deliveries there are.
-An archive has no differing records under one id and date, except among laps and pit stops.
 """
 
 from collections.abc import Collection
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import holds
 from pitwall.functions.scoring import is_top_ten
-from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies, first_per_key
+from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.joins import rows_of_groups
 from pitwall.sources.archive import Archive
 from pitwall.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, FILE_DATE, QUALIFYING, RACES, RESULTS, Feed
@@ -33,13 +32,13 @@ class DirectTables:
 
     def accepted(self, feed: Feed, file_date: date | None = None) -> DataFrame:
         """The rows that one delivery, or each, writes to the feed's processed table."""
-        return _accepted(feed, self.archive.read(feed, file_date))
+        return self._accepted(feed, self.archive.read(feed, file_date))
 
     def processed(self, feed: Feed) -> DataFrame:
         """The feed's processed table after all deliveries."""
         if feed.merge_key:
             return first_per_key(self.accepted(feed), feed.merge_key, F.desc(FILE_DATE))
-        return _accepted(feed, self.archive.read(feed).where(F.col(FILE_DATE) == self.latest_delivery(feed)))
+        return self._accepted(feed, self.archive.read(feed).where(F.col(FILE_DATE) == self.latest_delivery(feed)))
 
     def latest_results(self) -> DataFrame:
         """One result per race and driver, even where the processed table has several under different ids."""
@@ -56,7 +55,7 @@ class DirectTables:
             listings = self.archive.read(RACES).where(F.col("year").isin(*seasons))
             results = rows_of_groups(results, listings, ["race_id"])
         dimensions = map(self.accepted, (CIRCUITS, DRIVERS, CONSTRUCTORS))
-        return rules.widen_results(_accepted(RESULTS, results), races, *dimensions)
+        return rules.widen_results(self._accepted(RESULTS, results), races, *dimensions)
 
     def race_results(self, seasons: Collection[int] | None = None) -> DataFrame:
         """``race_results`` after all deliveries, or some seasons of it, without ``created_date``.
@@ -81,12 +80,5 @@ class DirectTables:
             *as_inserted, F.max_by("calculated_points", FILE_DATE).alias("calculated_points")
         )
 
-
-def _accepted(feed: Feed, records: DataFrame) -> DataFrame:
-    if feed is RESULTS:
-        return rules.processed_shape(feed, rules.one_result_per_entry(records))
-    rows = rules.processed_shape(feed, records.where(rules.has_keys(feed)))
-    identity = [*feed.identity, FILE_DATE]
-    if not feed.merge_key:
-        return rows.dropDuplicates(identity)
-    return collapse_copies(rows, identity).where(f"NOT {CONFLICTING}").drop(COPIES, CONFLICTING)
+    def _accepted(self, feed: Feed, records: DataFrame) -> DataFrame:
+        return rules.accepted_rows(feed, rules.verdicts(feed, records) if self.archive.may_conflict(feed) else records)

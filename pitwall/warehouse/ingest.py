@@ -10,16 +10,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import all_present
-from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies
+from pitwall.operators.dedupe import CONFLICTING, COPIES
 from pitwall.operators.joins import with_match_flag
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import materialize, scratch_scope
-from pitwall.sources.feeds import FEEDS, FILE_DATE, RESULTS, Feed, Source
+from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Source
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
+from pitwall.tables.catalog import Table
 from pitwall.tables.changes import upsert
 from pitwall.warehouse import rules
 from pitwall.warehouse.layers import Warehouse
@@ -30,12 +31,13 @@ CONFLICTING_KEY = "conflicting_key"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many records one load read and how many of them it refused, repeats included."""
+    """The records that one load read and refused, repeats included, and the size of its table afterwards."""
 
     feed: str
     file_date: date
     rows_read: int
     rows_refused: int
+    rows_stored: int
 
 
 def load_delivery(
@@ -54,52 +56,44 @@ def load_delivery(
 def load_feed(warehouse: Warehouse, source: Source, feed: Feed, data_source: str, file_date: date) -> LoadReport:
     """Load one feed of one delivery. The last write wins, whatever the dates of the deliveries."""
     records = source.read(feed, file_date, origin=True)
-    verdicts = materialize(collapse_copies(records.select(*feed.columns), feed.identity))
-    if not feed.merge_key and verdicts.isEmpty() and file_date not in source.deliveries(feed):
+    if not feed.merge_key and records.isEmpty() and file_date not in source.deliveries(feed):
         raise FileNotFoundError(f"No {feed.name} were delivered on {file_date}; loading would empty their table.")
-    accepted = rules.has_keys(feed) & ~F.col(CONFLICTING)
-
-    def store_accepted() -> None:
-        rows = verdicts.where(accepted).select(*feed.columns, F.lit(file_date).alias(FILE_DATE))
-        _store(warehouse, feed, rows, data_source)
-
-    @scratch_scope()
-    def set_aside_refused() -> LoadReport:
-        totals = (F.sum(COPIES), F.sum(F.when(~accepted, F.col(COPIES))), F.bool_or(_is_conflict(feed)))
-        read, refused, conflicts = verdicts.agg(*totals).first()
-        if refused:
-            rows = _refused_records(feed, records, verdicts if conflicts else None)
-            warehouse.quarantine(feed).put({FILE_DATE: file_date}, rows)
-        else:
-            warehouse.quarantine(feed).clear({FILE_DATE: file_date})
-        return LoadReport(feed.name, file_date, read or 0, refused or 0)
-
-    _, report = run_together(warehouse.spark, [store_accepted, set_aside_refused])
-    return report
-
-
-def _store(warehouse: Warehouse, feed: Feed, records: DataFrame, data_source: str) -> None:
-    if feed is RESULTS:
-        records = rules.one_result_per_entry(records)
-    rows = rules.with_lineage(rules.processed_shape(feed, records), data_source)
-    table = warehouse.table(feed.name)
+    verdicts = materialize(rules.verdicts(feed, records)) if source.may_conflict(feed) else None
+    accepted = rules.accepted_rows(feed, records.select(*feed.columns, FILE_DATE) if verdicts is None else verdicts)
+    jobs = [
+        partial(_store, warehouse.table(feed.name), feed, rules.with_lineage(accepted, data_source)),
+        partial(_set_aside_refused, warehouse.quarantine(feed), feed, file_date, records, verdicts),
+    ]
+    stored, (read, refused) = run_together(warehouse.spark, jobs)
+    return LoadReport(feed.name, file_date, read, refused, stored)
+
+
+def _store(table: Table, feed: Feed, rows: DataFrame) -> int:
     if feed.merge_key:
         upsert(table, rows, feed.merge_key, check_keys=False)
     else:
         table.replace(rows)
+    return table.scan().count()
 
 
-def _is_conflict(feed: Feed) -> Column:
-    return F.col(CONFLICTING) & all_present(feed.identity)
-
-
-def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    """Read the delivery again for the records behind the refusals. Without conflicts that is a plain filter."""
-    reason = F.when(~rules.has_keys(feed), NULL_KEY)
-    if verdicts is not None:
-        conflicts = materialize(verdicts.where(_is_conflict(feed)).select(*feed.identity))
-        records = with_match_flag(records, conflicts, CONFLICTING)
+@scratch_scope()
+def _set_aside_refused(
+    quarantine: Table, feed: Feed, file_date: date, records: DataFrame, verdicts: DataFrame | None
+) -> tuple[int, int]:
+    """Count the records read and refused. Only if any were refused is the delivery read again to fetch them."""
+    tally = records.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}) if verdicts is None else verdicts
+    is_keyless, is_conflict = ~rules.has_keys(feed), F.col(CONFLICTING) & all_present(feed.identity)
+    totals = (F.sum(COPIES), F.sum(F.when(is_keyless | is_conflict, F.col(COPIES))), F.bool_or(is_conflict))
+    read, refused, has_conflicts = tally.agg(*totals).first()
+
+    reason = F.when(is_keyless, NULL_KEY)
+    if has_conflicts:
+        records = with_match_flag(records, materialize(tally.where(is_conflict).select(*feed.identity)), CONFLICTING)
         reason = reason.when(F.col(CONFLICTING), CONFLICTING_KEY)
-    unknown_origin = {name: F.lit(None) for name in (SOURCE_FILE, SOURCE_LINE) if name not in records.columns}
-    refused = records.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL")
-    return refused.drop(CONFLICTING).hint("rebalance")
+    if refused:
+        unknown_origin = {name: F.lit(None) for name in (SOURCE_FILE, SOURCE_LINE) if name not in records.columns}
+        rows = records.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL")
+        quarantine.put({FILE_DATE: file_date}, rows.drop(CONFLICTING).hint("rebalance"))
+    else:
+        quarantine.clear({FILE_DATE: file_date})
+    return read or 0, refused or 0

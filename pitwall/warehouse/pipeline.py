@@ -11,7 +11,7 @@ from pitwall.runtime.concurrency import run_together
 from pitwall.sources.feeds import FEEDS, Feed, Source
 from pitwall.warehouse.ingest import LoadReport, load_delivery
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
-from pitwall.warehouse.progress import Progress, Stage
+from pitwall.warehouse.progress import Progress
 from pitwall.warehouse.publish import publish_delivery
 
 
@@ -48,7 +48,7 @@ class Pipeline:
         the regular run and the way to recover from an interrupted one.
         """
         progress = Progress(self.warehouse)
-        loaded, published = progress.passed(Stage.LOADED), progress.passed(Stage.PUBLISHED)
+        loaded, published = progress.loaded(), progress.published()
         reports = []
         for file_date, feeds in self.deliveries().items():
             if file_date in published or file_date >= before:
@@ -63,13 +63,13 @@ class Pipeline:
     def load(self, file_date: date, feeds: Sequence[Feed] | None = None) -> list[LoadReport]:
         """Load one delivery into the processed layer, whether or not it has been loaded before."""
         reports = load_delivery(self.warehouse, self.source, self.data_source, file_date, feeds)
-        Progress(self.warehouse).mark(file_date, Stage.LOADED)
+        Progress(self.warehouse).mark_loaded(reports)
         return reports
 
     def publish(self, file_date: date) -> None:
         """Refresh the presentation tables from the delivery that was loaded last."""
         publish_delivery(self.warehouse, file_date, self.tables)
-        Progress(self.warehouse).mark(file_date, Stage.PUBLISHED)
+        Progress(self.warehouse).mark_published(file_date)
 
     def rebuild(self) -> list[LoadReport]:
         """Drop both databases with their tables, create them again and replay every delivery."""

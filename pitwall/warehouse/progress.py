@@ -1,48 +1,65 @@
-"""What the warehouse remembers about its own runs, so that an interrupted one can be finished."""
+"""What the warehouse remembers about its own runs: for monitoring, and to finish an interrupted one."""
 
-from collections.abc import Set
+from collections.abc import Iterable, Set
+from dataclasses import astuple
 from datetime import date, datetime, timezone
-from enum import Enum
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.runtime.frames import literal_frame
 from pitwall.sources.feeds import FILE_DATE
+from pitwall.tables.catalog import Table
+from pitwall.warehouse.ingest import LoadReport
 from pitwall.warehouse.layers import Warehouse
 
-_STAGES_SCHEMA = "file_date DATE, stage STRING, finished_at TIMESTAMP"
-_SEASONS_SCHEMA = "file_date DATE, race_year INT"
-
-
-class Stage(Enum):
-    LOADED = "loaded"
-    PUBLISHED = "published"
+_LOADS_SCHEMA = """
+    feed STRING, file_date DATE, rows_read BIGINT, rows_refused BIGINT, rows_stored BIGINT, loaded_at TIMESTAMP
+"""
 
 
 class Progress:
-    """Two small tables in the processed layer: the stages each delivery has passed, and the seasons it vacated."""
+    """Three small tables in the processed layer, each with one partition per delivery."""
 
     def __init__(self, warehouse: Warehouse):
-        self._spark = warehouse.spark
-        self._stages = warehouse.processed.table("delivery_stages", _STAGES_SCHEMA, [FILE_DATE, "stage"])
-        self._seasons = warehouse.processed.table("vacated_seasons", _SEASONS_SCHEMA, [FILE_DATE])
+        layer = warehouse.processed
+        self._loads = layer.table("load_log", _LOADS_SCHEMA, [FILE_DATE])
+        self._publications = layer.table("publish_log", "file_date DATE, published_at TIMESTAMP", [FILE_DATE])
+        self._seasons = layer.table("vacated_seasons", "file_date DATE, race_year INT", [FILE_DATE])
+
+    def loads(self) -> DataFrame:
+        """The report of the last load of each feed and delivery."""
+        return self._loads.read()
 
-    def passed(self, stage: Stage) -> set[date]:
-        """The deliveries that have passed a stage."""
-        return {file_date for file_date, name in self._stages.partitions() if name == stage.value}
+    def loaded(self) -> set[date]:
+        """The deliveries whose loads have all finished."""
+        return _dates(self._loads)
 
-    def mark(self, file_date: date, stage: Stage) -> None:
-        entry = literal_frame(self._spark, _STAGES_SCHEMA, [(file_date, stage.value, datetime.now(timezone.utc))])
-        self._stages.put({FILE_DATE: file_date, "stage": stage.value}, entry)
+    def published(self) -> set[date]:
+        """The deliveries that have reached the presentation layer."""
+        return _dates(self._publications)
 
     def vacated_seasons(self, file_date: date) -> set[int]:
         """The seasons that lost race results to the delivery without getting any from it."""
-        if (file_date,) not in self._seasons.partitions():
+        if file_date not in _dates(self._seasons):
             return set()
         return {row.race_year for row in self._seasons.read().where(F.col(FILE_DATE) == file_date).collect()}
 
+    def mark_loaded(self, reports: Iterable[LoadReport]) -> None:
+        _store(self._loads, [(*astuple(report), datetime.now(timezone.utc)) for report in reports])
+
+    def mark_published(self, file_date: date) -> None:
+        _store(self._publications, [(file_date, datetime.now(timezone.utc))])
+
     def add_vacated_seasons(self, file_date: date, seasons: Set[int]) -> None:
         known = self.vacated_seasons(file_date)
         if not seasons <= known:
-            rows = [(file_date, season) for season in sorted(known | seasons)]
-            self._seasons.overwrite_partitions(literal_frame(self._spark, _SEASONS_SCHEMA, rows))
+            _store(self._seasons, [(file_date, season) for season in sorted(known | seasons)])
+
+
+def _dates(table: Table) -> set[date]:
+    return {file_date for (file_date,) in table.partitions()}
+
+
+def _store(table: Table, rows: list[tuple]) -> None:
+    table.overwrite_partitions(literal_frame(table.spark, table.read().schema, rows), regroup=False)

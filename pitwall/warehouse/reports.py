@@ -9,6 +9,7 @@ from pitwall.analytics import checks, timing
 from pitwall.analytics.dominance import DRIVERS, TEAMS, dominant, ranking, trend_of_best
 from pitwall.sources.feeds import FEEDS
 from pitwall.warehouse.layers import Warehouse
+from pitwall.warehouse.progress import Progress
 from pitwall.warehouse.rules import latest_per_entry
 
 # Each takes the scores, which a caller may first narrow to a span of years.
@@ -17,12 +18,13 @@ SCORE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "dominant-teams": lambda scores: dominant(scores, TEAMS),
     "driver-ranking": lambda scores: ranking(scores, DRIVERS),
     "team-ranking": lambda scores: ranking(scores, TEAMS),
-    "top-driver-trend": lambda scores: trend_of_best(scores, DRIVERS).orderBy(F.desc("avg_points")),
-    "top-team-trend": lambda scores: trend_of_best(scores, TEAMS).orderBy("race_year", F.desc("avg_points")),
+    "top-driver-trend": lambda scores: trend_of_best(scores, DRIVERS),
+    "top-team-trend": lambda scores: trend_of_best(scores, TEAMS, by_year=True),
 }
 
 WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "table-sizes": Warehouse.table_sizes,
+    "loads": lambda stored: Progress(stored).loads().orderBy(F.desc("file_date"), "feed"),
     "refusals": lambda stored: checks.refusals({feed: stored.quarantine(feed).read() for feed in FEEDS}),
     "race-profile": lambda stored: checks.race_profile(stored.read("race_results")),
     "season-profile": lambda stored: checks.season_profile(stored.read("race_results")),

@@ -10,7 +10,7 @@ from pitwall.functions.predicates import all_present
 from pitwall.functions.scoring import finish_score, is_top_ten
 from pitwall.functions.text import joined
 from pitwall.functions.times import start_timestamp
-from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.dedupe import CONFLICTING, collapse_copies, first_per_key
 from pitwall.operators.joins import lookup
 from pitwall.sources.feeds import CIRCUITS, DRIVERS, FILE_DATE, RACES, RESULTS, Feed
 
@@ -23,9 +23,24 @@ def has_keys(feed: Feed) -> Column:
     return all_present(dict.fromkeys([*feed.identity, *feed.merge_key]))
 
 
-def one_result_per_entry(results: DataFrame) -> DataFrame:
-    """Of the results that a delivery has for one race and driver, keep the one with the lowest id."""
-    return first_per_key(results.where(has_keys(RESULTS)), [*ENTRY, FILE_DATE], "result_id")
+def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
+    """One row per identity and delivery, with its number of ``copies`` and whether they are ``conflicting``."""
+    return collapse_copies(records.select(*feed.columns, FILE_DATE), [*feed.identity, FILE_DATE])
+
+
+def accepted_rows(feed: Feed, records: DataFrame) -> DataFrame:
+    """The rows that each delivery writes to the feed's processed table, apart from the lineage of the load.
+
+    ``records`` are the feed's :func:`verdicts`, or its plain records if none of them can conflict.
+    Of the results that a delivery has for one race and driver, the one with the lowest id counts.
+    """
+    judged = CONFLICTING in records.columns
+    if judged:
+        records = records.where(~F.col(CONFLICTING)).select(*feed.columns, FILE_DATE)
+    rows = _processed_shape(feed, records.where(has_keys(feed)))
+    if feed is RESULTS:
+        return first_per_key(rows, [*ENTRY, FILE_DATE], "result_id")
+    return rows if judged else rows.dropDuplicates([*feed.identity, FILE_DATE])
 
 
 def latest_per_entry(records: DataFrame, record_id: str) -> DataFrame:
@@ -33,18 +48,6 @@ def latest_per_entry(records: DataFrame, record_id: str) -> DataFrame:
     return first_per_key(records.where(all_present(ENTRY)), ENTRY, F.desc(FILE_DATE), record_id)
 
 
-def processed_shape(feed: Feed, records: DataFrame) -> DataFrame:
-    """Give a feed's records the columns of its processed table, apart from the lineage of the load."""
-    if feed is CIRCUITS:
-        records = records.withColumnsRenamed({"lat": "latitude", "lng": "longitude", "alt": "altitude"})
-    elif feed is RACES:
-        records = records.withColumn("race_timestamp", start_timestamp("date", "time"))
-        records = records.withColumnRenamed("year", "race_year").drop("date", "time")
-    elif feed is DRIVERS:
-        records = records.withColumn("name", joined("name.forename", " ", "name.surname"))
-    return records.drop("url", "status_id")
-
-
 def with_lineage(rows: DataFrame, data_source: str) -> DataFrame:
     """Stamp rows with who supplied them and the time of the load."""
     return rows.withColumns({"data_source": F.lit(data_source), "ingestion_date": F.current_timestamp()})
@@ -85,6 +88,17 @@ def score_results(
     )
 
 
+def _processed_shape(feed: Feed, records: DataFrame) -> DataFrame:
+    if feed is CIRCUITS:
+        records = records.withColumnsRenamed({"lat": "latitude", "lng": "longitude", "alt": "altitude"})
+    elif feed is RACES:
+        records = records.withColumn("race_timestamp", start_timestamp("date", "time"))
+        records = records.withColumnRenamed("year", "race_year").drop("date", "time")
+    elif feed is DRIVERS:
+        records = records.withColumn("name", joined("name.forename", " ", "name.surname"))
+    return records.drop("url", "status_id")
+
+
 def _with_names(
     results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame, scope: list[str]
 ) -> DataFrame:

@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from pitwall.functions.json_lines import parse_object
+from pitwall.functions.json_lines import field_kinds, parse_object
 from pitwall.functions.predicates import any_of, holds, is_among, quoted
 from pitwall.functions.scoring import finish_score, is_top_ten, whole_points
 from pitwall.functions.text import joined, non_blank_lines, word
@@ -76,3 +76,24 @@ def test_a_mistyped_field_is_null_but_a_broken_line_is_no_record(spark):
         '{"id":9223372036854775808,"gap":"\\u00df"}': (None, "ß", None),
     }
     evaluate(spark, "STRING", parse_object("value", schema), dict.fromkeys(broken) | valid)
+
+
+def test_kinds_follow_from_how_values_are_written(spark):
+    kinds = {
+        "1": "bigint",
+        "-" + "9" * 50: "bigint",
+        "1.0": "double",
+        "1e3": "double",
+        "1e999": "double",
+        '"1"': "string",
+        '"true"': "string",
+        '""': "string",
+        '"' + '\\"\\\\' * 50_000 + '"': "string",
+        "false": "boolean",
+        '{"a":"b"}': "struct",
+        "[]": "array",
+        "null": None,
+    }
+    lines = {f'{{"s\\u00df": {value}, "s\\u00df": {value}}}': ("sß", kind) for value, kind in kinds.items()}
+    first = field_kinds("value")[0].cast("STRUCT<field: STRING, kind: STRING>")
+    evaluate(spark, "STRING", first, lines | {'{"cut":"off': None, '"text"': None})

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import collapse_copies, first_per_key
-from pitwall.operators.joins import lookup, row_bytes, rows_of_groups, with_match_flag
+from pitwall.operators.joins import fits_broadcast, lookup, row_bytes, rows_of_groups, with_match_flag
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, plan_of
 from tests.support.sessions import session_with
@@ -73,3 +73,9 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(spark):
 def test_the_size_of_a_row_includes_its_text(spark):
     rows = frame(spark, "id BIGINT, stop STRING", [(1, "ß" * 500), (2, None)])
     assert_same_rows(rows.select(row_bytes(rows)), [(1024,), (24,)])
+
+
+@pytest.mark.parametrize(("limit", "most"), [("-1", -1), ("1000", 1000), ("1000b", 1000), ("2MB", 2 * 1024**2)])
+def test_broadcasts_obey_the_limit_of_the_session(spark, limit, most):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    assert fits_broadcast(session, most) and not fits_broadcast(session, most + 1)

@@ -6,7 +6,6 @@ from pitwall.runtime.session import build_session
 # The time zone is one in which midnight UTC falls on another day.
 CLUSTER_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.pitwall.maxBroadcastBytes": "-1",
     "spark.pitwall.maxWindowRows": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
     "spark.sql.shuffle.partitions": "3",
@@ -17,9 +16,11 @@ CLUSTER_SCALE = {
 def start_session(folder):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which starting up costs more than running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)

@@ -24,7 +24,7 @@ def test_refused_laps_are_quarantined_and_leave_the_stored_lap(spark, warehouse,
     only_added_to = data_files(warehouse.table("lap_times"), f"file_date={DAY_1}/{warehouse.race_blocks.name}=1")
 
     for _ in range(2):
-        assert load_feed(warehouse, archive, LAP_TIMES, "supplier", DAY_2) == LoadReport("lap_times", DAY_2, 6, 3)
+        assert load_feed(warehouse, archive, LAP_TIMES, "supplier", DAY_2) == LoadReport("lap_times", DAY_2, 6, 3, 4)
         stored = warehouse.read("lap_times").select("race_id", "lap", "milliseconds", "file_date")
         assert_same_rows(stored, [(1, 1, 90, DAY_1), (1, 2, None, DAY_2), (2, 1, 92, DAY_1), (2, 2, 93, DAY_2)])
         refused = warehouse.quarantine(LAP_TIMES).read().select("milliseconds", "reason")

@@ -83,7 +83,7 @@ def test_a_finished_pipeline_has_nothing_to_do(championship):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_run_on_the_stored_tables(championship, name):
-    rows = {"table-sizes": 12, "race-profile": 4, "season-profile": 3}
+    rows = {"table-sizes": 12, "loads": 10, "race-profile": 4, "season-profile": 3}
     assert report(championship[0].warehouse, name).count() == rows.get(name, 0)
 
 
