@@ -12,11 +12,12 @@ from pitwall.functions.scoring import is_first
 from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies
 from pitwall.operators.joins import lookup, with_match_flag
 from pitwall.runtime.scratch import materialize
-from pitwall.sources.feeds import FILE_DATE, Feed
-from pitwall.warehouse.rules import ENTRY, has_keys
+from pitwall.sources.feeds import ENTRY, FILE_DATE, Feed
 
 # A sketch keeps the 2**14 least hashes: exact below that many values, and within about 0.8% above.
 SKETCH_SIZE_BITS = 14
+# The scan tasks' sketches are merged in two steps, so that no task has to take in all of them.
+SKETCH_MERGERS = 512
 
 
 def delivery_profile(results: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def key_violations(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed, delivery and race, the null, repeated and conflicting merge keys. Clean races are left out."""
 
     def per_race(feed: Feed, records: DataFrame) -> DataFrame:
-        keyed, conflicting = has_keys(feed), F.col(CONFLICTING)
+        keyed, conflicting = feed.has_keys(), F.col(CONFLICTING)
         return (
             collapse_copies(records, [*feed.merge_key, FILE_DATE])
             .groupBy(F.lit(feed.name).alias("feed"), FILE_DATE, "race_id")
@@ -146,7 +147,8 @@ def feed_cardinality(delivered: Mapping[Feed, DataFrame]) -> DataFrame:
     estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_SIZE_BITS)).alias(name) for name in counted)
     return (
         reduce(DataFrame.unionByName, feeds)
-        .groupBy("feed", FILE_DATE)
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("feed", FILE_DATE, "merger")
         .agg(F.count("*").alias("row_count"), *sketches)
         .groupingSets([["feed", FILE_DATE], ["feed"]], "feed", FILE_DATE)
         .agg(F.sum("row_count").alias("row_count"), *estimates)

@@ -15,7 +15,7 @@ from pitwall.functions.predicates import holds
 from pitwall.functions.scoring import LAST_SCORING_POSITION, is_top_ten
 from pitwall.operators.joins import lookup
 from pitwall.runtime.scratch import materialize
-from pitwall.warehouse.rules import ENTRY
+from pitwall.sources.feeds import ENTRY
 
 # Places and fields beyond this all count alike, so that one wild value cannot bend the fit.
 LARGEST_FIELD = 40

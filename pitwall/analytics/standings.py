@@ -1,19 +1,15 @@
 """Championship standings: points, wins and rank per season."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.predicates import is_among
 from pitwall.functions.scoring import is_first
 from pitwall.operators.joins import rows_of_groups
 from pitwall.operators.ranking import descending, with_rank
-from pitwall.runtime.scratch import scratch_scope
-from pitwall.sources.feeds import FILE_DATE
-from pitwall.tables.catalog import Table
-from pitwall.warehouse.rules import ENTRY
+from pitwall.sources.feeds import ENTRY, FILE_DATE
 
 # Who is ranked. Names compare exactly, so namesakes share a row; pass ("driver_id",) to keep them apart.
 DRIVER = ("driver_name", "driver_nationality")
@@ -33,14 +29,6 @@ def standings(race_results: DataFrame, entrant: Sequence[str], period: Sequence[
     return with_rank(totals, period, [descending("total_points"), descending("wins")])
 
 
-@scratch_scope()
-def store_standings(table: Table, race_results: DataFrame, entrant: Sequence[str], seasons: Collection[int]) -> None:
-    """Recompute the given seasons of a table that is partitioned by season. All others keep their files."""
-    if seasons:
-        recomputed = standings(race_results.where(is_among("race_year", seasons)), entrant)
-        table.replace_partitions(recomputed, {(season,) for season in seasons} & table.partitions())
-
-
 def rows_of_touched_seasons(race_results: DataFrame, file_date: Column | date) -> DataFrame:
     """All race results of every season in which the delivery wrote one."""
     return rows_of_groups(race_results, race_results.where(F.col(FILE_DATE) == file_date), ["race_year"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.scoring import is_first
 from pitwall.operators.joins import lookup
 from pitwall.operators.ranking import ascending, median_per_group, with_rank
-from pitwall.warehouse.rules import ENTRY
+from pitwall.sources.feeds import ENTRY
 
 # An estimated quantile stands within 1/accuracy of the race's laps from its true place.
 QUANTILE_ACCURACY = 2000

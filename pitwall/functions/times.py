@@ -16,17 +16,9 @@ def midnight_utc(day: date) -> datetime:
     return datetime.combine(day, time.min, timezone.utc)
 
 
-def day_start(day: Column | str) -> Column:
-    """The moment each date of a column begins in UTC."""
-    return F.timestamp_seconds(_epoch_seconds(day))
-
-
 def start_timestamp(day: Column | str, time_of_day: str) -> Column:
     """A date at a time of day in UTC; null unless both are there and the time is a valid HH:mm:ss."""
     hours, minutes, seconds = (F.substring(time_of_day, start, 2).try_cast("int") for start in (1, 4, 7))
-    moment = F.timestamp_seconds(_epoch_seconds(day) + hours * 3600 + minutes * 60 + seconds)
+    midnight = F.unix_date(day).cast("bigint") * SECONDS_PER_DAY
+    moment = F.timestamp_seconds(midnight + hours * 3600 + minutes * 60 + seconds)
     return F.when(F.col(time_of_day).rlike(TIME_OF_DAY), moment)
-
-
-def _epoch_seconds(day: Column | str) -> Column:
-    return F.unix_date(day).cast("bigint") * SECONDS_PER_DAY

@@ -38,6 +38,10 @@ class MergeRule:
     insert: Mapping[str, Column | str]
     remove: Column | str = "false"
 
+    def __post_init__(self) -> None:
+        if set(self.keys) & {*self.update, *self.insert}:
+            raise ValueError(f"The keys {list(self.keys)} always come from the source and cannot be given values.")
+
 
 def from_source(*columns: str) -> dict[str, str]:
     """Merge values that copy the named columns from the source."""

@@ -10,13 +10,12 @@ from pitwall.functions.scoring import finish_score, is_top_ten
 from pitwall.plans.workspace import race_blocks
 from pitwall.runtime.scratch import materialize, scratch_folder
 from pitwall.sources.archive import Archive
-from pitwall.sources.feeds import FILE_DATE, LAP_TIMES, QUALIFYING, RESULTS
+from pitwall.sources.feeds import ENTRY, FILE_DATE, LAP_TIMES, QUALIFYING, RESULTS
 from pitwall.tables import changes, views
 from pitwall.tables.catalog import Database, Table
 from pitwall.tables.layout import Blocks
 from pitwall.warehouse.direct import DirectTables
 from pitwall.warehouse.race_replacement import RaceReplacement
-from pitwall.warehouse.rules import ENTRY, has_keys
 
 SEASON_SHEET = (*ENTRY, "race_name", "circuit_location", "driver_name", "team", "grid", "points", "position")
 EXTRACT_SCHEMA = """
@@ -49,7 +48,7 @@ def insert_missing_qualifying(spark: SparkSession, archive_dir: str) -> DataFram
     layout = [race_blocks(archive, QUALIFYING)]
     table = Database.scratch(spark).table("qualifying", QUALIFYING.record_schema, layout)
     for file_date in archive.deliveries(QUALIFYING):
-        delivered = archive.read(QUALIFYING, file_date).where(has_keys(QUALIFYING)).distinct()
+        delivered = archive.read(QUALIFYING, file_date).where(QUALIFYING.has_keys()).distinct()
         changes.insert_missing(table, delivered, QUALIFYING.merge_key)
     return table.read()
 

@@ -110,7 +110,8 @@ def _versioned(spark: SparkSession, archive_dir: str, feed: Feed) -> VersionedTa
     tables = DirectTables(spark, archive_dir)
     dates = tables.archive.deliveries(feed)
     blocks = race_blocks(tables.archive, feed) if feed.merge_key else None
-    table = VersionedTable(Database.scratch(spark), feed.name, feed.merge_key or feed.identity, [FILE_DATE], blocks)
+    keys = feed.merge_key or feed.identity
+    table = VersionedTable(Database.scratch(spark), feed.name, keys, [FILE_DATE], blocks, check_keys=False)
     table.create(tables.accepted(feed).schema, at=midnight_utc(dates[0]) if dates else None)
     write = table.upsert if feed.merge_key else table.replace
     for file_date in dates:

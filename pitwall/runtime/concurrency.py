@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,7 +12,7 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the jobs in the caller's job group and return their results in order.
+    """Run the jobs in the caller's job group and scratch scope, and return their results in order.
 
     If one fails, the others still finish before its error is raised.
     """
@@ -19,5 +20,5 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     if len(jobs) < 2:
         return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

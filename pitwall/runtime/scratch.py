@@ -7,8 +7,8 @@ picks a join strategy. Only folders that this module named itself are ever remov
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pitwall.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,28 +37,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{scratch_root(spark)}/pitwall-{purpose}-{uuid.uuid4().hex}"
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
-    made = _made_in_scope.get()
-    if made is None:
+    if not at_scope_end(lambda: file_system.delete(path, True)):
         file_system.deleteOnExit(path)
-    else:
-        made.append((file_system, path))
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside a block or decorated function when it ends.
+    """Remove the scratch folders and databases made inside a block or decorated function when it ends.
 
     For jobs that store their outcome: a DataFrame built in the scope must not be used after it.
     """
-    made: list = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for file_system, path in made:
-            file_system.delete(path, True)
+
+
+def at_scope_end(clean_up: Callable[[], object]) -> bool:
+    """Have something cleaned up when the enclosing scope ends. Returns false if there is none."""
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(clean_up)
+    return scope is not None
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

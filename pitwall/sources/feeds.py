@@ -6,7 +6,7 @@ from datetime import date
 from enum import Enum
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -19,7 +19,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from pitwall.functions.predicates import all_present
+
 FILE_DATE = "file_date"
+"""The column that names the delivery in which a row arrived."""
+
+ENTRY = ("race_id", "driver_id")
+"""The columns that name one car in one race."""
 
 
 class Format(Enum):
@@ -64,6 +70,10 @@ class Feed:
         names = [*self.columns, FILE_DATE]
         return StructType([StructField(name, field.dataType) for name, field in zip(names, self.dated_schema)])
 
+    def has_keys(self) -> Column:
+        """True for a record that can be told apart and, in an incremental feed, matched with a stored row."""
+        return all_present(dict.fromkeys([*self.identity, *self.merge_key]))
+
     def to_columns(self, fields: DataFrame) -> DataFrame:
         """Rename the files' fields to the columns used from there on."""
         return fields.withColumnsRenamed(dict(zip(self.schema.names, self.columns)))

@@ -12,7 +12,6 @@ from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.sources.feeds import FILE_DATE, RESULTS
 from pitwall.streaming.runner import BATCH_ID
 from pitwall.tables.catalog import Database
-from pitwall.warehouse.rules import has_keys
 
 INVALID, KEYLESS, LOADED = "invalid", "keyless", "loaded"
 
@@ -54,7 +53,7 @@ def _judged_lines(files: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnull("line"), None)
         .when(F.isnull("record"), INVALID)
-        .when(~has_keys(RESULTS), KEYLESS)
+        .when(~RESULTS.has_keys(), KEYLESS)
         .otherwise(LOADED)
     )
     judged = RESULTS.to_columns(parsed.select("*", "record.*")).withColumn("outcome", outcome).drop("record")

@@ -10,13 +10,12 @@ from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies, first
 from pitwall.operators.joins import lookup
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import materialize, scratch_scope
-from pitwall.sources.feeds import FILE_DATE, LAP_TIMES
+from pitwall.sources.feeds import ENTRY, FILE_DATE, LAP_TIMES
 from pitwall.streaming.runner import BATCH_ID
 from pitwall.tables.catalog import Database
 from pitwall.tables.changes import fold_into, replace_groups
 from pitwall.tables.layout import Blocks
 from pitwall.warehouse.layers import DEFAULT_RACE_BLOCKS
-from pitwall.warehouse.rules import ENTRY, has_keys
 
 DELIVERED_LAPS_SCHEMA = """
     race_id BIGINT, driver_id BIGINT, lap INT, file_date DATE, position INT, time STRING, milliseconds INT,
@@ -43,7 +42,7 @@ class LapTotals:
         self.quarantine = database.table("delivered_laps_quarantine", partition_by=[BATCH_ID])
 
     def __call__(self, laps: DataFrame, batch_id: int) -> None:
-        keyed = has_keys(LAP_TIMES)
+        keyed = LAP_TIMES.has_keys()
         jobs = [
             partial(self._update, laps.where(keyed)),
             partial(self.quarantine.put, {BATCH_ID: batch_id}, laps.where(~keyed).hint("rebalance")),

@@ -4,17 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pitwall.analytics.standings import TEAM, store_standings
+from pitwall.analytics.standings import TEAM
 from pitwall.functions.predicates import all_present, is_among
 from pitwall.operators.joins import lookup, rows_of_groups
 from pitwall.runtime.concurrency import run_together
-from pitwall.sources.feeds import FILE_DATE
+from pitwall.sources.feeds import ENTRY, FILE_DATE
 from pitwall.streaming.runner import BATCH_ID
 from pitwall.tables.catalog import Database
 from pitwall.tables.changes import fold_into
 from pitwall.tables.layout import Blocks
 from pitwall.warehouse.layers import DEFAULT_RACE_BLOCKS, PRESENTATION_TABLES
-from pitwall.warehouse.rules import ENTRY, latest_per_entry
+from pitwall.warehouse.publish import store_standings
+from pitwall.warehouse.rules import latest_per_entry
 
 LATEST_RESULTS_SCHEMA = """
     race_id BIGINT, driver_id BIGINT, result_id BIGINT, constructor_id BIGINT, grid INT, position INT, points FLOAT,

@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, IntegerType, IntegralType, StringType, S
 from pitwall.functions.predicates import quoted
 from pitwall.runtime import files
 from pitwall.runtime.frames import as_schema
-from pitwall.runtime.scratch import scratch_folder
+from pitwall.runtime.scratch import at_scope_end, scratch_folder
 from pitwall.tables.layout import Blocks, Layout, Partition
 
 OVERWRITE_MODE = "partitionOverwriteMode"
@@ -45,7 +45,9 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Database":
         """A new database in the shared scratch space, for work that need not outlive the application."""
-        return cls(spark, f"pitwall_{uuid.uuid4().hex}", scratch_folder(spark, "database")).create()
+        database = cls(spark, f"pitwall_{uuid.uuid4().hex}", scratch_folder(spark, "database")).create()
+        at_scope_end(database.drop)
+        return database
 
     def exists(self) -> bool:
         """Tell whether the catalog has this database. One of the same name that lies elsewhere is an error."""

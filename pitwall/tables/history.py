@@ -5,17 +5,28 @@ rewrites nothing. The table at a version is the newest entry of each key up to i
 once the write log lists it, so an interrupted write is invisible and the next one takes its place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.functions.predicates import as_expression
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.joins import lookup
-from pitwall.operators.merge import CHANGE, DELETE, INSERT, UNCHANGED, UPDATE, require_unique_keys, row_changes
+from pitwall.operators.merge import (
+    CHANGE,
+    DELETE,
+    INSERT,
+    UNCHANGED,
+    UPDATE,
+    MergeRule,
+    merged_rows,
+    require_unique_keys,
+    row_changes,
+)
 from pitwall.runtime.frames import as_schema, literal_frame
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.tables.catalog import Database
@@ -39,6 +50,7 @@ class VersionedTable:
 
     Columns in ``ignore``, such as lineage, are stored but do not make a row count as updated.
     ``blocks`` of a key column let an upsert skip the history of keys that it does not bring.
+    Null and repeated keys are refused; ``check_keys=False`` saves that shuffle if the caller rules them out.
 
     Each write takes its time ``at``, by default the present, and returns its version. A write with
     a ``label`` that is in the log already is not made again, so a load can safely be repeated.
@@ -51,11 +63,13 @@ class VersionedTable:
         keys: Sequence[str],
         ignore: Sequence[str] = (),
         blocks: Blocks | None = None,
+        check_keys: bool = True,
     ):
         self.keys = list(keys)
         self.log = WriteLog(database, name)
         self._spark = database.spark
         self._ignore = list(ignore)
+        self._check_keys = check_keys
         self._entries = database.table(f"{name}_history", partition_by=[VERSION, blocks] if blocks else [VERSION])
 
     def create(self, schema: StructType | str, at: datetime | None = None) -> "VersionedTable":
@@ -90,12 +104,39 @@ class VersionedTable:
             incoming = self._incoming(rows)
             if self._entries.is_new():
                 return incoming.withColumn(CHANGE, F.lit(INSERT))
-            nearby = self._entries.scan_near(incoming, self.keys).drop(*self._entries.layout.hidden)
-            before = self._state(lookup(nearby, incoming.select(*self.keys), self.keys, "left_semi"), latest)
-            return row_changes(before, incoming, self.keys, self._ignore, deletes=False)
+            return row_changes(self._state_of(incoming, latest), incoming, self.keys, self._ignore, deletes=False)
 
         return self._write("upsert", entries, at, label)
 
+    def merge(self, source: DataFrame, rule: MergeRule, at: datetime | None = None, label: str | None = None) -> int:
+        """Update, insert and delete rows as a rule on the table's keys says."""
+        if list(rule.keys) != self.keys:
+            raise ValueError(f"The rule must match on the table's keys {self.keys}.")
+
+        def entries(latest: int) -> DataFrame:
+            incoming = self._with_checked_keys(materialize(source))
+            before = materialize(self._state_of(incoming, latest))
+            return row_changes(before, merged_rows(before, incoming, rule), self.keys, self._ignore)
+
+        return self._write("merge", entries, at, label)
+
+    def update_where(
+        self,
+        condition: Column | str,
+        values: Mapping[str, Column | str],
+        at: datetime | None = None,
+        label: str | None = None,
+    ) -> int:
+        """Set columns other than the keys in the current rows for which the condition is true."""
+        if set(values) & set(self.keys):
+            raise ValueError(f"The keys {self.keys} cannot be updated.")
+
+        def entries(latest: int) -> DataFrame:
+            new = {name: as_expression(value) for name, value in values.items()}
+            return self.read(latest).where(condition).withColumns({**new, CHANGE: F.lit(UPDATE)})
+
+        return self._write("update", entries, at, label)
+
     def delete_where(self, condition: Column | str, at: datetime | None = None, label: str | None = None) -> int:
         """Delete the current rows for which the condition is true."""
 
@@ -122,10 +163,11 @@ class VersionedTable:
         # Logged first: if the purge is interrupted, reads must fail rather than see part of a state.
         self.log.record(replace(commit, oldest_readable=horizon))
 
+        # A key has at most one entry per version, so the window stays small.
+        superseded = F.col(VERSION) < F.max(VERSION).over(Window.partitionBy(*self.keys))
         old = self._entries.read().where(F.col(VERSION) <= horizon)
-        needed = first_per_key(old, self.keys, F.desc(VERSION)).where(F.col(CHANGE) != DELETE)
-        entry = [*self.keys, VERSION]
-        delete_groups(self._entries, lookup(old.select(*entry), needed.select(*entry), entry, "left_anti"))
+        needless = old.withColumn("_needless", superseded | (F.col(CHANGE) == DELETE)).where("_needless")
+        delete_groups(self._entries, needless.select(*self.keys, VERSION))
         return commit.version
 
     def latest_version(self) -> int:
@@ -155,6 +197,11 @@ class VersionedTable:
         newest = first_per_key(entries.where(F.col(VERSION) <= version), self.keys, F.desc(VERSION))
         return newest.where(F.col(CHANGE) != DELETE).drop(*HISTORY_COLUMNS)
 
+    def _state_of(self, rows: DataFrame, version: int) -> DataFrame:
+        """The state of just the keys that ``rows`` has."""
+        nearby = self._entries.scan_near(rows, self.keys).drop(*self._entries.layout.hidden)
+        return self._state(lookup(nearby, rows.select(*self.keys), self.keys, "left_semi"), version)
+
     def _commits(self) -> list[Commit]:
         commits = self.log.commits()
         if not commits:
@@ -162,7 +209,8 @@ class VersionedTable:
         return commits
 
     def _with_checked_keys(self, rows: DataFrame) -> DataFrame:
-        require_unique_keys(rows, self.keys)
+        if self._check_keys:
+            require_unique_keys(rows, self.keys)
         return rows
 
     def _incoming(self, rows: DataFrame) -> DataFrame:

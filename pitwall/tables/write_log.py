@@ -43,7 +43,7 @@ class Commit:
 
     def followed_by(self, operation: str, at: datetime | None = None, label: str | None = None) -> "Commit":
         """The next write, with the table's size as it stands before it."""
-        at = moment_or_now(at)
+        at = moment_or_now(at) if at else max(moment_or_now(None), self.committed_at)
         if at < self.committed_at:
             raise ValueError(f"A write at {at} cannot follow version {self.version} of {self.committed_at}.")
         return Commit(self.version + 1, at, operation, label, self.oldest_readable, self.table_rows)

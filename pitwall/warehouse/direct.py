@@ -15,9 +15,8 @@ from pitwall.functions.scoring import is_top_ten
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.joins import rows_of_groups
 from pitwall.sources.archive import Archive
-from pitwall.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, FILE_DATE, QUALIFYING, RACES, RESULTS, Feed
+from pitwall.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY, FILE_DATE, QUALIFYING, RACES, RESULTS, Feed
 from pitwall.warehouse import rules
-from pitwall.warehouse.rules import ENTRY
 
 
 class DirectTables:

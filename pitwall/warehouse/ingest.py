@@ -5,7 +5,7 @@ null or if the delivery has differing records for its key. Full feeds replace th
 incremental feeds are upserted, so loading a delivery again changes only ``ingestion_date``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -40,14 +40,19 @@ class LoadReport:
     rows_stored: int
 
 
+def delivered_feeds(source: Source, file_date: date, among: Sequence[Feed] = FEEDS) -> list[Feed]:
+    """The feeds that a delivery has. A date without any is an error."""
+    feeds = [feed for feed in among if file_date in source.deliveries(feed)]
+    if not feeds:
+        raise FileNotFoundError(f"Nothing was delivered on {file_date}.")
+    return feeds
+
+
 def load_delivery(
-    warehouse: Warehouse, source: Source, data_source: str, file_date: date, feeds: Iterable[Feed] | None = None
+    warehouse: Warehouse, source: Source, data_source: str, file_date: date, feeds: Sequence[Feed] | None = None
 ) -> list[LoadReport]:
     """Load the given feeds of one delivery side by side; by default, all that it has."""
-    if feeds is None:
-        feeds = [feed for feed in FEEDS if file_date in source.deliveries(feed)]
-        if not feeds:
-            raise FileNotFoundError(f"Nothing was delivered on {file_date}.")
+    feeds = feeds or delivered_feeds(source, file_date)
     loads = (partial(load_feed, warehouse, source, feed, data_source, file_date) for feed in feeds)
     return run_together(warehouse.spark, loads)
 
@@ -82,7 +87,7 @@ def _set_aside_refused(
 ) -> tuple[int, int]:
     """Count the records read and refused. Only if any were refused is the delivery read again to fetch them."""
     tally = records.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}) if verdicts is None else verdicts
-    is_keyless, is_conflict = ~rules.has_keys(feed), F.col(CONFLICTING) & all_present(feed.identity)
+    is_keyless, is_conflict = ~feed.has_keys(), F.col(CONFLICTING) & all_present(feed.identity)
     totals = (F.sum(COPIES), F.sum(F.when(is_keyless | is_conflict, F.col(COPIES))), F.bool_or(is_conflict))
     read, refused, has_conflicts = tally.agg(*totals).first()
 

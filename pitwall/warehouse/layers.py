@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pitwall.runtime.scratch import scratch_folder
-from pitwall.sources.feeds import FILE_DATE, Feed
+from pitwall.runtime.scratch import at_scope_end, scratch_folder
+from pitwall.sources.feeds import FILE_DATE, INCREMENTAL_FEEDS, Feed
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
 from pitwall.tables.catalog import Database, Table
 from pitwall.tables.layout import Blocks
@@ -83,7 +83,10 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, race_blocks: Blocks = DEFAULT_RACE_BLOCKS) -> "Warehouse":
         """A new, empty warehouse in the shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"pitwall_{uuid.uuid4().hex}", race_blocks)
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"pitwall_{uuid.uuid4().hex}", race_blocks)
+        at_scope_end(warehouse.processed.drop)
+        at_scope_end(warehouse.presentation.drop)
+        return warehouse
 
     def table(self, name: str) -> Table:
         """One of the twelve tables."""
@@ -110,7 +113,7 @@ class Warehouse:
         return reduce(DataFrame.unionByName, sizes)
 
     def _partitioning(self, name: str) -> list[str | Blocks]:
-        if name in ("results", "pit_stops", "lap_times", "qualifying"):
+        if name in (feed.name for feed in INCREMENTAL_FEEDS):
             return [FILE_DATE, self.race_blocks]
         if name in ("race_results", "calculated_race_results"):
             return ["race_year", self.race_blocks]

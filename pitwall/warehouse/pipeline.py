@@ -9,7 +9,7 @@ from functools import partial
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import run_together
 from pitwall.sources.feeds import FEEDS, Feed, Source
-from pitwall.warehouse.ingest import LoadReport, load_delivery
+from pitwall.warehouse.ingest import LoadReport, delivered_feeds, load_delivery
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
 from pitwall.warehouse.progress import Progress
 from pitwall.warehouse.publish import publish_delivery
@@ -45,25 +45,30 @@ class Pipeline:
         """Do whatever is still to be done for the deliveries dated before ``before``, by default all.
 
         A stage is recorded once it has finished, and repeating one is harmless. So this is both
-        the regular run and the way to recover from an interrupted one.
+        the regular run and the way to recover from an interrupted one. The latest delivery is
+        loaded again if one of its feeds has landed since.
         """
         progress = Progress(self.warehouse)
         loaded, published = progress.loaded(), progress.published()
         reports = []
         for file_date, feeds in self.deliveries().items():
-            if file_date in published or file_date >= before:
+            is_loaded = {feed.name for feed in feeds} <= loaded.get(file_date, set())
+            if (is_loaded and file_date in published) or file_date >= before:
                 continue
             if file_date < max(loaded, default=file_date):
                 raise DeliveryOrderError(f"{max(loaded)} is loaded but {file_date} is not finished; rebuild instead.")
-            if file_date not in loaded:
+            if not is_loaded:
                 reports += self.load(file_date, feeds)
             self.publish(file_date)
         return reports
 
     def load(self, file_date: date, feeds: Sequence[Feed] | None = None) -> list[LoadReport]:
         """Load one delivery into the processed layer, whether or not it has been loaded before."""
+        feeds = feeds or delivered_feeds(self.source, file_date, self.feeds)
+        progress = Progress(self.warehouse)
+        progress.mark_unfinished(file_date)
         reports = load_delivery(self.warehouse, self.source, self.data_source, file_date, feeds)
-        Progress(self.warehouse).mark_loaded(reports)
+        progress.mark_loaded(reports)
         return reports
 
     def publish(self, file_date: date) -> None:

@@ -1,5 +1,6 @@
 """What the warehouse remembers about its own runs: for monitoring, and to finish an interrupted one."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Set
 from dataclasses import astuple
 from datetime import date, datetime, timezone
@@ -31,9 +32,12 @@ class Progress:
         """The report of the last load of each feed and delivery."""
         return self._loads.read()
 
-    def loaded(self) -> set[date]:
-        """The deliveries whose loads have all finished."""
-        return _dates(self._loads)
+    def loaded(self) -> dict[date, set[str]]:
+        """The deliveries whose loads have all finished, with the names of the feeds that they had then."""
+        feeds = defaultdict(set)
+        for file_date, feed in self.loads().select(FILE_DATE, "feed").collect():
+            feeds[file_date].add(feed)
+        return dict(feeds)
 
     def published(self) -> set[date]:
         """The deliveries that have reached the presentation layer."""
@@ -45,6 +49,10 @@ class Progress:
             return set()
         return {row.race_year for row in self._seasons.read().where(F.col(FILE_DATE) == file_date).collect()}
 
+    def mark_unfinished(self, file_date: date) -> None:
+        for table in (self._publications, self._loads):
+            table.clear({FILE_DATE: file_date})
+
     def mark_loaded(self, reports: Iterable[LoadReport]) -> None:
         _store(self._loads, [(*astuple(report), datetime.now(timezone.utc)) for report in reports])
 

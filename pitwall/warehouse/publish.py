@@ -4,39 +4,40 @@ Each job reads stored tables only and can be repeated. It must run before the ne
 loaded, while the processed layer still holds the races, drivers and teams that came with this one.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.analytics.standings import DRIVER, TEAM, store_standings
-from pitwall.functions.predicates import holds
+from pitwall.analytics.standings import DRIVER, TEAM, standings
+from pitwall.functions.predicates import holds, is_among
 from pitwall.functions.scoring import is_top_ten, whole_points
 from pitwall.functions.times import midnight_utc
 from pitwall.operators.merge import MergeRule, from_source
 from pitwall.runtime.concurrency import run_together
-from pitwall.sources.feeds import FILE_DATE
+from pitwall.runtime.scratch import scratch_scope
+from pitwall.sources.feeds import ENTRY, FILE_DATE
 from pitwall.tables.catalog import Table
 from pitwall.tables.changes import Changed, merge, upsert
 from pitwall.tables.layout import Partition
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
 from pitwall.warehouse.progress import Progress
-from pitwall.warehouse.rules import ENTRY, score_results, widen_results
+from pitwall.warehouse.rules import score_results, widen_results
 
 STANDINGS = {"driver_standings": DRIVER, "constructor_standings": TEAM}
 
 
 def publish_delivery(warehouse: Warehouse, file_date: date, tables: Collection[str] = PRESENTATION_TABLES) -> None:
     """Refresh the named presentation tables. Standings bring ``race_results``, which they read, with them."""
-    standings = [name for name in STANDINGS if name in tables]
+    ranked = [name for name in STANDINGS if name in tables]
 
     def results_then_standings() -> None:
         seasons = refresh_race_results(warehouse, file_date)
-        run_together(warehouse.spark, (partial(refresh_standings, warehouse, name, seasons) for name in standings))
+        run_together(warehouse.spark, (partial(refresh_standings, warehouse, name, seasons) for name in ranked))
 
-    jobs = [results_then_standings] if standings or "race_results" in tables else []
+    jobs = [results_then_standings] if ranked or "race_results" in tables else []
     if "calculated_race_results" in tables:
         jobs.append(partial(refresh_scores, warehouse, file_date))
     run_together(warehouse.spark, jobs)
@@ -61,6 +62,14 @@ def refresh_standings(warehouse: Warehouse, name: str, seasons: Collection[int])
     store_standings(warehouse.table(name), warehouse.read("race_results"), STANDINGS[name], seasons)
 
 
+@scratch_scope()
+def store_standings(table: Table, race_results: DataFrame, entrant: Sequence[str], seasons: Collection[int]) -> None:
+    """Recompute the given seasons of a table that is partitioned by season. All others keep their files."""
+    if seasons:
+        recomputed = standings(race_results.where(is_among("race_year", seasons)), entrant)
+        table.replace_partitions(recomputed, {(season,) for season in seasons} & table.partitions())
+
+
 def refresh_scores(warehouse: Warehouse, file_date: date, clock: Column | None = None) -> None:
     """Merge the delivery's top-ten finishes into ``calculated_race_results``.
 

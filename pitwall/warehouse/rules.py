@@ -3,7 +3,7 @@
 They work on one delivery or on many at once, since ``file_date`` is part of every key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import all_present
@@ -12,15 +12,7 @@ from pitwall.functions.text import joined
 from pitwall.functions.times import start_timestamp
 from pitwall.operators.dedupe import CONFLICTING, collapse_copies, first_per_key
 from pitwall.operators.joins import lookup
-from pitwall.sources.feeds import CIRCUITS, DRIVERS, FILE_DATE, RACES, RESULTS, Feed
-
-ENTRY = ("race_id", "driver_id")
-"""The columns that name one car in one race."""
-
-
-def has_keys(feed: Feed) -> Column:
-    """True for a record that can be told apart and, in an incremental feed, matched with a stored row."""
-    return all_present(dict.fromkeys([*feed.identity, *feed.merge_key]))
+from pitwall.sources.feeds import CIRCUITS, DRIVERS, ENTRY, FILE_DATE, RACES, RESULTS, Feed
 
 
 def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
@@ -37,7 +29,7 @@ def accepted_rows(feed: Feed, records: DataFrame) -> DataFrame:
     judged = CONFLICTING in records.columns
     if judged:
         records = records.where(~F.col(CONFLICTING)).select(*feed.columns, FILE_DATE)
-    rows = _processed_shape(feed, records.where(has_keys(feed)))
+    rows = _processed_shape(feed, records.where(feed.has_keys()))
     if feed is RESULTS:
         return first_per_key(rows, [*ENTRY, FILE_DATE], "result_id")
     return rows if judged else rows.dropDuplicates([*feed.identity, FILE_DATE])

@@ -76,6 +76,11 @@ def test_large_estimates_are_close_and_unmoved_by_repeats_and_order(spark):
     assert once[0][2:] == pytest.approx((50_000, 1000, 150_000), rel=0.05)
 
 
+def test_a_delivery_without_ids_has_estimates_of_zero(spark):
+    rows = frame(spark, "race_id BIGINT, driver_id BIGINT, file_date DATE", [(None, None, DAY_1)])
+    assert_same_rows(checks.feed_cardinality({RESULTS: rows}), [("results", day, 1, 0, 0, 0) for day in (DAY_1, None)])
+
+
 def forecast(spark, position_of):
     """Forecast 30 races of 2020 from 60 earlier ones. The qualifying feed is empty."""
     years = {race: 2018 + race // 30 for race in range(90)}

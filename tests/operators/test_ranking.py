@@ -3,14 +3,7 @@ from statistics import median
 
 import pytest
 
-from pitwall.operators.ranking import (
-    ascending,
-    descending,
-    median_per_group,
-    top_with_ties,
-    with_rank,
-    with_row_number,
-)
+from pitwall.operators.ranking import ascending, descending, median_per_group, top_with_ties, with_rank, with_row_number
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, plan_of
 from tests.support.sessions import CLUSTER_SCALE, session_with

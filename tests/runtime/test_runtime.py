@@ -8,6 +8,8 @@ from pitwall.runtime import files
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.frames import literal_frame
 from pitwall.runtime.scratch import materialize, scratch_folder, scratch_root, scratch_scope
+from pitwall.tables.catalog import Database
+from pitwall.warehouse.layers import Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.frames import local_path
 
@@ -40,6 +42,12 @@ def test_a_scope_removes_its_own_folders_and_no_others_even_after_a_failure(spar
     assert outer.exists() and not inner.exists()
 
 
+def test_a_scope_covers_databases_and_jobs_run_side_by_side(spark):
+    with scratch_scope():
+        databases = run_together(spark, [lambda: Database.scratch(spark), lambda: Warehouse.scratch(spark).processed])
+    assert not any(database.exists() or local_path(database.location).exists() for database in databases)
+
+
 def test_a_sibling_with_a_longer_name_is_not_within_a_folder(spark):
     assert files.lies_within(spark, "/data/layer/table", "file:///data/layer/")
     assert not files.lies_within(spark, "/data/layer_old", "/data/layer")

@@ -21,6 +21,8 @@ _FILE_TYPES = pa.schema({"file_id": pa.int64(), "feed": pa.string(), "content":
 # Text that CSV and JSON writers and readers are apt to get wrong.
 ODD_TEXTS = ("", " ", " pad ", "\\N", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", "#hash")
 ODD_TEXTS += ("Straße", "😀", "ｚ", "\r", "\t", "nul\0", '"', "\ufeff", "\uffff", "\u2028")
+# A day on which clocks changed, one before the epoch and one that the old calendar skipped.
+ODD_DAYS = (date(2021, 3, 14), date(1969, 12, 31), date(1582, 10, 10))
 ODD_TIMES = ("14:00:00", "00:00:00", "23:59:59", "02:30:00", "24:00:00", "12:00:60", "14:00", "9:00:00", "14:00:00\n")
 
 
@@ -87,7 +89,7 @@ def awkward_archive(folder, seed=7):
     def race(number):
         seasons = (2010, 2011, 2014, 2018, 2019, 2020, 2021)
         year = seasons[number % 7] if chance.random() < 0.85 else pick(1999 - number % 5, *seasons)
-        start = {"date": pick(date(2021, 3, 14), date(1969, 12, 31), date(1582, 10, 10)), "time": pick(*ODD_TIMES, "\\N", "")}
+        start = {"date": pick(*ODD_DAYS), "time": pick(*ODD_TIMES, "\\N", "")}
         return {"raceId": number, "year": year, "round": pick(1, 5, 6), "circuitId": pick(*range(1, 9)), **start} | {
             "name": text("Cup")
         }

@@ -2,7 +2,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from pitwall.operators.merge import MergeKeyError
+from pitwall.operators.merge import MergeKeyError, MergeRule, from_source
 from pitwall.tables.catalog import Database
 from pitwall.tables.history import VersionedTable, VersionUnavailableError
 from pitwall.tables.layout import Blocks
@@ -71,6 +71,18 @@ def test_repeated_and_refused_writes_add_no_version(spark, unchanging):
     assert unchanging.create(SCHEMA).latest_version() == 3
 
 
+def test_merges_and_updates_are_versions_too(spark, table):
+    rule = MergeRule(["id"], {"name": "target.name || source.name"}, from_source("name"), "source.name IS NULL")
+    merged = table.merge(frame(spark, SCHEMA, [(1, "back"), (2, "!"), (3, None)]), rule)
+    updated = table.update_where("id = 1", {"name": "upper(name)"})
+    assert_same_rows(table.read(merged), [(1, "back"), (2, "B!")])
+    assert_same_rows(table.read(updated), [(1, "BACK"), (2, "B!")])
+    entries = table.changes().where(f"version >= {merged}").select("id", "change")
+    assert_same_rows(entries, [(1, "insert"), (2, "update"), (3, "delete"), (1, "update")])
+    with pytest.raises(ValueError, match="cannot be updated"):
+        table.update_where("true", {"id": "1"})
+
+
 def test_restoring_brings_back_deleted_rows_only_and_only_once(table):
     table.restore_deleted(1)
     again = table.restore_deleted(1)

@@ -2,6 +2,9 @@ import pytest
 
 from pitwall.analytics.dominance import Contenders, dominant
 from pitwall.sources.archive import Archive
+from pitwall.sources.export import land_records
+from pitwall.sources.feeds import FULL_FEEDS, RESULTS
+from pitwall.sources.landing import Arrangement, LandingZone
 from pitwall.tables.layout import Blocks
 from pitwall.warehouse import publish
 from pitwall.warehouse.layers import TABLES, Warehouse
@@ -111,6 +114,17 @@ def test_publishing_a_delivery_again_changes_no_score_or_stamp(warehouse, tmp_pa
     assert warehouse.read("race_results").count() == 2
 
 
+def test_a_feed_that_lands_after_the_run_is_picked_up_by_the_next(spark, warehouse, tmp_path):
+    archive = Archive(spark, write_archive(tmp_path / "archive", **MOVED_RACE))
+    zone = LandingZone(spark, str(tmp_path / "landing"), Arrangement.BY_FEED, lossless=True)
+    pipeline = Pipeline(warehouse, zone, "supplier", tables=["race_results"])
+    for landing, race_results in ((FULL_FEEDS, 0), ([RESULTS], 2)):
+        for feed in landing:
+            land_records(zone, feed, archive.read(feed, DAY_1))
+        pipeline.run()
+        assert warehouse.read("race_results").count() == race_results
+
+
 def test_deliveries_out_of_order_are_refused_until_a_rebuild(warehouse, tmp_path):
     pipeline = pipeline_over(warehouse, tmp_path, MOVED_RACE)
     pipeline.load(DAY_2)
