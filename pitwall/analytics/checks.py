@@ -10,7 +10,7 @@ from pitwall.analytics.timing import lap_totals
 from pitwall.functions.predicates import all_present
 from pitwall.functions.scoring import is_first
 from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies
-from pitwall.operators.joins import lookup, with_match_flag
+from pitwall.operators.joins import lookup, never_broadcast, with_match_flag
 from pitwall.runtime.scratch import materialize
 from pitwall.sources.feeds import ENTRY, FILE_DATE, Feed
 
@@ -130,7 +130,7 @@ def laps_versus_results(laps: DataFrame, latest_results: DataFrame) -> DataFrame
         .when(F.expr("result_laps != timed_laps"), "lap_count")
         .when(F.expr("result_ms != timed_ms"), "race_time")
     )
-    compared = timed.join(classified, list(ENTRY), "left").withColumn("finding", finding)
+    compared = timed.join(never_broadcast(classified), list(ENTRY), "left").withColumn("finding", finding)
     return compared.where("finding IS NOT NULL").drop("result_id")
 
 

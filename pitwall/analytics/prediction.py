@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.analytics.timing import with_season
 from pitwall.functions.predicates import holds
 from pitwall.functions.scoring import LAST_SCORING_POSITION, is_top_ten
-from pitwall.operators.joins import lookup
+from pitwall.operators.joins import lookup, never_broadcast
 from pitwall.runtime.scratch import materialize
 from pitwall.sources.feeds import ENTRY
 
@@ -31,7 +31,7 @@ def top_ten_forecast(
     """For each entry from ``first_season`` on, the ``probability`` of a top-ten finish beside what happened."""
     qualified = latest_qualifying.selectExpr(*ENTRY, "position AS qualified")
     entries = latest_results.select(*ENTRY, "constructor_id", "grid", holds(is_top_ten()).alias("top_ten"))
-    entries = materialize(with_season(entries.join(qualified, list(ENTRY), "left"), races))
+    entries = materialize(with_season(entries.join(never_broadcast(qualified), list(ENTRY), "left"), races))
     is_past = F.col("race_year") < first_season
 
     features = _features()

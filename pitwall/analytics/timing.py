@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.scoring import is_first
-from pitwall.operators.joins import lookup
+from pitwall.operators.joins import lookup, never_broadcast
 from pitwall.operators.ranking import ascending, median_per_group, with_rank
 from pitwall.sources.feeds import ENTRY
 
@@ -53,7 +53,7 @@ def lap_time_quantiles(laps: DataFrame) -> DataFrame:
 def pit_crew_ranking(stops: DataFrame, latest_results: DataFrame, races: DataFrame) -> DataFrame:
     """Rank each season's teams by their exact median stop, which a long repair does not distort."""
     teams = latest_results.where("constructor_id IS NOT NULL").select(*ENTRY, "constructor_id")
-    timed = with_season(lookup(stops.select(*ENTRY, "milliseconds"), teams, ENTRY), races)
+    timed = with_season(lookup(stops.select(*ENTRY, "milliseconds"), never_broadcast(teams), ENTRY), races)
     crews = median_per_group(timed, ["race_year", "constructor_id"], "milliseconds")
     crews = crews.withColumnsRenamed({"count": "stops", "least": "best_ms", "median": "median_ms"})
     return with_rank(crews, ["race_year"], [ascending("median_ms")])
@@ -63,7 +63,7 @@ def qualifying_conversion(latest_qualifying: DataFrame, latest_results: DataFram
     """Per season and driver, the poles, the wins from pole and the places gained between qualifying and finish."""
     qualified = latest_qualifying.where("position IS NOT NULL").selectExpr(*ENTRY, "position AS qualified")
     finished = latest_results.selectExpr(*ENTRY, "position AS finished")
-    entries = with_season(qualified.join(finished, list(ENTRY)), races)
+    entries = with_season(qualified.join(never_broadcast(finished), list(ENTRY)), races)
     return entries.groupBy("race_year", "driver_id").agg(
         F.count("*").alias("entries"),
         F.count_if(is_first("qualified")).alias("poles"),

@@ -20,6 +20,9 @@ def lookup(
     join's partitioning, which pins a hot key to one task. Null-safe equality partitions by
     derived expressions that nothing else shares, so it is always used; unless ``match_nulls`` is
     set, null keys are taken out first and never match.
+
+    An inner join is stated as a left join whose unmatched rows are filtered out. Spark may build
+    either side of an inner join, and would broadcast well-compressed facts that look small on disk.
     """
     if not match_nulls:
         present = all_present(on)
@@ -28,7 +31,13 @@ def lookup(
             facts = facts.where(present)
     aliases = {key: f"_dimension_{key}" for key in on}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
-    return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    dimension = dimension.withColumnsRenamed(aliases)
+    if how != "inner":
+        return facts.join(dimension, same_key, how).drop(*aliases.values())
+
+    # The filter names both sides. One on the dimension alone would be turned back into an inner join.
+    joined = facts.join(dimension.withColumn("_matched", F.lit(True)), same_key, "left")
+    return joined.where(F.col("_matched").eqNullSafe(same_key)).drop("_matched", *aliases.values())
 
 
 def with_match_flag(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
@@ -42,6 +51,11 @@ def rows_of_groups(rows: DataFrame, members: DataFrame, group: Sequence[str]) ->
     return lookup(rows, members.select(*group).distinct(), group, "left_semi")
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark one side of a join of two large tables, whose size on disk says little about its size in memory."""
+    return facts.hint("merge")
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About the size of each row in memory: a word per column and one more, plus its text."""
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, (NumericType, DateType))]

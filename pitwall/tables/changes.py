@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import as_expression, holds
-from pitwall.operators.joins import fits_broadcast, lookup, row_bytes, rows_of_groups, with_match_flag
+from pitwall.operators.joins import fits_broadcast, lookup, never_broadcast, row_bytes, rows_of_groups, with_match_flag
 from pitwall.operators.merge import MergeRule, merged_rows, require_unique_keys
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.tables.catalog import Table
@@ -98,7 +98,8 @@ def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     rows = materialize(table.conform(rows))
     require_unique_keys(rows, keys)
     if not table.is_new():
-        rows = lookup(rows, table.scan_near(rows, keys).select(*keys).distinct(), keys, "left_anti")
+        stored = table.scan_near(rows, keys).select(*keys)
+        rows = lookup(rows, never_broadcast(stored), keys, "left_anti")
     table.append(rows)
 
 

@@ -52,6 +52,7 @@ def test_lookup_equals_a_plain_join(any_scale, how):
 def test_nulls_match_only_on_request(spark):
     rows = frame(spark, "key INT", [(1,), (None,)])
     assert_same_rows(lookup(rows, rows, ["key"], match_nulls=True), [(1,), (None,)])
+    assert_same_rows(lookup(rows, rows.dropna(), ["key"], match_nulls=True), [(1,)])
     assert_same_rows(with_match_flag(rows, rows, "found"), [(1, True), (None, False)])
     assert_same_rows(rows_of_groups(rows, rows.union(rows), ["key"]), [(1,)])
 
@@ -70,6 +71,11 @@ def test_a_hot_key_is_split_even_between_aggregates_on_the_same_key(spark):
     assert "skew=true" not in executed_plan(facts.join(totals, "key"))
 
 
+def test_facts_are_not_broadcast_however_small_they_look(spark):
+    plan = plan_of(lookup(spark.range(10), spark.range(10**10).withColumn("name", F.col("id") + 1), ["id"]))
+    assert "Broadcast" not in plan
+
+
 def test_the_size_of_a_row_includes_its_text(spark):
     rows = frame(spark, "id BIGINT, stop STRING", [(1, "ß" * 500), (2, None)])
     assert_same_rows(rows.select(row_bytes(rows)), [(1024,), (24,)])
