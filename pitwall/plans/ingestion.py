@@ -56,9 +56,9 @@ def ingest_qualifying(spark: SparkSession, archive_dir: str, data_source: str =
 
 def ingest_all_feeds(spark: SparkSession, archive_dir: str, data_source: str = DATA_SOURCE) -> DataFrame:
     """Load all eight feeds delivery by delivery, and report the rows each load read and left stored."""
-    pipeline = pipeline_from_files(Archive(spark, archive_dir), feeds.FEEDS, data_source=data_source)
-    for file_date in pipeline.deliveries():
-        pipeline.load(file_date)
+    with pipeline_from_files(Archive(spark, archive_dir), feeds.FEEDS, data_source=data_source) as pipeline:
+        for file_date in pipeline.deliveries():
+            pipeline.load(file_date)
     return Progress(pipeline.warehouse).loads().select("feed", FILE_DATE, "rows_read", "rows_stored")
 
 
@@ -80,8 +80,8 @@ def quarantine_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _ingest(archive: Archive, feed: Feed, data_source: str) -> DataFrame:
-    pipeline = pipeline_from_files(archive, [feed], data_source=data_source)
-    _load_all(pipeline)
+    with pipeline_from_files(archive, [feed], data_source=data_source) as pipeline:
+        _load_all(pipeline)
     return pipeline.warehouse.read(feed.name)
 
 

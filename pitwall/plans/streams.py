@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.workspace import empty_zone, race_blocks
-from pitwall.runtime.scratch import materialize, scratch_folder
+from pitwall.runtime.scratch import materialize, scratch_folder, scratch_scope
 from pitwall.sources.archive import LANDING_FILES_SCHEMA, Archive
 from pitwall.sources.export import land_records
 from pitwall.sources.feeds import CONSTRUCTORS, FILE_DATE, LAP_TIMES, RACES, RESULTS, Feed
@@ -51,13 +51,19 @@ def stream_lap_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
 def stream_landed_result_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load unparsed result files as they arrive, and return what became of each file's lines."""
     sink = ResultFiles(Database.scratch(spark))
+    _stream_files(spark, Archive(spark, archive_dir).landing_files().where(F.col("feed") == RESULTS.name), sink)
+    return sink.receipts.read().drop(BATCH_ID)
+
+
+@scratch_scope()
+def _stream_files(spark: SparkSession, landing_files: DataFrame, sink: Sink) -> None:
     inbox, checkpoint = scratch_folder(spark, "inbox"), scratch_folder(spark, "progress")
-    for instalment in _instalments(Archive(spark, archive_dir).landing_files().where(F.col("feed") == RESULTS.name)):
+    for instalment in _instalments(landing_files):
         instalment.write.parquet(inbox, mode="append")
         drain(spark.readStream.schema(LANDING_FILES_SCHEMA).parquet(inbox), sink, checkpoint)
-    return sink.receipts.read().drop(BATCH_ID)
 
 
+@scratch_scope()
 def _stream_feed(archive: Archive, feed: Feed, sink: Sink) -> None:
     zone, checkpoint = empty_zone(archive, lossless=True), scratch_folder(archive.spark, "progress")
     for instalment in _instalments(archive.read(feed)):

@@ -29,7 +29,7 @@ RESULT_FILE_RECEIPTS = r"""
         FROM (SELECT file_id, unnest(string_split(content, chr(10))) AS line FROM files)
         WHERE regexp_matches(line, '[^ \t\r]')
     ),
-    judged AS (
+    classified AS (
         SELECT file_id,
                CASE WHEN json_type(record) IS DISTINCT FROM 'OBJECT' THEN 'invalid'
                     WHEN json_type(record, '$.resultId') IN ('BIGINT', 'UBIGINT')
@@ -41,5 +41,5 @@ RESULT_FILE_RECEIPTS = r"""
     )
     SELECT file_id, file_date, count(outcome) AS lines, count(*) FILTER (outcome = 'invalid') AS invalid_lines,
            count(*) FILTER (outcome = 'keyless') AS keyless_lines, count(*) FILTER (outcome = 'loaded') AS loaded_lines
-    FROM files LEFT JOIN judged USING (file_id) GROUP BY ALL
+    FROM files LEFT JOIN classified USING (file_id) GROUP BY ALL
 """

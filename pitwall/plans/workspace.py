@@ -1,10 +1,11 @@
 """Scratch landing zones and warehouses for the jobs of this package."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pitwall.runtime.concurrency import run_together
-from pitwall.runtime.scratch import scratch_folder
+from pitwall.runtime.scratch import scratch_folder, scratch_scope
 from pitwall.sources.archive import Archive
 from pitwall.sources.export import land_files, land_records
 from pitwall.sources.feeds import Feed
@@ -50,10 +51,14 @@ def pipeline_from_archive(archive: Archive, feeds: Sequence[Feed], tables: Colle
     return Pipeline(warehouse_for(archive, feeds), archive, DATA_SOURCE, feeds, tables)
 
 
+@contextmanager
 def pipeline_from_files(
     archive: Archive, feeds: Sequence[Feed], tables: Collection[str] = (), data_source: str = DATA_SOURCE
-) -> Pipeline:
-    """A pipeline that loads an empty warehouse from a landing zone, into which the archive is written first."""
-    jobs = [partial(warehouse_for, archive, feeds), partial(zone_of_records, archive, feeds)]
-    warehouse, zone = run_together(archive.spark, jobs)
-    return Pipeline(warehouse, zone, data_source, feeds, tables)
+) -> Iterator[Pipeline]:
+    """A pipeline that loads an empty warehouse from a landing zone, into which the archive is written first.
+
+    As text the archive is many times its size, so that copy goes when the block ends. The warehouse stays.
+    """
+    warehouse = warehouse_for(archive, feeds)
+    with scratch_scope():
+        yield Pipeline(warehouse, zone_of_records(archive, feeds), data_source, feeds, tables)

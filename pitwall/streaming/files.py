@@ -34,7 +34,7 @@ class ResultFiles:
 
     @scratch_scope()
     def __call__(self, landing_files: DataFrame, batch_id: int) -> None:
-        lines = materialize(_judged_lines(landing_files.where(F.col("feed") == RESULTS.name)))
+        lines = materialize(_classified_lines(landing_files.where(F.col("feed") == RESULTS.name)))
         outcome = F.col("outcome")
         counts = (F.count_if(outcome == kind).alias(f"{kind}_lines") for kind in (INVALID, KEYLESS, LOADED))
         outputs = {
@@ -46,7 +46,7 @@ class ResultFiles:
         run_together(lines.sparkSession, writes)
 
 
-def _judged_lines(files: DataFrame) -> DataFrame:
+def _classified_lines(files: DataFrame) -> DataFrame:
     """One row per line with its record and ``outcome``, and one with a null outcome per empty file."""
     lines = files.select("file_id", FILE_DATE, F.explode_outer(non_blank_lines("content")).alias("line"))
     parsed = lines.withColumn("record", parse_object("line", RESULTS.schema))
@@ -56,5 +56,5 @@ def _judged_lines(files: DataFrame) -> DataFrame:
         .when(~RESULTS.has_keys(), KEYLESS)
         .otherwise(LOADED)
     )
-    judged = RESULTS.to_columns(parsed.select("*", "record.*")).withColumn("outcome", outcome).drop("record")
-    return judged.withColumn("line", F.when(F.col("outcome") != LOADED, F.col("line")))
+    classified = RESULTS.to_columns(parsed.select("*", "record.*")).withColumn("outcome", outcome).drop("record")
+    return classified.withColumn("line", F.when(F.col("outcome") != LOADED, F.col("line")))

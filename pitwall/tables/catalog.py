@@ -86,8 +86,9 @@ class Database:
 class Table:
     """A Parquet table that is declared on first use, from ``schema`` or else from the first rows written.
 
-    It is managed, so that dropping it removes its data, unless it is given a ``location``. Files
-    that an earlier application left in its folder are picked up, so no lasting metastore is needed.
+    It is managed, so that dropping it removes its data, unless it is given a ``location``. No
+    lasting metastore is needed: if the catalog has forgotten the table, the files in its folder are
+    picked up again, as an external table.
     """
 
     def __init__(

@@ -26,13 +26,13 @@ def accepted_rows(feed: Feed, records: DataFrame) -> DataFrame:
     ``records`` are the feed's :func:`verdicts`, or its plain records if none of them can conflict.
     Of the results that a delivery has for one race and driver, the one with the lowest id counts.
     """
-    judged = CONFLICTING in records.columns
-    if judged:
+    collapsed = CONFLICTING in records.columns
+    if collapsed:
         records = records.where(~F.col(CONFLICTING)).select(*feed.columns, FILE_DATE)
     rows = _processed_shape(feed, records.where(feed.has_keys()))
     if feed is RESULTS:
         return first_per_key(rows, [*ENTRY, FILE_DATE], "result_id")
-    return rows if judged else rows.dropDuplicates([*feed.identity, FILE_DATE])
+    return rows if collapsed else rows.dropDuplicates([*feed.identity, FILE_DATE])
 
 
 def latest_per_entry(records: DataFrame, record_id: str) -> DataFrame:
