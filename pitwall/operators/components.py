@@ -6,11 +6,13 @@ pass whatever the graph's shape, so even one long chain takes a logarithmic numb
 smaller than the last. Neighbours are only ever aggregated, never gathered, so hubs are harmless.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import lookup
-from pitwall.runtime.scratch import materialize
+from pitwall.runtime.scratch import materialize, materialize_outcome
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -19,20 +21,33 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one distinct, non-null column. ``edges`` has two, which name nodes; direction,
     repeats and loops do not matter. Returns ``node``, ``component`` and ``size``.
     """
+    alone = nodes.toDF("node").withColumn("label", F.col("node"))
+    labelled = materialize_outcome(nodes.sparkSession, lambda: _relabelled(alone, "label", component_labels(edges)))
+    components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labelled, components, ["label"]).drop("label")
+
+
+def component_labels(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
+    """Give the nodes of ``edges`` a ``label``: one node of their component, the same for all of it.
+
+    A ``node`` that is not listed is its own label. The last passes have little to do, so a caller
+    may label what is left, at most ``finish_edges`` edges, with a function of its own.
+    """
     edges = _simplified(edges.toDF("low", "high"))
     passes = []
-    while not edges.isEmpty():
+    while (left := edges.count()) > (finish_edges if finish else 0):
         passes.append(_representatives(edges, seed=len(passes)))
         edges = _simplified(_relabelled(_relabelled(edges, "low", passes[-1]), "high", passes[-1]))
+    if left or not passes:
+        passes.append((finish(edges) if left else edges).toDF("node", "label"))
 
     # Resolving from the last pass backwards joins the small maps first and the largest only once.
-    resolved = None
-    for earlier in [*reversed(passes), nodes.toDF("node").withColumn("label", F.col("node"))]:
-        resolved = earlier if resolved is None else _relabelled(earlier, "label", resolved)
-
-    labelled = materialize(resolved)
-    components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labelled, components, ["label"]).drop("label")
+    resolved = passes.pop()
+    for earlier in reversed(passes):
+        resolved = _relabelled(earlier, "label", resolved)
+    return resolved
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

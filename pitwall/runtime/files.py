@@ -1,5 +1,7 @@
 """Folder lookups through Hadoop's file system, so that any URI Spark can read works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def absolute(spark: SparkSession, location: str) -> str:
     """Spell a location out with its scheme, so that two spellings of one folder compare equal."""
     file_system, path = resolve(spark, location)

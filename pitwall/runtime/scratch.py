@@ -26,18 +26,18 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, *, outlive_scope: bool = False) -> str:
     """Make a new folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
     folder = f"{scratch_root(spark)}/pitwall-{purpose}-{uuid.uuid4().hex}"
     file_system, path = files.resolve(spark, folder)
     file_system.mkdirs(path)
-    if not at_scope_end(lambda: file_system.delete(path, True)):
+    if outlive_scope or not at_scope_end(lambda: file_system.delete(path, True)):
         file_system.deleteOnExit(path)
     return folder
 
@@ -64,6 +64,16 @@ def at_scope_end(clean_up: Callable[[], object]) -> bool:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them with their lineage cut, in the session ``reader`` if given."""
     spark = reader or rows.sparkSession
+    return _stored(spark, rows, scratch_folder(spark, "rows"))
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run steps that store intermediate results, keep their outcome and remove everything else they stored."""
     folder = scratch_folder(spark, "rows")
+    with scratch_scope():
+        return _stored(spark, steps(), folder)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
