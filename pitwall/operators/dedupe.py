@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.runtime.frames import unused_name
+
 COPIES = "copies"
 CONFLICTING = "conflicting"
 
@@ -18,8 +20,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     Spark plans this as a group limit on both sides of the shuffle: a map task sends at most one
     row per key.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = unused_name(rows, "_place")
+    placed = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return placed.where(f"{place} = 1").drop(place)
 
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
 from pitwall.functions.predicates import all_present, quoted
+from pitwall.runtime.frames import unused_name
 
 
 def lookup(
@@ -29,15 +30,16 @@ def lookup(
         dimension = dimension.where(present)
         if how in ("inner", "left_semi"):
             facts = facts.where(present)
-    aliases = {key: f"_dimension_{key}" for key in on}
+    aliases = {key: unused_name(facts, f"_dimension_{key.lower()}") for key in on}
     same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items()))
     dimension = dimension.withColumnsRenamed(aliases)
     if how != "inner":
         return facts.join(dimension, same_key, how).drop(*aliases.values())
 
     # The filter names both sides. One on the dimension alone would be turned back into an inner join.
-    joined = facts.join(dimension.withColumn("_matched", F.lit(True)), same_key, "left")
-    return joined.where(F.col("_matched").eqNullSafe(same_key)).drop("_matched", *aliases.values())
+    matched = unused_name(facts, "_matched")
+    joined = facts.join(dimension.withColumn(matched, F.lit(True)), same_key, "left")
+    return joined.where(F.col(matched).eqNullSafe(same_key)).drop(matched, *aliases.values())
 
 
 def with_match_flag(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:

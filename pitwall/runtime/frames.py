@@ -1,4 +1,4 @@
-"""Tiny DataFrames for log entries and empty inputs, built without starting Python workers."""
+"""Schemas, names for working columns, and tiny DataFrames that are built without starting Python workers."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,11 @@ def literal_frame(spark: SparkSession, schema: StructType | str, rows: Sequence[
     values = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
     frame = spark.range(1, numPartitions=1).select(F.inline(F.array(*values).cast(ArrayType(row_type))))
     return frame if rows else frame.limit(0)
+
+
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted in taken:
+        wanted = f"_{wanted}"
+    return wanted
