@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.arrays import bind
-from pitwall.llm.corpus import text_hash, unused_name
+from pitwall.llm.corpus import text_hash
 from pitwall.operators.joins import lookup
+from pitwall.runtime.frames import unused_name
 from pitwall.runtime.scratch import materialize, materialize_outcome
 
 WILDCARD = "<*>"
@@ -70,7 +71,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
         recurring = lookup(lines, _recurring(lines, tree).select("template", "first"), ["template"])
         if keep_first:
             recurring = recurring.where(~_precedence().eqNullSafe(F.col("first")))
-        return recurring.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("line_nos"))
+        return recurring.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("line_nos"))
 
     hashed, dropped = unused_name(docs, "text_hash"), unused_name(docs, "line_nos")
     verdicts = materialize_outcome(docs.sparkSession, lines_to_drop).toDF("doc_id", hashed, dropped)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pitwall.llm import vantage_tree
-from pitwall.llm.corpus import text_hash, unused_name
+from pitwall.llm.corpus import text_hash
 from pitwall.llm.workers import map_texts
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.joins import lookup
+from pitwall.runtime.frames import unused_name
 from pitwall.runtime.scratch import materialize, materialize_outcome
 
 _SHINGLES_AT_ONCE = 65_535
