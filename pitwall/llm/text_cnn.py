@@ -1,7 +1,7 @@
 """A small convolutional text classifier (Kim, EMNLP 2014) in numpy.
 
-A word's embedding is the sum of four rows of a hashed table: two for the word, so that a single
-collision means little, and two for its first letters, which carry over to forms never seen. Filters
+A word's embedding is the sum of four rows of a hashed table, for the word and for its first six, five
+and four letters. So a single collision means little, and a stem carries over to new forms. Filters
 of several widths slide over the whole text, each keeps its maximum, and a logistic layer weighs them.
 
 Max pooling passes gradients to a few positions only, so from a random start it would take very long
@@ -17,7 +17,7 @@ import numpy as np
 from pitwall.llm.words import WHOLE_WORD, letters, word_hashes
 
 BUCKET_BITS = 20
-HASHED_LENGTHS = (WHOLE_WORD, WHOLE_WORD, 6, 4)
+HASHED_LENGTHS = (WHOLE_WORD, 6, 5, 4)
 CHANNELS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -129,7 +129,7 @@ def _untrained(random: np.random.Generator, prior: float) -> TextCnn:
     return TextCnn(embeddings, filters, np.zeros(len(filters), np.float32), output)
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, passes: int = 8, smoothing: float = 2.0) -> np.ndarray:
+def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, passes: int = 10, smoothing: float = 3.0) -> np.ndarray:
     """By expectation maximisation, the chance that a bucket alone makes a text positive.
 
     A word that merely accompanies the telling ones is explained away, and smoothing lets rare words fade.
