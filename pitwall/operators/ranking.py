@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import lookup
-from pitwall.runtime.scratch import materialize
+from pitwall.runtime.scratch import materialize, materialize_measured
 
 WINDOW_ROWS_SETTING = "spark.pitwall.maxWindowRows"
 DEFAULT_WINDOW_ROWS = 200_000
@@ -59,8 +59,8 @@ def with_weight_ahead(
 
     Pass ``ties=False`` if no two rows of a group sort alike; that saves a join on large inputs.
     """
-    rows = materialize(rows.withColumn(_WEIGHT, weight.cast("bigint")))
-    if rows.count() <= int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS))):
+    rows, size = materialize_measured(rows.withColumn(_WEIGHT, weight.cast("bigint")), rows_in_all=F.count("*"))
+    if size["rows_in_all"] <= int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS))):
         ordered = Window.partitionBy(*group).orderBy(*(key.column() for key in order))
         tied = ordered.rangeBetween(Window.currentRow, Window.currentRow)
         counted = rows.withColumn(name, F.sum(_WEIGHT).over(ordered) - F.sum(_WEIGHT).over(tied))

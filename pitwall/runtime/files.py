@@ -17,10 +17,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def has_entries(spark: SparkSession, folder: str) -> bool:
-    """Tell whether a folder exists and holds anything."""
+def has_entries(spark: SparkSession, folder: str, prefix: str = "") -> bool:
+    """Tell whether a folder exists and holds anything whose name starts with ``prefix``, without listing it all."""
     file_system, path = resolve(spark, folder)
-    return file_system.exists(path) and len(file_system.listStatus(path)) > 0
+    if not file_system.exists(path):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        if entries.next().getPath().getName().startswith(prefix):
+            return True
+    return False
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Tell a folder from a file."""
+    file_system, path = resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -29,6 +41,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes | None:
+    """The content of a small file, if there is one."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that does not exist yet."""
     file_system, path = resolve(spark, location)

@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitwall.runtime import files
+from pitwall.runtime.measures import measure_during
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,10 +62,16 @@ def at_scope_end(clean_up: Callable[[], object]) -> bool:
     return scope is not None
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them with their lineage cut, in the session ``reader`` if given."""
-    spark = reader or rows.sparkSession
-    return _stored(spark, rows, scratch_folder(spark, "rows"))
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them with their lineage cut."""
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and aggregates of the rows that are taken while they are written."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    figures = measure_during(lambda observed: observed.write.parquet(folder, mode="append"), rows, measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), figures
 
 
 def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
