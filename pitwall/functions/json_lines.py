@@ -1,16 +1,21 @@
-"""Parse a line of JSON while telling a broken line from a record with a mistyped field.
+"""Parse JSON while telling a broken text from a record with a mistyped field.
 
 Spark's corrupt-record column marks both alike, and its reader accepts whatever follows the first
-value on a line. The two cases need different handling: a mistyped field becomes null and the
-record is loaded, whereas a broken line is set aside.
+value of a line or file. The two cases need different handling: a mistyped field becomes null and
+the record is loaded, whereas a broken text is set aside.
+
+The parsers are SQL expressions over a SQL expression, so that views can use them as well as loads.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from pitwall.functions.predicates import quoted
+from pitwall.functions.text import sql_map, sql_text
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,6 +27,7 @@ STRICT_JSON = {
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+_SEAL = "_pitwall_seal"
 _KIND_BY_START = {
     "string": "^s",
     "boolean": "^[tf]",
@@ -32,42 +38,66 @@ _KIND_BY_START = {
 }
 
 
-def parse_object(line: Column | str, schema: StructType) -> Column:
-    """The line as a struct of ``schema``; null unless it is exactly one valid JSON object."""
-    return _parse_whole(_quote_numbers_in_text_fields(line, schema), schema)
+def parse_object(line: str, schema: StructType) -> Column:
+    """:func:`object_sql` for the column named ``line``."""
+    return F.expr(object_sql(quoted(line), schema))
+
+
+def object_sql(text: str, schema: StructType, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """The text as a struct of ``schema``; null unless it is exactly one valid JSON object."""
+    record = f"IF(parsed[0] IS NULL, NULL, {_unsealed('parsed[0]', schema)})"
+    return _parse_whole(_quote_numbers_in_text_fields(text, schema), _sealable(schema), options, record)
+
 
+def array_sql(text: str, schema: StructType, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """The text as an array of structs of ``schema``; null unless it is exactly one valid JSON array of objects."""
+    records = f"transform(parsed[0], element -> {_unsealed('element', schema)})"
+    return _parse_whole(_quote_numbers_in_text_fields(text, schema), _sealable(schema), options, records, array=True)
 
-def field_kinds(line: Column | str) -> Column:
+
+def field_kinds(line: str) -> Column:
     """Each top-level ``field`` of the line with the ``kind`` of its value; null unless the line is a valid object.
 
     The kinds are bigint, double, boolean, struct, array and string, and null for a null. Values are
     read as text, after a mark has been put at the start of every string so that "1" differs from 1.
     """
-    marked = F.regexp_replace(line, JSON_STRING, '"s$1"')
+    marked = f"""regexp_replace({quoted(line)}, {sql_text(JSON_STRING)}, '"s$1"')"""
 
     def described(entry: Column) -> Column:
         kind = F.coalesce(*(F.when(entry["value"].rlike(start), kind) for kind, start in _KIND_BY_START.items()))
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
 
-    return F.transform(F.map_entries(_parse_whole(marked, MapType(StringType(), StringType()))), described)
+    entries = _parse_whole(marked, "MAP<STRING, STRING>", STRICT_JSON, "map_entries(parsed[0])")
+    return F.transform(F.expr(entries), described)
 
 
-def _parse_whole(line: Column | str, kind: DataType) -> Column:
-    """Parse the line as the first element of an array with a null behind it.
+def _parse_whole(text: str, kind: str, options: Mapping[str, str], outcome: str, *, array: bool = False) -> str:
+    """Parse the text as the first element of an array, ``parsed``, whose second element is a seal.
 
-    That array has two elements only if the line neither breaks off nor goes on after its closing brace.
+    The parser reaches the seal, and finds it in second place, only if the text neither breaks off nor goes on.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(kind), STRICT_JSON)
-    # Passing the parsed value through a lambda lets it be used twice with one parse.
-    return F.transform(F.array(parsed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    seal, found = f'{{"{_SEAL}":"intact"}}', "get(parsed, 1)"
+    if array:
+        seal, found, kind = f"[{seal}]", f"get({found}, 0)", f"ARRAY<{kind}>"
+    parsed = f"from_json(concat('[', {text}, ',{seal}]'), {sql_text(f'ARRAY<{kind}>')}, {sql_map(options)})"
+    intact = f"size(parsed) = 2 AND {found}['{_SEAL}'] = 'intact'"
+    # Passing the parsed value through a lambda lets it be used several times with one parse.
+    return f"transform(array({parsed}), parsed -> IF({intact}, {outcome}, NULL))[0]"
+
+
+def _sealable(schema: StructType) -> str:
+    return f"STRUCT<{StructType([*schema, StructField(_SEAL, StringType())]).toDDL()}>"
+
+
+def _unsealed(record: str, schema: StructType) -> str:
+    return f"named_struct({', '.join(f'{sql_text(name)}, {record}.{quoted(name)}' for name in schema.names)})"
 
 
-def _quote_numbers_in_text_fields(line: Column | str, schema: StructType) -> Column | str:
+def _quote_numbers_in_text_fields(text: str, schema: StructType) -> str:
     """Keep a bare number in a text field as it was written: ``from_json`` would turn 8.110 into 8.11."""
     names = "|".join(map(re.escape, _text_fields(schema)))
-    if not names:
-        return line
-    return F.regexp_replace(line, rf'("(?:{names})"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+    bare_number = rf'("(?:{names})"\s*:\s*)({JSON_NUMBER})'
+    return f"""regexp_replace({text}, {sql_text(bare_number)}, '$1"$2"')""" if names else text
 
 
 def _text_fields(schema: StructType) -> Iterator[str]:

@@ -1,8 +1,13 @@
 """Names and other text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLANKS = " \t\r\n"
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def joined(first: Column | str, separator: str, second: Column | str) -> Column:
     """Two texts around a separator; null if either is, so half a name never passes for a whole one."""
@@ -15,10 +20,20 @@ def word(text: Column | str, index: int) -> Column:
 
 
 def is_blank(line: Column | str) -> Column:
-    """True for a line of nothing but spaces, tabs and carriage returns."""
-    return F.btrim(line, F.lit(" \t\r")) == ""
+    """True for a line of nothing but spaces, tabs and line ends."""
+    return F.btrim(line, F.lit(BLANKS)) == ""
 
 
 def non_blank_lines(content: Column | str) -> Column:
     """The lines of a file's text that hold something, without their LF or CRLF ends."""
     return F.filter(F.split(content, r"\r?\n"), lambda line: ~is_blank(line))
+
+
+def sql_text(text: str) -> str:
+    """A text as a SQL literal, for definitions of tables and views, which cannot take parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def sql_map(options: Mapping[str, str]) -> str:
+    """Options as a SQL map."""
+    return f"map({', '.join(sql_text(text) for option in options.items() for text in option)})"

@@ -1,14 +1,20 @@
 """An archive of deliveries: one Parquet table per feed, with every row as it arrived and its ``file_date``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pitwall.runtime import files
+from pitwall.runtime.measures import measure
 from pitwall.sources.feeds import FILE_DATE, Feed
 
 LANDING_FILES_SCHEMA = "file_id BIGINT, feed STRING, content STRING, file_date DATE"
+BYTES_PER_BATCH = 1 << 35
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,14 @@ class Archive:
 
     def deliveries(self, feed: Feed) -> list[date]:
         """The dates on which the feed was delivered, oldest first."""
-        return sorted(row[FILE_DATE] for row in self.read(feed).select(FILE_DATE).distinct().collect())
+        return list(self.schedule([feed]))
+
+    def schedule(self, feeds: Sequence[Feed]) -> dict[date, list[Feed]]:
+        """The deliveries that have any of the feeds, oldest first, each with those that it has. One job reads all dates."""
+        dated = reduce(DataFrame.union, (self.read(feed).select(FILE_DATE, F.lit(feeds.index(feed)).alias("feed")) for feed in feeds))
+        per_feed = {feed.name: F.collect_set(F.when(F.col("feed") == feeds.index(feed), F.col(FILE_DATE))) for feed in feeds}
+        dates = measure(dated, **per_feed)
+        return {day: [feed for feed in feeds if day in dates[feed.name]] for day in sorted(set().union(*dates.values()))}
 
     def read(self, feed: Feed, file_date: date | None = None, *, origin: bool = False) -> DataFrame:
         """The records of one delivery or of all. An archive keeps nothing about their ``origin``."""
@@ -38,5 +51,19 @@ class Archive:
         """Delivered files that were archived unparsed: one row per file, with its whole text."""
         return self.spark.read.schema(LANDING_FILES_SCHEMA).parquet(self._path("landing_files"))
 
+    def stream(self, feed: Feed, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The feed's records as a stream that takes each Parquet file once, in batches of bounded size."""
+        return feed.to_columns(self._stream(feed.name, feed.dated_schema, bytes_per_batch))
+
+    def stream_landing_files(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """:meth:`landing_files` as such a stream."""
+        return self._stream("landing_files", LANDING_FILES_SCHEMA, bytes_per_batch)
+
+    def _stream(self, table: str, schema: StructType | str, bytes_per_batch: int) -> DataFrame:
+        path = self._path(table)
+        reader = self.spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+        # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
+        return reader.parquet(path if files.is_folder(self.spark, path) else f"{path[:-1]}[{path[-1]}]")
+
     def _path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"

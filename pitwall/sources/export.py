@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.text import BYTE_ORDER_MARK
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Format
 from pitwall.sources.landing import Arrangement, LandingZone
 
@@ -15,8 +16,6 @@ from pitwall.sources.landing import Arrangement, LandingZone
 RECORDS_PER_ARRAY = 25_000
 RECORDS_PER_FILE = 250_000
 
-BYTE_ORDER_MARK = "\ufeff"
-
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -1,6 +1,7 @@
 """What each feed of a delivery looks like: its file, its format, its fields and its keys."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -91,6 +92,9 @@ class Source(Protocol):
     def deliveries(self, feed: Feed) -> list[date]:
         """The dates on which the feed was delivered, oldest first."""
 
+    def schedule(self, feeds: Sequence[Feed]) -> dict[date, list[Feed]]:
+        """The deliveries that have any of the feeds, oldest first, each with those that it has."""
+
     def read(self, feed: Feed, file_date: date | None = None, *, origin: bool = False) -> DataFrame:
         """The records of one delivery or of all, as delivered, with ``file_date``.
 

@@ -1,14 +1,14 @@
 """Find out what JSON-lines deliveries really hold, without a declared schema."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 from pitwall.functions.json_lines import STRICT_JSON, field_kinds, parse_object
 from pitwall.functions.text import non_blank_lines
-from pitwall.runtime.frames import literal_frame
+from pitwall.runtime.frames import unused_name
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Format
 from pitwall.sources.landing import SOURCE_LINE, LandingZone
 
@@ -37,39 +37,62 @@ def infer_field_types(landing_files: DataFrame) -> DataFrame:
     return kinds.select("feed", FILE_DATE, "field", F.expr(_COMMON_KIND).alias("inferred_type"))
 
 
-def drift_from_declared(inferred: DataFrame) -> DataFrame:
-    """The inferred fields that the declared schemas do not know, or whose values are of another kind.
+def drift_from_declared(landing_files: DataFrame) -> DataFrame:
+    """The top-level fields in which the valid lines of a delivery depart from the declared schema.
 
-    ``effect`` says what a load does with them: the field is ``ignored``, its values are ``kept as
-    text``, or some of them are ``read as null``.
+    There is one row per field and ``effect`` on a load, with the number of ``records`` affected:
+
+    - ``ignored``: the field is not declared.
+    - ``missing``: no record of the delivery has this declared field, not even as null.
+    - ``kept as text``: a text field holds something else.
+    - ``read as null``: the value does not fit the ``declared_type``.
+    - ``refused``: the field is a key and is absent, null or unreadable, so the record is not loaded.
     """
-    fields = [
-        (feed.name, field.name, field.dataType.simpleString(), _kind_of(field.dataType))
-        for feed in JSON_LINES_FEEDS
-        for field in feed.schema
+    seen = reduce(DataFrame.unionByName, (_fields_seen(landing_files, feed) for feed in JSON_LINES_FEEDS))
+    affected = {
+        "ignored": "count_if(declared_type IS NULL)",
+        "missing": "IF(bool_or(present), 0, count(*))",
+        "kept as text": "count_if(declared_type = 'string' AND kind != 'string')",
+        "read as null": "count_if(kind IS NOT NULL AND NOT readable)",
+        "refused": "count_if(is_key AND NOT readable)",
+    }
+    effects = F.create_map(*(part for effect, count in affected.items() for part in (F.lit(effect), F.expr(count))))
+    counted = seen.groupBy("feed", FILE_DATE, "field", "declared_type").agg(effects.alias("effects"))
+    return counted.select("*", F.explode("effects").alias("effect", "records")).where("records > 0").drop("effects")
+
+
+def _fields_seen(landing_files: DataFrame, feed: Feed) -> DataFrame:
+    """For each valid line, one row per field that it has or should have: what is written beside what a load reads."""
+    lines = landing_files.where(F.col("feed") == feed.name).withColumn("line", F.explode(non_blank_lines("content")))
+    parsed = lines.select("feed", FILE_DATE, field_kinds("line").alias("written"), parse_object("line", feed.schema).alias("read"))
+    declared = [
+        F.struct(
+            F.lit(field.name).alias("field"),
+            F.lit(field.dataType.simpleString()).alias("declared_type"),
+            F.lit(column in (*feed.identity, *feed.merge_key)).alias("is_key"),
+            F.array_contains("written.field", field.name).alias("present"),
+            F.get("written.kind", (F.array_position("written.field", field.name) - 1).cast("int")).alias("kind"),
+            F.col("read")[field.name].isNotNull().alias("readable"),
+        )
+        for field, column in zip(feed.schema, feed.columns)
     ]
-    schema = "feed STRING, field STRING, declared_type STRING, kind STRING"
-    declared = literal_frame(inferred.sparkSession, schema, fields)
-    effect = (
-        F.when(F.isnull("kind"), "ignored")
-        .when(F.expr("inferred_type = kind OR (inferred_type = 'bigint' AND kind = 'double')"), None)
-        .when(F.col("declared_type") == StringType().simpleString(), "kept as text")
-        .otherwise("read as null")
+    valid = parsed.where("written IS NOT NULL")
+    unknown = F.explode(F.array_except("written.field", F.lit(feed.schema.names))).alias("field")
+    return valid.select("feed", FILE_DATE, F.inline(F.array(*declared))).unionByName(
+        valid.select("feed", FILE_DATE, unknown, F.lit(True).alias("present")), allowMissingColumns=True
     )
-    compared = inferred.join(declared, ["feed", "field"], "left").withColumn("effect", effect)
-    return compared.where("effect IS NOT NULL").select(*inferred.columns, "declared_type", "effect")
 
 
 def read_inferred(zone: LandingZone, feed: Feed, file_date: date) -> DataFrame:
     """One delivery of a JSON-lines feed under the schema that Spark infers from all of it.
 
     A line that is not a JSON object stays as a row of nulls, with its text in ``damaged_line``.
+    A delivered field that has the name of this column or of ``file_date`` gets an underscore in front.
     """
-    schema = zone.spark.read.options(**STRICT_JSON, mode="DROPMALFORMED").json(zone.path(feed, file_date)).schema
+    reader = zone.spark.read.options(**STRICT_JSON, mode="DROPMALFORMED", lineSep="\n")
+    schema = reader.json(zone.path(feed, file_date)).schema
     parsed = zone.read_lines(feed, file_date).withColumn("_record", parse_object(SOURCE_LINE, schema))
-    return parsed.select("_record.*", F.when(F.isnull("_record"), F.col(SOURCE_LINE)).alias(DAMAGED_LINE), FILE_DATE)
-
-
-def _kind_of(declared: DataType) -> str:
-    kinds = ((IntegralType, "bigint"), (FractionalType, "double"), (StructType, "struct"))
-    return next((kind for types, kind in kinds if isinstance(declared, types)), "string")
+    added = {DAMAGED_LINE: F.when(F.isnull("_record"), F.col(SOURCE_LINE)), FILE_DATE: F.col(FILE_DATE)}
+    fields = parsed.select("_record.*")
+    names = [unused_name(fields, name.lower()) if name.lower() in added else name for name in fields.columns]
+    return parsed.select("_record.*", *added.values()).toDF(*names, *added)

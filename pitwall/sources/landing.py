@@ -5,38 +5,26 @@ null and its record stays. A broken JSON line or file becomes one record of null
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from pitwall.functions.json_lines import STRICT_JSON, parse_object
-from pitwall.functions.text import is_blank
+from pitwall.functions.text import sql_text
 from pitwall.runtime import files
 from pitwall.runtime.frames import literal_frame
 from pitwall.sources.feeds import FILE_DATE, Feed, Format
+from pitwall.sources.parsers import Parser, parser_of
 
 SOURCE_FILE = "source_file"
 SOURCE_LINE = "source_line"
 
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-_READ_OPTIONS = {
-    "csv": {"escape": '"', "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": "false"},
-    "json": STRICT_JSON,
-}
-# A quoted empty field is only read as empty text if the null marker is something else: noncharacters.
-_LOSSLESS_OPTIONS = {
-    "csv": {"multiLine": "true", "lineSep": "\n", "nullValue": "\uffffnull\uffff"},
-    "json": {"allowNonNumericNumbers": "true"},
-}
-_FORMAT_OPTIONS = {Format.CSV_WITH_HEADER: {"header": "true"}, Format.JSON_ARRAY: {"multiLine": "true"}}
-
 
 class Arrangement(Enum):
     """Where a feed of a delivery lies below the root, as a file or as a folder of files."""
@@ -50,7 +38,7 @@ class LandingZone:
     """The folder in which deliveries land.
 
     Files from outside are read defensively: a CSV record never spans lines, so a stray quote spoils
-    one line only, and every JSON line is checked. Set ``lossless`` for files that
+    one line only. Set ``lossless`` for files that
     :func:`pitwall.sources.export.land_records` wrote, in which every value is to be kept exactly:
     empty text, line breaks within text and numbers such as NaN.
     """
@@ -60,29 +48,45 @@ class LandingZone:
     arrangement: Arrangement = Arrangement.BY_DATE
     lossless: bool = False
 
+    def is_partitioned(self, file_date: date | None) -> bool:
+        """Tell whether Spark finds ``file_date`` as a partition column below :meth:`path`."""
+        return file_date is None and self.arrangement is Arrangement.BY_FEED
+
     def path(self, feed: Feed, file_date: date | None = None) -> str:
         """Where one delivery of the feed lies, or a path that covers all of them."""
-        if file_date is None and self.arrangement is Arrangement.BY_FEED:
+        if self.is_partitioned(file_date):
             return f"{self.root}/feed={feed.name}"
         return f"{self.root}/{self._below_root(feed, file_date or ANY_DATE)}"
 
-    def options(self, feed: Feed) -> dict[str, str]:
-        """The options with which Spark's CSV or JSON source reads the feed."""
-        provider = feed.format.provider
-        lossless = _LOSSLESS_OPTIONS[provider] if self.lossless else {}
-        return {**_READ_OPTIONS[provider], **_FORMAT_OPTIONS.get(feed.format, {}), **lossless}
+    def parser(self, feed: Feed) -> Parser:
+        """How the feed's files become records."""
+        return parser_of(feed.format, feed.schema, self.lossless)
+
+    def delivery_sql(self, feed: Feed, file_date: date | None) -> str:
+        """The date of the delivery of a row that was read from :meth:`path`."""
+        if file_date is not None:
+            return f"DATE '{file_date.isoformat()}'"
+        if self.is_partitioned(file_date):
+            return FILE_DATE
+        dated_folder = f".*/({ANY_DATE})/{re.escape(feed.file_name)}"
+        return f"CAST(regexp_extract(_metadata.file_path, {sql_text(dated_folder)}, 1) AS DATE)"
 
     def deliveries(self, feed: Feed) -> list[date]:
         """The dates on which the feed was delivered, oldest first."""
         found = files.glob(self.spark, f"{self.root}/{self._below_root(feed, ANY_DATE)}")
         return sorted(date.fromisoformat(re.findall(ANY_DATE, path)[-1]) for path in found)
 
+    def schedule(self, feeds: Sequence[Feed]) -> dict[date, list[Feed]]:
+        """The deliveries that have any of the feeds, oldest first, each with those that it has."""
+        dates = {feed: set(self.deliveries(feed)) for feed in feeds}
+        return {day: [feed for feed in feeds if day in dates[feed]] for day in sorted(set().union(*dates.values()))}
+
     def read(self, feed: Feed, file_date: date | None = None, *, origin: bool = False) -> DataFrame:
         """The records of one delivery or of all; none if nothing has landed.
 
-        With ``origin`` each names its ``source_file`` and, if it is a checked JSON line, its ``source_line``.
+        With ``origin`` each names its ``source_file`` and, if it is a line, its ``source_line``.
         """
-        records = self._records(self.spark.read, feed, file_date)
+        records = feed.to_columns(self._parsed(self.spark.read, feed, file_date, self.parser(feed)))
         return records if origin else records.drop(SOURCE_FILE, SOURCE_LINE)
 
     def may_conflict(self, feed: Feed) -> bool:
@@ -92,55 +96,37 @@ class LandingZone:
     def read_untyped(self, feed: Feed, file_date: date | None = None) -> DataFrame:
         """A CSV feed's lines as they are, header lines included, in text columns ``c0``, ``c1`` and so on."""
         schema = StructType([StructField(f"c{index}", StringType()) for index in range(len(feed.schema))])
-        options = {**self.options(feed), "header": "false"}
-        return self._load(self.spark.read, feed, file_date, "csv", schema, options).drop(SOURCE_FILE)
+        parser = parser_of(Format.CSV, schema, self.lossless)
+        return self._parsed(self.spark.read, feed, file_date, parser).drop(SOURCE_FILE, SOURCE_LINE)
 
     def read_lines(self, feed: Feed, file_date: date | None = None) -> DataFrame:
         """The non-blank lines of a feed's files as ``source_line``, with ``file_date`` and ``source_file``."""
-        return self._lines(self.spark.read, feed, file_date)
-
-    def stream(self, feed: Feed, bytes_per_batch: int = 1 << 37) -> DataFrame:
-        """The feed's records as a stream that picks up each file once."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-        # By default a file is passed over if it was last modified a week before the newest one seen.
-        return self._records(reader.option("maxFileAge", "36500d"), feed, None).drop(SOURCE_FILE, SOURCE_LINE)
-
-    def _records(self, reader: DataFrameReader | DataStreamReader, feed: Feed, file_date: date | None) -> DataFrame:
-        if feed.format is Format.JSON_LINES and not self.lossless:
-            parsed = self._lines(reader, feed, file_date).withColumn("_record", parse_object(SOURCE_LINE, feed.schema))
-            return feed.to_columns(parsed.select("_record.*", FILE_DATE, SOURCE_FILE, SOURCE_LINE))
-        fields = self._load(reader, feed, file_date, feed.format.provider, feed.schema, self.options(feed))
-        return feed.to_columns(fields)
-
-    def _lines(self, reader: DataFrameReader | DataStreamReader, feed: Feed, file_date: date | None) -> DataFrame:
-        lines = self._load(reader, feed, file_date, "text", StructType().add(SOURCE_LINE, StringType()), {})
-        return lines.where(~is_blank(SOURCE_LINE))
-
-    def _load(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        feed: Feed,
-        file_date: date | None,
-        provider: str,
-        schema: StructType,
-        options: Mapping[str, str],
+        return self.read(feed, file_date, origin=True).select(SOURCE_LINE, FILE_DATE, SOURCE_FILE)
+
+    def stream(self, feed: Feed, bytes_per_batch: int = 1 << 37, remember_days: int = 36_500) -> DataFrame:
+        """The feed's records as a stream that picks up each file once.
+
+        The stream holds the name of every file it has seen for ``remember_days``, and passes over files
+        that are so much older than the newest. Lower it only if deliveries never come that late.
+        """
+        reader = self.spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=f"{remember_days}d")
+        return feed.to_columns(self._parsed(reader, feed, None, self.parser(feed))).drop(SOURCE_FILE, SOURCE_LINE)
+
+    def _parsed(
+        self, reader: DataFrameReader | DataStreamReader, feed: Feed, file_date: date | None, parser: Parser
     ) -> DataFrame:
-        """The columns of ``schema`` followed by ``file_date`` and ``source_file``."""
-        path = self.path(feed, file_date)
-        dated = StructType([*schema, StructField(FILE_DATE, DateType())])
+        """The fields of the parser's records, followed by ``file_date``, ``source_file`` and ``source_line``."""
+        path, schema = self.path(feed, file_date), parser.schema
         if isinstance(reader, DataFrameReader) and not files.glob(self.spark, path):
-            return literal_frame(self.spark, dated.add(SOURCE_FILE, StringType()))
-
-        file_path = F.col("_metadata.file_path")
-        if file_date is not None:
-            declared, delivery = schema, F.lit(file_date)
-        elif self.arrangement is Arrangement.BY_FEED:
-            declared, delivery = dated, F.col(FILE_DATE)
+            texts, delivery, file = literal_frame(self.spark, schema), "DATE(NULL)", "STRING(NULL)"
         else:
-            dated_folder = f".*/({ANY_DATE})/{re.escape(feed.file_name)}"
-            declared, delivery = schema, F.regexp_extract(file_path, dated_folder, 1).cast("date")
-        rows = reader.format(provider).schema(declared).options(**options).load(path)
-        return rows.select(*schema.names, delivery.alias(FILE_DATE), file_path.alias(SOURCE_FILE))
+            if self.is_partitioned(file_date):
+                schema = StructType([*schema, StructField(FILE_DATE, DateType())])
+            texts = reader.format(parser.provider).schema(schema).options(**parser.options).load(path)
+            delivery, file = self.delivery_sql(feed, file_date), "_metadata.file_path"
+        origin = {FILE_DATE: delivery, SOURCE_FILE: file, SOURCE_LINE: f"STRING({parser.text})"}
+        named = (f"{value} AS {name}" for name, value in {"record": parser.record, **origin}.items())
+        return texts.where(parser.filled).selectExpr(*named).select("record.*", *origin)
 
     def _below_root(self, feed: Feed, file_date: date | str) -> str:
         return self.arrangement.value.format(feed=feed, file_date=file_date)

@@ -6,7 +6,7 @@ from pitwall.sources import export
 from pitwall.sources.archive import LANDING_FILES_SCHEMA, Archive
 from pitwall.sources.feeds import FEEDS, LAP_TIMES, PIT_STOPS, RACES, RESULTS
 from pitwall.sources.landing import Arrangement, LandingZone
-from pitwall.sources.raw_tables import declare_raw_tables
+from pitwall.sources.raw_tables import declare_raw_tables, query_raw_tables
 from tests.support.archives import DAY_1, DAY_2, DAY_3, awkward_archive
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -71,9 +71,32 @@ def test_raw_tables_can_be_declared_again_over_other_files(spark, database, zone
     assert spark.table(database.qualify("pit_stops")).isEmpty()
 
 
-def test_raw_tables_unpack_arrays_and_overlook_trailing_text(spark, database, zone):
-    declare_raw_tables(database, zone, DAY_2)
-    assert_same_rows(spark.table(database.qualify("results")).select("resultId"), list(zip([1, None, 3, 4, 5])))
+@pytest.mark.parametrize("file_date", [DAY_2, None])
+def test_raw_tables_take_one_record_per_line_and_show_its_delivery(spark, database, zone, file_date):
+    declare_raw_tables(database, zone, file_date)
+    records = query_raw_tables(database, "SELECT resultId, file_date FROM results WHERE file_date > :day", {"day": DAY_1})
+    assert_same_rows(records, [(1, DAY_2), *[(None, DAY_2)] * 3])
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_an_array_file_is_read_whole_or_as_one_broken_record(spark, tmp_path):
+    contents = ['\ufeff[{"raceId":1,"duration":21.500},{"raceId":"2","lap":3}]\r\n', "[ ]", " \n", '{"raceId":4}']
+    contents += ['[{"raceId":5},{"raceId":6}] junk', '[{"raceId":7}]\n[{"raceId":8},{"raceId":9}]']
+    folder = tmp_path / str(DAY_1) / PIT_STOPS.file_name
+    folder.mkdir(parents=True)
+    for number, content in enumerate(contents):
+        (folder / f"{number}.json").write_bytes(content.encode())
+    stops = LandingZone(spark, str(tmp_path)).read(PIT_STOPS).select("race_id", "duration", "lap")
+    assert_same_rows(stops, [(1, "21.500", None), (None, None, 3), *[(None, None, None)] * 3])
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    (tmp_path / str(DAY_1)).mkdir()
+    (tmp_path / str(DAY_1) / RACES.file_name).write_bytes(b"id\r\n1,2020,1,1,Cup\rFinal,2020-01-01\r\n2,2021\r\n")
+    (tmp_path / str(DAY_1) / RESULTS.file_name).write_bytes(b'{"resultId":1,\r"raceId":2}\r\n')
+    zone = LandingZone(spark, str(tmp_path))
+    assert_same_rows(zone.read(RACES).select("year", "name"), [(2020, "Cup\rFinal"), (2021, None)])
+    assert_same_rows(zone.read(RESULTS).select("result_id", "race_id"), [(1, 2)])
 
 
 def test_raw_tables_do_not_replace_stored_ones(spark, database, zone):

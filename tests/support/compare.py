@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 
@@ -28,11 +28,11 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"{len(surplus)} too many: {surplus[:5]}; {len(missing)} missing: {missing[:5]}"
 
 
-def query_archive(archive_dir, sql):
-    """Run DuckDB SQL with the archive's tables as views."""
+def query_archive(archive_dir, sql, before=date.max):
+    """Run DuckDB SQL with the archive's tables, or their deliveries before a date, as views."""
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
-            connection.read_parquet(f"{archive_dir}/{name}.parquet").create_view(name)
+            connection.read_parquet(f"{archive_dir}/{name}.parquet").filter(f"file_date < '{before}'").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
