@@ -125,11 +125,11 @@ def season_views(spark: SparkSession, archive_dir: str, season: int = 2020) -> D
     database = Database.scratch(spark)
     columns = ("race_year", "race_id", "driver_id", "driver_name", "team", "points", "position")
     table = database.table("race_results").create(DirectTables(spark, archive_dir).race_results().select(*columns))
-    stored_query = f"SELECT * FROM {table.name} WHERE race_year = 2014"
+    of_season = f"SELECT * FROM {table.name} WHERE race_year ="
     routes = {
-        "session_view": views.session_view(in_season(table.read(), 2018), "race_results_2018"),
+        "session_view": views.session_view_of_sql(spark, "race_results_2018", f"{of_season} :year", {"year": 2018}),
         "global_view": views.application_view(in_season(table.read(), 2019), "race_results_2019"),
-        "permanent_view": views.catalog_view(database, "race_results_2014", stored_query),
+        "permanent_view": views.catalog_view(database, "race_results_2014", f"{of_season} 2014"),
         "parameter": views.rows_with_value(table, "race_year", season),
     }
     labelled = (rows.select(F.lit(route).alias("source"), *columns) for route, rows in routes.items())

@@ -52,9 +52,13 @@ def lap_times_as_of_timestamp(spark: SparkSession, archive_dir: str, moment: dat
 
 
 def restore_deleted_drivers(spark: SparkSession, archive_dir: str, version: int = 1) -> DataFrame:
-    """The drivers after bringing back those of an earlier version who have since been deleted."""
+    """The drivers after bringing back those of an earlier version who have since been deleted.
+
+    A version that does not exist is an error, unless the archive has no drivers at all.
+    """
     drivers = _versioned(spark, archive_dir, DRIVERS)
-    restore = drivers.restore_deleted(min(version, drivers.latest_version()), at=_last_write(drivers))
+    last = drivers.last_write()
+    restore = drivers.restore_deleted(version, at=last.committed_at) if last.version else None
     brought_back = drivers.changes().where(F.col(VERSION) == restore).select("driver_id")
     return with_match_flag(drivers.read().select("driver_id", *DRIVER_DETAILS), brought_back, "restored")
 
@@ -68,7 +72,7 @@ def prune_results_history(spark: SparkSession, archive_dir: str, retain_hours: t
 
     written, outcomes = entries("entries_written"), []
     for hours in retain_hours:
-        results.prune(timedelta(hours=hours), now=_last_write(results))
+        results.prune(timedelta(hours=hours), now=results.last_write().committed_at)
         outcome = written.join(entries("entries_kept"), FILE_DATE, "left").fillna({"entries_kept": 0})
         outcomes.append(outcome.select(F.lit(hours).alias("retain_hours"), "*"))
     return reduce(DataFrame.unionByName, outcomes)
@@ -117,7 +121,3 @@ def _versioned(spark: SparkSession, archive_dir: str, feed: Feed) -> VersionedTa
     for file_date in dates:
         write(tables.accepted(feed, file_date), at=midnight_utc(file_date), label=str(file_date))
     return table
-
-
-def _last_write(table: VersionedTable) -> datetime:
-    return table.log.commits()[-1].committed_at

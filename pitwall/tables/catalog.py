@@ -10,6 +10,7 @@ import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException, NumberFormatException
@@ -20,6 +21,7 @@ from pyspark.sql.types import DateType, IntegerType, IntegralType, StringType, S
 from pitwall.functions.predicates import quoted
 from pitwall.runtime import files
 from pitwall.runtime.frames import as_schema
+from pitwall.runtime.measures import measure, measure_during
 from pitwall.runtime.scratch import at_scope_end, scratch_folder
 from pitwall.tables.layout import Blocks, Layout, Partition
 
@@ -34,6 +36,13 @@ class TableLayoutError(ValueError):
     """A stored table is not laid out the way the caller says."""
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, and in which partitions."""
+
+    rows: int
+    partitions: set[Partition]
+
+
 class Database:
     """A database whose managed tables lie below ``location``."""
 
@@ -137,20 +146,28 @@ class Table:
             return self.scan()
         return self.scan().where(reachable.selects(reachable.partitions_of(rows)))
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that the catalog lists; no data is read."""
+    def count(self) -> int:
+        """The number of stored rows, which Parquet answers from its footers."""
+        return measure(self.scan().select(F.lit(1)), stored=F.count("*"))["stored"]
+
+    def partitions(self, slot: Mapping[str, object] | None = None) -> set[Partition]:
+        """The partitions that the catalog lists, or those of them with the given values; no data is read."""
         schema = self.scan().schema
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {tuple(_partition_value(level, schema) for level in row.partition.split("/")) for row in listed}
+        given = {column: value for column, value in (slot or {}).items() if value is not None}
+        clause, values = _partition_clauses(list(given), [tuple(given.values())] if given else [])
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}", values).collect()
+        found = {tuple(_partition_value(level, schema) for level in row.partition.split("/")) for row in listed}
+        return {values for values in found if (slot or {}).items() <= dict(zip(self.layout.columns, values)).items()}
 
     def is_new(self) -> bool:
         """Tell whether nothing is stored yet, so that a write has nothing to match its rows with."""
-        return not self.partitions() if self.layout.columns else self.scan().isEmpty()
+        prefix = f"{self.layout.columns[0]}=" if self.layout.columns else ""
+        return not files.has_entries(self.spark, self._stored_location(), prefix)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Match rows to the table's columns by name, in the table's order and types."""
-        self.declare(rows.schema)
-        fields = [field for field in self.scan().schema if field.name not in self.layout.hidden]
+        stored = self.spark.table(self.declare(rows.schema).name).schema
+        fields = [field for field in stored if field.name not in self.layout.hidden]
         given = {field.name: field.dataType for field in rows.schema if field.name not in self.layout.hidden}
         if set(given) != {field.name for field in fields}:
             raise ValueError(f"{self.name} has columns {[field.name for field in fields]}, not {list(given)}.")
@@ -173,29 +190,24 @@ class Table:
         """Add rows; duplicates stay."""
         self._insert(rows, overwrite=False)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> Written:
         """Replace everything the table holds."""
-        self.declare(rows.schema)
-        if self.layout.columns:
-            self.replace_partitions(rows, self.partitions())
-        else:
-            self._insert(rows, overwrite=True)
+        if self.layout.columns and not self.is_new():
+            return self.replace_partitions(rows, self.declare(rows.schema).partitions())
+        return self._insert(rows, overwrite=True)
 
-    def overwrite_partitions(self, rows: DataFrame, *, regroup: bool = True) -> None:
+    def overwrite_partitions(self, rows: DataFrame, *, regroup: bool = True) -> Written:
         """Replace the partitions that ``rows`` has rows for and leave all others alone.
 
         Rows that are grouped by partition already can skip the shuffle with ``regroup=False``.
         """
-        self._insert(rows, overwrite=True, regroup=regroup)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows.
+        return self._insert(rows, overwrite=True, regroup=regroup)
 
-        Finding them reads ``rows`` a second time, so these must be deterministic.
-        """
-        emptied = set(partitions) - self.layout.partitions_of(self.conform(rows)) if partitions else set()
-        self.overwrite_partitions(rows)
-        self.drop_partitions(emptied)
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, regroup: bool = True) -> Written:
+        """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows."""
+        written = self.overwrite_partitions(rows, regroup=regroup)
+        self.drop_partitions(set(partitions) - written.partitions)
+        return written
 
     def put(self, slot: Mapping[str, object], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a slot, given as values of partition columns.
@@ -208,30 +220,35 @@ class Table:
 
     def clear(self, slot: Mapping[str, object]) -> None:
         """Drop every partition that has the given values."""
-        named = {partition: dict(zip(self.layout.columns, partition)) for partition in self.partitions()}
-        self.drop_partitions([partition for partition, values in named.items() if slot.items() <= values.items()])
+        if not self.is_new():
+            self.drop_partitions(self.partitions(slot))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Drop partitions with their rows. Absent ones are no error."""
-        partitions = list(set(partitions) & self.partitions()) if partitions else []
         if not partitions:
             return
         if self._describe()["type"] != "MANAGED":
             # The catalog would forget the partition but keep its files, and path reads would still see them.
             for partition in partitions:
-                self._overwrite_with_nothing(partition)
-        clauses, values = self._partition_clauses(partitions)
+                if self.partitions(dict(zip(self.layout.columns, partition))):
+                    self._overwrite_with_nothing(partition)
+        clauses, values = _partition_clauses(self.layout.columns, partitions)
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}", values)
 
-    def _insert(self, rows: DataFrame, *, overwrite: bool, regroup: bool = True) -> None:
+    def _insert(self, rows: DataFrame, *, overwrite: bool, regroup: bool = True) -> Written:
         rows = self.conform(rows)
         if overwrite:
             self._require_safe_overwrite()
         rows = self.layout.with_blocks(self.layout.regrouped(rows) if regroup else rows)
-        rows.selectExpr(*map(quoted, self.scan().columns)).write.insertInto(self.name, overwrite)
+        written = measure_during(
+            lambda observed: observed.write.insertInto(self.name, overwrite),
+            rows.selectExpr(*map(quoted, self.spark.table(self.name).columns)),
+            {"rows": F.count("*"), "partitions": self.layout.distinct_partitions()},
+        )
+        return Written(written["rows"], set(map(tuple, written["partitions"])))
 
     def _overwrite_with_nothing(self, partition: Partition) -> None:
-        clause, values = self._partition_clauses([partition])
+        clause, values = _partition_clauses(self.layout.columns, [partition])
         nulls = ", ".join(["NULL"] * (len(self.scan().columns) - len(partition)))
         try:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false", values)
@@ -291,17 +308,22 @@ class Table:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
         return json.loads(description[0])
 
-    def _partition_clauses(self, partitions: Sequence[Partition]) -> tuple[str, dict]:
-        """SQL for the partitions and its parameters. They are named: Spark 4.1 mixes up five or more by position."""
-        values = {}
+    def _stored_location(self) -> str:
+        """A table that someone else declared may lie elsewhere."""
+        return self._describe()["location"] if self.exists() else self.location
+
+
+def _partition_clauses(columns: Sequence[str], partitions: Collection[Partition]) -> tuple[str, dict]:
+    """SQL for the partitions and its parameters. They are named: Spark 4.1 mixes up five or more by position."""
+    values = {}
 
-        def bound(column: str, value: object) -> str:
-            parameter = f"value{len(values)}"
-            values[parameter] = None if value is None else str(value)
-            return f"{quoted(column)} = :{parameter}"
+    def bound(column: str, value: object) -> str:
+        parameter = f"value{len(values)}"
+        values[parameter] = None if value is None else str(value)
+        return f"{quoted(column)} = :{parameter}"
 
-        clauses = [f"PARTITION ({', '.join(map(bound, self.layout.columns, partition))})" for partition in partitions]
-        return ", ".join(clauses), values
+    clauses = [f"PARTITION ({', '.join(map(bound, columns, partition))})" for partition in partitions]
+    return ", ".join(clauses), values
 
 
 def _partition_value(level: str, schema: StructType) -> object:

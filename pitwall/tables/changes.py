@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pitwall.functions.predicates import as_expression, holds
 from pitwall.operators.joins import fits_broadcast, lookup, never_broadcast, row_bytes, rows_of_groups, with_match_flag
 from pitwall.operators.merge import MergeRule, merged_rows, require_unique_keys
-from pitwall.runtime.scratch import materialize, scratch_scope
+from pitwall.runtime.measures import measure
+from pitwall.runtime.scratch import materialize, materialize_measured, scratch_scope
 from pitwall.tables.catalog import Table
-from pitwall.tables.layout import Partition
+from pitwall.tables.layout import Layout, Partition
 
 _STALE = "_stale"
 
@@ -37,6 +38,15 @@ class _Marked:
     in_place: bool
 
 
+@dataclass(frozen=True)
+class _Keys:
+    """Distinct keys with their size in memory and the partitions they can reach, as far as they fix those."""
+
+    rows: DataFrame
+    size: int
+    reach: Set[Partition]
+
+
 @scratch_scope()
 def upsert(
     table: Table,
@@ -53,29 +63,27 @@ def upsert(
     of any change to stored rows, while it can still be seen where they were.
     """
     rows = table.conform(rows)
-    first_write = table.is_new()
-    if check_keys or not first_write:
-        rows = materialize(rows)
+    if not check_keys and table.is_new():
+        return _fill(table, rows)
+    rows, gaining, measured = _stage(table, rows, keys, table.layout)
     if check_keys:
         require_unique_keys(rows, keys)
-    if first_write:
-        return _fill(table, rows)
-    return _rewrite(table, _mark_keys(table, rows.select(*keys)), rows, before_write)
+    return _rewrite(table, _mark_keys(table, measured), rows, gaining, before_write=before_write)
 
 
 @scratch_scope()
 def merge(table: Table, source: DataFrame, rule: MergeRule, *, check_keys: bool = True) -> Changed:
     """Update, insert and delete rows as the rule says. Keys are checked as in :func:`upsert`."""
-    first_write = table.is_new()
-    if check_keys or not first_write:
-        source = materialize(source)
+    layout = table.layout
+    if not check_keys and table.is_new():
+        return _fill(table, merged_rows(table.read().limit(0), source, rule))
+    source, _, measured = _stage(table, source, rule.keys, Layout())
     if check_keys:
         require_unique_keys(source, rule.keys)
-    if first_write:
-        return _fill(table, merged_rows(table.read().limit(0), source, rule))
-    marked = _mark_keys(table, source.select(*rule.keys))
-    matched = marked.rows.where(_STALE).drop(_STALE, *table.layout.hidden)
-    return _rewrite(table, marked, materialize(merged_rows(matched, source, rule)))
+    marked = _mark_keys(table, measured)
+    matched, found = materialize_measured(marked.rows.where(_STALE), losing=layout.distinct_partitions())
+    merged, gaining, _ = _stage(table, merged_rows(matched.drop(_STALE, *layout.hidden), source, rule), rule.keys, layout)
+    return _rewrite(table, marked, merged, gaining, set(map(tuple, found["losing"])))
 
 
 @scratch_scope()
@@ -112,9 +120,8 @@ def replace_groups(table: Table, rows: DataFrame, group: Sequence[str], groups:
     rows = table.conform(rows)
     if table.is_new():
         return _fill(table, rows)
-    rows = materialize(rows)
-    replaced = (rows if groups is None else groups).select(*group).distinct()
-    return _rewrite(table, _mark_keys(table, replaced), rows)
+    rows, gaining, _ = _stage(table, rows, group, table.layout)
+    return _rewrite(table, _mark_groups(table, (rows if groups is None else groups).select(*group)), rows, gaining)
 
 
 @scratch_scope()
@@ -122,14 +129,15 @@ def delete_groups(table: Table, groups: DataFrame) -> Changed:
     """Delete all stored rows that equal a row of ``groups`` in its columns. Absent groups are no error."""
     if table.is_new():
         return Changed()
-    return _rewrite(table, _mark_keys(table, materialize(groups.distinct())))
+    return _rewrite(table, _mark_groups(table, groups))
 
 
 @scratch_scope()
 def update_where(table: Table, condition: Column | str, values: Mapping[str, Column | str]) -> Changed:
     """Set columns where a deterministic condition is true. Every value is computed from the old row."""
     updated = table.read().where(condition).withColumns({name: as_expression(new) for name, new in values.items()})
-    return _rewrite(table, _mark_where(table, condition), table.conform(updated))
+    updated = table.conform(updated)
+    return _rewrite(table, _mark_where(table, condition), updated, table.layout.partitions_of(updated))
 
 
 @scratch_scope()
@@ -142,53 +150,56 @@ def _mark_where(table: Table, condition: Column | str) -> _Marked:
     return _Marked(table.scan().withColumn(_STALE, holds(condition)), in_place=True)
 
 
-def _mark_keys(table: Table, keys: DataFrame) -> _Marked:
-    """Flag the rows that have one of the distinct keys, in all partitions that can hold one.
+def _mark_groups(table: Table, groups: DataFrame) -> _Marked:
+    return _mark_keys(table, _stage(table, groups.distinct(), groups.columns, Layout())[2])
 
-    The pass that finds those partitions also measures the keys. If they are few enough to
-    broadcast, the stored rows are not shuffled at all.
-    """
-    reachable = table.layout.fixed_by(keys.columns)
-    sizes = reachable.with_blocks(keys).groupBy(*reachable.columns).agg(F.sum(row_bytes(keys))).collect()
-    candidates = table.scan().where(reachable.selects([size[:-1] for size in sizes]))
-    few = fits_broadcast(table.spark, sum(size[-1] or 0 for size in sizes))
-    return _Marked(with_match_flag(candidates, F.broadcast(keys) if few else keys, _STALE), in_place=few)
+
+def _mark_keys(table: Table, keys: _Keys) -> _Marked:
+    """Flag the rows that have one of the keys. If those are few enough to broadcast, no stored row is shuffled."""
+    candidates = table.scan().where(table.layout.fixed_by(keys.rows.columns).selects(keys.reach))
+    few = fits_broadcast(table.spark, keys.size)
+    return _Marked(with_match_flag(candidates, F.broadcast(keys.rows) if few else keys.rows, _STALE), in_place=few)
+
+
+def _stage(table: Table, rows: DataFrame, keys: Sequence[str], layout: Layout) -> tuple[DataFrame, Set[Partition], _Keys]:
+    """Store rows for repeated reading. The same pass finds their partitions under ``layout`` and measures their keys."""
+    reachable = table.layout.fixed_by(keys)
+    staged, found = materialize_measured(
+        reachable.with_blocks(layout.with_blocks(rows)),
+        partitions=layout.distinct_partitions(),
+        reach=reachable.distinct_partitions(),
+        size=F.sum(row_bytes(rows.select(*keys))),
+    )
+    measured = _Keys(staged.select(*keys), found["size"] or 0, set(map(tuple, found["reach"])))
+    return staged.drop(*table.layout.hidden), set(map(tuple, found["partitions"])), measured
 
 
 def _fill(table: Table, rows: DataFrame) -> Changed:
-    table.replace(rows)
-    return Changed(gaining=table.partitions() if table.layout.columns else {()})
+    return Changed(gaining=table.overwrite_partitions(rows).partitions)
 
 
 def _rewrite(
-    table: Table, marked: _Marked, added: DataFrame | None = None, before_write: Callable[[Changed], None] | None = None
+    table: Table,
+    marked: _Marked,
+    added: DataFrame | None = None,
+    gaining: Set[Partition] = frozenset(),
+    losing: Set[Partition] | None = None,
+    before_write: Callable[[Changed], None] | None = None,
 ) -> Changed:
-    """Take out the flagged rows and put in ``added``."""
+    """Put in ``added``, which lie in ``gaining``, and take out the flagged rows, which lie in ``losing`` if that is known."""
     layout = table.layout
-    changed, emptied = _effect(table, marked.rows, added)
+    if losing is None:
+        found = measure(marked.rows.where(_STALE).select(*layout.columns), losing=layout.distinct_partitions())
+        losing = set(map(tuple, found["losing"]))
+    changed = Changed(gaining, losing)
     if before_write:
         before_write(changed)
-    rewritten = (changed.gaining | changed.losing) - emptied
-    if rewritten:
-        rows = marked.rows.where(layout.selects(rewritten) & ~F.col(_STALE)).drop(_STALE, *layout.hidden)
+    if gaining or losing:
+        rows = marked.rows.where(layout.selects(gaining | losing) & ~F.col(_STALE)).drop(_STALE, *layout.hidden)
         if added is not None:
             rows = rows.unionByName(layout.regrouped(added) if marked.in_place else added)
         if layout.columns:
-            table.overwrite_partitions(rows, regroup=not marked.in_place)
+            table.replace_partitions(rows, losing, regroup=not marked.in_place)
         else:
             table.replace(materialize(rows))
-    table.drop_partitions(emptied)
     return changed
-
-
-def _effect(table: Table, marked: DataFrame, added: DataFrame | None) -> tuple[Changed, set[Partition]]:
-    """The partitions that a change affects, and those of them that it leaves without a row."""
-    columns = table.layout.columns
-    events = marked.select(*columns, F.when(F.col(_STALE), "loses").otherwise("keeps"))
-    if added is not None:
-        events = events.union(table.layout.with_blocks(added).select(*columns, F.lit("gains")))
-    partitions = {"gains": set(), "loses": set(), "keeps": set()}
-    for *partition, event in events.distinct().collect():
-        partitions[event].add(tuple(partition))
-    emptied = partitions["loses"] - partitions["keeps"] - partitions["gains"] if columns else set()
-    return Changed(partitions["gains"], partitions["loses"]), emptied

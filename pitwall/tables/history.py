@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pitwall.functions.predicates import as_expression
 from pitwall.operators.dedupe import first_per_key
-from pitwall.operators.joins import lookup
+from pitwall.operators.joins import lookup, rows_of_groups
 from pitwall.operators.merge import (
     CHANGE,
     DELETE,
@@ -28,11 +28,12 @@ from pitwall.operators.merge import (
     row_changes,
 )
 from pitwall.runtime.frames import as_schema, literal_frame
+from pitwall.runtime.measures import measure
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.tables.catalog import Database
 from pitwall.tables.changes import delete_groups
 from pitwall.tables.layout import Blocks
-from pitwall.tables.write_log import Commit, WriteLog, moment_or_now
+from pitwall.tables.write_log import Commit, LogSummary, WriteLog, moment_or_now
 
 VERSION = "version"
 CHANGED_AT = "changed_at"
@@ -48,7 +49,8 @@ class VersionUnavailableError(LookupError):
 class VersionedTable:
     """A table with unique ``keys`` whose every version can be read.
 
-    Columns in ``ignore``, such as lineage, are stored but do not make a row count as updated.
+    Columns in ``ignore``, such as lineage, are stored but do not make a row count as updated;
+    with ``track_ignored`` a replacement keeps their new values even for rows that are otherwise the same.
     ``blocks`` of a key column let an upsert skip the history of keys that it does not bring.
     Null and repeated keys are refused; ``check_keys=False`` saves that shuffle if the caller rules them out.
 
@@ -64,14 +66,19 @@ class VersionedTable:
         ignore: Sequence[str] = (),
         blocks: Blocks | None = None,
         check_keys: bool = True,
+        track_ignored: bool = False,
     ):
         self.keys = list(keys)
         self.log = WriteLog(database, name)
         self._spark = database.spark
         self._ignore = list(ignore)
         self._check_keys = check_keys
+        self._track_ignored = track_ignored
         self._entries = database.table(f"{name}_history", partition_by=[VERSION, blocks] if blocks else [VERSION])
 
+    def exists(self) -> bool:
+        return not self.log.is_empty()
+
     def create(self, schema: StructType | str, at: datetime | None = None) -> "VersionedTable":
         """Start with an empty version 0, unless there is a history already."""
         return self._start(lambda: literal_frame(self._spark, as_schema(schema).toNullable()), "create", at)
@@ -88,23 +95,29 @@ class VersionedTable:
         """:meth:`convert` for a folder of Parquet files."""
         return self.convert(self._spark.read.parquet(path), at)
 
-    def replace(self, rows: DataFrame, at: datetime | None = None, label: str | None = None) -> int:
-        """Make ``rows`` the whole table. Only the keys that differ get an entry."""
+    def replace(
+        self, rows: DataFrame, at: datetime | None = None, label: str | None = None, among: DataFrame | None = None
+    ) -> int:
+        """Make ``rows`` the whole table. Only the keys that differ get an entry.
+
+        If only the keys that ``among`` has can differ, the others are not compared.
+        """
 
-        def entries(latest: int) -> DataFrame:
-            before = self._state(self._entries.read(), latest)
-            return row_changes(before, self._incoming(rows), self.keys, self._ignore).where(F.col(CHANGE) != UNCHANGED)
+        def entries(log: LogSummary) -> DataFrame:
+            if among is None:
+                return self._differences(self._state(log), self._incoming(rows))
+            return self._differences(self._state_of(among, log), self._incoming(rows_of_groups(rows, among, self.keys)))
 
         return self._write("replace", entries, at, label)
 
     def upsert(self, rows: DataFrame, at: datetime | None = None, label: str | None = None) -> int:
         """Replace or insert rows by key. Each gets an entry, even if unchanged, since its lineage is new."""
 
-        def entries(latest: int) -> DataFrame:
+        def entries(log: LogSummary) -> DataFrame:
             incoming = self._incoming(rows)
-            if self._entries.is_new():
+            if log.first_filled is None:
                 return incoming.withColumn(CHANGE, F.lit(INSERT))
-            return row_changes(self._state_of(incoming, latest), incoming, self.keys, self._ignore, deletes=False)
+            return row_changes(self._state_of(incoming, log), incoming, self.keys, self._ignore, deletes=False)
 
         return self._write("upsert", entries, at, label)
 
@@ -113,9 +126,9 @@ class VersionedTable:
         if list(rule.keys) != self.keys:
             raise ValueError(f"The rule must match on the table's keys {self.keys}.")
 
-        def entries(latest: int) -> DataFrame:
+        def entries(log: LogSummary) -> DataFrame:
             incoming = self._with_checked_keys(materialize(source))
-            before = materialize(self._state_of(incoming, latest))
+            before = materialize(self._state_of(incoming, log))
             return row_changes(before, merged_rows(before, incoming, rule), self.keys, self._ignore)
 
         return self._write("merge", entries, at, label)
@@ -131,35 +144,53 @@ class VersionedTable:
         if set(values) & set(self.keys):
             raise ValueError(f"The keys {self.keys} cannot be updated.")
 
-        def entries(latest: int) -> DataFrame:
+        def entries(log: LogSummary) -> DataFrame:
             new = {name: as_expression(value) for name, value in values.items()}
-            return self.read(latest).where(condition).withColumns({**new, CHANGE: F.lit(UPDATE)})
+            return self._state(log).where(condition).withColumns({**new, CHANGE: F.lit(UPDATE)})
 
         return self._write("update", entries, at, label)
 
     def delete_where(self, condition: Column | str, at: datetime | None = None, label: str | None = None) -> int:
         """Delete the current rows for which the condition is true."""
 
-        def entries(latest: int) -> DataFrame:
-            return self.read(latest).where(condition).withColumn(CHANGE, F.lit(DELETE))
+        def entries(log: LogSummary) -> DataFrame:
+            return self._state(log).where(condition).withColumn(CHANGE, F.lit(DELETE))
 
         return self._write("delete", entries, at, label)
 
     def restore_deleted(self, version: int, at: datetime | None = None, label: str | None = None) -> int:
         """Insert again the rows of an earlier version whose keys are now absent. Current rows stay as they are."""
 
-        def entries(latest: int) -> DataFrame:
-            gone = lookup(self.read(version), self.read(latest).select(*self.keys), self.keys, "left_anti")
-            return gone.withColumn(CHANGE, F.lit(INSERT))
+        def entries(log: LogSummary) -> DataFrame:
+            newest = self._newest(self._entries.read(), _readable(log, version), log.latest.version)
+            gone = materialize(newest.where(F.col(CHANGE) == DELETE).select(*self.keys))
+            return self._state_of(gone, log, version).withColumn(CHANGE, F.lit(INSERT))
 
         return self._write("restore", entries, at, label)
 
+    def roll_back(
+        self, version: int, at: datetime | None = None, before_commit: Callable[[DataFrame], None] | None = None
+    ) -> int:
+        """Make an earlier state the current one, as a new version. Only keys that have been written since are read.
+
+        ``before_commit`` gets the rows with their ``change``, to apply them to a copy of the table.
+        """
+
+        def entries(log: LogSummary) -> DataFrame:
+            since = self._entries.read().where(F.col(VERSION).between(_readable(log, version) + 1, log.latest.version))
+            written = materialize(since.select(*self.keys).distinct())
+            changes = materialize(self._differences(self._state_of(written, log), self._state_of(written, log, version)))
+            if before_commit:
+                before_commit(changes)
+            return changes
+
+        return self._write("rollback", entries, at, None)
+
     @scratch_scope()
     def prune(self, retention: timedelta, now: datetime | None = None) -> int:
         """Purge the entries that no state within the retention period needs. Older states become unreadable."""
-        commits = self._commits()
-        commit = commits[-1].followed_by("prune", now)
-        horizon = max(_version_at(commits, commit.committed_at - retention), commit.oldest_readable)
+        commit = self.last_write().followed_by("prune", now)
+        horizon = max(self._summary_at(commit.committed_at - retention).matches or 0, commit.oldest_readable)
         # Logged first: if the purge is interrupted, reads must fail rather than see part of a state.
         self.log.record(replace(commit, oldest_readable=horizon))
 
@@ -170,43 +201,56 @@ class VersionedTable:
         delete_groups(self._entries, needless.select(*self.keys, VERSION))
         return commit.version
 
+    def last_write(self) -> Commit:
+        return self._summary().latest
+
     def latest_version(self) -> int:
-        return self._commits()[-1].version
+        return self.last_write().version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at a version, by default the latest."""
-        latest = self._commits()[-1]
-        version = latest.version if version is None else version
-        if not latest.oldest_readable <= version <= latest.version:
-            raise VersionUnavailableError(
-                f"Version {version} cannot be read; versions {latest.oldest_readable} to {latest.version} can."
-            )
-        return self._state(self._entries.read(), version)
+        return self._state(self._summary(), version)
 
     def read_at(self, moment: datetime) -> DataFrame:
         """The table as it stood at a moment, a write at that very moment included; empty before the first."""
-        commits = self._commits()
-        version = _version_at(commits, moment_or_now(moment))
-        return self.read(version) if version >= 0 else self.read().limit(0)
+        log = self._summary_at(moment_or_now(moment))
+        return self._state(log).limit(0) if log.matches is None else self._state(log, log.matches)
 
     def changes(self) -> DataFrame:
         """All kept entries: the table's columns with ``version``, ``changed_at`` and ``change``."""
         return self._entries.read().where(F.col(VERSION) <= self.latest_version())
 
-    def _state(self, entries: DataFrame, version: int) -> DataFrame:
-        newest = first_per_key(entries.where(F.col(VERSION) <= version), self.keys, F.desc(VERSION))
-        return newest.where(F.col(CHANGE) != DELETE).drop(*HISTORY_COLUMNS)
-
-    def _state_of(self, rows: DataFrame, version: int) -> DataFrame:
+    def _state(self, log: LogSummary, version: int | None = None) -> DataFrame:
+        """The first filled version is usually the bulk, and has each key once. Only the later ones are deduplicated."""
+        version = _readable(log, version)
+        entries = self._entries.read()
+        first = min(log.first_filled or 0, version)
+        state = entries.where(F.col(VERSION) == first)
+        if version > first:
+            rewritten = entries.where(F.col(VERSION).between(first + 1, version)).select(*self.keys)
+            state = lookup(state, rewritten, self.keys, "left_anti").unionByName(self._newest(entries, first, version))
+        return state.where(F.col(CHANGE) != DELETE).drop(*HISTORY_COLUMNS)
+
+    def _newest(self, entries: DataFrame, after: int, up_to: int) -> DataFrame:
+        return first_per_key(entries.where(F.col(VERSION).between(after + 1, up_to)), self.keys, F.desc(VERSION))
+
+    def _state_of(self, rows: DataFrame, log: LogSummary, version: int | None = None) -> DataFrame:
         """The state of just the keys that ``rows`` has."""
         nearby = self._entries.scan_near(rows, self.keys).drop(*self._entries.layout.hidden)
-        return self._state(lookup(nearby, rows.select(*self.keys), self.keys, "left_semi"), version)
+        entries = lookup(nearby, rows.select(*self.keys), self.keys, "left_semi")
+        return self._newest(entries, -1, _readable(log, version)).where(F.col(CHANGE) != DELETE).drop(*HISTORY_COLUMNS)
+
+    def _differences(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        changes = row_changes(before, after, self.keys, self._ignore)
+        return changes if self._track_ignored else changes.where(F.col(CHANGE) != UNCHANGED)
 
-    def _commits(self) -> list[Commit]:
-        commits = self.log.commits()
-        if not commits:
+    def _summary(self, condition: Column | None = None) -> LogSummary:
+        if not self.exists():
             raise VersionUnavailableError(f"{self._entries.name} has not been created.")
-        return commits
+        return self.log.summary(condition)
+
+    def _summary_at(self, moment: datetime) -> LogSummary:
+        return self._summary(F.col("committed_at") <= moment)
 
     def _with_checked_keys(self, rows: DataFrame) -> DataFrame:
         if self._check_keys:
@@ -218,7 +262,7 @@ class VersionedTable:
         return self._with_checked_keys(materialize(as_entries.drop(*HISTORY_COLUMNS)))
 
     def _start(self, first_rows: Callable[[], DataFrame], operation: str, at: datetime | None) -> "VersionedTable":
-        if not self.log.commits():
+        if not self.exists():
             rows = first_rows()
             if set(rows.columns) & set(HISTORY_COLUMNS):
                 raise ValueError(f"A versioned table cannot have columns named {HISTORY_COLUMNS}.")
@@ -227,21 +271,25 @@ class VersionedTable:
 
     @scratch_scope()
     def _write(
-        self, operation: str, entries: Callable[[int], DataFrame], at: datetime | None, label: str | None
+        self, operation: str, entries: Callable[[LogSummary], DataFrame], at: datetime | None, label: str | None
     ) -> int:
-        commits = self._commits()
-        for commit in commits:
-            if label is not None and commit.label == label:
-                return commit.version
-        return self._store(commits[-1].followed_by(operation, at, label), entries(commits[-1].version))
+        log = self._summary(F.col("label") == label)
+        if log.matches is not None:
+            return log.matches
+        return self._store(log.latest.followed_by(operation, at, label), entries(log))
 
     def _store(self, commit: Commit, entries: DataFrame) -> int:
         stamps = {CHANGED_AT: F.lit(commit.committed_at), VERSION: F.lit(commit.version).cast("bigint")}
         entries = entries.withColumns(stamps)
         self._entries.declare(entries.schema).put({VERSION: commit.version}, entries)
-        counts = self._entries.read().where(F.col(VERSION) == commit.version).groupBy(CHANGE).count().collect()
-        return self.log.record(commit, {_COUNT_OF[change]: count for change, count in counts})
+        stored = self._entries.read().where(F.col(VERSION) == commit.version).select(CHANGE)
+        counts = {name: F.count_if(F.col(CHANGE) == change) for change, name in _COUNT_OF.items()}
+        return self.log.record(commit, measure(stored, **counts))
 
 
-def _version_at(commits: Sequence[Commit], moment: datetime) -> int:
-    return max((commit.version for commit in commits if commit.committed_at <= moment), default=-1)
+def _readable(log: LogSummary, version: int | None) -> int:
+    """The version, by default the latest, if it exists and has not been pruned."""
+    oldest, latest = log.latest.oldest_readable, log.latest.version
+    if version is not None and not oldest <= version <= latest:
+        raise VersionUnavailableError(f"Version {version} cannot be read; versions {oldest} to {latest} can.")
+    return latest if version is None else version

@@ -1,21 +1,25 @@
 """How a table's rows are spread over partition folders."""
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import any_of, is_among, quoted
+from pitwall.runtime.measures import measure
 
 Partition = tuple
 """The values of a table's partition columns, in their order."""
 
-ROWS_IN_ONE_BLOCK = 10_000
+BLOCK_ROWS_SETTING = "spark.pitwall.rowsPerBlock"
+DEFAULT_BLOCK_ROWS = 50_000
 FEWEST_BLOCKS = 2
-MOST_BLOCKS = 4096
+MOST_BLOCKS = 65_536
 # Shuffle partitions are offered well in excess of the folders, so that few folders have to share one.
 SHUFFLE_PARTITIONS_PER_BLOCK = 4
 FEWEST_SHUFFLE_PARTITIONS = 200
@@ -28,43 +32,87 @@ class Blocks:
     A folder per id would mean millions of folders, and a hash of the id would make every delivery
     touch all of them. Ids are handed out over time, so runs keep a delivery's races together while
     the number of folders stays bounded for any ids at all.
+
+    ``oversized`` pairs blocks, such as that of a huge race, with a number of parts into which they
+    are divided by a hash of the column ``split_by``.
     """
 
     column: str
-    count: int = MOST_BLOCKS
+    count: int = 4096
     width: int = 65_536
+    split_by: str | None = None
+    oversized: tuple[tuple[int, int], ...] = ()
 
     @classmethod
-    def fitted_to(cls, rows: DataFrame, column: str) -> "Blocks":
-        """Blocks that cover the ids about once. Their number and their size both grow with the root of the rows."""
-        size, ids = rows.agg(F.count("*"), F.approx_count_distinct(column)).first()
-        count = min(max(math.isqrt(size // ROWS_IN_ONE_BLOCK), FEWEST_BLOCKS), MOST_BLOCKS)
-        return cls(column, count, max(math.ceil(ids / count), 1))
+    def fitted_to(cls, rows: DataFrame, column: str, split_by: str | None = None) -> "Blocks":
+        """Blocks that cover the ids about once, each with about the rows that ``spark.pitwall.rowsPerBlock`` sets.
+
+        That is what a change of one row rewrites. With ``split_by``, best another column of the
+        table's key, it also holds for blocks whose ids have far more than their share.
+        """
+        size = measure(rows.select(column), total=F.count("*"), ids=F.approx_count_distinct(column))
+        wanted = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+        target = max(wanted, math.ceil(size["total"] / MOST_BLOCKS))
+        count = max(math.ceil(size["total"] / target), FEWEST_BLOCKS)
+        blocks = cls(column, count, max(math.ceil(size["ids"] / count), 1), split_by)
+        if split_by is None or size["total"] <= target:
+            return blocks
+        parts = rows.groupBy(blocks.number()).agg(F.round(F.count("*") / target).cast("int").alias("parts"))
+        return replace(blocks, oversized=tuple(sorted(map(tuple, parts.dropna().where("parts > 1").collect()))))
 
     @property
     def name(self) -> str:
         """The partition column. It spells out the shape, so a table cannot be opened with another one."""
         return f"{self.column}_block_{self.count}x{self.width}"
 
+    @property
+    def inputs(self) -> set[str]:
+        return {self.column}
+
     def number(self) -> Column:
         return F.expr(f"CAST(pmod({quoted(self.column)} DIV {self.width}, {self.count}) AS INT)")
 
 
+@dataclass(frozen=True)
+class _BlockParts:
+    """The folders within blocks of which some are oversized."""
+
+    blocks: Blocks
+
+    @property
+    def name(self) -> str:
+        return f"{self.blocks.split_by}_part_{crc32(json.dumps(self.blocks.oversized).encode()):08x}"
+
+    @property
+    def inputs(self) -> set[str]:
+        return {self.blocks.column, self.blocks.split_by}
+
+    def number(self) -> Column:
+        oversized = dict(self.blocks.oversized)
+        by_block = json.dumps([oversized.get(block, 1) for block in range(self.blocks.count)])
+        parts = F.get(F.from_json(F.lit(by_block), "ARRAY<INT>"), self.blocks.number())
+        return F.pmod(F.hash(quoted(self.blocks.split_by)), parts)
+
+
 class Layout:
     """A table's partitioning: columns of its own, and blocks, whose columns are added on write and left out on read."""
 
-    def __init__(self, parts: Sequence[str | Blocks] = ()):
+    def __init__(self, parts: Sequence[str | Blocks] = (), known: Collection[str] | None = None):
         self.parts = tuple(parts)
         self.blocks = [part for part in self.parts if isinstance(part, Blocks)]
-        self.columns = [part.name if isinstance(part, Blocks) else part for part in self.parts]
-        self.hidden = [blocks.name for blocks in self.blocks]
+        levels = [*self.parts, *(_BlockParts(blocks) for blocks in self.blocks if blocks.oversized)]
+        if known is not None:
+            levels = [level for level in levels if ({level} if isinstance(level, str) else level.inputs) <= set(known)]
+        self._derived = [level for level in levels if not isinstance(level, str)]
+        self.columns = [level if isinstance(level, str) else level.name for level in levels]
+        self.hidden = [level.name for level in self._derived]
 
     def fixed_by(self, keys: Sequence[str]) -> "Layout":
         """The part of the layout that follows from the given columns alone."""
-        return Layout([part for part in self.parts if (part.column if isinstance(part, Blocks) else part) in keys])
+        return Layout(self.parts, keys)
 
     def with_blocks(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({blocks.name: blocks.number() for blocks in self.blocks}) if self.blocks else rows
+        return rows.withColumns({level.name: level.number() for level in self._derived}) if self._derived else rows
 
     def regrouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together so that they make few files, yet split a hot one over many tasks."""
@@ -76,7 +124,12 @@ class Layout:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong in: one value per folder, however many rows there are."""
-        return {tuple(row) for row in self.with_blocks(rows).select(*self.columns).distinct().collect()}
+        found = measure(self.with_blocks(rows).select(*self.columns), partitions=self.distinct_partitions())
+        return set(map(tuple, found["partitions"]))
+
+    def distinct_partitions(self) -> Column:
+        """An aggregate that lists the partitions of rows which have all partition columns."""
+        return F.collect_set(F.struct(*map(quoted, self.columns)))
 
     def selects(self, partitions: Collection[Partition]) -> Column:
         """A condition of literals that is true in the given partitions, so that a scan skips all others."""

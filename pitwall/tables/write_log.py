@@ -1,7 +1,7 @@
 """A log of the writes to a table, itself an ordinary table with one row per version."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.runtime.frames import literal_frame
+from pitwall.runtime.measures import measure
 from pitwall.tables import changes
 from pitwall.tables.catalog import Database
 from pitwall.tables.layout import Blocks
@@ -49,6 +50,15 @@ class Commit:
         return Commit(self.version + 1, at, operation, label, self.oldest_readable, self.table_rows)
 
 
+@dataclass(frozen=True)
+class LogSummary:
+    """The ``latest`` write, the first version that held a row, and the last version that ``matches`` a condition."""
+
+    latest: Commit
+    first_filled: int | None
+    matches: int | None
+
+
 class WriteLog:
     """The versions of the table ``name``, numbered from 0 without gaps."""
 
@@ -59,16 +69,20 @@ class WriteLog:
         """Every version with its time, its operation and the number of rows it changed."""
         return self._table.read().select("version", "committed_at", "operation", "label", *COUNTS, "table_rows")
 
-    def commits(self) -> list[Commit]:
-        """The writes so far, oldest first."""
-        if self._table.is_new():
-            return []
-        entries = self._table.read().withColumn("committed_at", F.unix_micros("committed_at")).drop(*COUNTS)
-        commits = [
-            Commit(**{**entry.asDict(), "committed_at": _EPOCH + timedelta(microseconds=entry.committed_at)})
-            for entry in entries.collect()
-        ]
-        return sorted(commits, key=lambda commit: commit.version)
+    def is_empty(self) -> bool:
+        return self._table.is_new()
+
+    def summary(self, condition: Column | None = None) -> LogSummary:
+        """What reads and writes need to know of a log that is not empty. One row is fetched, however long it is."""
+        entries = self._table.read().withColumn("matches", F.lit(False) if condition is None else condition)
+        found = measure(
+            entries.withColumn("committed_at", F.unix_micros("committed_at")),
+            latest=F.max_by(F.struct(*(field.name for field in fields(Commit))), "version"),
+            first_filled=F.min(F.when(F.col("table_rows") > 0, F.col("version"))),
+            matches=F.max(F.when(F.col("matches"), F.col("version"))),
+        )
+        version, micros, *rest = found.pop("latest")
+        return LogSummary(Commit(version, _EPOCH + timedelta(microseconds=micros), *rest), **found)
 
     def record(self, commit: Commit, counts: Mapping[str, int] | None = None) -> int:
         """Store a finished write with what it changed, and return its version."""
@@ -94,20 +108,20 @@ class LoggedTable:
     def create(self, schema: StructType) -> "LoggedTable":
         """Declare the table as version 0 unless it has a log already."""
         self.table.declare(schema)
-        if not self.log.commits():
+        if self.log.is_empty():
             self._record(Commit(0, moment_or_now(None), "create"))
         return self
 
     def append(self, rows: DataFrame) -> int:
-        commit = self.log.commits()[-1].followed_by("append")
+        commit = self.log.summary().latest.followed_by("append")
         self.table.append(rows)
         return self._record(commit)
 
     def delete_where(self, condition: Column | str) -> int:
-        commit = self.log.commits()[-1].followed_by("delete")
+        commit = self.log.summary().latest.followed_by("delete")
         changes.delete_where(self.table, condition)
         return self._record(commit)
 
     def _record(self, commit: Commit) -> int:
-        growth = self.table.read().count() - commit.table_rows
+        growth = self.table.count() - commit.table_rows
         return self.log.record(commit, {"rows_inserted": max(growth, 0), "rows_deleted": max(-growth, 0)})

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,9 +6,10 @@ from pitwall.operators.merge import MergeKeyError, MergeRule, from_source
 from pitwall.runtime.scratch import scratch_root
 from pitwall.tables import changes
 from pitwall.tables.catalog import Database
-from pitwall.tables.layout import Blocks
+from pitwall.tables.layout import BLOCK_ROWS_SETTING, Blocks
 from tests.support.compare import assert_same_rows
 from tests.support.frames import data_files, frame, local_path
+from tests.support.sessions import session_with
 
 SCHEMA = "race INT, driver INT, season INT, points INT"
 KEY = ["race", "driver"]
@@ -106,3 +108,18 @@ def test_folding_sees_the_stored_rows_of_the_new_keys(spark, table):
 
     changes.fold_into(table, frame(spark, SCHEMA, [(1, 1, 2019, 3), (1, 2, 2019, 3), (1, 2, 2019, 4)]), KEY, best)
     assert_same_rows(table.read(), [ROWS[0], (1, 2, 2019, 4), *ROWS[2:]])
+
+
+@pytest.mark.parametrize("size", [6_000, 60_000])
+def test_a_change_of_one_row_rewrites_about_one_block_at_any_size_even_in_a_huge_race(spark, size):
+    spark = session_with(spark, {BLOCK_ROWS_SETTING: "1000"})
+    rows = spark.range(size).selectExpr("IF(id % 3 = 0, 5, id DIV 30) AS race", "id AS driver", "0 AS points")
+    table = Database.scratch(spark).table("laps", partition_by=[Blocks.fitted_to(rows, "race", "driver")]).create(rows)
+    for driver in (3000, 3001):
+        before = {file: pq.read_metadata(file).num_rows for file in data_files(table)}
+        changes.upsert(table, rows.where(F.col("driver") == driver).withColumn("points", F.lit(1)), KEY)
+        assert 0 < sum(before[file] for file in before.keys() - data_files(table)) <= 1500
+    assert tuple(table.read().agg(F.count("*"), F.sum("points")).first()) == (size, 2)
+
+    changes.delete_groups(table, frame(spark, "race BIGINT", [(5,)]))
+    assert table.count() == rows.where("race != 5").count()

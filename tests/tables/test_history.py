@@ -3,12 +3,14 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from pitwall.operators.merge import MergeKeyError, MergeRule, from_source
+from pitwall.plans.versions import restore_deleted_drivers
 from pitwall.tables.catalog import Database
 from pitwall.tables.history import VersionedTable, VersionUnavailableError
 from pitwall.tables.layout import Blocks
 from pitwall.tables.write_log import LoggedTable, WriteLog
+from tests.support.archives import DAY_1, listings, write_archive
 from tests.support.compare import assert_same_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 SCHEMA = "id INT, name STRING"
 BLOCKS = Blocks("id", 2, 2)
@@ -90,6 +92,23 @@ def test_restoring_brings_back_deleted_rows_only_and_only_once(table):
     assert table.changes().where(f"version = {again}").isEmpty()
 
 
+def test_restoring_from_an_unknown_version_fails(spark, tmp_path):
+    with pytest.raises(VersionUnavailableError):
+        restore_deleted_drivers(spark, write_archive(tmp_path, **listings(DAY_1, {})), version=99)
+
+
+def test_a_rollback_is_a_new_version_with_the_old_state(table):
+    assert table.roll_back(1) == 4
+    assert_same_rows(table.read(), STATES[1])
+    assert_same_rows(table.read(3), STATES[3])
+
+
+def test_reads_do_not_shuffle_the_first_version(unchanging):
+    assert "Exchange" not in plan_of(unchanging.read(1))
+    plan = plan_of(unchanging.read())
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_pruning_keeps_the_retained_states_and_refuses_the_others(table):
     table.prune(timedelta(days=1), now=day(3))
     assert_same_rows(table.read(2), STATES[2])
