@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame
 
 from pitwall.runtime.session import build_session
 from pitwall.sources.archive import Archive
-from pitwall.sources.feeds import FEEDS
+from pitwall.sources.feeds import FEEDS, Source
 from pitwall.sources.landing import Arrangement, LandingZone
+from pitwall.sources.raw_tables import declare_raw_tables, query_raw_tables
+from pitwall.tables.catalog import Database
 from pitwall.tables.layout import Blocks
+from pitwall.warehouse.history import WarehouseHistory
 from pitwall.warehouse.ingest import LoadReport
-from pitwall.warehouse.layers import DEFAULT_RACE_BLOCKS, TABLES, Warehouse
+from pitwall.warehouse.layers import TABLES, Warehouse
+from pitwall.warehouse.orphans import HeldResults
 from pitwall.warehouse.pipeline import Pipeline
 from pitwall.warehouse.reports import REPORTS, report
+from pitwall.warehouse.restatement import restate_race_results
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(build_session(), options.warehouse, options.name, Blocks("race_id", *options.race_blocks))
-    options.command(warehouse, options)
+    blocks = options.race_blocks and Blocks("race_id", *options.race_blocks)
+    options.command(Warehouse(build_session(), options.warehouse, options.name, blocks), options)
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -45,18 +50,42 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(report(warehouse, options.report, options.years), options)
 
 
+def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """undo a delivery and all later ones in every table; needs a history"""
+    _deliver(WarehouseHistory(warehouse).roll_back(options.file_date), options)
+
+
+def _before(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """read a table as it stood before a delivery; needs a history"""
+    _deliver(WarehouseHistory(warehouse).read_before(options.table, options.file_date), options)
+
+
+def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """carry later renames and calendar corrections into the published results and standings"""
+    print(f"{restate_race_results(warehouse, _source(warehouse, options)).count()} race results restated")
+
+
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """run a SQL query on the stored tables"""
-    for table in (*map(warehouse.table, TABLES), *map(warehouse.quarantine, FEEDS)):
+    """run a SQL query on the stored tables; with --landing, a feed's bare name means its landed files"""
+    for table in (*map(warehouse.table, TABLES), *map(warehouse.quarantine, FEEDS), HeldResults(warehouse).table):
         table.declare()
-    _deliver(warehouse.spark.sql(options.query), options)
+    if options.landing:
+        raw = Database(warehouse.spark, f"{warehouse.name}_raw", f"{warehouse.root}/{warehouse.name}_raw")
+        declare_raw_tables(raw, _source(warehouse, options))
+        _deliver(query_raw_tables(raw, options.query), options)
+    else:
+        _deliver(warehouse.spark.sql(options.query), options)
+
+
+def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
+    if options.landing:
+        return LandingZone(warehouse.spark, options.landing, Arrangement.BY_FEED if options.by_feed else Arrangement.BY_DATE)
+    return Archive(warehouse.spark, options.archive)
 
 
 def _pipeline(warehouse: Warehouse, options: argparse.Namespace) -> Pipeline:
-    if options.archive:
-        return Pipeline(warehouse, Archive(warehouse.spark, options.archive), options.data_source)
-    arrangement = Arrangement.BY_FEED if options.by_feed else Arrangement.BY_DATE
-    return Pipeline(warehouse, LandingZone(warehouse.spark, options.landing, arrangement), options.data_source)
+    extras = {"keep_history": options.keep_history, "hold_orphans": options.hold_orphans}
+    return Pipeline(warehouse, _source(warehouse, options), options.data_source, **extras)
 
 
 def _print_loads(loads: Iterable[LoadReport]) -> None:
@@ -79,17 +108,17 @@ def _parser() -> argparse.ArgumentParser:
         "--race-blocks",
         nargs=2,
         type=int,
-        default=(DEFAULT_RACE_BLOCKS.count, DEFAULT_RACE_BLOCKS.width),
         metavar=("COUNT", "WIDTH"),
-        help="partitions by race id and the ids in a run; the same for every command (default: %(default)s)",
+        help="partitions by race id and the ids in a run; the same for every command (default: fitted to each feed)",
     )
 
-    loading = argparse.ArgumentParser(add_help=False)
-    source = loading.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", metavar="DIR", help="folder of dated deliveries")
-    source.add_argument("--archive", metavar="DIR", help="folder with one Parquet table per feed")
-    loading.add_argument("--by-feed", action="store_true", help="the landing folders are feed=NAME/file_date=DATE")
+    reading = argparse.ArgumentParser(add_help=False)
+    _add_source(reading, required=True).add_argument("--archive", metavar="DIR", help="folder with one Parquet table per feed")
+
+    loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("--data-source", required=True, help="supplier to name in every loaded row")
+    loading.add_argument("--keep-history", action="store_true", help="from now on, keep the earlier states of all tables")
+    loading.add_argument("--hold-orphans", action="store_true", help="let results wait for entities that are listed late")
 
     querying = argparse.ArgumentParser(add_help=False)
     querying.add_argument("--output", metavar="DIR", help="new folder for the whole result, as Parquet")
@@ -104,10 +133,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("run", _run, loading)
-    add("load", _load, loading).add_argument("file_date", type=date.fromisoformat, help="as yyyy-MM-dd")
+    dated = add("load", _load, loading), add("rollback", _rollback, querying), add("before", _before, querying)
+    for command in dated:
+        command.add_argument("file_date", type=date.fromisoformat, help="as yyyy-MM-dd")
+    dated[-1].add_argument("table", choices=TABLES)
     add("rebuild", _rebuild, loading)
+    add("restate", _restate, reading)
     reporting = add("report", _report, querying)
     reporting.add_argument("report", choices=REPORTS)
     reporting.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="for the reports on scores")
-    add("sql", _sql, querying).add_argument("query")
+    asking = add("sql", _sql, querying)
+    asking.add_argument("query")
+    _add_source(asking, required=False)
     return parser
+
+
+def _add_source(parser: argparse.ArgumentParser, required: bool):
+    """Add the options of a landing zone, and return the group to which other kinds of source can be added."""
+    parser.add_argument("--by-feed", action="store_true", help="the landing folders are feed=NAME/file_date=DATE")
+    source = parser.add_mutually_exclusive_group(required=required)
+    source.add_argument("--landing", metavar="DIR", help="folder of dated deliveries")
+    return source

@@ -11,7 +11,7 @@ from pitwall.sources.export import land_files, land_records
 from pitwall.sources.feeds import Feed
 from pitwall.sources.landing import Arrangement, LandingZone
 from pitwall.tables.layout import Blocks
-from pitwall.warehouse.layers import DEFAULT_RACE_BLOCKS, Warehouse
+from pitwall.warehouse.layers import Warehouse, fitted_race_blocks
 from pitwall.warehouse.pipeline import Pipeline
 
 DATA_SOURCE = "timing_feed"
@@ -37,18 +37,12 @@ def zone_of_files(archive: Archive, feeds: Sequence[Feed]) -> LandingZone:
 
 def race_blocks(archive: Archive, feed: Feed) -> Blocks:
     """Blocks of races that suit the size of an archived feed."""
-    return Blocks.fitted_to(archive.read(feed), "race_id")
+    return fitted_race_blocks(feed, archive.read(feed))
 
 
-def warehouse_for(archive: Archive, feeds: Sequence[Feed]) -> Warehouse:
-    """An empty warehouse, laid out for the first incremental one of the feeds."""
-    fitted = (race_blocks(archive, feed) for feed in feeds if feed.merge_key)
-    return Warehouse.scratch(archive.spark, next(fitted, DEFAULT_RACE_BLOCKS))
-
-
-def pipeline_from_archive(archive: Archive, feeds: Sequence[Feed], tables: Collection[str]) -> Pipeline:
+def pipeline_from_archive(archive: Archive, feeds: Sequence[Feed], tables: Collection[str], **options: bool) -> Pipeline:
     """A pipeline that loads an empty warehouse straight from the archive's tables."""
-    return Pipeline(warehouse_for(archive, feeds), archive, DATA_SOURCE, feeds, tables)
+    return Pipeline(Warehouse.scratch(archive.spark), archive, DATA_SOURCE, feeds, tables, **options)
 
 
 @contextmanager
@@ -59,6 +53,6 @@ def pipeline_from_files(
 
     As text the archive is many times its size, so that copy goes when the block ends. The warehouse stays.
     """
-    warehouse = warehouse_for(archive, feeds)
+    warehouse = Warehouse.scratch(archive.spark)
     with scratch_scope():
         yield Pipeline(warehouse, zone_of_records(archive, feeds), data_source, feeds, tables)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import holds
 from pitwall.functions.scoring import is_top_ten
-from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies, first_per_key
 from pitwall.operators.joins import rows_of_groups
 from pitwall.sources.archive import Archive
 from pitwall.sources.feeds import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY, FILE_DATE, QUALIFYING, RACES, RESULTS, Feed
@@ -31,13 +31,26 @@ class DirectTables:
 
     def accepted(self, feed: Feed, file_date: date | None = None) -> DataFrame:
         """The rows that one delivery, or each, writes to the feed's processed table."""
-        return self._accepted(feed, self.archive.read(feed, file_date))
+        return rules.accepted_from(self.archive, feed, self.archive.read(feed, file_date))
 
     def processed(self, feed: Feed) -> DataFrame:
         """The feed's processed table after all deliveries."""
+        if self.archive.may_conflict(feed):
+            return self._last_undisputed(feed)
         if feed.merge_key:
             return first_per_key(self.accepted(feed), feed.merge_key, F.desc(FILE_DATE))
-        return self._accepted(feed, self.archive.read(feed).where(F.col(FILE_DATE) == self.latest_delivery(feed)))
+        return self.current(feed)
+
+    def listed(self, feed: Feed) -> DataFrame:
+        """The records of a feed's latest delivery, repeats included."""
+        return self.archive.read(feed).where(F.col(FILE_DATE) == self.latest_delivery(feed))
+
+    def current(self, feed: Feed, condition: Column | None = None) -> DataFrame:
+        """The rows of a full feed's processed table that meet a condition.
+
+        Records with the same id are copies, so the condition can be tested in the scan, before they are removed.
+        """
+        return rules.accepted_rows(feed, self.listed(feed), condition)
 
     def latest_results(self) -> DataFrame:
         """One result per race and driver, even where the processed table has several under different ids."""
@@ -49,12 +62,7 @@ class DirectTables:
 
     def delivered_race_results(self, seasons: Collection[int] | None = None) -> DataFrame:
         """The rows that each delivery writes to ``race_results``, for the races ever listed in ``seasons``."""
-        results, races = self.archive.read(RESULTS), self.accepted(RACES)
-        if seasons is not None:
-            listings = self.archive.read(RACES).where(F.col("year").isin(*seasons))
-            results = rows_of_groups(results, listings, ["race_id"])
-        dimensions = map(self.accepted, (CIRCUITS, DRIVERS, CONSTRUCTORS))
-        return rules.widen_results(self._accepted(RESULTS, results), races, *dimensions)
+        return rules.widen_results(self._results(seasons), *map(self.accepted, (RACES, CIRCUITS, DRIVERS, CONSTRUCTORS)))
 
     def race_results(self, seasons: Collection[int] | None = None) -> DataFrame:
         """``race_results`` after all deliveries, or some seasons of it, without ``created_date``.
@@ -64,14 +72,14 @@ class DirectTables:
         rows = first_per_key(self.delivered_race_results(seasons), ENTRY, F.desc(FILE_DATE))
         return rows if seasons is None else rows.where(F.col("race_year").isin(*seasons))
 
-    def scores(self) -> DataFrame:
-        """The names, year and score in ``calculated_race_results`` after all deliveries.
+    def scores(self, seasons: Collection[int] | None = None) -> DataFrame:
+        """The names, year and score in ``calculated_race_results``, for the races ever listed in ``seasons``.
 
         A finish outside the top ten removes the entry, so only the deliveries after the last such
         finish count: the first of them gives year and names, the last the score. The window holds
         at most one row per delivery.
         """
-        scored = rules.score_results(*map(self.accepted, (RESULTS, RACES, DRIVERS, CONSTRUCTORS)))
+        scored = rules.score_results(self._results(seasons), *map(self.accepted, (RACES, DRIVERS, CONSTRUCTORS)))
         removed_on = F.max(F.when(~holds(is_top_ten()), F.col(FILE_DATE))).over(Window.partitionBy(*ENTRY))
         standing = scored.withColumn("_removed_on", removed_on).where(~holds(f"{FILE_DATE} <= _removed_on"))
         as_inserted = (F.min_by(name, FILE_DATE).alias(name) for name in ("race_year", "driver_name", "team_name"))
@@ -79,5 +87,20 @@ class DirectTables:
             *as_inserted, F.max_by("calculated_points", FILE_DATE).alias("calculated_points")
         )
 
-    def _accepted(self, feed: Feed, records: DataFrame) -> DataFrame:
-        return rules.accepted_rows(feed, rules.verdicts(feed, records) if self.archive.may_conflict(feed) else records)
+    def _results(self, seasons: Collection[int] | None) -> DataFrame:
+        results = self.archive.read(RESULTS)
+        if seasons is not None:
+            results = rows_of_groups(results, self.archive.read(RACES).where(F.col("year").isin(*seasons)), ["race_id"])
+        return rules.accepted_rows(RESULTS, results)
+
+    def _last_undisputed(self, feed: Feed) -> DataFrame:
+        """Laps or stops by key. The first delivery, which is the bulk, passes one shuffle; only later ones pass two.
+
+        It is grouped by the key alone, so that the join which takes out its corrected rows needs no shuffle of its own.
+        """
+        keys = list(feed.merge_key)
+        records = self.archive.read(feed).where(feed.has_keys())
+        is_first = F.col(FILE_DATE) == self.archive.read(feed).agg(F.min(FILE_DATE)).scalar()
+        first = collapse_copies(records.where(is_first), keys).where(~F.col(CONFLICTING)).drop(COPIES, CONFLICTING)
+        later = rules.accepted_from(self.archive, feed, records.where(~is_first))
+        return first.join(later.select(*keys), keys, "left_anti").unionByName(first_per_key(later, keys, F.desc(FILE_DATE)))

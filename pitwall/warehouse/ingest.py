@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import all_present
 from pitwall.operators.dedupe import CONFLICTING, COPIES
 from pitwall.operators.joins import with_match_flag
 from pitwall.runtime.concurrency import run_together
-from pitwall.runtime.scratch import materialize, scratch_scope
+from pitwall.runtime.measures import measure, measure_during
+from pitwall.runtime.scratch import materialize, materialize_measured, scratch_scope
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Source
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
 from pitwall.tables.catalog import Table
@@ -42,7 +43,7 @@ class LoadReport:
 
 def delivered_feeds(source: Source, file_date: date, among: Sequence[Feed] = FEEDS) -> list[Feed]:
     """The feeds that a delivery has. A date without any is an error."""
-    feeds = [feed for feed in among if file_date in source.deliveries(feed)]
+    feeds = source.schedule(among).get(file_date)
     if not feeds:
         raise FileNotFoundError(f"Nothing was delivered on {file_date}.")
     return feeds
@@ -51,54 +52,73 @@ def delivered_feeds(source: Source, file_date: date, among: Sequence[Feed] = FEE
 def load_delivery(
     warehouse: Warehouse, source: Source, data_source: str, file_date: date, feeds: Sequence[Feed] | None = None
 ) -> list[LoadReport]:
-    """Load the given feeds of one delivery side by side; by default, all that it has."""
+    """Load a delivery's feeds side by side: all that it has, or the given ones, which the caller has seen in it."""
     feeds = feeds or delivered_feeds(source, file_date)
-    loads = (partial(load_feed, warehouse, source, feed, data_source, file_date) for feed in feeds)
-    return run_together(warehouse.spark, loads)
+    return run_together(warehouse.spark, (partial(_load, warehouse, source, feed, data_source, file_date) for feed in feeds))
 
 
-@scratch_scope()
 def load_feed(warehouse: Warehouse, source: Source, feed: Feed, data_source: str, file_date: date) -> LoadReport:
     """Load one feed of one delivery. The last write wins, whatever the dates of the deliveries."""
-    records = source.read(feed, file_date, origin=True)
-    if not feed.merge_key and records.isEmpty() and file_date not in source.deliveries(feed):
+    if not feed.merge_key and file_date not in source.deliveries(feed):
         raise FileNotFoundError(f"No {feed.name} were delivered on {file_date}; loading would empty their table.")
-    verdicts = materialize(rules.verdicts(feed, records)) if source.may_conflict(feed) else None
-    accepted = rules.accepted_rows(feed, records.select(*feed.columns, FILE_DATE) if verdicts is None else verdicts)
-    jobs = [
-        partial(_store, warehouse.table(feed.name), feed, rules.with_lineage(accepted, data_source)),
-        partial(_set_aside_refused, warehouse.quarantine(feed), feed, file_date, records, verdicts),
-    ]
-    stored, (read, refused) = run_together(warehouse.spark, jobs)
-    return LoadReport(feed.name, file_date, read, refused, stored)
+    return _load(warehouse, source, feed, data_source, file_date)
 
 
-def _store(table: Table, feed: Feed, rows: DataFrame) -> int:
-    if feed.merge_key:
-        upsert(table, rows, feed.merge_key, check_keys=False)
+@scratch_scope()
+def _load(warehouse: Warehouse, source: Source, feed: Feed, data_source: str, file_date: date) -> LoadReport:
+    """Records are counted while they are judged. Only if any are refused is the delivery read again to fetch them."""
+    records = source.read(feed, file_date, origin=True)
+    is_disputed = F.col(CONFLICTING) & all_present(feed.identity)
+    counts = {
+        "read": _copies_where(F.lit(True)),
+        "refused": _copies_where(~feed.has_keys() | is_disputed),
+        "disputed": _copies_where(is_disputed),
+    }
+    sizes = []
+
+    def store(judged: DataFrame) -> None:
+        accepted = rules.with_lineage(rules.accepted_rows(feed, judged), data_source)
+        sizes.append(_store(warehouse.table(feed.name), feed, accepted))
+
+    def set_aside(judged: DataFrame) -> None:
+        quarantine, slot = warehouse.quarantine(feed), {FILE_DATE: file_date}
+        if tally["refused"]:
+            quarantine.put(slot, _refused_records(feed, records, judged if tally["disputed"] else None))
+        else:
+            quarantine.clear(slot)
+
+    judged, steps = rules.verdicts(feed, records), [store, set_aside]
+    if not warehouse.table(feed.name).layout.columns:
+        tally = measure_during(steps.pop(0), judged, counts)  # A table without partitions is written in that same pass.
+    elif source.may_conflict(feed):
+        judged, tally = materialize_measured(judged, **counts)
     else:
-        table.replace(rows)
-    return table.scan().count()
+        judged = records.select(*feed.columns, FILE_DATE)
+        keys = judged.select(*{*feed.identity, *feed.merge_key})
+        tally = measure(keys.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}), **counts)
+    if tally["read"]:
+        warehouse.fit_blocks(feed, judged)
+    run_together(warehouse.spark, (partial(step, judged) for step in steps))
+    return LoadReport(feed.name, file_date, tally["read"], tally["refused"], *sizes)
 
 
-@scratch_scope()
-def _set_aside_refused(
-    quarantine: Table, feed: Feed, file_date: date, records: DataFrame, verdicts: DataFrame | None
-) -> tuple[int, int]:
-    """Count the records read and refused. Only if any were refused is the delivery read again to fetch them."""
-    tally = records.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}) if verdicts is None else verdicts
-    is_keyless, is_conflict = ~feed.has_keys(), F.col(CONFLICTING) & all_present(feed.identity)
-    totals = (F.sum(COPIES), F.sum(F.when(is_keyless | is_conflict, F.col(COPIES))), F.bool_or(is_conflict))
-    read, refused, has_conflicts = tally.agg(*totals).first()
-
-    reason = F.when(is_keyless, NULL_KEY)
-    if has_conflicts:
-        records = with_match_flag(records, materialize(tally.where(is_conflict).select(*feed.identity)), CONFLICTING)
+def _copies_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(COPIES))), F.lit(0))
+
+
+def _store(table: Table, feed: Feed, rows: DataFrame) -> int:
+    if not feed.merge_key or table.is_new():
+        return table.replace(rows).rows
+    upsert(table, rows, feed.merge_key, check_keys=False)
+    return table.count()
+
+
+def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame | None) -> DataFrame:
+    """The delivery is read again for these. ``verdicts`` are needed only if some of them are conflicts."""
+    reason = F.when(~feed.has_keys(), NULL_KEY)
+    if verdicts is not None:
+        disputed = verdicts.where(F.col(CONFLICTING) & all_present(feed.identity)).select(*feed.identity)
+        records = with_match_flag(records, materialize(disputed), CONFLICTING)
         reason = reason.when(F.col(CONFLICTING), CONFLICTING_KEY)
-    if refused:
-        unknown_origin = {name: F.lit(None) for name in (SOURCE_FILE, SOURCE_LINE) if name not in records.columns}
-        rows = records.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL")
-        quarantine.put({FILE_DATE: file_date}, rows.drop(CONFLICTING).hint("rebalance"))
-    else:
-        quarantine.clear({FILE_DATE: file_date})
-    return read or 0, refused or 0
+    unknown_origin = {name: F.lit(None) for name in (SOURCE_FILE, SOURCE_LINE) if name not in records.columns}
+    return records.withColumns({"reason": reason, **unknown_origin}).where("reason IS NOT NULL").drop(CONFLICTING)

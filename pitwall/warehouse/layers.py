@@ -6,13 +6,16 @@ of races: new rows never cause a rewrite, a correction rewrites one block, and t
 delivery can be read on their own. Presentation tables are partitioned by season.
 """
 
+import json
 import uuid
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pitwall.runtime import files
 from pitwall.runtime.scratch import at_scope_end, scratch_folder
 from pitwall.sources.feeds import FILE_DATE, INCREMENTAL_FEEDS, Feed
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
@@ -65,14 +68,25 @@ TABLES = {**PROCESSED_TABLES, **PRESENTATION_TABLES}
 
 DEFAULT_RACE_BLOCKS = Blocks("race_id")
 
+# The tables that lie in blocks of races, with the feed to which their blocks are fitted.
+_BLOCKS_OF = {feed.name: feed.name for feed in INCREMENTAL_FEEDS}
+_BLOCKS_OF |= dict.fromkeys(("race_results", "calculated_race_results"), "results")
+
+
+def fitted_race_blocks(feed: Feed, records: DataFrame) -> Blocks:
+    """Blocks of races that suit the records of an incremental feed. Oversized ones are split by another key column."""
+    return Blocks.fitted_to(records, "race_id", next(key for key in feed.merge_key if key != "race_id"))
+
 
 class Warehouse:
     """The databases ``<name>_processed`` and ``<name>_presentation``, in folders of those names below ``root``.
 
     It holds no state of its own, so a new instance over the same root carries on where another stopped.
+    The blocks of each incremental table are fitted to its first delivery and kept beside it, unless
+    ``race_blocks`` sets them for all tables; they must then be given every time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "racing", race_blocks: Blocks = DEFAULT_RACE_BLOCKS):
+    def __init__(self, spark: SparkSession, root: str, name: str = "racing", race_blocks: Blocks | None = None):
         self.spark = spark
         self.root = root
         self.name = name
@@ -81,17 +95,28 @@ class Warehouse:
         self.presentation = Database(spark, f"{name}_presentation", f"{root}/{name}_presentation").create()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, race_blocks: Blocks = DEFAULT_RACE_BLOCKS) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, race_blocks: Blocks | None = None) -> "Warehouse":
         """A new, empty warehouse in the shared scratch space."""
         warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"pitwall_{uuid.uuid4().hex}", race_blocks)
         at_scope_end(warehouse.processed.drop)
         at_scope_end(warehouse.presentation.drop)
         return warehouse
 
+    def layer_of(self, name: str) -> Database:
+        return self.processed if name in PROCESSED_TABLES else self.presentation
+
     def table(self, name: str) -> Table:
         """One of the twelve tables."""
-        layer = self.processed if name in PROCESSED_TABLES else self.presentation
-        return layer.table(name, TABLES[name], self._partitioning(name))
+        return self.layer_of(name).table(name, TABLES[name], self._partitioning(name))
+
+    def fit_blocks(self, feed: Feed, records: DataFrame) -> None:
+        """Lay a feed's table out for records like these, unless its layout is settled or it has been declared."""
+        laid_out_alike = [name for name, leader in _BLOCKS_OF.items() if leader == feed.name]
+        if not laid_out_alike or self.race_blocks or files.read_bytes(self.spark, self._blocks_file(feed.name)):
+            return
+        if not any(table.exists() or not table.is_new() for table in map(self.table, laid_out_alike)):
+            blocks = json.dumps(asdict(fitted_race_blocks(feed, records)))
+            files.write_bytes(self.spark, self._blocks_file(feed.name), blocks.encode())
 
     def read(self, name: str) -> DataFrame:
         """The rows of one of the twelve tables."""
@@ -113,10 +138,16 @@ class Warehouse:
         return reduce(DataFrame.unionByName, sizes)
 
     def _partitioning(self, name: str) -> list[str | Blocks]:
-        if name in (feed.name for feed in INCREMENTAL_FEEDS):
-            return [FILE_DATE, self.race_blocks]
-        if name in ("race_results", "calculated_race_results"):
-            return ["race_year", self.race_blocks]
+        if name in _BLOCKS_OF:
+            return [FILE_DATE if name in PROCESSED_TABLES else "race_year", self.race_blocks or self._blocks(name)]
         if name in ("races", "driver_standings", "constructor_standings"):
             return ["race_year"]
         return []
+
+    def _blocks(self, name: str) -> Blocks:
+        fitted = files.read_bytes(self.spark, self._blocks_file(_BLOCKS_OF[name]))
+        blocks = Blocks(**json.loads(fitted)) if fitted else DEFAULT_RACE_BLOCKS
+        return blocks if name in PROCESSED_TABLES else replace(blocks, split_by="driver_id")
+
+    def _blocks_file(self, name: str) -> str:
+        return f"{self.processed.location}/_{name}_blocks.json"

@@ -1,16 +1,15 @@
 """Take deliveries through the loads and on to the presentation tables, in date order."""
 
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pitwall.runtime import files
-from pitwall.runtime.concurrency import run_together
 from pitwall.sources.feeds import FEEDS, Feed, Source
+from pitwall.warehouse.history import WarehouseHistory
 from pitwall.warehouse.ingest import LoadReport, delivered_feeds, load_delivery
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
+from pitwall.warehouse.orphans import HeldResults
 from pitwall.warehouse.progress import Progress
 from pitwall.warehouse.publish import publish_delivery
 
@@ -23,7 +22,9 @@ class DeliveryOrderError(RuntimeError):
 class Pipeline:
     """Keeps a warehouse current from a source. ``data_source`` names the supplier in every loaded row.
 
-    ``feeds`` and ``tables`` narrow the work to some feeds and presentation tables.
+    ``feeds`` and ``tables`` narrow the work to some feeds and presentation tables. ``keep_history``
+    starts a :class:`WarehouseHistory` and ``hold_orphans`` a table of :class:`HeldResults`. Once either
+    has content, every later run keeps it up, since a gap would make it wrong.
     """
 
     warehouse: Warehouse
@@ -31,15 +32,12 @@ class Pipeline:
     data_source: str
     feeds: Sequence[Feed] = FEEDS
     tables: Collection[str] = tuple(PRESENTATION_TABLES)
+    keep_history: bool = False
+    hold_orphans: bool = False
 
     def deliveries(self) -> dict[date, list[Feed]]:
         """The source's deliveries, oldest first, each with the feeds that it has."""
-        dates = run_together(self.warehouse.spark, (partial(self.source.deliveries, feed) for feed in self.feeds))
-        delivered = defaultdict(list)
-        for feed, feed_dates in zip(self.feeds, dates):
-            for file_date in feed_dates:
-                delivered[file_date].append(feed)
-        return dict(sorted(delivered.items()))
+        return self.source.schedule(self.feeds)
 
     def run(self, before: date = date.max) -> list[LoadReport]:
         """Do whatever is still to be done for the deliveries dated before ``before``, by default all.
@@ -63,17 +61,31 @@ class Pipeline:
         return reports
 
     def load(self, file_date: date, feeds: Sequence[Feed] | None = None) -> list[LoadReport]:
-        """Load one delivery into the processed layer, whether or not it has been loaded before."""
+        """Load one delivery into the processed layer, whether or not it has been loaded before.
+
+        ``feeds`` saves looking up which ones it has; take them from :meth:`deliveries`.
+        """
         feeds = feeds or delivered_feeds(self.source, file_date, self.feeds)
-        progress = Progress(self.warehouse)
+        progress, history = Progress(self.warehouse), WarehouseHistory(self.warehouse)
+        if self.keep_history and not history.is_kept():
+            # A history takes over the blocks of its table, so those are fitted first.
+            for feed in feeds:
+                self.warehouse.fit_blocks(feed, self.source.read(feed, file_date))
+        if self.keep_history or history.is_kept():
+            history.begin(file_date)
         progress.mark_unfinished(file_date)
         reports = load_delivery(self.warehouse, self.source, self.data_source, file_date, feeds)
+        if history.is_kept():
+            history.record([feed.name for feed in feeds], file_date)
         progress.mark_loaded(reports)
         return reports
 
     def publish(self, file_date: date) -> None:
         """Refresh the presentation tables from the delivery that was loaded last."""
-        publish_delivery(self.warehouse, file_date, self.tables)
+        hold_orphans = self.hold_orphans or not HeldResults(self.warehouse).table.is_new()
+        publish_delivery(self.warehouse, file_date, self.tables, hold_orphans)
+        if (history := WarehouseHistory(self.warehouse)).is_kept():
+            history.record(PRESENTATION_TABLES, file_date)
         Progress(self.warehouse).mark_published(file_date)
 
     def rebuild(self) -> list[LoadReport]:

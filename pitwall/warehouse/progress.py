@@ -34,6 +34,8 @@ class Progress:
 
     def loaded(self) -> dict[date, set[str]]:
         """The deliveries whose loads have all finished, with the names of the feeds that they had then."""
+        if self._loads.is_new():
+            return {}
         feeds = defaultdict(set)
         for file_date, feed in self.loads().select(FILE_DATE, "feed").collect():
             feeds[file_date].add(feed)
@@ -53,6 +55,14 @@ class Progress:
         for table in (self._publications, self._loads):
             table.clear({FILE_DATE: file_date})
 
+    def forget(self, file_date: date) -> None:
+        """Treat the delivery as one that has never been seen."""
+        self.mark_unfinished(file_date)
+        self.clear_vacated_seasons(file_date)
+
+    def clear_vacated_seasons(self, file_date: date) -> None:
+        self._seasons.clear({FILE_DATE: file_date})
+
     def mark_loaded(self, reports: Iterable[LoadReport]) -> None:
         _store(self._loads, [(*astuple(report), datetime.now(timezone.utc)) for report in reports])
 
@@ -66,7 +76,7 @@ class Progress:
 
 
 def _dates(table: Table) -> set[date]:
-    return {file_date for (file_date,) in table.partitions()}
+    return set() if table.is_new() else {file_date for (file_date,) in table.partitions()}
 
 
 def _store(table: Table, rows: list[tuple]) -> None:

@@ -22,20 +22,39 @@ from pitwall.sources.feeds import ENTRY, FILE_DATE
 from pitwall.tables.catalog import Table
 from pitwall.tables.changes import Changed, merge, upsert
 from pitwall.tables.layout import Partition
+from pitwall.tables.views import session_view_of_sql
 from pitwall.warehouse.layers import PRESENTATION_TABLES, Warehouse
+from pitwall.warehouse.orphans import HeldResults
 from pitwall.warehouse.progress import Progress
 from pitwall.warehouse.rules import score_results, widen_results
 
 STANDINGS = {"driver_standings": DRIVER, "constructor_standings": TEAM}
 
+STAGED_SCORES = """
+    SELECT file_date, race_id, driver_id, race_year, driver.name AS driver_name, team.name AS team_name,
+           position, points, 11 - position AS calculated_points
+    FROM IDENTIFIER(:results)
+    JOIN IDENTIFIER(:races) USING (race_id, file_date)
+    JOIN IDENTIFIER(:drivers) AS driver USING (driver_id, file_date)
+    JOIN IDENTIFIER(:constructors) AS team USING (constructor_id, file_date)
+    WHERE file_date = :file_date AND position <= 10
+"""
+
+
+def publish_delivery(
+    warehouse: Warehouse, file_date: date, tables: Collection[str] = PRESENTATION_TABLES, hold_orphans: bool = False
+) -> None:
+    """Refresh the named presentation tables. Standings bring ``race_results``, which they read, with them.
 
-def publish_delivery(warehouse: Warehouse, file_date: date, tables: Collection[str] = PRESENTATION_TABLES) -> None:
-    """Refresh the named presentation tables. Standings bring ``race_results``, which they read, with them."""
+    With ``hold_orphans``, results that cannot be described yet wait in :class:`HeldResults` for a later delivery.
+    """
     ranked = [name for name in STANDINGS if name in tables]
+    held = HeldResults(warehouse) if hold_orphans else None
 
     def results_then_standings() -> None:
-        seasons = refresh_race_results(warehouse, file_date)
-        run_together(warehouse.spark, (partial(refresh_standings, warehouse, name, seasons) for name in ranked))
+        seasons = refresh_race_results(warehouse, file_date, held)
+        standings_jobs = [partial(refresh_standings, warehouse, name, seasons) for name in ranked]
+        run_together(warehouse.spark, standings_jobs + ([partial(held.settle, file_date)] if held else []))
 
     jobs = [results_then_standings] if ranked or "race_results" in tables else []
     if "calculated_race_results" in tables:
@@ -43,10 +62,12 @@ def publish_delivery(warehouse: Warehouse, file_date: date, tables: Collection[s
     run_together(warehouse.spark, jobs)
 
 
-def refresh_race_results(warehouse: Warehouse, file_date: date) -> set[int]:
+def refresh_race_results(warehouse: Warehouse, file_date: date, held: HeldResults | None = None) -> set[int]:
     """Widen the results that the delivery wrote, upsert them by race and driver, and return the seasons touched."""
-    inputs = _written_by(warehouse, file_date, "results", "races", "circuits", "drivers", "constructors")
-    rows = widen_results(*inputs).withColumn("created_date", F.current_timestamp())
+    results, *listings = _written_by(warehouse, file_date, "results", "races", "circuits", "drivers", "constructors")
+    if held:
+        results = results.unionByName(held.to_retry(file_date))
+    rows = widen_results(results, *listings).withColumn("created_date", F.current_timestamp())
     progress = Progress(warehouse)
 
     def note_vacated_seasons(changed: Changed) -> None:
@@ -67,7 +88,8 @@ def store_standings(table: Table, race_results: DataFrame, entrant: Sequence[str
     """Recompute the given seasons of a table that is partitioned by season. All others keep their files."""
     if seasons:
         recomputed = standings(race_results.where(is_among("race_year", seasons)), entrant)
-        table.replace_partitions(recomputed, {(season,) for season in seasons} & table.partitions())
+        # Ranking has already brought each season's rows together.
+        table.replace_partitions(recomputed, {(season,) for season in seasons}, regroup=False)
 
 
 def refresh_scores(warehouse: Warehouse, file_date: date, clock: Column | None = None) -> None:
@@ -91,6 +113,12 @@ def refresh_scores(warehouse: Warehouse, file_date: date, clock: Column | None =
     merge(warehouse.table("calculated_race_results"), scored, rule, check_keys=False)
 
 
+def stage_scores(warehouse: Warehouse, file_date: date | str, view: str = "staged_scores") -> DataFrame:
+    """Show the top-ten finishes of the delivery that was loaded last in a session view, before they are merged."""
+    tables = {name: warehouse.table(name).declare().name for name in ("results", "races", "drivers", "constructors")}
+    return session_view_of_sql(warehouse.spark, view, STAGED_SCORES, {**tables, FILE_DATE: file_date})
+
+
 def build_scores(
     table: Table, results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame
 ) -> Table:
@@ -100,7 +128,7 @@ def build_scores(
 
 
 def _seasons(partitions: Collection[Partition]) -> set[int]:
-    return {season for season, _ in partitions if season is not None}
+    return {season for season, *_ in partitions if season is not None}
 
 
 def _written_by(warehouse: Warehouse, file_date: date, *names: str) -> list[DataFrame]:

@@ -3,7 +3,7 @@
 They work on one delivery or on many at once, since ``file_date`` is part of every key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import all_present
@@ -12,7 +12,7 @@ from pitwall.functions.text import joined
 from pitwall.functions.times import start_timestamp
 from pitwall.operators.dedupe import CONFLICTING, collapse_copies, first_per_key
 from pitwall.operators.joins import lookup
-from pitwall.sources.feeds import CIRCUITS, DRIVERS, ENTRY, FILE_DATE, RACES, RESULTS, Feed
+from pitwall.sources.feeds import CIRCUITS, DRIVERS, ENTRY, FILE_DATE, RACES, RESULTS, Feed, Source
 
 
 def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
@@ -20,16 +20,24 @@ def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
     return collapse_copies(records.select(*feed.columns, FILE_DATE), [*feed.identity, FILE_DATE])
 
 
-def accepted_rows(feed: Feed, records: DataFrame) -> DataFrame:
+def accepted_from(source: Source, feed: Feed, records: DataFrame) -> DataFrame:
+    """:func:`accepted_rows` of plain records that were read from a source."""
+    return accepted_rows(feed, verdicts(feed, records) if source.may_conflict(feed) else records)
+
+
+def accepted_rows(feed: Feed, records: DataFrame, condition: Column | None = None) -> DataFrame:
     """The rows that each delivery writes to the feed's processed table, apart from the lineage of the load.
 
     ``records`` are the feed's :func:`verdicts`, or its plain records if none of them can conflict.
     Of the results that a delivery has for one race and driver, the one with the lowest id counts.
+    A ``condition`` on the table's columns is applied first, so that it reaches the scan.
     """
     collapsed = CONFLICTING in records.columns
     if collapsed:
         records = records.where(~F.col(CONFLICTING)).select(*feed.columns, FILE_DATE)
     rows = _processed_shape(feed, records.where(feed.has_keys()))
+    if condition is not None:
+        rows = rows.where(condition)
     if feed is RESULTS:
         return first_per_key(rows, [*ENTRY, FILE_DATE], "result_id")
     return rows if collapsed else rows.dropDuplicates([*feed.identity, FILE_DATE])

@@ -1,14 +1,16 @@
 import pytest
 
 from pitwall.sources.archive import Archive
-from pitwall.sources.feeds import DRIVERS, LAP_TIMES, RACES, RESULTS
+from pitwall.sources.feeds import DRIVERS, LAP_TIMES, PIT_STOPS, RACES, RESULTS
 from pitwall.sources.landing import LandingZone
-from pitwall.tables.layout import Blocks
+from pitwall.tables.layout import BLOCK_ROWS_SETTING, Blocks
 from pitwall.warehouse.driver_register import DriverRegister
 from pitwall.warehouse.ingest import LoadReport, load_delivery, load_feed
-from tests.support.archives import DAY_1, DAY_2, combined, listings, write_archive
+from pitwall.warehouse.layers import Warehouse
+from tests.support.archives import DAY_1, DAY_2, combined, listings, sample_archive, write_archive
 from tests.support.compare import assert_same_rows, bag
 from tests.support.frames import data_files, frame
+from tests.support.sessions import session_with
 
 
 def laps(day, *rows):
@@ -40,6 +42,26 @@ def test_a_full_feed_replaces_its_table_with_all_seasons(spark, warehouse, tmp_p
     assert_same_rows(warehouse.read("races").select("race_id", "race_year", "data_source"), [(2, 2021, "supplier")])
 
 
+def test_each_table_gets_blocks_that_fit_its_first_delivery_and_keeps_them(spark):
+    warehouse = Warehouse.scratch(session_with(spark, {BLOCK_ROWS_SETTING: "4000"}))
+    archive = Archive(warehouse.spark, sample_archive("sf0.01"))
+    load_delivery(warehouse, archive, "supplier", DAY_1, [RESULTS, LAP_TIMES])
+    reopened = Warehouse(spark, warehouse.root, warehouse.name)
+    for table in map(reopened.table, ("results", "lap_times")):
+        sizes = [row["count"] for row in table.scan().groupBy(*table.layout.columns).count().collect()]
+        assert max(sizes) < 6500 and sum(sizes) > 2000 * len(sizes)
+
+
+def test_an_array_file_that_goes_on_is_quarantined(spark, warehouse, tmp_path):
+    file = tmp_path / str(DAY_1) / "pit_stops.json"
+    file.parent.mkdir()
+    # The second array is made up for the test.
+    file.write_text('[{"raceId":1,"driverId":1,"stop":1}]\n[{"raceId":1,"driverId":1,"stop":2}]')
+    report = load_feed(warehouse, LandingZone(spark, str(tmp_path)), PIT_STOPS, "supplier", DAY_1)
+    assert (report.rows_refused, report.rows_stored) == (1, 0)
+    assert warehouse.quarantine(PIT_STOPS).read().first().source_file.endswith("pit_stops.json")
+
+
 def test_a_repaired_file_clears_its_quarantine(spark, warehouse, tmp_path):
     file = tmp_path / str(DAY_1) / "results.json"
     file.parent.mkdir()
