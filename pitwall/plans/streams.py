@@ -1,19 +1,17 @@
 """Run the streaming sinks over an archive.
 
-The deliveries arrive in two instalments, the latest one last. The stream stops in between and a new
-query picks up from the saved progress, as it does when it is scheduled rather than left running.
+The archive's Parquet files are streamed where they lie, in batches of bounded size, until none is
+left. A caller that keeps the sink and the checkpoint folder can drain again later, and gets only
+the files that have been added since.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans.workspace import empty_zone, race_blocks
+from pitwall.plans.workspace import race_blocks
 from pitwall.runtime.scratch import materialize, scratch_folder, scratch_scope
-from pitwall.sources.archive import LANDING_FILES_SCHEMA, Archive
-from pitwall.sources.export import land_records
-from pitwall.sources.feeds import CONSTRUCTORS, FILE_DATE, LAP_TIMES, RACES, RESULTS, Feed
+from pitwall.sources.archive import Archive
+from pitwall.sources.feeds import CONSTRUCTORS, LAP_TIMES, RACES, RESULTS
 from pitwall.streaming.files import ResultFiles
 from pitwall.streaming.laps import LapTotals
 from pitwall.streaming.results import ConstructorStandings, LatestResults
@@ -23,57 +21,38 @@ from pitwall.warehouse.direct import DirectTables
 
 
 def stream_latest_results(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The latest result of each race and driver, kept current from a stream of result files."""
+    """The latest result of each race and driver, kept current from a stream of results."""
     archive = Archive(spark, archive_dir)
     sink = LatestResults(Database.scratch(spark), race_blocks(archive, RESULTS))
-    _stream_feed(archive, RESULTS, sink)
+    _drain(archive.stream(RESULTS), sink)
     return sink.table.read()
 
 
 def stream_constructor_standings(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Team standings under the current calendar and team names, kept current from a stream of result files."""
+    """Team standings under the current calendar and team names, kept current from a stream of results."""
     tables = DirectTables(spark, archive_dir)
     races = materialize(tables.processed(RACES).select("race_id", "race_year"))
     constructors = materialize(tables.processed(CONSTRUCTORS).select("constructor_id", "name"))
     sink = ConstructorStandings(Database.scratch(spark), races, constructors, race_blocks(tables.archive, RESULTS))
-    _stream_feed(tables.archive, RESULTS, sink)
+    _drain(tables.archive.stream(RESULTS), sink)
     return sink.table.read()
 
 
 def stream_lap_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Each car's laps, total time and best lap, kept current from a stream of lap files."""
+    """Each car's laps, total time and best lap, kept current from a stream of laps."""
     archive = Archive(spark, archive_dir)
     sink = LapTotals(Database.scratch(spark), race_blocks(archive, LAP_TIMES))
-    _stream_feed(archive, LAP_TIMES, sink)
+    _drain(archive.stream(LAP_TIMES), sink)
     return sink.table.read()
 
 
 def stream_landed_result_files(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load unparsed result files as they arrive, and return what became of each file's lines."""
     sink = ResultFiles(Database.scratch(spark))
-    _stream_files(spark, Archive(spark, archive_dir).landing_files().where(F.col("feed") == RESULTS.name), sink)
+    _drain(Archive(spark, archive_dir).stream_landing_files().where(F.col("feed") == RESULTS.name), sink)
     return sink.receipts.read().drop(BATCH_ID)
 
 
 @scratch_scope()
-def _stream_files(spark: SparkSession, landing_files: DataFrame, sink: Sink) -> None:
-    inbox, checkpoint = scratch_folder(spark, "inbox"), scratch_folder(spark, "progress")
-    for instalment in _instalments(landing_files):
-        instalment.write.parquet(inbox, mode="append")
-        drain(spark.readStream.schema(LANDING_FILES_SCHEMA).parquet(inbox), sink, checkpoint)
-
-
-@scratch_scope()
-def _stream_feed(archive: Archive, feed: Feed, sink: Sink) -> None:
-    zone, checkpoint = empty_zone(archive, lossless=True), scratch_folder(archive.spark, "progress")
-    for instalment in _instalments(archive.read(feed)):
-        land_records(zone, feed, instalment)
-        drain(zone.stream(feed), sink, checkpoint)
-
-
-def _instalments(rows: DataFrame) -> Iterator[DataFrame]:
-    first, latest = rows.agg(F.min(FILE_DATE), F.max(FILE_DATE)).first()
-    if first != latest:
-        yield rows.where(F.col(FILE_DATE) < latest)
-    if latest is not None:
-        yield rows.where(F.col(FILE_DATE) == latest)
+def _drain(stream: DataFrame, sink: Sink) -> None:
+    drain(stream, sink, scratch_folder(stream.sparkSession, "progress"), copy_batches=False)

@@ -1,33 +1,47 @@
 """Connect a stream to a sink that stores each micro-batch."""
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.runtime.scratch import materialize, scratch_scope
+from pitwall.tables.views import application_view
 
 BATCH_ID = "batch_id"
 
 Sink = Callable[[DataFrame, int], None]
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None, *, copy_batches: bool = True
+) -> StreamingQuery:
     """Feed the sink at an interval such as ``"5 minutes"``, or without one until the stream has no more rows.
 
     The query carries on from the progress saved in ``checkpoint``. After a failure Spark hands the
-    unfinished batch over again under the same number.
+    unfinished batch over again under the same number. Sinks read a batch several times, so by
+    default they get a stored copy that is parsed once. A stream of Parquet files needs none.
     """
 
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Sinks read a batch several times. The stored copy is parsed once, and belongs to the session of the tables.
-        sink(materialize(batch, stream.sparkSession), batch_id)
+        batch = _in_session(batch, stream.sparkSession)
+        sink(materialize(batch) if copy_batches else batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def drain(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
+def drain(stream: DataFrame, sink: Sink, checkpoint: str, *, copy_batches: bool = True) -> None:
     """Feed the sink everything that has arrived since the last run, then stop."""
-    start(stream, sink, checkpoint).awaitTermination()
+    start(stream, sink, checkpoint, copy_batches=copy_batches).awaitTermination()
+
+
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A batch comes in a session of the stream's own. Sinks need it in that of their tables, which must see their writes."""
+    name = f"batch_{uuid.uuid4().hex}"
+    try:
+        return application_view(batch, name, spark)
+    finally:
+        spark.catalog.dropGlobalTempView(name)

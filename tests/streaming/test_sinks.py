@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitwall.plans import streams_sql
-from pitwall.sources.archive import LANDING_FILES_SCHEMA
+from pitwall.sources.archive import LANDING_FILES_SCHEMA, Archive
 from pitwall.sources.feeds import CONSTRUCTORS, LAP_TIMES, RACES, RESULTS
 from pitwall.sources.landing import LandingZone
 from pitwall.streaming.files import ResultFiles
@@ -107,3 +107,24 @@ def test_a_stream_resumes_after_a_failure_and_takes_old_files(spark, database, t
     assert batches == [0, 1, 1, 2]
     assert_same_rows(sink.table.read().select("driver_id", "file_date"), [(1, DAY_2), (2, DAY_3), (3, DAY_1)])
     assert sink.quarantine.read().count() == 1
+
+
+def test_an_archive_is_streamed_in_bounded_batches_and_resumed(spark, database, tmp_path):
+    def deliver(day, points):
+        rows = [{"resultId": car, "raceId": 1, "driverId": car, "points": points, "file_date": day} for car in (1, points)]
+        writer = frame(spark, RESULTS.dated_schema, rows).coalesce(1).write.partitionBy("file_date")
+        writer.parquet(str(tmp_path / "results.parquet"), mode="append")
+
+    sink, batches = LatestResults(database, BLOCKS), []
+
+    def counting(batch, batch_id):
+        batches.append(batch.count())
+        sink(batch, batch_id)
+
+    for deliveries in ([(DAY_2, 2), (DAY_2, 2)], [(DAY_1, 3)]):
+        for delivery in deliveries:
+            deliver(*delivery)
+        stream = Archive(spark, str(tmp_path)).stream(RESULTS, bytes_per_batch=1)
+        drain(stream, counting, str(tmp_path / "progress"), copy_batches=False)
+    assert batches == [2, 2, 2]
+    assert_same_rows(sink.table.read().select("driver_id", "points"), [(1, 2), (2, 2), (3, 3)])
