@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.predicates import any_of
@@ -14,13 +14,18 @@ LARGE_GROUP = 100
 LIST_ORDER = (ascending("nationality"), descending("dob"), ascending("driver_id"))
 
 
-def of_nationalities(drivers: DataFrame, born_from: Mapping[str, date | None]) -> DataFrame:
-    """Drivers of the given nationalities, each with an earliest date of birth or ``None``; oldest first."""
+def is_scouted(born_from: Mapping[str, date | None]) -> Column:
+    """True for drivers of the given nationalities, each with an earliest date of birth or ``None``."""
     wanted = []
     for nationality, earliest in born_from.items():
         is_national = F.col("nationality") == nationality
         wanted.append(is_national if earliest is None else is_national & (F.col("dob") >= earliest))
-    found = drivers.where(any_of(wanted)).selectExpr("driver_id", "name", "nationality", "dob AS date_of_birth")
+    return any_of(wanted)
+
+
+def of_nationalities(drivers: DataFrame, born_from: Mapping[str, date | None]) -> DataFrame:
+    """The drivers for whom :func:`is_scouted` is true, oldest first."""
+    found = drivers.where(is_scouted(born_from)).selectExpr("driver_id", "name", "nationality", "dob AS date_of_birth")
     return found.orderBy(F.asc_nulls_first("date_of_birth"), "driver_id")
 
 
@@ -37,10 +42,9 @@ def display_fields(drivers: DataFrame) -> DataFrame:
     )
 
 
-def youngest(drivers: DataFrame) -> DataFrame:
-    """Everyone born on the latest date of birth."""
-    latest = drivers.agg(F.max("dob")).scalar()
-    return drivers.where(F.col("dob") == latest).select("driver_id", "name", "nationality", "dob")
+def is_youngest(among: DataFrame) -> Column:
+    """True for everyone born on the latest date of birth in a list of drivers, which may have repeats."""
+    return F.col("dob") == among.agg(F.max("dob")).scalar()
 
 
 def age_rank(drivers: DataFrame) -> DataFrame:

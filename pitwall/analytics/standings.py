@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.scoring import is_first
-from pitwall.operators.joins import rows_of_groups
+from pitwall.operators.joins import lookup, rows_of_groups
 from pitwall.operators.ranking import descending, with_rank
+from pitwall.runtime.scratch import materialize
 from pitwall.sources.feeds import ENTRY, FILE_DATE
 
 # Who is ranked. Names compare exactly, so namesakes share a row; pass ("driver_id",) to keep them apart.
@@ -29,6 +30,34 @@ def standings(race_results: DataFrame, entrant: Sequence[str], period: Sequence[
     return with_rank(totals, period, [descending("total_points"), descending("wins")])
 
 
+def progression(latest_results: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's running points, wins and rank after every round of a season, from their first round on.
+
+    Races of the same year and round are one round, and those lacking either are left out. Totals are
+    summed over the rounds that a driver entered, and only then repeated for the rounds they missed.
+    """
+    calendar = races.select("race_id", "race_year", "round").dropna()
+    entered = lookup(latest_results, calendar, ["race_id"]).groupBy("race_year", "round", "driver_id")
+    entered = materialize(entered.agg(F.sum("points").alias("points"), F.count_if(is_first()).alias("wins")))
+    turn = F.row_number().over(Window.partitionBy("race_year").orderBy("round"))
+    turns = F.count("*").over(Window.partitionBy("race_year")).cast("int")
+    rounds = materialize(entered.select("race_year", "round").distinct().withColumns({"turn": turn, "turns": turns}))
+
+    so_far = Window.partitionBy("race_year", "driver_id").orderBy("turn")
+    running = lookup(entered, rounds, ["race_year", "round"]).select(
+        "race_year",
+        "driver_id",
+        F.sum("points").over(so_far).alias("total_points"),
+        F.sum("wins").over(so_far).alias("wins"),
+        F.sequence("turn", F.coalesce(F.lead("turn").over(so_far) - 1, "turns")).alias("standing_in"),
+    )
+    listed = lookup(running.withColumn("turn", F.explode("standing_in")), rounds, ["race_year", "turn"])
+    listed = listed.select("race_year", "round", "driver_id", "total_points", "wins")
+    ranked = with_rank(listed, ["race_year", "round"], [descending("total_points"), descending("wins")])
+    before = F.lag("rank").over(Window.partitionBy("race_year", "driver_id").orderBy("round"))
+    return ranked.withColumn("places_gained", before - F.col("rank"))
+
+
 def rows_of_touched_seasons(race_results: DataFrame, file_date: Column | date) -> DataFrame:
     """All race results of every season in which the delivery wrote one."""
     return rows_of_groups(race_results, race_results.where(F.col(FILE_DATE) == file_date), ["race_year"])

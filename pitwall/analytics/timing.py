@@ -50,6 +50,30 @@ def lap_time_quantiles(laps: DataFrame) -> DataFrame:
     )
 
 
+def stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Cut each car's race after every lap on which it stopped, and measure the pace of each stint.
+
+    Only clean laps count for the pace: those with a time that are neither the first nor a pit lap.
+    The trend is their least-squares line at the stint's first and last lap, and needs two of them.
+    A car's few pit laps come to its laps as a list, so the laps are never sorted by car.
+    """
+    pit_laps = stops.groupBy(*ENTRY).agg(F.collect_set("lap").alias("pit_laps"))
+    placed = lookup(laps.select(*ENTRY, "lap", "milliseconds"), pit_laps, ENTRY, "left")
+    pits, lap = F.coalesce("pit_laps", F.array()), F.col("lap")
+    stint = (F.size(F.filter(pits, lambda pit: pit < lap)) + 1).alias("stint")
+    clean = F.when((lap != 1) & ~F.array_contains(pits, lap), F.col("milliseconds")).alias("clean_ms")
+    pace, slope, middle = F.avg("clean_ms"), F.regr_slope("clean_ms", lap), F.regr_avgx("clean_ms", lap)
+    return placed.select(*ENTRY, stint, lap, clean).groupBy(*ENTRY, "stint").agg(
+        F.count("*").alias("laps"),
+        F.min(lap).alias("first_lap"),
+        F.max(lap).alias("last_lap"),
+        F.count("clean_ms").alias("clean_laps"),
+        pace.alias("avg_ms"),
+        (pace + slope * (F.min(lap) - middle)).alias("trend_start_ms"),
+        (pace + slope * (F.max(lap) - middle)).alias("trend_end_ms"),
+    )
+
+
 def pit_crew_ranking(stops: DataFrame, latest_results: DataFrame, races: DataFrame) -> DataFrame:
     """Rank each season's teams by their exact median stop, which a long repair does not distort."""
     teams = latest_results.where("constructor_id IS NOT NULL").select(*ENTRY, "constructor_id")

@@ -1,22 +1,23 @@
 """A season's calendar and the circuits on it."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.seasons import in_season
-from pitwall.operators.joins import lookup
-from pitwall.runtime.scratch import materialize
-
-CIRCUITS_PER_LIST = 1000
+from pitwall.operators.joins import fits_broadcast, lookup, row_bytes
+from pitwall.runtime.scratch import materialize_measured
 
 _CIRCUIT_DETAILS = ("circuit_name", "location", "country")
 
 
+def opens_season(season: int, last_round: int) -> Column:
+    """True for the races of a season up to and including a round."""
+    return (F.col("race_year") == season) & (F.col("round") <= last_round)
+
+
 def opening_races(races: DataFrame, season: int, last_round: int) -> DataFrame:
     """The races of a season up to and including a round."""
-    opening = in_season(races, season).where(F.col("round") <= last_round)
+    opening = races.where(opens_season(season, last_round))
     return opening.select("race_id", "race_year", "round", "circuit_id", "name", "race_timestamp")
 
 
@@ -57,17 +58,18 @@ def circuits_with_races(races: DataFrame, circuits: DataFrame, season: int) -> D
 def venue_grid(races: DataFrame, circuits: DataFrame, season: int) -> DataFrame:
     """Offer every circuit to every race of the season, and mark the one that is its venue.
 
-    The world's circuits are few, so the grid grows with the races alone. They are counted and
-    packed into lists of bounded length, usually one, and each race unpacks every list.
+    This is a cross product, which grows with the races alone only because the world's circuits are
+    few. They are measured and broadcast if they fit. Otherwise the races are dealt to as many tasks
+    as a shuffle has, and each of those gets a copy of the circuits.
     """
-    circuits = materialize(_circuits(circuits))
-    lists = max(math.ceil(circuits.count() / CIRCUITS_PER_LIST), 1)
-    packed = circuits.groupBy(F.pmod(F.hash("circuit_id"), F.lit(lists)).alias("_list"))
-    packed = packed.agg(F.collect_list(F.struct("circuit_id", "circuit_name", "country")).alias("_circuits"))
-
+    spark, offered = races.sparkSession, _circuits(circuits).drop("location")
+    offered, measured = materialize_measured(offered, size=F.sum(row_bytes(offered)))
+    fits, tasks = fits_broadcast(spark, measured["size"] or 0), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = 1 if fits else 4 * tasks
+    offered = offered.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     asking = _races(races, season).withColumnRenamed("circuit_id", "_venue")
-    asking = asking.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
-    grid = lookup(asking, packed, ["_list"]).select("race_id", "race_name", "_venue", F.inline("_circuits"))
+    asking = asking.withColumn("_salt", F.pmod(F.hash("race_id"), F.lit(salts)))
+    grid = asking.join(F.broadcast(offered), "_salt") if fits else asking.repartition(tasks, "_salt").join(offered, "_salt")
     return grid.selectExpr(
         "race_id", "circuit_id", "race_name", "circuit_name", "country", "_venue <=> circuit_id AS is_venue"
     )

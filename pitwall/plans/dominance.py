@@ -9,7 +9,7 @@ from pitwall.warehouse.direct import DirectTables
 
 def dominant_drivers(spark: SparkSession, archive_dir: str, years: tuple[int, int] = (2011, 2020)) -> DataFrame:
     """Drivers with at least 50 top-ten finishes in a span of years, best average score first."""
-    return dominant(DirectTables(spark, archive_dir).scores(), DRIVERS, years)
+    return dominant(DirectTables(spark, archive_dir).scores(_seasons(*years)), DRIVERS, years)
 
 
 def dominant_teams(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def dominant_teams(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def dominant_teams_era(spark: SparkSession, archive_dir: str, years: tuple[int, int] = (2014, 2020)) -> DataFrame:
     """Teams with at least 100 top-ten finishes in a span of years, best average score first."""
-    return dominant(DirectTables(spark, archive_dir).scores(), TEAMS, years)
+    return dominant(DirectTables(spark, archive_dir).scores(_seasons(*years)), TEAMS, years)
 
 
 def driver_ranking(spark: SparkSession, archive_dir: str, view: str = "driver_ranking") -> DataFrame:
@@ -40,3 +40,7 @@ def top_driver_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
 def top_team_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The five best teams of all time, season by season."""
     return trend_of_best(DirectTables(spark, archive_dir).scores(), TEAMS, by_year=True)
+
+
+def _seasons(first: int, last: int) -> range:
+    return range(first, last + 1)

@@ -17,7 +17,8 @@ def drivers_by_nationality_and_birth(
     spark: SparkSession, archive_dir: str, born_from: Mapping[str, date | None] = SCOUTED
 ) -> DataFrame:
     """Drivers of some nationalities, each with its own earliest date of birth or none; oldest first."""
-    return drivers.of_nationalities(_current(spark, archive_dir), born_from)
+    scouted = DirectTables(spark, archive_dir).current(DRIVERS, drivers.is_scouted(born_from))
+    return drivers.of_nationalities(scouted, born_from)
 
 
 def driver_derived_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -27,7 +28,9 @@ def driver_derived_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def youngest_drivers(spark: SparkSession, archive_dir: str) -> DataFrame:
     """All drivers with the latest date of birth."""
-    return drivers.youngest(_current(spark, archive_dir))
+    tables = DirectTables(spark, archive_dir)
+    youngest = tables.current(DRIVERS, drivers.is_youngest(tables.listed(DRIVERS)))
+    return youngest.select("driver_id", "name", "nationality", "dob")
 
 
 def driver_age_rank(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ def fastest_laps_per_race(spark: SparkSession, archive_dir: str, places: int = 3
     return timing.fastest_laps(tables.processed(LAP_TIMES), tables.processed(DRIVERS), places)
 
 
+def stint_pace(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Every car's stints between its pit stops, with their average lap time and how it changed."""
+    tables = DirectTables(spark, archive_dir)
+    return timing.stints(tables.processed(LAP_TIMES), tables.processed(PIT_STOPS))
+
+
 def approx_lap_time_percentiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimates of each race's median, 90th and 99th percentile lap time."""
     return timing.lap_time_quantiles(DirectTables(spark, archive_dir).processed(LAP_TIMES))

@@ -33,3 +33,20 @@ FASTEST_LAPS = f"""
     FROM ({tables.STORED_LAPS}) LEFT JOIN ({tables.CURRENT_DRIVERS}) USING (driver_id)
     WHERE milliseconds IS NOT NULL QUALIFY lap_rank <= 3
 """
+
+STINT_PACE = f"""
+    WITH pits AS (SELECT DISTINCT race_id, driver_id, lap AS pit_lap FROM ({tables.STORED_STOPS})),
+    placed AS (
+        SELECT race_id, driver_id, lap, CAST(1 + count(*) FILTER (pit_lap < lap) AS INTEGER) AS stint,
+               CASE WHEN lap != 1 AND count(*) FILTER (pit_lap = lap) = 0 THEN milliseconds END AS clean_ms
+        FROM ({tables.STORED_LAPS}) LEFT JOIN pits USING (race_id, driver_id)
+        GROUP BY race_id, driver_id, lap, milliseconds
+    )
+    SELECT race_id, driver_id, stint, count(*) AS laps, min(lap) AS first_lap, max(lap) AS last_lap,
+           count(clean_ms) AS clean_laps, avg(clean_ms) AS avg_ms,
+           CASE WHEN clean_laps > 1 THEN regr_intercept(clean_ms, lap) + regr_slope(clean_ms, lap) * first_lap END
+               AS trend_start_ms,
+           CASE WHEN clean_laps > 1 THEN regr_intercept(clean_ms, lap) + regr_slope(clean_ms, lap) * last_lap END
+               AS trend_end_ms
+    FROM placed GROUP BY race_id, driver_id, stint
+"""

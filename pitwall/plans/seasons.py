@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pitwall.analytics import seasons
-from pitwall.analytics.standings import DRIVER, TEAM, movement, rows_of_touched_seasons, standings
+from pitwall.analytics.standings import DRIVER, TEAM, movement, progression, rows_of_touched_seasons, standings
 from pitwall.runtime.scratch import materialize
-from pitwall.sources.feeds import FILE_DATE, RESULTS
+from pitwall.sources.feeds import FILE_DATE, RACES, RESULTS
 from pitwall.warehouse.direct import DirectTables
 
 
@@ -22,6 +22,12 @@ def driver_points_rank(spark: SparkSession, archive_dir: str, years: Sequence[in
     return seasons.points_rank(DirectTables(spark, archive_dir).race_results(years), years)
 
 
+def championship_progression(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How each season unfolded: every driver's running points, wins and rank after each round."""
+    tables = DirectTables(spark, archive_dir)
+    return progression(tables.latest_results(), tables.processed(RACES))
+
+
 def season_comparison(spark: SparkSession, archive_dir: str, first: int = 2018, second: int = 2020) -> DataFrame:
     """Two seasons' driver standings side by side by name, with the drivers who appear in only one."""
     both = _standings(spark, archive_dir, DRIVER, first, second).withColumnRenamed("driver_nationality", "nationality")

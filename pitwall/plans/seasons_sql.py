@@ -74,3 +74,22 @@ STANDINGS_MOVEMENT = f"""
     FROM earlier FULL JOIN later ON earlier.race_year = later.race_year AND earlier.team IS NOT DISTINCT FROM later.team
     WHERE points_before IS DISTINCT FROM points_after OR rank_before IS DISTINCT FROM rank_after
 """
+
+CHAMPIONSHIP_PROGRESSION = f"""
+    WITH entered AS (
+        SELECT race_year, round, driver_id, points, position
+        FROM ({tables.LATEST_RESULTS}) JOIN ({tables.CURRENT_RACES}) USING (race_id)
+        WHERE race_year IS NOT NULL AND round IS NOT NULL
+    ),
+    ranked AS (
+        SELECT held.race_year, held.round, driver_id, CAST(sum(points) AS DOUBLE) AS total_points,
+               count(*) FILTER (position = 1) AS wins,
+               CAST(rank() OVER (
+                   PARTITION BY held.race_year, held.round ORDER BY total_points DESC NULLS LAST, wins DESC
+               ) AS INTEGER) AS rank
+        FROM (SELECT DISTINCT race_year, round FROM entered) held
+        JOIN entered ON entered.race_year = held.race_year AND entered.round <= held.round
+        GROUP BY held.race_year, held.round, driver_id
+    )
+    SELECT *, lag(rank) OVER (PARTITION BY race_year, driver_id ORDER BY round) - rank AS places_gained FROM ranked
+"""

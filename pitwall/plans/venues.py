@@ -1,6 +1,7 @@
 """Reports on one season's calendar, from the races and circuits that the latest deliveries list."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.analytics import venues
 from pitwall.sources.feeds import CIRCUITS, RACES
@@ -9,39 +10,40 @@ from pitwall.warehouse.direct import DirectTables
 
 def season_opening_races(spark: SparkSession, archive_dir: str, season: int = 2019, last_round: int = 5) -> DataFrame:
     """The races with which each series opens the season."""
-    return venues.opening_races(DirectTables(spark, archive_dir).processed(RACES), season, last_round)
+    races = DirectTables(spark, archive_dir).current(RACES, venues.opens_season(season, last_round))
+    return venues.opening_races(races, season, last_round)
 
 
 def circuits_with_season_races(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """Every circuit with its races of the season, including circuits that host none."""
-    return venues.circuits_with_races(*_calendar(spark, archive_dir), season)
+    return venues.circuits_with_races(*_calendar(spark, archive_dir, season), season)
 
 
 def season_races_with_circuit(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """Every race of the season with its circuit, including races whose circuit is unknown."""
-    return venues.races_with_circuit(*_calendar(spark, archive_dir), season)
+    return venues.races_with_circuit(*_calendar(spark, archive_dir, season), season)
 
 
 def season_calendar_coverage(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """The season's races and all circuits in one list, showing the gaps on both sides."""
-    return venues.full_calendar(*_calendar(spark, archive_dir), season)
+    return venues.full_calendar(*_calendar(spark, archive_dir, season), season)
 
 
 def season_host_circuits(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """The circuits that host a race of the season, once each."""
-    return venues.host_circuits(*_calendar(spark, archive_dir), season)
+    return venues.host_circuits(*_calendar(spark, archive_dir, season), season)
 
 
 def season_idle_circuits(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """The circuits that host no race of the season."""
-    return venues.idle_circuits(*_calendar(spark, archive_dir), season)
+    return venues.idle_circuits(*_calendar(spark, archive_dir, season), season)
 
 
 def race_circuit_pairs(spark: SparkSession, archive_dir: str, season: int = 2019) -> DataFrame:
     """Every race of the season with every circuit as a possible venue."""
-    return venues.venue_grid(*_calendar(spark, archive_dir), season)
+    return venues.venue_grid(*_calendar(spark, archive_dir, season), season)
 
 
-def _calendar(spark: SparkSession, archive_dir: str) -> tuple[DataFrame, DataFrame]:
+def _calendar(spark: SparkSession, archive_dir: str, season: int) -> tuple[DataFrame, DataFrame]:
     tables = DirectTables(spark, archive_dir)
-    return tables.processed(RACES), tables.processed(CIRCUITS)
+    return tables.current(RACES, F.col("race_year") == season), tables.current(CIRCUITS)

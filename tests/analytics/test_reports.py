@@ -50,8 +50,7 @@ def test_a_group_is_large_above_a_hundred(spark):
     assert_same_rows(drivers.number_groups(people), [("x", 101, True), ("x", 100, False)])
 
 
-def test_the_venue_grid_is_whole_when_circuits_fill_several_lists(any_scale, monkeypatch):
-    monkeypatch.setattr(venues, "CIRCUITS_PER_LIST", 4)
+def test_the_venue_grid_is_whole_whether_or_not_circuits_are_broadcast(any_scale):
     tracks = [{"circuit_id": number} for number in range(10)]
     circuits = frame(any_scale, "circuit_id INT, name STRING, location STRING, country STRING", tracks)
     calendar = [(1, 2019, 3, None, 1), (2, 2019, None, None, 2), (3, 2018, 3, None, 1)]

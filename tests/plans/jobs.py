@@ -36,6 +36,9 @@ WITH_SQL = {
     presentation.calculated_race_results: tables_sql.CALCULATED_RACE_RESULTS,
     presentation.calculated_results_full_build: presentation_sql.SCORES_UNDER_CURRENT_NAMES,
     presentation.resume_interrupted_load: presentation_sql.SEASONS_BY_DELIVERY,
+    presentation.staged_scores_view: presentation_sql.STAGED_SCORES,
+    presentation.recover_orphan_results: presentation_sql.HELD_RESULTS,
+    presentation.restate_published_results: presentation_sql.RESTATED_RESULTS,
     dominance.dominant_drivers: dominance_sql.DOMINANT_DRIVERS,
     dominance.dominant_teams: dominance_sql.DOMINANT_TEAMS,
     dominance.dominant_teams_era: dominance_sql.DOMINANT_TEAMS_OF_ERA,
@@ -69,6 +72,7 @@ WITH_SQL = {
     quality.laps_against_results: quality_sql.LAP_DISCREPANCIES,
     seasons.standings_movement: seasons_sql.STANDINGS_MOVEMENT,
     seasons.touched_season_rows: seasons_sql.ROWS_OF_TOUCHED_SEASONS,
+    seasons.championship_progression: seasons_sql.CHAMPIONSHIP_PROGRESSION,
     seasons.season_summary: seasons_sql.SEASON_SUMMARY,
     seasons.driver_points_rank: seasons_sql.DRIVER_POINTS_RANK,
     seasons.season_comparison: seasons_sql.DRIVER_SEASONS_SIDE_BY_SIDE,
@@ -113,9 +117,14 @@ WITH_SQL_AND_CLOCK = {
     versions.convert_to_versioned: (versions_sql.CONVERTED_DRIVERS, "changed_at"),
 }
 
+# Fitted values differ in their last digits.
+WITH_SQL_UP_TO_ROUNDING = {performance.stint_pace: performance_sql.STINT_PACE}
+
 WITHOUT_SQL = (
+    presentation.rollback_bad_load,
     presentation.landing_files_to_standings,
     landed_files.create_raw_tables,
+    landed_files.raw_race_coverage,
     landed_files.read_races_csv,
     landed_files.read_lap_times_folder,
     landed_files.read_circuits_untyped,
@@ -133,4 +142,4 @@ WITHOUT_SQL = (
     performance.predict_top_ten,
 )
 
-ALL_JOBS = (*WITHOUT_SQL, *WITH_SQL_AND_CLOCK, *WITH_SQL)
+ALL_JOBS = (*WITHOUT_SQL, *WITH_SQL_AND_CLOCK, *WITH_SQL_UP_TO_ROUNDING, *WITH_SQL)

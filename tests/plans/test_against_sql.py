@@ -2,13 +2,17 @@
 
 import inspect
 import pkgutil
+from datetime import date
 from importlib import import_module
 
+import numpy as np
 import pytest
 
 from pitwall import plans
-from pitwall.plans import dominance, drivers, quality, versions
-from tests.plans.jobs import ALL_JOBS, WITH_SQL, WITH_SQL_AND_CLOCK
+from pitwall.plans import dominance, drivers, presentation, quality, tables_sql, versions
+from pitwall.sources.feeds import FEEDS
+from tests.plans.jobs import ALL_JOBS, WITH_SQL, WITH_SQL_AND_CLOCK, WITH_SQL_UP_TO_ROUNDING
+from tests.support.compare import assert_same_rows, query_archive
 
 SORTED_BY = {
     dominance.dominant_drivers: ["-avg_points"],
@@ -23,6 +27,21 @@ SORTED_BY = {
     quality.landing_profile: ["file_date", "-race_id"],
 }
 
+KEYED_TABLES = {
+    "circuits": (tables_sql.CURRENT_CIRCUITS, "circuit_id"),
+    "races": (tables_sql.CURRENT_RACES, "race_id"),
+    "constructors": (tables_sql.CURRENT_CONSTRUCTORS, "constructor_id"),
+    "drivers": (tables_sql.CURRENT_DRIVERS, "driver_id"),
+    "results": (tables_sql.STORED_RESULTS, "result_id race_id"),
+    "pit_stops": (tables_sql.STORED_STOPS, "race_id driver_id stop"),
+    "lap_times": (tables_sql.STORED_LAPS, "race_id driver_id lap"),
+    "qualifying": (tables_sql.STORED_QUALIFYING, "qualify_id race_id"),
+    "race_results": (tables_sql.RACE_RESULTS, "race_id driver_id"),
+    "driver_standings": (tables_sql.DRIVER_STANDINGS, "race_year driver_name driver_nationality"),
+    "constructor_standings": (tables_sql.CONSTRUCTOR_STANDINGS, "race_year team"),
+    "calculated_race_results": (tables_sql.CALCULATED_RACE_RESULTS, "race_id driver_id"),
+}
+
 
 @pytest.mark.parametrize("job", WITH_SQL)
 def test_job_matches_its_sql(runs, job):
@@ -34,6 +53,33 @@ def test_stamped_job_matches_its_sql(runs, job):
     runs.assert_matches(job, *WITH_SQL_AND_CLOCK[job])
 
 
+@pytest.mark.parametrize("job", WITH_SQL_UP_TO_ROUNDING)
+def test_fitted_job_matches_its_sql(runs, job):
+    actual, expected = runs[job], query_archive(runs.archive_dir, WITH_SQL_UP_TO_ROUNDING[job])
+    order = [(name, "ascending") for name in expected.column_names]
+    assert actual.column_names == expected.column_names
+    for ours, theirs in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
+        assert ours.is_null() == theirs.is_null()
+        assert ours == theirs or (ours.type == "double" and np.allclose(ours.drop_null(), theirs.drop_null(), 1e-9, 1e-6))
+
+
+def test_a_rollback_reports_the_difference_that_the_latest_delivery_made(runs):
+    dates = " UNION ".join(f"SELECT file_date FROM {feed.name}" for feed in FEEDS)
+    latest = max(query_archive(runs.archive_dir, dates)["file_date"].to_pylist(), default=date.max)
+
+    def state(sql, keys, before):
+        rows = query_archive(runs.archive_dir, sql, before)
+        values = [name for name in rows.column_names if name not in ("file_date", "created_date", "updated_date")]
+        return {tuple(map(row.get, keys.split())): repr(row) for row in rows.select(values).to_pylist()}
+
+    expected = []
+    for name, table in KEYED_TABLES.items():
+        bad, good = state(*table, date.max), state(*table, latest)
+        reverted = sum(bad[key] != good[key] for key in bad.keys() & good.keys())
+        expected.append((name, len(bad), len(bad.keys() - good), len(good.keys() - bad), reverted, len(good)))
+    assert_same_rows(runs[presentation.rollback_bad_load], expected)
+
+
 @pytest.mark.parametrize("job", SORTED_BY)
 def test_report_is_sorted_with_null_as_the_least_value(runs, job):
     rows = expected = runs[job].select([key.lstrip("-") for key in SORTED_BY[job]]).to_pylist()

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.plans import dominance, drivers, performance, quality, seasons, venues
 from pitwall.sources.archive import Archive
-from pitwall.sources.feeds import RESULTS
+from pitwall.sources.feeds import LAP_TIMES, RESULTS
+from pitwall.warehouse.direct import DirectTables
 from tests.support.archives import DAY_2, sample_archive
 from tests.support.frames import plan_of
 from tests.support.sessions import CLUSTER_SCALE, session_with
@@ -57,3 +59,37 @@ def test_the_date_of_a_delivery_reaches_the_scan(cluster):
 def test_each_task_keeps_only_its_fastest_laps(cluster):
     plan = plan_of(performance.fastest_laps_per_race(cluster, sample_archive("sf0.001")))
     assert re.search(r"WindowGroupLimit \[race_id#\w+\].*rank\(milliseconds#\w+\), 3, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "pushed"),
+    [
+        (venues.season_opening_races, "races", ["EqualTo(year,2019)", "LessThanOrEqual(round,5)"]),
+        (venues.circuits_with_season_races, "races", ["EqualTo(year,2019)"]),
+        (venues.season_races_with_circuit, "races", ["EqualTo(year,2019)"]),
+        (venues.season_calendar_coverage, "races", ["EqualTo(year,2019)"]),
+        (venues.season_host_circuits, "races", ["EqualTo(year,2019)"]),
+        (venues.season_idle_circuits, "races", ["EqualTo(year,2019)"]),
+        (venues.race_circuit_pairs, "races", ["EqualTo(year,2019)"]),
+        (drivers.drivers_by_nationality_and_birth, "drivers", ["EqualTo(nationality,British)", "(dob,1990-01-01)"]),
+        (drivers.youngest_drivers, "drivers", ["EqualTo(dob,"]),
+        (dominance.dominant_drivers, "races", ["In(year, [2011,"]),
+        (dominance.dominant_teams_era, "races", ["In(year, [2014,"]),
+    ],
+)
+def test_filters_reach_the_scan(cluster, job, table, pushed):
+    plan = plan_of(job(cluster, sample_archive("sf0.001")))
+    filters = re.findall(rf"/{table}\.parquet.*PushedFilters: (.*)", plan)
+    assert any(all(condition in scan for condition in pushed) for scan in filters), filters
+
+
+def test_the_venue_grid_comes_from_many_tasks_without_broadcasts(cluster):
+    grid = venues.race_circuit_pairs(session_with(cluster, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), sample_archive("sf0.1"))
+    sizes = [row["count"] for row in grid.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < sum(sizes) / 3
+
+
+def test_the_first_delivery_of_laps_is_shuffled_once(cluster):
+    plan = plan_of(DirectTables(cluster, sample_archive("sf0.001")).processed(LAP_TIMES))
+    above_first_scan = plan[: plan.index("FileScan")]
+    assert above_first_scan.count("Exchange hashpartitioning") == 1 and "partial_max" in above_first_scan
