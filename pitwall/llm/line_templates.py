@@ -20,11 +20,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.predicates import any_of
 from pitwall.llm.arrays import bind
+from pitwall.llm.bitmaps import may_be_among
 from pitwall.llm.corpus import text_hash
 from pitwall.operators.joins import lookup
 from pitwall.runtime.frames import unused_name
-from pitwall.runtime.scratch import materialize, materialize_outcome
+from pitwall.runtime.scratch import materialize, materialize_measured, materialize_outcome
 
 WILDCARD = "<*>"
 VARIABLE_TOKEN = "[0-9@]|://"
@@ -129,7 +131,7 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     leaf = F.xxhash64("size", F.slice("tokens", 1, tree.depth))
     fields = F.array(*(F.hash(tree.field_tokens(field)).bitwiseOR(1) for field in range(FIELDS)))
     parsed = materialize(_tokenized(_lines(docs)).select(*_LINE, "size", leaf.alias("leaf"), fields.alias("fields")))
-    clustered = materialize(lookup(parsed, _clusters(parsed, tree), _LINE, match_nulls=True))
+    clustered = materialize(_clustered(parsed, tree))
 
     agreeing = (
         F.when(F.col("fields")[field] == F.col("agreed")[field], tree.field_size(field)).otherwise(0)
@@ -141,13 +143,18 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialize(lines.select(*_LINE, "fields", F.xxhash64("leaf", "fields").alias("template")))
 
 
-def _clusters(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's largest cluster. Most lines of a corpus share no band with enough others, and end here."""
-    bands = (F.xxhash64("leaf", F.lit(i), F.slice("fields", i * BAND_FIELDS + 1, BAND_FIELDS)) for i in range(BANDS))
-    offers = parsed.select(*_LINE, F.explode(F.array(*bands)).alias("cluster"))
-    large = materialize(offers.groupBy("cluster").count().where(F.col("count") >= tree.min_docs))
-    largest = F.max_by("cluster", F.struct("count", "cluster"))
-    return materialize(lookup(offers, large, ["cluster"]).groupBy(*_LINE).agg(largest.alias("cluster")))
+def _clustered(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add each line's largest ``cluster``. Most lines of a corpus share no band with enough others, and end here."""
+    bands = [F.xxhash64("leaf", F.lit(i), F.slice("fields", i * BAND_FIELDS + 1, BAND_FIELDS)) for i in range(BANDS)]
+    cluster = F.explode(F.array(*bands)).alias("cluster")
+    sizes = parsed.select(cluster).groupBy("cluster").count()
+    large, measured = materialize_measured(sizes.where(F.col("count") >= tree.min_docs), clusters=F.count("*"))
+
+    may_be_large = may_be_among(large.select("cluster"), measured["clusters"])
+    hopeful = materialize(parsed.where(any_of([may_be_large(band) for band in bands])))
+    offers = lookup(hopeful.select(*_LINE, cluster), large, ["cluster"])
+    chosen = offers.groupBy(*_LINE).agg(F.max_by("cluster", F.struct("count", "cluster")).alias("cluster"))
+    return lookup(hopeful, chosen, _LINE, match_nulls=True)
 
 
 def _agreed_fields(clustered: DataFrame) -> DataFrame:
