@@ -69,7 +69,10 @@ def venue_grid(races: DataFrame, circuits: DataFrame, season: int) -> DataFrame:
     offered = offered.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     asking = _races(races, season).withColumnRenamed("circuit_id", "_venue")
     asking = asking.withColumn("_salt", F.pmod(F.hash("race_id"), F.lit(salts)))
-    grid = asking.join(F.broadcast(offered), "_salt") if fits else asking.repartition(tasks, "_salt").join(offered, "_salt")
+    if fits:
+        grid = asking.join(F.broadcast(offered), "_salt")
+    else:
+        grid = asking.repartition(tasks, "_salt").join(offered, "_salt")
     return grid.selectExpr(
         "race_id", "circuit_id", "race_name", "circuit_name", "country", "_venue <=> circuit_id AS is_venue"
     )

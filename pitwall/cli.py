@@ -79,7 +79,8 @@ def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _source(warehouse: Warehouse, options: argparse.Namespace) -> Source:
     if options.landing:
-        return LandingZone(warehouse.spark, options.landing, Arrangement.BY_FEED if options.by_feed else Arrangement.BY_DATE)
+        arrangement = Arrangement.BY_FEED if options.by_feed else Arrangement.BY_DATE
+        return LandingZone(warehouse.spark, options.landing, arrangement)
     return Archive(warehouse.spark, options.archive)
 
 
@@ -113,12 +114,13 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     reading = argparse.ArgumentParser(add_help=False)
-    _add_source(reading, required=True).add_argument("--archive", metavar="DIR", help="folder with one Parquet table per feed")
+    source = _add_source(reading, required=True)
+    source.add_argument("--archive", metavar="DIR", help="folder with one Parquet table per feed")
 
     loading = argparse.ArgumentParser(add_help=False, parents=[reading])
     loading.add_argument("--data-source", required=True, help="supplier to name in every loaded row")
-    loading.add_argument("--keep-history", action="store_true", help="from now on, keep the earlier states of all tables")
-    loading.add_argument("--hold-orphans", action="store_true", help="let results wait for entities that are listed late")
+    loading.add_argument("--keep-history", action="store_true", help="keep earlier states of all tables from now on")
+    loading.add_argument("--hold-orphans", action="store_true", help="let results wait for what is listed late")
 
     querying = argparse.ArgumentParser(add_help=False)
     querying.add_argument("--output", metavar="DIR", help="new folder for the whole result, as Parquet")

@@ -40,7 +40,9 @@ def race_blocks(archive: Archive, feed: Feed) -> Blocks:
     return fitted_race_blocks(feed, archive.read(feed))
 
 
-def pipeline_from_archive(archive: Archive, feeds: Sequence[Feed], tables: Collection[str], **options: bool) -> Pipeline:
+def pipeline_from_archive(
+    archive: Archive, feeds: Sequence[Feed], tables: Collection[str], **options: bool
+) -> Pipeline:
     """A pipeline that loads an empty warehouse straight from the archive's tables."""
     return Pipeline(Warehouse.scratch(archive.spark), archive, DATA_SOURCE, feeds, tables, **options)
 

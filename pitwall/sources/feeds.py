@@ -1,7 +1,7 @@
 """What each feed of a delivery looks like: its file, its format, its fields and its keys."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -105,6 +105,11 @@ class Source(Protocol):
         """Tell whether a delivery can have differing records of one identity, and not just exact repeats."""
 
 
+def by_delivery(dates: Mapping[Feed, Collection[date]]) -> dict[date, list[Feed]]:
+    """Turn the dates of each feed into the feeds of each date, oldest first."""
+    return {day: [feed for feed in dates if day in dates[feed]] for day in sorted(set().union(*dates.values()))}
+
+
 def _fields(**types: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 

@@ -64,7 +64,7 @@ def drift_from_declared(landing_files: DataFrame) -> DataFrame:
 def _fields_seen(landing_files: DataFrame, feed: Feed) -> DataFrame:
     """For each valid line, one row per field that it has or should have: what is written beside what a load reads."""
     lines = landing_files.where(F.col("feed") == feed.name).withColumn("line", F.explode(non_blank_lines("content")))
-    parsed = lines.select("feed", FILE_DATE, field_kinds("line").alias("written"), parse_object("line", feed.schema).alias("read"))
+    parsed = lines.withColumns({"written": field_kinds("line"), "read": parse_object("line", feed.schema)})
     declared = [
         F.struct(
             F.lit(field.name).alias("field"),

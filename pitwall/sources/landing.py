@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from pitwall.functions.text import sql_text
 from pitwall.runtime import files
 from pitwall.runtime.frames import literal_frame
-from pitwall.sources.feeds import FILE_DATE, Feed, Format
+from pitwall.sources.feeds import FILE_DATE, Feed, Format, by_delivery
 from pitwall.sources.parsers import Parser, parser_of
 
 SOURCE_FILE = "source_file"
@@ -78,8 +78,7 @@ class LandingZone:
 
     def schedule(self, feeds: Sequence[Feed]) -> dict[date, list[Feed]]:
         """The deliveries that have any of the feeds, oldest first, each with those that it has."""
-        dates = {feed: set(self.deliveries(feed)) for feed in feeds}
-        return {day: [feed for feed in feeds if day in dates[feed]] for day in sorted(set().union(*dates.values()))}
+        return by_delivery({feed: self.deliveries(feed) for feed in feeds})
 
     def read(self, feed: Feed, file_date: date | None = None, *, origin: bool = False) -> DataFrame:
         """The records of one delivery or of all; none if nothing has landed.

@@ -21,7 +21,7 @@ _NEVER_DELIVERED = "\uffffnull\uffff"
 
 
 class Parser(NamedTuple):
-    """A file source, and SQL over its columns: which rows are ``filled``, their ``record`` or records, and their ``text``."""
+    """A file source, and SQL over its columns: which rows are ``filled``, their ``record`` and their ``text``."""
 
     provider: str
     schema: StructType
@@ -40,7 +40,8 @@ def parser_of(file_format: Format, schema: StructType, lossless: bool) -> Parser
         records = f"explode(coalesce({array_sql(content, schema, json_options)}, array(NULL)))"
         return Parser("text", _TEXT, {"wholetext": "true"}, _filled(content), records, "NULL")
     if file_format is Format.JSON_LINES:
-        return Parser("text", _TEXT, {"lineSep": "\n"}, _filled("value"), object_sql("value", schema, json_options), _LINE)
+        record = object_sql("value", schema, json_options)
+        return Parser("text", _TEXT, {"lineSep": "\n"}, _filled("value"), record, _LINE)
     if lossless:
         # A quoted empty field is only read as empty text if the null marker is something else.
         options = _CSV | header | {"multiLine": "true", "nullValue": _NEVER_DELIVERED}

@@ -39,7 +39,7 @@ def drain(stream: DataFrame, sink: Sink, checkpoint: str, *, copy_batches: bool
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """A batch comes in a session of the stream's own. Sinks need it in that of their tables, which must see their writes."""
+    """A batch comes in a session of the stream's own. Sinks need it in that of their tables, to see their writes."""
     name = f"batch_{uuid.uuid4().hex}"
     try:
         return application_view(batch, name, spark)

@@ -203,7 +203,9 @@ class Table:
         """
         return self._insert(rows, overwrite=True, regroup=regroup)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], *, regroup: bool = True) -> Written:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition], *, regroup: bool = True
+    ) -> Written:
         """Like :meth:`overwrite_partitions`, but also empty those of ``partitions`` that get no rows."""
         written = self.overwrite_partitions(rows, regroup=regroup)
         self.drop_partitions(set(partitions) - written.partitions)

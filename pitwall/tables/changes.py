@@ -82,7 +82,8 @@ def merge(table: Table, source: DataFrame, rule: MergeRule, *, check_keys: bool
         require_unique_keys(source, rule.keys)
     marked = _mark_keys(table, measured)
     matched, found = materialize_measured(marked.rows.where(_STALE), losing=layout.distinct_partitions())
-    merged, gaining, _ = _stage(table, merged_rows(matched.drop(_STALE, *layout.hidden), source, rule), rule.keys, layout)
+    merged = merged_rows(matched.drop(_STALE, *layout.hidden), source, rule)
+    merged, gaining, _ = _stage(table, merged, rule.keys, layout)
     return _rewrite(table, marked, merged, gaining, set(map(tuple, found["losing"])))
 
 
@@ -161,8 +162,10 @@ def _mark_keys(table: Table, keys: _Keys) -> _Marked:
     return _Marked(with_match_flag(candidates, F.broadcast(keys.rows) if few else keys.rows, _STALE), in_place=few)
 
 
-def _stage(table: Table, rows: DataFrame, keys: Sequence[str], layout: Layout) -> tuple[DataFrame, Set[Partition], _Keys]:
-    """Store rows for repeated reading. The same pass finds their partitions under ``layout`` and measures their keys."""
+def _stage(
+    table: Table, rows: DataFrame, keys: Sequence[str], layout: Layout
+) -> tuple[DataFrame, Set[Partition], _Keys]:
+    """Store rows for repeated reading. On the way, find their partitions in ``layout`` and measure their keys."""
     reachable = table.layout.fixed_by(keys)
     staged, found = materialize_measured(
         reachable.with_blocks(layout.with_blocks(rows)),
@@ -186,7 +189,7 @@ def _rewrite(
     losing: Set[Partition] | None = None,
     before_write: Callable[[Changed], None] | None = None,
 ) -> Changed:
-    """Put in ``added``, which lie in ``gaining``, and take out the flagged rows, which lie in ``losing`` if that is known."""
+    """Put ``added`` into ``gaining``, and take the flagged rows out of ``losing``, which is looked up if need be."""
     layout = table.layout
     if losing is None:
         found = measure(marked.rows.where(_STALE).select(*layout.columns), losing=layout.distinct_partitions())

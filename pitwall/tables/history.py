@@ -53,6 +53,7 @@ class VersionedTable:
     with ``track_ignored`` a replacement keeps their new values even for rows that are otherwise the same.
     ``blocks`` of a key column let an upsert skip the history of keys that it does not bring.
     Null and repeated keys are refused; ``check_keys=False`` saves that shuffle if the caller rules them out.
+    Without a lasting metastore, a table that has no rows yet can only be opened again with its ``schema``.
 
     Each write takes its time ``at``, by default the present, and returns its version. A write with
     a ``label`` that is in the log already is not made again, so a load can safely be repeated.
@@ -67,6 +68,7 @@ class VersionedTable:
         blocks: Blocks | None = None,
         check_keys: bool = True,
         track_ignored: bool = False,
+        schema: str | None = None,
     ):
         self.keys = list(keys)
         self.log = WriteLog(database, name)
@@ -74,7 +76,8 @@ class VersionedTable:
         self._ignore = list(ignore)
         self._check_keys = check_keys
         self._track_ignored = track_ignored
-        self._entries = database.table(f"{name}_history", partition_by=[VERSION, blocks] if blocks else [VERSION])
+        entry = schema and f"{schema}, {CHANGE} STRING, {CHANGED_AT} TIMESTAMP, {VERSION} BIGINT"
+        self._entries = database.table(f"{name}_history", entry, [VERSION, blocks] if blocks else [VERSION])
 
     def exists(self) -> bool:
         return not self.log.is_empty()
@@ -179,7 +182,8 @@ class VersionedTable:
         def entries(log: LogSummary) -> DataFrame:
             since = self._entries.read().where(F.col(VERSION).between(_readable(log, version) + 1, log.latest.version))
             written = materialize(since.select(*self.keys).distinct())
-            changes = materialize(self._differences(self._state_of(written, log), self._state_of(written, log, version)))
+            now, then = self._state_of(written, log), self._state_of(written, log, version)
+            changes = materialize(self._differences(now, then))
             if before_commit:
                 before_commit(changes)
             return changes

@@ -62,7 +62,8 @@ class DirectTables:
 
     def delivered_race_results(self, seasons: Collection[int] | None = None) -> DataFrame:
         """The rows that each delivery writes to ``race_results``, for the races ever listed in ``seasons``."""
-        return rules.widen_results(self._results(seasons), *map(self.accepted, (RACES, CIRCUITS, DRIVERS, CONSTRUCTORS)))
+        listings = map(self.accepted, (RACES, CIRCUITS, DRIVERS, CONSTRUCTORS))
+        return rules.widen_results(self._results(seasons), *listings)
 
     def race_results(self, seasons: Collection[int] | None = None) -> DataFrame:
         """``race_results`` after all deliveries, or some seasons of it, without ``created_date``.
@@ -103,4 +104,5 @@ class DirectTables:
         is_first = F.col(FILE_DATE) == self.archive.read(feed).agg(F.min(FILE_DATE)).scalar()
         first = collapse_copies(records.where(is_first), keys).where(~F.col(CONFLICTING)).drop(COPIES, CONFLICTING)
         later = rules.accepted_from(self.archive, feed, records.where(~is_first))
-        return first.join(later.select(*keys), keys, "left_anti").unionByName(first_per_key(later, keys, F.desc(FILE_DATE)))
+        uncorrected = first.join(later.select(*keys), keys, "left_anti")
+        return uncorrected.unionByName(first_per_key(later, keys, F.desc(FILE_DATE)))

@@ -53,10 +53,11 @@ class WarehouseHistory:
 
     def versions(self, name: str) -> VersionedTable:
         """The history of one of the twelve tables."""
-        table = self._warehouse.table(name)
-        blocks = next(iter(table.layout.blocks), None)
-        layer, lineage = self._warehouse.layer_of(name), () if name in STANDINGS else LINEAGE
-        return VersionedTable(layer, name, _KEYS[name], lineage, blocks, check_keys=False, track_ignored=bool(lineage))
+        versioned = partial(VersionedTable, self._warehouse.layer_of(name), name, _KEYS[name], check_keys=False)
+        if name in STANDINGS:
+            return versioned(schema=f"{TABLES[name]}, {_STANDING} STRING")
+        blocks = next(iter(self._warehouse.table(name).layout.blocks), None)
+        return versioned(LINEAGE, blocks, track_ignored=True, schema=TABLES[name])
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as it stood at one of its versions, also one that has been rolled back."""
@@ -125,7 +126,9 @@ class WarehouseHistory:
 
     def _keyed(self, name: str) -> DataFrame:
         rows = self._warehouse.read(name)
-        return rows.withColumn(_STANDING, F.to_json(F.struct("race_year", *STANDINGS[name]))) if name in STANDINGS else rows
+        if name in STANDINGS:
+            return rows.withColumn(_STANDING, F.to_json(F.struct("race_year", *STANDINGS[name])))
+        return rows
 
     def _versions_before(self, file_date: date) -> Mapping[str, int]:
         versions = dict(self._marks.read().where(F.col(FILE_DATE) == file_date).drop(FILE_DATE).collect())

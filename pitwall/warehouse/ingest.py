@@ -21,7 +21,6 @@ from pitwall.runtime.measures import measure, measure_during
 from pitwall.runtime.scratch import materialize, materialize_measured, scratch_scope
 from pitwall.sources.feeds import FEEDS, FILE_DATE, Feed, Source
 from pitwall.sources.landing import SOURCE_FILE, SOURCE_LINE
-from pitwall.tables.catalog import Table
 from pitwall.tables.changes import upsert
 from pitwall.warehouse import rules
 from pitwall.warehouse.layers import Warehouse
@@ -54,67 +53,78 @@ def load_delivery(
 ) -> list[LoadReport]:
     """Load a delivery's feeds side by side: all that it has, or the given ones, which the caller has seen in it."""
     feeds = feeds or delivered_feeds(source, file_date)
-    return run_together(warehouse.spark, (partial(_load, warehouse, source, feed, data_source, file_date) for feed in feeds))
+    loads = (_Load(warehouse, source, feed, data_source, file_date).run for feed in feeds)
+    return run_together(warehouse.spark, loads)
 
 
 def load_feed(warehouse: Warehouse, source: Source, feed: Feed, data_source: str, file_date: date) -> LoadReport:
     """Load one feed of one delivery. The last write wins, whatever the dates of the deliveries."""
     if not feed.merge_key and file_date not in source.deliveries(feed):
         raise FileNotFoundError(f"No {feed.name} were delivered on {file_date}; loading would empty their table.")
-    return _load(warehouse, source, feed, data_source, file_date)
+    return _Load(warehouse, source, feed, data_source, file_date).run()
 
 
-@scratch_scope()
-def _load(warehouse: Warehouse, source: Source, feed: Feed, data_source: str, file_date: date) -> LoadReport:
+@dataclass
+class _Load:
     """Records are counted while they are judged. Only if any are refused is the delivery read again to fetch them."""
-    records = source.read(feed, file_date, origin=True)
-    is_disputed = F.col(CONFLICTING) & all_present(feed.identity)
-    counts = {
-        "read": _copies_where(F.lit(True)),
-        "refused": _copies_where(~feed.has_keys() | is_disputed),
-        "disputed": _copies_where(is_disputed),
-    }
-    sizes = []
-
-    def store(judged: DataFrame) -> None:
-        accepted = rules.with_lineage(rules.accepted_rows(feed, judged), data_source)
-        sizes.append(_store(warehouse.table(feed.name), feed, accepted))
-
-    def set_aside(judged: DataFrame) -> None:
-        quarantine, slot = warehouse.quarantine(feed), {FILE_DATE: file_date}
+
+    warehouse: Warehouse
+    source: Source
+    feed: Feed
+    data_source: str
+    file_date: date
+    rows_stored: int = 0
+
+    @scratch_scope()
+    def run(self) -> LoadReport:
+        feed, records = self.feed, self.source.read(self.feed, self.file_date, origin=True)
+        if self.warehouse.table(feed.name).layout.columns:
+            judged, tally = self._judge(records)
+            if tally["read"]:
+                self.warehouse.fit_blocks(feed, judged)
+            jobs = [partial(self._store, judged), partial(self._set_aside, records, judged, tally)]
+            run_together(self.warehouse.spark, jobs)
+        else:
+            # A table without partitions needs no further shuffle, so one pass judges, counts and stores.
+            judged = rules.verdicts(feed, records)
+            tally = measure_during(self._store, judged, _counts(feed))
+            self._set_aside(records, judged, tally)
+        return LoadReport(feed.name, self.file_date, tally["read"], tally["refused"], self.rows_stored)
+
+    def _judge(self, records: DataFrame) -> tuple[DataFrame, dict]:
+        feed = self.feed
+        if self.source.may_conflict(feed):
+            return materialize_measured(rules.verdicts(feed, records), **_counts(feed))
+        keys = records.select(*{*feed.identity, *feed.merge_key})
+        tally = measure(keys.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}), **_counts(feed))
+        return records.select(*feed.columns, FILE_DATE), tally
+
+    def _store(self, judged: DataFrame) -> None:
+        table = self.warehouse.table(self.feed.name)
+        rows = rules.with_lineage(rules.accepted_rows(self.feed, judged), self.data_source)
+        if self.feed.merge_key and not table.is_new():
+            upsert(table, rows, self.feed.merge_key, check_keys=False)
+            self.rows_stored = table.count()
+        else:
+            self.rows_stored = table.replace(rows).rows
+
+    def _set_aside(self, records: DataFrame, judged: DataFrame, tally: dict) -> None:
+        quarantine, slot = self.warehouse.quarantine(self.feed), {FILE_DATE: self.file_date}
         if tally["refused"]:
-            quarantine.put(slot, _refused_records(feed, records, judged if tally["disputed"] else None))
+            quarantine.put(slot, _refused_records(self.feed, records, judged if tally["disputed"] else None))
         else:
             quarantine.clear(slot)
 
-    judged, steps = rules.verdicts(feed, records), [store, set_aside]
-    if not warehouse.table(feed.name).layout.columns:
-        tally = measure_during(steps.pop(0), judged, counts)  # A table without partitions is written in that same pass.
-    elif source.may_conflict(feed):
-        judged, tally = materialize_measured(judged, **counts)
-    else:
-        judged = records.select(*feed.columns, FILE_DATE)
-        keys = judged.select(*{*feed.identity, *feed.merge_key})
-        tally = measure(keys.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}), **counts)
-    if tally["read"]:
-        warehouse.fit_blocks(feed, judged)
-    run_together(warehouse.spark, (partial(step, judged) for step in steps))
-    return LoadReport(feed.name, file_date, tally["read"], tally["refused"], *sizes)
-
-
-def _copies_where(condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(COPIES))), F.lit(0))
-
 
-def _store(table: Table, feed: Feed, rows: DataFrame) -> int:
-    if not feed.merge_key or table.is_new():
-        return table.replace(rows).rows
-    upsert(table, rows, feed.merge_key, check_keys=False)
-    return table.count()
+def _counts(feed: Feed) -> dict[str, Column]:
+    """Aggregates of verdicts: the records that were read, refused, and in conflict with another."""
+    disputed = F.col(CONFLICTING) & all_present(feed.identity)
+    conditions = {"read": F.lit(True), "refused": ~feed.has_keys() | disputed, "disputed": disputed}
+    return {name: F.coalesce(F.sum(F.when(holds, F.col(COPIES))), F.lit(0)) for name, holds in conditions.items()}
 
 
 def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame | None) -> DataFrame:
-    """The delivery is read again for these. ``verdicts`` are needed only if some of them are conflicts."""
+    """The refused records with their reasons. ``verdicts`` are needed only if some of them are conflicts."""
     reason = F.when(~feed.has_keys(), NULL_KEY)
     if verdicts is not None:
         disputed = verdicts.where(F.col(CONFLICTING) & all_present(feed.identity)).select(*feed.identity)

@@ -18,7 +18,7 @@ from pitwall.warehouse.layers import PROCESSED_TABLES, Warehouse
 
 WAITING, SUPERSEDED, RECOVERED = "waiting", "superseded", "recovered"
 
-_OUTCOME = ("status", "settled_date", "race_year", "team")
+OUTCOME = ("status", "settled_date", "race_year", "team")
 _SCHEMA = f"{PROCESSED_TABLES['results']}, status STRING, settled_date DATE, race_year INT, team STRING"
 
 
@@ -61,8 +61,8 @@ class HeldResults:
     def _waiting_for(self, file_date: date) -> DataFrame:
         """Those that this very delivery settled in an earlier attempt count as waiting."""
         undecided = (F.col("status") == WAITING) | (F.col("settled_date") == file_date)
-        return self.table.read().where(undecided & (F.col(FILE_DATE) < file_date)).drop(*_OUTCOME)
+        return self.table.read().where(undecided & (F.col(FILE_DATE) < file_date)).drop(*OUTCOME)
 
 
 def _still_waiting() -> dict[str, Column]:
-    return dict.fromkeys(_OUTCOME, F.lit(None)) | {"status": F.lit(WAITING)}
+    return dict.fromkeys(OUTCOME, F.lit(None)) | {"status": F.lit(WAITING)}

@@ -60,7 +60,8 @@ def test_fitted_job_matches_its_sql(runs, job):
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.sort_by(order).columns, expected.sort_by(order).columns):
         assert ours.is_null() == theirs.is_null()
-        assert ours == theirs or (ours.type == "double" and np.allclose(ours.drop_null(), theirs.drop_null(), 1e-9, 1e-6))
+        is_close = ours.type == "double" and np.allclose(ours.drop_null(), theirs.drop_null(), 1e-9, 1e-6)
+        assert is_close or ours == theirs
 
 
 def test_a_rollback_reports_the_difference_that_the_latest_delivery_made(runs):

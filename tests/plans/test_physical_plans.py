@@ -84,7 +84,8 @@ def test_filters_reach_the_scan(cluster, job, table, pushed):
 
 
 def test_the_venue_grid_comes_from_many_tasks_without_broadcasts(cluster):
-    grid = venues.race_circuit_pairs(session_with(cluster, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), sample_archive("sf0.1"))
+    spark = session_with(cluster, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    grid = venues.race_circuit_pairs(spark, sample_archive("sf0.1"))
     sizes = [row["count"] for row in grid.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert len(sizes) >= 6 and max(sizes) < sum(sizes) / 3
 

@@ -74,7 +74,8 @@ def test_raw_tables_can_be_declared_again_over_other_files(spark, database, zone
 @pytest.mark.parametrize("file_date", [DAY_2, None])
 def test_raw_tables_take_one_record_per_line_and_show_its_delivery(spark, database, zone, file_date):
     declare_raw_tables(database, zone, file_date)
-    records = query_raw_tables(database, "SELECT resultId, file_date FROM results WHERE file_date > :day", {"day": DAY_1})
+    query = "SELECT resultId, file_date FROM results WHERE file_date > :day"
+    records = query_raw_tables(database, query, {"day": DAY_1})
     assert_same_rows(records, [(1, DAY_2), *[(None, DAY_2)] * 3])
     assert spark.catalog.currentDatabase() == "default"
 

@@ -111,7 +111,8 @@ def test_a_stream_resumes_after_a_failure_and_takes_old_files(spark, database, t
 
 def test_an_archive_is_streamed_in_bounded_batches_and_resumed(spark, database, tmp_path):
     def deliver(day, points):
-        rows = [{"resultId": car, "raceId": 1, "driverId": car, "points": points, "file_date": day} for car in (1, points)]
+        shared = {"raceId": 1, "points": points, "file_date": day}
+        rows = [{"resultId": car, "driverId": car, **shared} for car in (1, points)]
         writer = frame(spark, RESULTS.dated_schema, rows).coalesce(1).write.partitionBy("file_date")
         writer.parquet(str(tmp_path / "results.parquet"), mode="append")
 

@@ -11,7 +11,7 @@ BAD_CSV_FIELDS = ("", '""', "\\N", "n/a", "TBC", "1.5.1", "2021-02-30", '"a,b"',
 BAD_JSON_VALUES = ("null", '"7"', '"\\\\N"', "8.110", "1e3", "-0", '""', '"\\u00fc\\"q\\""', "99999999999999999999")
 BAD_JSON_LINES = ("null", "12", "[]", "[1,2]", '[{"ID":1},{"ID":2}]', "{'ID':1}", '{"ID":1} junk', "{}{}", "}")
 BAD_JSON_LINES += ('{"ID":1},{"ID":2}]', '{"ID":1},{"ID":2}', '{"ID":1}\r{"ID":2}')
-AFTER_AN_ARRAY = (" junk", '[{"ID":1}]', ',[{"ID":1}]', ",[{}]]", "]")
+BAD_JSON_ARRAYS = ('{"ID":1}', *('[{"ID":1}]' + end for end in (" junk", '[{"ID":1}]', ',[{"ID":1}]', ",[{}]]", "]")))
 
 
 def damaged_files(chance, days):
@@ -23,7 +23,7 @@ def damaged_files(chance, days):
             ids = range(1, 60) if feed.merge_key else range(1, 7)
             contents = [write(chance, feed, ids), write(chance, feed, ids[-1:]), ""]
             if feed.format is Format.JSON_ARRAY:
-                contents += [_with_id(feed, text) for text in ('{"ID":1}', *('[{"ID":1}]' + end for end in AFTER_AN_ARRAY))]
+                contents += [_with_id(feed, text) for text in BAD_JSON_ARRAYS]
             files += [{"feed": feed.name, "content": content, "file_date": day} for content in contents]
     return [{"file_id": number, **file} for number, file in enumerate(files)]
 
@@ -69,5 +69,6 @@ def _json_file(chance, feed, ids):
     if feed.format is Format.JSON_ARRAY:
         whole = "[\n " + ",\n ".join(records + records[:1]) + "\n]\n"
         return whole if len(records) > 1 else chance.choice(("[]", whole[:-4], whole[:40]))
-    lines = [*records, records[0], records[0][:-1], records[0][:25], "", " ", *(_with_id(feed, line) for line in BAD_JSON_LINES)]
+    lines = [*records, records[0], records[0][:-1], records[0][:25], "", " "]
+    lines += [_with_id(feed, line) for line in BAD_JSON_LINES]
     return chance.choice(("\n", "\r\n")).join(lines)

@@ -17,14 +17,16 @@ from tests.support.frames import data_files
 # Drivers 3 and 4 are listed late and driver 9 never. The second delivery also moves a race and drops a team.
 LATE_ENTRIES = combined(
     listings(DAY_1, {1: 2019, 2: 2018}, drivers=2, teams=3),
-    results(DAY_1, (1, 1, 1, 1, 2, 18), (2, 2, 2, 1, 1, 25), (3, 2, 3, 2, 2, 18), (4, 2, 4, 2, 3, 15), (5, 2, 9, 2, 4, 1)),
+    results(DAY_1, (1, 1, 1, 1, 2, 18), (2, 2, 2, 1, 1, 25)),
+    results(DAY_1, (3, 2, 3, 2, 2, 18), (4, 2, 4, 2, 3, 15), (5, 2, 9, 2, 4, 1)),
     listings(DAY_2, {1: 2020, 2: 2018}, drivers=4),
     results(DAY_2, (1, 1, 1, 1, 11, 0), (6, 2, 4, 2, 5, 10)),
 )
 
 
 def pipeline_over(spark, folder, deliveries, **options):
-    return Pipeline(Warehouse.scratch(spark), Archive(spark, write_archive(folder, **deliveries)), "supplier", **options)
+    archive = Archive(spark, write_archive(folder, **deliveries))
+    return Pipeline(Warehouse.scratch(spark), archive, "supplier", **options)
 
 
 def contents(read, *without):
@@ -41,7 +43,8 @@ def test_a_bad_delivery_is_undone_and_can_be_loaded_again(spark, tmp_path):
     pipeline.run(before=DAY_2)
     good = contents(warehouse.read)
     pipeline.run()
-    bad, bad_version = contents(warehouse.read, "ingestion_date", "created_date"), history.versions("results").latest_version()
+    bad = contents(warehouse.read, "ingestion_date", "created_date")
+    bad_version = history.versions("results").latest_version()
     assert contents(lambda name: history.read_before(name, DAY_2)) == good
 
     report = {name: tuple(counts) for name, *counts in history.roll_back(DAY_2).collect()}
@@ -83,8 +86,8 @@ def test_orphans_reach_the_standings_once_they_are_listed(spark, tmp_path):
 def test_restating_moves_results_empties_their_season_and_leaves_the_others(spark, tmp_path):
     later = listings(DAY_2, {1: 2020, 3: 2015})
     later["constructors"][0]["name"] = "Renamed"
-    first = combined(listings(DAY_1, {1: 2019, 2: 2020, 3: 2015}), results(DAY_1, (1, 1, 1, 1, 1, 25), (2, 2, 1, 1, 1, 25)))
-    pipeline = pipeline_over(spark, tmp_path, combined(first, results(DAY_1, (3, 3, 2, 2, 1, 25)), later))
+    first = results(DAY_1, (1, 1, 1, 1, 1, 25), (2, 2, 1, 1, 1, 25), (3, 3, 2, 2, 1, 25))
+    pipeline = pipeline_over(spark, tmp_path, combined(listings(DAY_1, {1: 2019, 2: 2020, 3: 2015}), first, later))
     pipeline.run()
     standings = pipeline.warehouse.table("constructor_standings")
     untouched = data_files(standings, "race_year=2015")
