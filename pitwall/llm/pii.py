@@ -6,7 +6,7 @@ its score. Kinds that anything could resemble start below the threshold and need
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -121,9 +121,25 @@ LOCAL_PHONE = Recognizer(
     PHONE_WORDS,
 )
 
+# The patterns for cards and phones take in any digits that follow, and then fail as a whole. These
+# find a number of the usual shape that stands right beside another.
+_USUAL_CARD = r"(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])"
+ADJOINING_CARD = replace(
+    CARD,
+    kind="adjoining_card",
+    pattern=rf"(?=[2-6])(?<![0-9])(?:(?<=[0-9][ -]){_USUAL_CARD}|{_USUAL_CARD}(?=[ -][0-9]))",
+    score=0.55,
+)
+ADJOINING_PHONE = replace(
+    PHONE,
+    kind="adjoining_phone",
+    pattern=r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?=[ ().-]{1,4}[0-9])",
+    score=0.55,
+)
+
 # A confirmed span of these kinds reaches MIN_SCORE whatever stands around it.
 CORE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*CORE_RECOGNIZERS, IBAN, SSN, DNI, LOCAL_PHONE)
+RECOGNIZERS = (*CORE_RECOGNIZERS, IBAN, SSN, DNI, LOCAL_PHONE, ADJOINING_CARD, ADJOINING_PHONE)
 
 
 def find_personal_data(
@@ -150,13 +166,13 @@ def _spans(text: Column, recognizer: Recognizer, order: int) -> Column:
         matches, gaps = found["matches"], found["gaps"]
 
         def span(end: Column, index: Column) -> Column:
-            around = F.concat_ws(" ", F.right(gaps[index], F.lit(CHARS_BEFORE)), F.left(gaps[index + 1], F.lit(CHARS_AFTER)))
+            before, after = F.right(gaps[index], F.lit(CHARS_BEFORE)), F.left(gaps[index + 1], F.lit(CHARS_AFTER))
             fields = {
                 "start": end - F.length(matches[index]),
                 "order": F.lit(order),
                 "kind": F.lit(recognizer.kind),
                 "end": end,
-                "score": _score(recognizer, around),
+                "score": _score(recognizer, F.concat_ws(" ", before, after)),
             }
             return F.when(recognizer.confirms(matches[index]), F.struct(*(v.alias(k) for k, v in fields.items())))
 
@@ -195,7 +211,8 @@ def redact(found: DataFrame) -> DataFrame:
 
         def up_to(span: Column, index: Column) -> Column:
             placeholder = F.format_string("<%s>", F.upper(span["kind"]))
-            return F.when(span["start"] >= covered[index], F.concat(between(covered[index], span["start"]), placeholder))
+            start, done = span["start"], covered[index]
+            return F.when(start >= done, F.concat(between(done, start), placeholder))
 
         return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(covered, -1), F.size(chars)))
 

@@ -63,6 +63,9 @@ def test_checksums_and_context_decide_about_the_further_kinds(spark):
         "Téléphone : 01 99 00 12 34": ["local_phone"],
         "scores 01 99 00 12 34": [],
         "call +1 (555) 010-0199": ["phone"],
+        "+1 (555) 010-0199 4111111111111111": ["adjoining_phone", "adjoining_card"],
+        "4111 1111 1111 1111 10.0.0.1": ["adjoining_card", "ip"],
+        "order 7 4111111111111111": [],
     }
     assert [[span[0] for span in spans] for spans in spans_in(spark, cases)] == list(cases.values())
 
@@ -97,5 +100,6 @@ def test_the_job_counts_and_digests_without_python_or_shuffle(spark):
     for doc in sample_rows("sf0.01", "documents"):
         spans, row = plain_spans(doc["text"]), found[doc["doc_id"]]
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("adjoining_")) == listed
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
