@@ -13,7 +13,9 @@ vectors spreads over all of them. Every block of queries visits every shard.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.workers import ship_library
 from pitwall.operators.dedupe import first_per_key
-from pitwall.runtime.scratch import materialize
+from pitwall.runtime.scratch import materialize_measured
 
 HASH_BITS = 32
 
 _ROW_BITS = 21
+_LEAST_BLOCK = 64
 _VECTORS_AT_ONCE = 256
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -61,20 +64,40 @@ def nearest_neighbours(
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
     non-finite component. Of several rows with one id, that with the least vector counts.
     """
+    return _search_shards(queries, vectors, count, settings, partial(Forest, settings=settings))
+
+
+def measured_recall(
+    queries: DataFrame, vectors: DataFrame, count: int, settings: ForestSettings = ForestSettings()
+) -> float | None:
+    """The share of the true neighbours that the forest finds, by scoring every vector; none if there are none."""
+    key = ["query_id", "vec_id"]
+    found = nearest_neighbours(queries, vectors, count, settings).select(*key, F.lit(1).alias("found"))
+    true = _search_shards(queries, vectors, count, settings, _Exhaustive)
+    return true.join(found, key, "left").agg(F.avg(F.zeroifnull("found"))).first()[0]
+
+
+def _search_shards(
+    queries: DataFrame,
+    vectors: DataFrame,
+    count: int,
+    settings: ForestSettings,
+    build_index: Callable[[np.ndarray, np.ndarray], "Forest | _Exhaustive"],
+) -> DataFrame:
     spark = vectors.sparkSession
-    queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    asked = queries.count()
-    blocks = max(1, math.ceil(asked / settings.block_rows), min(idle_cores, asked // 64))
+    queries, asked = materialize_measured(_usable(queries), size=F.count("*"))
+    vectors, held = materialize_measured(_usable(vectors), size=F.count("*"))
+    shards = max(1, math.ceil(held["size"] / settings.shard_rows))
+    cores_per_shard = math.ceil(spark.sparkContext.defaultParallelism / shards)
+    blocks = max(1, math.ceil(asked["size"] / settings.block_rows), min(cores_per_shard, asked["size"] // _LEAST_BLOCK))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return _FOUND.empty_table()
-        forest = Forest(*_as_arrays(shard), settings)
+        index = build_index(*_as_arrays(shard))
         query_ids, points = _as_arrays(block)
-        ids, scores, _ = zip(*(forest.search(point, count, own) for own, point in zip(query_ids, points)))
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], _FOUND)
+        ids, scores, _ = zip(*(index.search(point, count, own) for own, point in zip(query_ids, points)))
+        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.hstack(ids), np.hstack(scores)], _FOUND)
 
     ship_library(spark)
     asking = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block", "size")
@@ -95,7 +118,8 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 
     Searching costs far more than reading, so the number of tasks is fixed here rather than by size.
     """
-    placed = rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"), "size": F.size("embedding")})
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int")
+    placed = rows.withColumns({own: part, "size": F.size("embedding")})
     sent = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sent.repartition(min(4 * own_count * other_count, most), "shard", "block", "size")
@@ -113,7 +137,8 @@ class Forest:
         self.ids, self.vectors, self.settings = ids, vectors, settings
         norms = np.linalg.norm(vectors, axis=1)
         self.shortest, self.longest = norms.min(), norms.max()
-        self.planes = np.random.default_rng(settings.seed).standard_normal((vectors.shape[1], settings.trees * HASH_BITS))
+        random = np.random.default_rng(settings.seed)
+        self.planes = random.standard_normal((vectors.shape[1], settings.trees * HASH_BITS))
 
         keys = np.repeat(np.arange(len(vectors)), settings.trees).reshape(len(vectors), -1)
         for start in range(0, len(vectors), _VECTORS_AT_ONCE):
@@ -132,7 +157,7 @@ class Forest:
         beside = self.keys[np.clip([low - 1, low], 0, len(self.keys) - 1)]
         longest_match = max(HASH_BITS - int((beside ^ keys).min() >> _ROW_BITS).bit_length(), 0)
 
-        seen = self.ids == own_id
+        seen, length = self.ids == own_id, np.linalg.norm(query)
         ids, scores, scored = self.ids[:0], np.empty(0), 0
         for depth in range(longest_match, -1, -1):
             subtree = 1 << (HASH_BITS - depth + _ROW_BITS)
@@ -143,7 +168,7 @@ class Forest:
                 seen[rows], scored = True, scored + len(rows)
                 new_scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
                 ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, new_scores), count)
-            if len(ids) == count and self._chance_seen(scores[-1] / np.linalg.norm(query), depth) >= self.settings.recall:
+            if len(ids) == count and self._chance_seen(scores[-1] / length, depth) >= self.settings.recall:
                 break
         return ids, scores, scored
 
@@ -154,6 +179,18 @@ class Forest:
         return 1 - (1 - same_bit**depth) ** self.settings.trees
 
 
+@dataclass
+class _Exhaustive:
+    """Searches like a :class:`Forest`, but scores every vector."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+    def search(self, query: np.ndarray, count: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
+        others = self.ids != own_id
+        return *_best(self.ids[others], np.einsum("ij,j->i", self.vectors, query)[others], count), others.sum()
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sizes = ends - starts
     return np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from pitwall.llm import queries
-from pitwall.llm.hash_forest import Forest, ForestSettings, nearest_neighbours
+from pitwall.llm.corpus import read_table
+from pitwall.llm.hash_forest import Forest, ForestSettings, measured_recall, nearest_neighbours
 from tests.llm.corpora import rows_of, sample_rows, with_clashing_columns
 from tests.support.archives import sample_archive
 from tests.support.compare import assert_same_rows
@@ -27,13 +28,18 @@ def assert_found(result, vectors, asked, count):
         assert [row["score"] for row in rows] == pytest.approx(scores[ids], abs=1e-12)
         assert rows == sorted(rows, key=lambda row: (-row["score"], row["vec_id"]))
         hits += len(set(ids) & set(np.argsort(-scores.round(11), kind="stable")[:count]))
-    assert hits / len(found) / count >= 0.9
+    recall = hits / len(found) / count
+    assert recall >= 0.9
+    return recall
 
 
 def test_recall_on_the_sample(spark):
     rows = sorted(sample_rows("sf0.1", "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
-    assert_found(queries.nearest_embeddings(spark, sample_archive("sf0.1")), vectors, range(0, len(rows), 20), 20)
+    found = queries.nearest_embeddings(spark, sample_archive("sf0.1"))
+    recall = assert_found(found, vectors, range(0, len(rows), 20), 20)
+    table = read_table(spark, sample_archive("sf0.1"), "embeddings")
+    assert measured_recall(table.where("vec_id % 20 = 0"), table, 20) == pytest.approx(recall)
 
 
 def test_recall_over_shards_with_uneven_lengths_and_a_crowd_of_copies(cluster):
