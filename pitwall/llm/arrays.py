@@ -20,8 +20,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     from the total of the blocks before.
     """
 
+    def extended(done: Column, value: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), value))
+
     def from_start(block: Column, start: Column) -> Column:
-        return F.aggregate(block, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.aggregate(block, F.array(start), extended)
 
     def over_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.operators.dedupe import first_per_key
 from pitwall.runtime.frames import unused_name
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -13,11 +14,31 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def prompts_and_responses(conversations: DataFrame) -> DataFrame:
+    """Each assistant turn as the ``response`` to the user turn before it, with a ``doc_id`` of conversation and turn.
+
+    Of several rows for one turn the least text counts. Turns are matched by number, so no conversation is gathered.
+    """
+    key = ["conv_id", "turn"]
+
+    def said_by(role: str, turn: Column, name: str) -> DataFrame:
+        turns = conversations.where(F.col("role") == role).select("conv_id", turn, "text").toDF(*key, name)
+        return first_per_key(turns, key, F.asc_nulls_last(name))
+
+    pairs = said_by("user", F.col("turn") + 1, "prompt").join(said_by("assistant", F.col("turn"), "response"), key)
+    return pairs.select(F.concat_ws("/", *key).alias("doc_id"), "prompt", "response")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text of a document, empty where it is null."""
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def has_letter() -> Column:
+    """Whether the text has a letter of any script."""
+    return whole_text().rlike(r"\p{L}")
+
+
 def text_hash() -> Column:
     """Tells apart different texts that share a ``doc_id`` or lack one."""
     return F.xxhash64(whole_text())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import whole_text, with_fields
+from pitwall.llm.corpus import has_letter, with_fields
 from pitwall.llm.sampling import SampleBound, labelled_sample
 from pitwall.llm.words import GOLDEN, letters
 from pitwall.llm.workers import map_texts
@@ -42,7 +42,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: Sequence[bytes], labels: Sequence[str], landmarks: int, ridge: float) -> "LanguageModel":
-        """The first texts are the landmarks. Each text also teaches as a short excerpt, so that short ones score fairly."""
+        """The first texts are the landmarks. Each also teaches as an excerpt, so that short texts score fairly."""
         if not texts:
             return cls((UNDETERMINED,), np.zeros((1 << BUCKET_BITS, 1), np.float32))
         languages, classes = np.unique(labels, return_inverse=True)
@@ -63,7 +63,7 @@ class LanguageModel:
         return cls(tuple(languages.tolist()), weights)
 
     def predict(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The best language of each text, the first in the alphabet on a tie, and its regression value within 0 to 1."""
+        """Each text's best language, the first in the alphabet on a tie, and its regression value within 0 to 1."""
         values = np.zeros((len(texts), len(self.languages)))
         for start in range(0, len(texts), _BATCH):
             present = presence(texts[start : start + _BATCH])
@@ -94,15 +94,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang_pred", "score"])
 
     predicted = with_fields(docs, map_texts(docs.sparkSession, predictions, "lang_pred STRING, score DOUBLE"))
-    has_letter = whole_text().rlike(r"\p{L}")
     fallback = {"lang_pred": UNDETERMINED, "score": 0.0}
-    return predicted.withColumns({name: F.when(has_letter, F.col(name)).otherwise(v) for name, v in fallback.items()})
+    return predicted.withColumns({name: F.when(has_letter(), F.col(name)).otherwise(v) for name, v in fallback.items()})
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """As :func:`identify_language`, but reject documents that are in none of the ``languages`` with ``min_score``."""
+    """As :func:`identify_language`, but reject documents that are in none of the ``languages`` with ``min_score``.
+
+    By default those are all that the model knows. If it knows none, it rejects only texts without a letter.
+    """
+    if not languages and model.languages == (UNDETERMINED,):
+        return identify_language(docs.where(has_letter()), model)
     wanted = [language for language in languages or model.languages if language != UNDETERMINED]
     return identify_language(docs, model).where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
 

@@ -84,7 +84,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text = F.when(F.isnull(dropped), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
-    return judged.withColumns({"text": text, "lines_removed": F.zeroifnull(F.array_size(dropped))}).drop(hashed, dropped)
+    removed = F.zeroifnull(F.array_size(dropped))
+    return judged.withColumns({"text": text, "lines_removed": removed}).drop(hashed, dropped)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

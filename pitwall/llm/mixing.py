@@ -42,8 +42,11 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mixture:
-    """``rates`` has the expected copies of a document per cell. ``margins`` has, per ``column`` and ``value``,
-    the ``available``, ``target`` and ``expected`` tokens; the last two differ only if the targets contradict each other.
+    """A calibrated mixture.
+
+    ``rates`` has the expected copies of a document per cell. ``margins`` has the ``available``,
+    ``target`` and ``expected`` tokens per ``column`` and ``value``; the last two differ only if the
+    targets contradict each other.
     """
 
     columns: Sequence[str]

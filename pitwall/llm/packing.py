@@ -28,6 +28,7 @@ from pitwall.runtime.scratch import materialize
 
 SEQUENCES_PER_SHARD = 1024
 EXAMPLES_PER_SHARD = 8192
+SHARDS_PER_TASK = 32
 BYTES_PER_TOKEN = 3
 
 _WIDTH = ID_TYPE.itemsize
@@ -77,7 +78,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, end_id: int, limits: L
 
 def pack_instructions(pairs: DataFrame, tokenizer: Tokenizer, end_id: int, limits: Limits = Limits()) -> DataFrame:
     """:func:`pack` each ``prompt`` with its ``response`` and ``end_id``. The prompt bears no loss; null is empty."""
-    encoded = pairs.select("doc_id", tokenizer.ids("prompt").alias("prompt"), tokenizer.ids("response").alias("response"))
+    encoded = pairs.select("doc_id", *(tokenizer.ids(part).alias(part) for part in ("prompt", "response")))
     ids = F.concat("prompt", "response", F.lit(id_bytes(end_id)))
     return pack(encoded.select("doc_id", ids.alias("ids"), _count("prompt").alias("prompt_tokens")), limits)
 
@@ -110,7 +111,9 @@ def pack(examples: DataFrame, limits: Limits = Limits(), shards: int | None = No
         F.greatest(F.col("prompt_tokens") - start, F.lit(0)).alias("prompt_tokens"),
     )
     dealt = parts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
-    ordered = dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", *parts.columns)
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards, max(partitions, math.ceil(shards / SHARDS_PER_TASK)))
+    ordered = dealt.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", *parts.columns)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_by_shard(batches), key=lambda batch: batch["shard"][0].as_py()):
@@ -219,7 +222,8 @@ def place(lengths: np.ndarray, prompts: np.ndarray, limits: Limits) -> Iterator[
             sequence, room = sequence + 1, capacity.copy()
             continue
         taken = np.array([length, 1, max(length - prompt, 0)])
-        yield Placement(*map(int, (best, lengths[best] - tokens[best], length, taken[2], sequence, limits.tokens - room[0])))
+        skipped, offset = lengths[best] - tokens[best], limits.tokens - room[0]
+        yield Placement(*map(int, (best, skipped, length, taken[2], sequence, offset)))
         room -= taken
         tokens[best] -= length
         loss[best] -= taken[2]

@@ -109,7 +109,7 @@ def _signature_likeness(left: str, right: str) -> float:
 
 
 def edit_distance(left: str, right: str) -> int:
-    """The fewest insertions and deletions, with one row of the usual table held in the bits of an integer (Hyyrö, 2004)."""
+    """The fewest insertions and deletions, with a row of the usual table in the bits of an integer (Hyyrö, 2004)."""
     places: dict[str, int] = {}
     for place, symbol in enumerate(left):
         places[symbol] = places.get(symbol, 0) | 1 << place

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import hash_forest, language, line_templates, packing, pii, simhash, toxicity
-from pitwall.llm.corpus import in_fold, read_table
+from pitwall.llm import hash_forest, language, line_templates, packing, pii, recipe, simhash, toxicity
+from pitwall.llm.corpus import in_fold, prompts_and_responses, read_table
 from pitwall.llm.mixing import fit_mixture
-from pitwall.llm.recipe import DOCUMENT_LIMITS, END_ID, MARGINS, MIXTURE_SIZE, with_tokens_and_topic
 from pitwall.llm.token_counts import LengthHistogram
 from pitwall.llm.tokenizer import Tokenizer
 from pitwall.runtime.scratch import materialize
@@ -19,7 +18,8 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", each)
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -49,9 +49,9 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, its cell, its tokens, its calibrated ``rate`` and whether it is drawn: ``copies`` is 1 or 0."""
-    docs = with_tokens_and_topic(read_table(spark, corpus_dir, "documents"))
+    docs = recipe.with_tokens_and_topic(read_table(spark, corpus_dir, "documents"))
     measured = materialize(docs.select("doc_id", "source", "lang", "topic", "tokens"))
-    return fit_mixture(measured, MARGINS, MIXTURE_SIZE).draw(measured)
+    return fit_mixture(measured, recipe.MARGINS, recipe.MIXTURE_SIZE).draw(measured)
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs, labels)
     scored = materialize(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
     judged = toxicity.flag_toxic(scored, materialize(toxicity.calibrate_thresholds(scored, labels)))
-    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
-    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged")
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 
 
 def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -89,6 +89,14 @@ def token_length_histogram(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = packing.pack_documents(read_table(spark, corpus_dir, "documents"), Tokenizer(spark), END_ID, DOCUMENT_LIMITS)
+    docs = read_table(spark, corpus_dir, "documents")
+    pieces = packing.pack_documents(docs, Tokenizer(spark), recipe.END_ID, recipe.DOCUMENT_LIMITS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def packed_instructions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Training sequences of the prompts and responses in ``conversations``, in which only responses bear loss."""
+    pairs = prompts_and_responses(read_table(spark, corpus_dir, "conversations"))
+    pieces = packing.pack_instructions(pairs, Tokenizer(spark), recipe.END_ID, recipe.INSTRUCTION_LIMITS)
+    return packing.sequences(pieces, recipe.PAD_ID, recipe.INSTRUCTION_LIMITS)

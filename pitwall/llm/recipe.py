@@ -11,8 +11,9 @@ from pitwall.llm.topics import keyword_topic
 MARGINS = (Margin("topic", exponent=0.85), Margin("lang", exponent=0.7), Margin("source", exponent=0.5))
 MIXTURE_SIZE = 0.5
 
-END_ID = 1
+PAD_ID, END_ID = 0, 1
 DOCUMENT_LIMITS = Limits(tokens=2048, segments=128, max_padding=16)
+INSTRUCTION_LIMITS = Limits(tokens=2048, segments=16, loss_tokens=1792)
 
 
 def with_tokens_and_topic(docs: DataFrame) -> DataFrame:

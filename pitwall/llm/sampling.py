@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.corpus import text_hash, uniform
+from pitwall.llm.corpus import has_letter, text_hash, uniform
 from pitwall.operators.dedupe import first_per_key
 from pitwall.operators.joins import lookup
 from pitwall.runtime.scratch import materialize, scratch_scope
@@ -36,7 +36,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> t
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.select("text", "label", "turn", text_hash().alias("copy"), F.octet_length("text").alias("size"))
-    usable = texts.where(F.col("text").rlike(r"\p{L}") & (F.col("size") <= bound.text_bytes // 10))
+    usable = texts.where(has_letter() & (F.col("size") <= bound.text_bytes // 10))
     distinct = first_per_key(usable, ["copy"], "turn", "label")
     sample = materialize(distinct.withColumn("turn", F.struct("turn", "copy")))
 

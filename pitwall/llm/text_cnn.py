@@ -69,7 +69,9 @@ class TextCnn:
             best, places = np.maximum(best, peaks), np.where(peaks > best, start + found, places)
         return np.maximum(best + self.filter_bias, 0), places
 
-    def gradients(self, batch: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    def gradients(
+        self, batch: Sequence[np.ndarray], labels: np.ndarray
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the mean log loss: for filters, their bias and the output; then the buckets used and theirs."""
         pooled, places = map(np.array, zip(*map(self._pool, batch)))
         winners = np.array([buckets[starts[:, None] + np.arange(_SPAN)] for buckets, starts in zip(batch, places)])
@@ -129,7 +131,9 @@ def _untrained(random: np.random.Generator, prior: float) -> TextCnn:
     return TextCnn(embeddings, filters, np.zeros(len(filters), np.float32), output)
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, passes: int = 10, smoothing: float = 3.0) -> np.ndarray:
+def _evidence(
+    examples: Sequence[np.ndarray], labels: np.ndarray, passes: int = 10, smoothing: float = 3.0
+) -> np.ndarray:
     """By expectation maximisation, the chance that a bucket alone makes a text positive.
 
     A word that merely accompanies the telling ones is explained away, and smoothing lets rare words fade.

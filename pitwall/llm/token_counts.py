@@ -68,7 +68,10 @@ class LengthHistogram:
         kept = _tokens_up_to(F.least(limit, length))
         cut = F.col("documents_at_least") - F.when(limit >= length, F.col("documents")).otherwise(0)
         return asked.where((limit > F.col("shorter")) & ((limit <= length) | longest)).select(
-            limit, kept.alias("tokens_kept"), (F.col("total_tokens") - kept).alias("tokens_lost"), cut.alias("documents_cut")
+            limit,
+            kept.alias("tokens_kept"),
+            (F.col("total_tokens") - kept).alias("tokens_lost"),
+            cut.alias("documents_cut"),
         )
 
 

@@ -79,7 +79,7 @@ class Vocabulary:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
+        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
 
     @cached_property
     def _token_sizes(self) -> np.ndarray:
@@ -131,17 +131,17 @@ def _byte_alphabet() -> dict[int, int]:
 
 
 def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    model, added, splitter = definition["model"], definition["added_tokens"], definition.get("pre_tokenizer") or {}
     plain = (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
     )
     if plain:
         merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
         plain = merged == sorted(merged)
     if not plain:
-        raise ValueError("Only plain byte-level BPE tokenizers whose ids follow the order of their merges are supported.")
+        raise ValueError("Only plain byte-level BPE tokenizers with ids in the order of their merges are supported.")

@@ -72,7 +72,8 @@ def calibrate_thresholds(
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add the ``threshold`` of each document's ``lang``, or else ``default``, and whether it is ``flagged`` at that."""
-    joined = lookup(scored.drop("threshold"), thresholds.select("lang", "threshold"), ["lang"], "left", match_nulls=True)
+    thresholds = thresholds.select("lang", "threshold")
+    joined = lookup(scored.drop("threshold"), thresholds, ["lang"], "left", match_nulls=True)
     threshold = F.coalesce("threshold", F.lit(default))
     return joined.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 

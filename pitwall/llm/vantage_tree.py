@@ -119,7 +119,7 @@ class ShardTree:
 
 
 def _best_split(points: np.ndarray, radius: int) -> tuple[int, int, tuple[np.ndarray, np.ndarray]] | None:
-    """The vantage point and threshold that leave the fewest comparisons, and the two branches; none if nothing is saved."""
+    """The vantage point and threshold that leave the fewest comparisons, and both branches, if any are saved."""
     candidates = points[:: -(-len(points) // _VANTAGE_CANDIDATES)]
     distances = np.bitwise_count(candidates[:, None] ^ points)
     within = np.cumsum([np.bincount(row, minlength=65 + radius) for row in distances], axis=1) / len(points)

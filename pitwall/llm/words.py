@@ -41,7 +41,7 @@ def letters(text: bytes) -> np.ndarray:
 
 
 def word_hashes(codes: np.ndarray, lengths: Sequence[int] = (WHOLE_WORD,)) -> np.ndarray:
-    """For each word of :func:`letters`, one 64-bit hash per entry of ``lengths``: that of so many of its first letters."""
+    """For each word of :func:`letters`, a 64-bit hash of its first letters, up to each of the ``lengths``."""
     gaps = np.flatnonzero(codes == 0)
     places = np.arange(len(codes) - 1) - np.repeat(gaps[:-1], np.diff(gaps))
     sums = np.cumsum(codes[:-1] * _PLACE_WEIGHTS.take(places & 63))

@@ -1,6 +1,7 @@
 """Running Python on the executors: getting this library there, and handing it texts in bounded slices."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -19,10 +20,13 @@ from pitwall.runtime.scratch import scratch_folder
 
 SLICE_BYTES = 8 << 20
 
+_SHIPPING = threading.Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, whether or not it is installed there."""
-    _ship_once(spark.sparkContext)
+    with _SHIPPING:
+        _ship_once(spark.sparkContext)
 
 
 @cache
@@ -36,7 +40,7 @@ def _ship_once(context: SparkContext) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
 
     spark = SparkSession.active()
-    location = f"{scratch_folder(spark, 'code', outlive_scope=True)}/pitwall.zip"
+    location = f"{scratch_folder(spark, 'code', outlive_scope=True)}/pitwall-sources.zip"
     files.write_bytes(spark, location, content.getvalue())
     context.addPyFile(files.absolute(spark, location))
 

@@ -19,7 +19,8 @@ def is_held_out(doc):
 def model(spark):
     chance = random.Random(1)
     rows = [(number, prose(chance, 80, lang), lang) for number, lang in enumerate([*SYLLABLES] * 30)]
-    return language.train_language_model(with_clashing_columns(documents(spark, [*rows, (900, None, "xx"), (901, "ka")])))
+    rows += [(900, None, "xx"), (901, "ka")]
+    return language.train_language_model(with_clashing_columns(documents(spark, rows)))
 
 
 def test_the_kernel_counts_shared_ngrams_of_all_lengths():
@@ -46,7 +47,8 @@ def test_held_out_documents_are_identified_and_teach_nothing(spark, tmp_path):
 def test_odd_rows(spark, model):
     chance = random.Random(2)
     short, late = prose(chance, 5, "cc"), "12 " * 400_000 + prose(chance, 100_000, "bb")
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀 ́"), (None, short, "aa"), (5, short), (5, short), (6, late), (7, "Привет")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 😀 \u0301"), (None, short, "aa"), (5, short), (5, short)]
+    rows += [(6, late), (7, "Привет")]
     docs = with_clashing_columns(documents(spark, rows))
     found = [(row["lang_pred"], row["score"]) for row in rows_of(language.identify_language(docs, model))]
     assert found[:3] == [("und", 0.0)] * 3 and found[3] == found[4] == found[5]
@@ -57,9 +59,9 @@ def test_odd_rows(spark, model):
     assert language.identify_language(docs.limit(0), model).isEmpty()
 
 
-def test_without_examples_everything_is_undetermined(spark):
-    docs = documents(spark, [(1, "some words")])
-    found = language.identify_language(docs, language.train_language_model(docs))
+def test_without_examples_texts_are_undetermined_but_not_rejected(spark):
+    docs = documents(spark, [(1, "some words"), (2, "123")])
+    found = language.keep_identified(docs, language.train_language_model(docs))
     assert_same_rows(found.select("lang_pred", "score"), [("und", 0.0)])
 
 

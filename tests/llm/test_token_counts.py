@@ -32,10 +32,8 @@ def test_answers_for_any_share_and_limit_across_blocks(cluster):
     assert_same_rows(histogram.quantiles(shares), [(s, lengths[place - 1]) for s, place in zip(shares, places)])
 
     limits = [0, 1, 6, 7, 8, 2048, 16_384, 100_000, lengths[-1], 10**10]
-    expected = [
-        (limit, sum(min(n, limit) for n in lengths), sum(max(n - limit, 0) for n in lengths), sum(n > limit for n in lengths))
-        for limit in limits
-    ]
+    kept = {limit: sum(min(length, limit) for length in lengths) for limit in limits}
+    expected = [(limit, kept[limit], sum(lengths) - kept[limit], sum(n > limit for n in lengths)) for limit in limits]
     assert_same_rows(histogram.truncated(limits), expected)
 
 

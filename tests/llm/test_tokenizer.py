@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pitwall.llm.tokenizer import ID_TYPE, Tokenizer, Vocabulary
 
-FRAGMENTS = [*" \n\t\x85\xa0 　\x1c'.1aéè😀", "  ", "'s", " 'll", "<|endoftext|>", "word", " word"]
+FRAGMENTS = [*" \n\t\x85\xa0\u2003\u3000\x1c'.1aéè😀", "  ", "'s", " 'll", "<|endoftext|>", "word", " word"]
 
 
 @pytest.fixture(scope="module")
@@ -37,13 +37,14 @@ def test_ids_are_those_of_the_tokenizers_library(vocabulary, encode, texts):
 
 def test_every_character_is_split_off_alike(vocabulary, encode):
     assigned = [chr(code) for code in range(sys.maxunicode) if chr(code).isprintable() or code < 0x3001]
-    texts = ["".join(f"a{char}'s {char}1" for char in assigned[start : start + 100]) for start in range(0, len(assigned), 100)]
+    probes = [f"a{char}'s {char}1" for char in assigned]
+    texts = ["".join(probes[start : start + 100]) for start in range(0, len(probes), 100)]
     assert ids_of(vocabulary, texts) == list(map(encode, texts))
 
 
 def test_broken_bytes_count_as_replacement_characters(vocabulary, encode):
     # Deliberately corrupted for the test.
-    assert ids_of(vocabulary, [b"ab \xff c"]) == [encode("ab � c")]
+    assert ids_of(vocabulary, [b"ab \xff c"]) == [encode("ab \ufffd c")]
 
 
 def test_special_tokens_can_be_taken_as_text(definition):
