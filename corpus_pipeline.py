@@ -19,7 +19,8 @@ from pitwall.runtime.scratch import materialize, materialize_outcome
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name one, and set ``lang`` to what each text is found to be.
 
-    Texts that are null, have no letter or resemble no learned language go; if no document names a language, all do.
+    Texts that are null, have no letter or resemble no learned language go. If no document names a
+    language, the others stay as ``und``.
     """
     identified = language.keep_identified(docs, language.train_language_model(docs))
     return identified.withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
