@@ -8,6 +8,7 @@ gathers the ids. Ids are held as bytes: little-endian, unsigned, 32 bits each.
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import pairwise
 
@@ -22,8 +23,13 @@ from pitwall.llm.workers import buffers, from_buffers, map_texts
 DEFAULT_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# How every byte-level tokenizer cuts a text before it merges bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How every byte-level tokenizer cuts a text before it merges bytes, with a shortcut for white space at the end.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+
+# Elsewhere a million spaces would overflow that pattern's stack. It cuts before the last of them, and so does this.
+_SPACE = r"[^\S\x1c-\x1f]"
+_END_OF_LONG_SPACE = re.compile(rf"(?={_SPACE}(?!{_SPACE}|\Z))(?<={_SPACE}{{1000}})")
+_LONG_RUN = 100_000
 
 _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
@@ -102,7 +108,8 @@ class Vocabulary:
         """Words whose tokens cannot reach into each other are encoded in one call, and parted by their sizes."""
         offsets, data = buffers(words)
         runs = (data[start:end].tobytes().decode() for start, end in pairwise(offsets[~_word_starts(data)[offsets]]))
-        encoded = (self._encoding.encode_to_numpy(run, allowed_special="all") for run in runs)
+        parts = (part for run in runs for part in (_END_OF_LONG_SPACE.split(run) if len(run) > _LONG_RUN else [run]))
+        encoded = (self._encoding.encode_to_numpy(part, allowed_special="all") for part in parts)
         ids = np.concatenate([np.empty(0, ID_TYPE), *encoded], dtype=ID_TYPE)
         ids_before = np.searchsorted(np.cumsum(self._token_sizes[ids]), offsets, side="right")
         return from_buffers(ids_before * ID_TYPE.itemsize, ids)

@@ -42,6 +42,12 @@ def test_every_character_is_split_off_alike(vocabulary, encode):
     assert ids_of(vocabulary, texts) == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("unit", [" ", "\n", "a", "漢"])
+def test_a_million_of_one_character(vocabulary, encode, unit):
+    texts = [f"x{unit * 1_100_001}y z", unit * 110_000]
+    assert ids_of(vocabulary, texts) == list(map(encode, texts))
+
+
 def test_broken_bytes_count_as_replacement_characters(vocabulary, encode):
     # Deliberately corrupted for the test.
     assert ids_of(vocabulary, [b"ab \xff c"]) == [encode("ab \ufffd c")]
