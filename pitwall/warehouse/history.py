@@ -84,7 +84,8 @@ class WarehouseHistory:
     def roll_back(self, file_date: date) -> DataFrame:
         """Undo a delivery and all later ones, which can then be loaded again; report the effect on each table.
 
-        The old rows come from the history and become a new version of it. If this is interrupted, run it again.
+        The old rows come from the history and become a new version of it. Quarantined records stay
+        until their delivery is loaded again. If this is interrupted, run it again.
         """
         targets = self._versions_before(file_date)
         undone = sorted((day for (day,) in self._marks.partitions() if day >= file_date), reverse=True)
@@ -96,8 +97,7 @@ class WarehouseHistory:
         HeldResults(self._warehouse).forget_from(file_date)
         for day in undone:
             progress.forget(day)
-            for table in (*map(self._warehouse.quarantine, FEEDS), self._marks):
-                table.clear({FILE_DATE: day})
+            self._marks.clear({FILE_DATE: day})
         return literal_frame(self._spark, ROLLBACK_SCHEMA, report)
 
     def _record(self, name: str, file_date: date | None) -> None:
