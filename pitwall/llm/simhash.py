@@ -62,17 +62,16 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group of :func:`near_duplicate_groups`: the one with the least ``doc_id``."""
-    hashed = unused_name(docs, "text_hash")
-    key = ["doc_id", hashed]
+    key = unused_name(docs, "row_key")
 
     def keepers() -> DataFrame:
-        least = _grouped(docs, simhash).where("doc_id <=> component_id")
-        return least.groupBy("label", "doc_id").agg(F.min("text_hash").alias(hashed)).drop("label")
+        least = _grouped(docs, simhash).where("doc_id <=> component_id").groupBy("label", "doc_id")
+        return least.agg(F.struct("doc_id", F.min("text_hash").alias("text_hash")).alias(key)).select(key)
 
     kept = materialize_outcome(docs.sparkSession, keepers)
-    # Once repeats are gone the key is unique, so the join can share the shuffle that removed them.
-    distinct = first_per_key(docs.withColumn(hashed, text_hash()), key, hashed)
-    return distinct.join(kept, [distinct[name].eqNullSafe(kept[name]) for name in key], "left_semi").drop(hashed)
+    # As a struct the key is never null. So a plain join will do, which shares the shuffle that removes repeated rows.
+    keyed = docs.withColumn(key, F.struct("doc_id", text_hash()).cast(kept.schema[key].dataType))
+    return first_per_key(keyed, [key], key).join(kept, key, "left_semi").drop(key)
 
 
 def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
@@ -83,7 +82,8 @@ def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
     prints = materialize(docs.select("doc_id", text_hash().alias("text_hash"), fingerprint.alias("fingerprint")))
 
     def groups_of_several() -> DataFrame:
-        classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
+        copies = prints.groupBy("fingerprint")
+        classes = materialize(copies.agg(F.min("doc_id").alias("least"), F.count("*").alias("rows")))
         labels = vantage_tree.linked_groups(classes.select("fingerprint"), simhash.max_distance, simhash.shard_size)
         labelled = lookup(classes, labels.toDF("fingerprint", "label"), ["fingerprint"], "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))
