@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.workers import ship_library
+from pitwall.llm.workers import prepare_workers
 from pitwall.operators.dedupe import first_per_key
 from pitwall.runtime.scratch import materialize_measured
 
@@ -99,7 +99,7 @@ def _search_shards(
         ids, scores, _ = zip(*(index.search(point, count, own) for own, point in zip(query_ids, points)))
         return pa.table([np.repeat(query_ids, list(map(len, ids))), np.hstack(ids), np.hstack(scores)], _FOUND)
 
-    ship_library(spark)
+    prepare_workers(spark)
     asking = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block", "size")
     indexed = _dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block", "size")
     found = asking.cogroup(indexed).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")

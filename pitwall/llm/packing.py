@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import whole_text
 from pitwall.llm.tokenizer import ID_TYPE, Tokenizer, id_bytes
-from pitwall.llm.workers import ship_library
+from pitwall.llm.workers import prepare_workers
 from pitwall.runtime.scratch import materialize
 
 SEQUENCES_PER_SHARD = 1024
@@ -123,7 +123,7 @@ def pack(examples: DataFrame, limits: Limits = Limits(), shards: int | None = No
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield from pieces.to_batches()
 
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     counts = (F.lit(None).cast("bigint").alias(name) for name in _COUNTS)
     return ordered.mapInArrow(pack_shards, parts.select("doc_id", *counts, "ids").schema)
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import scramble
-from pitwall.llm.workers import map_texts, ship_library
+from pitwall.llm.workers import map_texts, prepare_workers
 
 WINDOW = 7
 PIECES = 96
@@ -51,7 +51,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
         pairs = zip(lefts.to_pylist(), rights.to_pylist())
         return pa.array([None if None in pair else compare(*pair) for pair in pairs], pa.float64())
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(compared, "DOUBLE")(left, right)
 
 

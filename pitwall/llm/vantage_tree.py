@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import uniform
-from pitwall.llm.workers import ship_library
+from pitwall.llm.workers import prepare_workers
 from pitwall.operators.components import component_labels
 
 SHARD_SIZE = 8192
@@ -61,7 +61,7 @@ def _search_shards(
 ) -> DataFrame:
     spark = fingerprints.sparkSession
     fingerprints = fingerprints.toDF("point")
-    ship_library(spark)
+    prepare_workers(spark)
     tree = spark.sparkContext.broadcast(ShardTree.fit(_sample(fingerprints, shard_size), radius))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,12 +19,19 @@ from pitwall.runtime import files
 from pitwall.runtime.scratch import scratch_folder
 
 SLICE_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SHIPPING = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, whether or not it is installed there.
+
+    Unless the session says how large the batches for Python are to be, they are also cut to one slice.
+    Several copies of a batch lie outside the executor's heap, and Spark's default is eight times as large.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     with _SHIPPING:
         _ship_once(spark.sparkContext)
 
@@ -53,7 +60,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([apply(part) for part in _slices(texts.cast(pa.binary()))])
 
-    ship_library(spark)
+    prepare_workers(spark)
     # Unmarked, the function would be copied into every filter on its result and run twice.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(whole_text(column).cast("binary"))
 
