@@ -9,27 +9,32 @@ current best would have been seen with the wanted probability. Recall therefore
 and only the share of the vectors that is scored depends on how well they cluster.
 
 Vectors are dealt by id into shards of bounded size, each with its own forest, so a crowd of equal
-vectors spreads over all of them. Every block of queries visits every shard.
+vectors spreads over all of them. Blocks of queries visit the shards in waves of growing size. The
+best scores of earlier waves end the ascent ever sooner, and only better ones are handed on.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.workers import prepare_workers
 from pitwall.operators.dedupe import first_per_key
-from pitwall.runtime.scratch import materialize_measured
+from pitwall.runtime.scratch import materialize, materialize_measured
 
 HASH_BITS = 32
 
 _ROW_BITS = 21
 _LEAST_BLOCK = 64
+_WAVE_GROWTH = 8
+_MEETING = ("shard", "block", "size")
 _VECTORS_AT_ONCE = 256
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -88,41 +93,57 @@ def _search_shards(
     queries, asked = materialize_measured(_usable(queries), size=F.count("*"))
     vectors, held = materialize_measured(_usable(vectors), size=F.count("*"))
     shards = max(1, math.ceil(held["size"] / settings.shard_rows))
-    cores_per_shard = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = max(1, math.ceil(asked["size"] / settings.block_rows), min(cores_per_shard, asked["size"] // _LEAST_BLOCK))
+    prepare_workers(spark)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return _FOUND.empty_table()
         index = build_index(*_as_arrays(shard))
         query_ids, points = _as_arrays(block)
-        ids, scores, _ = zip(*(index.search(point, count, own) for own, point in zip(query_ids, points)))
+        ids, scores, _ = zip(*map(index.search, points, repeat(count), query_ids, block["floor"].to_numpy()))
         return pa.table([np.repeat(query_ids, list(map(len, ids))), np.hstack(ids), np.hstack(scores)], _FOUND)
 
-    prepare_workers(spark)
-    asking = _dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block", "size")
-    indexed = _dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block", "size")
-    found = asking.cogroup(indexed).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+    def visit(wave: range, asking: DataFrame) -> DataFrame:
+        """Searching costs far more than reading, so the tasks are set by the work and not by the size of the rows."""
+        spare_cores = min(math.ceil(spark.sparkContext.defaultParallelism / len(wave)), asked["size"] // _LEAST_BLOCK)
+        blocks = range(max(1, spare_cores, math.ceil(asked["size"] / settings.block_rows)))
+        tasks = min(4 * len(wave) * len(blocks), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        indexed = vectors.withColumn("shard", _one_of(shards)).where(F.col("shard").between(wave[0], wave[-1]))
+        sides = (
+            asking.withColumn("block", _one_of(len(blocks))).withColumn("shard", _each_of(wave)),
+            indexed.withColumn("block", _each_of(blocks)),
+        )
+        left, right = (side.repartition(tasks, *_MEETING).groupBy(*_MEETING) for side in sides)
+        return left.cogroup(right).applyInArrow(search, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+
+    visited = min(_WAVE_GROWTH, shards)
+    best = _ranked(visit(range(visited), queries.withColumn("floor", F.lit(-math.inf))), count)
+    while visited < shards:
+        best, wave = materialize(best), range(visited, min(visited * _WAVE_GROWTH, shards))
+        floors = best.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS floor")
+        asking = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+        best, visited = _ranked(best.drop("rank").union(visit(wave, asking)), count), wave.stop
+    return best
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
-    return first_per_key(usable.select(F.col("vec_id").cast("bigint"), "embedding"), ["vec_id"], "embedding")
+    distinct = first_per_key(usable.select(F.col("vec_id").cast("bigint"), "embedding"), ["vec_id"], "embedding")
+    return distinct.withColumn("size", F.size("embedding"))
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one of its ``own`` parts and send it to all the ``other`` ones.
+def _one_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
-    Searching costs far more than reading, so the number of tasks is fixed here rather than by size.
-    """
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int")
-    placed = rows.withColumns({own: part, "size": F.size("embedding")})
-    sent = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sent.repartition(min(4 * own_count * other_count, most), "shard", "block", "size")
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -130,6 +151,14 @@ def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.astype(float).reshape(rows.num_rows, -1)
 
 
+class Hits(NamedTuple):
+    """The nearest first, and how many vectors were ``scored`` to find them."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    scored: int
+
+
 class Forest:
     """The trees of one shard, one after the other in a single sorted array of keys: tree, hash string and row."""
 
@@ -138,7 +167,7 @@ class Forest:
         norms = np.linalg.norm(vectors, axis=1)
         self.shortest, self.longest = norms.min(), norms.max()
         random = np.random.default_rng(settings.seed)
-        self.planes = random.standard_normal((vectors.shape[1], settings.trees * HASH_BITS))
+        self.planes = random.standard_normal((vectors.shape[1], settings.trees * HASH_BITS), np.float32)
 
         keys = np.repeat(np.arange(len(vectors)), settings.trees).reshape(len(vectors), -1)
         for start in range(0, len(vectors), _VECTORS_AT_ONCE):
@@ -147,11 +176,12 @@ class Forest:
         self.keys.sort()
 
     def _keys(self, vectors: np.ndarray) -> np.ndarray:
-        strings = np.packbits(vectors @ self.planes > 0, axis=-1).view(">u4")
+        directions = (vectors / np.abs(vectors).max(axis=-1, keepdims=True)).astype(np.float32)
+        strings = np.packbits(directions @ self.planes > 0, axis=-1).view(">u4")
         return (np.arange(self.settings.trees) << HASH_BITS | strings) << _ROW_BITS
 
-    def search(self, query: np.ndarray, count: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the nearest vectors found, and how many were scored to find them."""
+    def search(self, query: np.ndarray, count: int, own_id: int, floor: float = -math.inf) -> Hits:
+        """The nearest vectors found among those that score at least ``floor``."""
         keys = self._keys(query)
         low = high = np.searchsorted(self.keys, keys)
         beside = self.keys[np.clip([low - 1, low], 0, len(self.keys) - 1)]
@@ -167,10 +197,11 @@ class Forest:
             if len(rows := _distinct(rows[~seen[rows]])):
                 seen[rows], scored = True, scored + len(rows)
                 new_scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-                ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, new_scores), count)
-            if len(ids) == count and self._chance_seen(scores[-1] / length, depth) >= self.settings.recall:
+                ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, new_scores), count, floor)
+            to_beat = scores[-1] if len(ids) == count else floor
+            if self._chance_seen(to_beat / length, depth) >= self.settings.recall:
                 break
-        return ids, scores, scored
+        return Hits(ids, scores, scored)
 
     def _chance_seen(self, projection: float, depth: int) -> float:
         """The least chance that a vector reaching so far along the query shares ``depth`` bits with it in some tree."""
@@ -186,9 +217,9 @@ class _Exhaustive:
     ids: np.ndarray
     vectors: np.ndarray
 
-    def search(self, query: np.ndarray, count: int, own_id: int) -> tuple[np.ndarray, np.ndarray, int]:
-        others = self.ids != own_id
-        return *_best(self.ids[others], np.einsum("ij,j->i", self.vectors, query)[others], count), others.sum()
+    def search(self, query: np.ndarray, count: int, own_id: int, floor: float) -> Hits:
+        others, scores = self.ids != own_id, np.einsum("ij,j->i", self.vectors, query)
+        return Hits(*_best(self.ids[others], scores[others], count, floor), len(scores))
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -201,9 +232,9 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return np.append(rows[:1], rows[1:][rows[1:] != rows[:-1]])
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _best(ids: np.ndarray, scores: np.ndarray, count: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
     if len(scores) > count:
-        contenders = scores >= np.partition(scores, -count)[-count]
-        ids, scores = ids[contenders], scores[contenders]
+        floor = max(floor, np.partition(scores, -count)[-count])
+    ids, scores = ids[scores >= floor], scores[scores >= floor]
     order = np.lexsort((ids, -scores))[:count]
     return ids[order], scores[order]

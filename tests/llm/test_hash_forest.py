@@ -47,7 +47,7 @@ def test_recall_over_shards_with_uneven_lengths_and_a_crowd_of_copies(cluster):
     vectors = (random.standard_normal((3000, 12)) * random.lognormal(0, 0.5, (3000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     table = frame(cluster, VECTORS, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, 10, ForestSettings(shard_rows=700, block_rows=25))
+    found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, 10, ForestSettings(shard_rows=300, block_rows=25))
     assert_found(found, vectors.astype(float), range(0, 3000, 50), 10)
 
 
@@ -61,6 +61,14 @@ def test_clustered_vectors_are_found_by_scoring_few():
         assert set(ids // 50) == {query // 50} and scored < 200
 
 
+def test_a_score_to_beat_from_other_shards_ends_the_ascent_early():
+    vectors = np.random.default_rng(3).standard_normal((5000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest = Forest(np.arange(len(vectors)), vectors, ForestSettings())
+    unbounded, bounded = (forest.search(vectors[7], 10, -1, floor) for floor in (-math.inf, 0.8))
+    assert bounded.ids.tolist() == [7] and bounded.scored < unbounded.scored / 20
+
+
 def test_ties_and_vectors_that_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 0.0]), (4, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [5.0, 5.0, 5.0]]

@@ -6,7 +6,7 @@ import xxhash
 
 from pitwall.llm import queries, vantage_tree
 from pitwall.llm.simhash import SimHash, drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import documents, rows_of, sample_rows, texts, with_clashing_columns
+from tests.llm.corpora import documents, sample_rows, texts, with_clashing_columns
 from tests.support.archives import sample_archive
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
