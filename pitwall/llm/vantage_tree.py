@@ -6,12 +6,14 @@ inner branch, which reaches ``radius`` beyond the node's threshold, and the oute
 hold every pair, and nothing in one branch is ever compared with the other.
 
 The top of the tree is fitted to a sample and deals all fingerprints to such overlapping shards.
-Each shard is one group of a Spark shuffle and continues the tree by itself. The sample only
-balances the shards; the pairs do not depend on it.
+A shard that is too large for a task gets a subtree of its own and is dealt again, as often as need
+be. Each final shard is one group of a Spark shuffle and continues the tree by itself. The samples
+only balance the shards; the pairs do not depend on them.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from pitwall.llm.corpus import uniform
 from pitwall.llm.workers import prepare_workers
 from pitwall.operators.components import component_labels
+from pitwall.operators.joins import lookup
+from pitwall.runtime.scratch import materialize, materialize_measured
 
 SHARD_SIZE = 8192
+MAX_SHARD_SIZE = 1 << 22
 SAMPLES_PER_SHARD = 32
 MAX_SAMPLE = 1 << 17
 LINKS_IN_ONE_TASK = 1 << 16
@@ -30,6 +35,8 @@ LINKS_IN_ONE_TASK = 1 << 16
 _LEAF_SIZE = 384
 _VANTAGE_CANDIDATES = 6
 _COMPARISONS_AT_ONCE = 1 << 20
+_PARTS_OF_LARGEST_SHARD = 4
+_SUBTREE_SAMPLE = 16 * SAMPLES_PER_SHARD
 _PAIRS = "low BIGINT, high BIGINT"
 
 
@@ -59,28 +66,73 @@ def linked_groups(
 def _search_shards(
     fingerprints: DataFrame, radius: int, shard_size: int, condense: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
+    def search(shard: pa.Table) -> pa.Table:
+        found = [condense(pairs) for pairs in pairs_within(np.unique(_unsigned(shard["point"])), radius) if pairs.size]
+        return _as_table(condense(np.hstack(found)) if found else np.empty((2, 0), np.uint64))
+
+    shards = overlapping_shards(fingerprints, radius, shard_size, max(shard_size, MAX_SHARD_SIZE))
+    return shards.groupBy("shard").applyInArrow(search, _PAIRS)
+
+
+def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int, max_size: int) -> DataFrame:
+    """Deal each ``point`` to one ``shard`` or more, such that any two within the radius meet in one of them.
+
+    The top of the tree aims at ``shard_size`` points. Whatever it leaves larger than ``max_size`` is
+    divided again, unless its points lie so close together that no vantage point parts them.
+    """
     spark = fingerprints.sparkSession
     fingerprints = fingerprints.toDF("point")
     prepare_workers(spark)
-    tree = spark.sparkContext.broadcast(ShardTree.fit(_sample(fingerprints, shard_size), radius))
+    total = fingerprints.count()
+    tree = spark.sparkContext.broadcast(ShardTree.fit(_sample(fingerprints, total, shard_size), radius))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shards, points in tree.value.route(_unsigned(batch["point"])):
                 yield pa.record_batch({"shard": shards, "point": points.view(np.int64)})
 
-    def search(shard: pa.Table) -> pa.Table:
-        found = [condense(pairs) for pairs in pairs_within(np.sort(_unsigned(shard["point"])), radius) if pairs.size]
-        return _as_table(condense(np.hstack(found)) if found else np.empty((2, 0), np.uint64))
+    dealt, settled = fingerprints.mapInArrow(deal, "shard BIGINT, point BIGINT"), []
+    while total > max_size:
+        sizes = dealt.groupBy("shard").count().where(F.col("count") > max_size)
+        oversized, found = materialize_measured(sizes, points=F.zeroifnull(F.sum("count")))
+        if total := found["points"]:
+            divided = materialize(_divided(lookup(dealt, oversized, ["shard"]), radius, max_size))
+            # Should two branches get the same number, they merely share a task.
+            branches = divided.select(F.xxhash64("shard", "node").alias("shard"), "point", "node")
+            settled += [lookup(dealt, oversized, ["shard"], "left_anti"), branches.where("node = 0").drop("node")]
+            dealt = branches.where("node > 0").drop("node")
+    return reduce(DataFrame.unionByName, settled, dealt)
+
+
+def _sample(fingerprints: DataFrame, total: int, shard_size: int) -> np.ndarray:
+    """A few fingerprints per shard, but no more than MAX_SAMPLE."""
+    rate = min(SAMPLES_PER_SHARD / shard_size, MAX_SAMPLE / max(total, 1))
+    draw = uniform(0, "point")
+    return _unsigned(fingerprints.where(draw < F.lit(rate)).orderBy(draw).limit(MAX_SAMPLE).toArrow()["point"])
 
-    return fingerprints.mapInArrow(deal, "shard BIGINT, point BIGINT").groupBy("shard").applyInArrow(search, _PAIRS)
 
+def _divided(points: DataFrame, radius: int, max_size: int) -> DataFrame:
+    """The ``node`` that each ``point`` reaches in a subtree for its ``shard`` of ``count`` points; 0 is the root.
 
-def _sample(fingerprints: DataFrame, shard_size: int) -> np.ndarray:
-    """A few fingerprints per shard. Once that would exceed MAX_SAMPLE, the shards grow instead."""
-    rate = min(SAMPLES_PER_SHARD / shard_size, MAX_SAMPLE / max(fingerprints.count(), 1))
-    draw = uniform(0, "point")
-    return _unsigned(fingerprints.where(draw < F.lit(rate)).orderBy(draw).limit(MAX_SAMPLE).toArrow()["point"])
+    A shard is taken in slices. Each gets the same small sample of it, and so fits the same subtree.
+    """
+
+    def deal(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("draw", "ascending"), ("point", "ascending")])
+        sample, own = np.split(_unsigned(rows["point"]), [rows.num_rows - rows["draw"].null_count])
+        routed = ShardTree.fit(sample, radius).route(own)
+        nodes, arrived = map(np.concatenate, zip((np.empty(0, np.int64), own[:0]), *routed))
+        shard = pa.repeat(rows["shard"][0], len(nodes))
+        return pa.table({"shard": shard, "node": nodes, "point": arrived.view(np.int64)})
+
+    part_size = max_size / _PARTS_OF_LARGEST_SHARD
+    slices, draw = F.ceil(F.col("count") / part_size), uniform(0, "shard", "point")
+    rate = F.least(F.lit(SAMPLES_PER_SHARD / part_size), _SUBTREE_SAMPLE / F.col("count"))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    samples = points.where(draw < rate).select("shard", every_slice, "point", draw.alias("draw"))
+    members = points.select("shard", F.pmod(F.xxhash64("point"), slices), "point", F.lit(None))
+    sliced = samples.union(members).groupBy("shard", "slice")
+    return sliced.applyInArrow(deal, "shard BIGINT, node BIGINT, point BIGINT")
 
 
 @dataclass(frozen=True)

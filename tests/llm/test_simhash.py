@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -75,6 +76,25 @@ def test_shards_stay_small_although_a_third_of_the_points_crowd_together():
     assert sizes.max() < 3 * vantage_tree.SHARD_SIZE and sizes.sum() < 8 * len(points)
 
 
+def members_of_shards(shards):
+    members = defaultdict(set)
+    for shard, point in shards.collect():
+        members[shard].add(point % 2**64)
+    return list(members.values())
+
+
+def test_oversized_shards_are_divided_until_they_fit_and_lose_no_pair(cluster, points):
+    shards = members_of_shards(vantage_tree.overlapping_shards(signed(cluster, points), 2, 10**6, max_size=600))
+    assert max(map(len, shards)) <= 600
+    assert set().union(*shards) == points
+    assert set().union(*(all_close_pairs(shard, 2) for shard in shards)) == all_close_pairs(points, 2)
+
+
+def test_points_that_nothing_parts_stay_in_one_shard(cluster):
+    ball = {0, *(1 << bit for bit in range(64))}
+    assert members_of_shards(vantage_tree.overlapping_shards(signed(cluster, ball), 2, 10**6, max_size=40)) == [ball]
+
+
 @pytest.mark.parametrize("links_in_one_task", [300, 100_000])
 def test_groups_span_shards(cluster, points, links_in_one_task):
     labels = vantage_tree.linked_groups(signed(cluster, points), 2, 200, links_in_one_task).collect()
