@@ -28,6 +28,8 @@ from pitwall.warehouse.layers import Warehouse
 NULL_KEY = "null_key"
 CONFLICTING_KEY = "conflicting_key"
 
+_KEYLESS = "_keyless"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -66,7 +68,10 @@ def load_feed(warehouse: Warehouse, source: Source, feed: Feed, data_source: str
 
 @dataclass
 class _Load:
-    """Records are counted while they are judged. Only if any are refused is the delivery read again to fetch them."""
+    """Records are counted while they are judged, and those of a large feed that lack a key are kept on the way.
+
+    So a large delivery is parsed a second time only to fetch records that conflict with each other.
+    """
 
     warehouse: Warehouse
     source: Source
@@ -79,10 +84,10 @@ class _Load:
     def run(self) -> LoadReport:
         feed, records = self.feed, self.source.read(self.feed, self.file_date, origin=True)
         if self.warehouse.table(feed.name).layout.columns:
-            judged, tally = self._judge(records)
+            judged, suspects, tally = self._judge(records)
             if tally["read"]:
                 self.warehouse.fit_blocks(feed, judged)
-            jobs = [partial(self._store, judged), partial(self._set_aside, records, judged, tally)]
+            jobs = [partial(self._store, judged), partial(self._set_aside, suspects, judged, tally)]
             run_together(self.warehouse.spark, jobs)
         else:
             # A table without partitions needs no further shuffle, so one pass judges, counts and stores.
@@ -91,13 +96,18 @@ class _Load:
             self._set_aside(records, judged, tally)
         return LoadReport(feed.name, self.file_date, tally["read"], tally["refused"], self.rows_stored)
 
-    def _judge(self, records: DataFrame) -> tuple[DataFrame, dict]:
+    def _judge(self, records: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+        """The verdicts, records among which are all that were refused, and the counts."""
         feed = self.feed
         if self.source.may_conflict(feed):
-            return materialize_measured(rules.verdicts(feed, records), **_counts(feed))
+            is_verdict = F.isnull(_KEYLESS)
+            both = rules.verdicts(feed, _with_keyless_twice(feed, records), _KEYLESS)
+            both, tally = materialize_measured(both, **_counts(feed, is_verdict))
+            suspects = records if tally["disputed"] else both.where(~is_verdict).select(f"{_KEYLESS}.record.*")
+            return both.where(is_verdict).drop(_KEYLESS), suspects, tally
         keys = records.select(*{*feed.identity, *feed.merge_key})
         tally = measure(keys.withColumns({COPIES: F.lit(1), CONFLICTING: F.lit(False)}), **_counts(feed))
-        return records.select(*feed.columns, FILE_DATE), tally
+        return records.select(*feed.columns, FILE_DATE), records, tally
 
     def _store(self, judged: DataFrame) -> None:
         table = self.warehouse.table(self.feed.name)
@@ -116,11 +126,18 @@ class _Load:
             quarantine.clear(slot)
 
 
-def _counts(feed: Feed) -> dict[str, Column]:
+def _with_keyless_twice(feed: Feed, records: DataFrame) -> DataFrame:
+    """Give a record that lacks a key a second row, which holds it whole and is numbered so that it equals no other."""
+    whole = F.struct(F.monotonically_increasing_id().alias("number"), F.struct(*records.columns).alias("record"))
+    rows = F.when(feed.has_keys(), F.array(F.lit(None))).otherwise(F.array(F.lit(None), whole))
+    return records.withColumn(_KEYLESS, rows).withColumn(_KEYLESS, F.explode_outer(_KEYLESS))
+
+
+def _counts(feed: Feed, counted: Column | bool = True) -> dict[str, Column]:
     """Aggregates of verdicts: the records that were read, refused, and in conflict with another."""
     disputed = F.col(CONFLICTING) & all_present(feed.identity)
     conditions = {"read": F.lit(True), "refused": ~feed.has_keys() | disputed, "disputed": disputed}
-    return {name: F.coalesce(F.sum(F.when(holds, F.col(COPIES))), F.lit(0)) for name, holds in conditions.items()}
+    return {name: F.zeroifnull(F.sum(F.when(holds & counted, F.col(COPIES)))) for name, holds in conditions.items()}
 
 
 def _refused_records(feed: Feed, records: DataFrame, verdicts: DataFrame | None) -> DataFrame:

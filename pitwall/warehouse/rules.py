@@ -15,9 +15,12 @@ from pitwall.operators.joins import lookup
 from pitwall.sources.feeds import CIRCUITS, DRIVERS, ENTRY, FILE_DATE, RACES, RESULTS, Feed, Source
 
 
-def verdicts(feed: Feed, records: DataFrame) -> DataFrame:
-    """One row per identity and delivery, with its number of ``copies`` and whether they are ``conflicting``."""
-    return collapse_copies(records.select(*feed.columns, FILE_DATE), [*feed.identity, FILE_DATE])
+def verdicts(feed: Feed, records: DataFrame, *apart_by: str) -> DataFrame:
+    """One row per identity and delivery, with its number of ``copies`` and whether they are ``conflicting``.
+
+    Records that differ in the further columns ``apart_by`` are judged separately.
+    """
+    return collapse_copies(records.select(*feed.columns, FILE_DATE, *apart_by), [*feed.identity, FILE_DATE, *apart_by])
 
 
 def accepted_from(source: Source, feed: Feed, records: DataFrame) -> DataFrame:

@@ -62,6 +62,22 @@ def test_an_array_file_that_goes_on_is_quarantined(spark, warehouse, tmp_path):
     assert warehouse.quarantine(PIT_STOPS).read().first().source_file.endswith("pit_stops.json")
 
 
+@pytest.mark.parametrize("conflict", [False, True])
+def test_every_keyless_line_is_quarantined_as_often_as_it_was_delivered(spark, warehouse, tmp_path, conflict):
+    # The lines, one of them cut off, are made up for the test.
+    keyless = ['{"resultId":2,"grid":4}'] * 3 + ['{"resultId":3,"ra'] * 2 + ['{"raceId":1,"driverId":9}']
+    rival = ['{"resultId":2,"raceId":1,"driverId":2}'] * conflict
+    lines = ['{"resultId":1,"raceId":1,"driverId":1}'] * 2 + keyless + rival
+    file = tmp_path / str(DAY_1) / "results.json"
+    file.parent.mkdir()
+    file.write_text("\n".join(lines))
+
+    report = load_feed(warehouse, LandingZone(spark, str(tmp_path)), RESULTS, "supplier", DAY_1)
+    assert report == LoadReport("results", DAY_1, len(lines), len(lines) - 2, 1)
+    expected = [(line, "null_key") for line in keyless] + [(line, "conflicting_key") for line in rival]
+    assert_same_rows(warehouse.quarantine(RESULTS).read().select("source_line", "reason"), expected)
+
+
 def test_a_repaired_file_clears_its_quarantine(spark, warehouse, tmp_path):
     file = tmp_path / str(DAY_1) / "results.json"
     file.parent.mkdir()
