@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -95,15 +96,26 @@ def test_points_that_nothing_parts_stay_in_one_shard(cluster):
     assert members_of_shards(vantage_tree.overlapping_shards(signed(cluster, ball), 2, 10**6, max_size=40)) == [ball]
 
 
-@pytest.mark.parametrize("links_in_one_task", [300, 100_000])
-def test_groups_span_shards(cluster, points, links_in_one_task):
-    labels = vantage_tree.linked_groups(signed(cluster, points), 2, 200, links_in_one_task).collect()
-    label_of = {node % 2**64: label % 2**64 for node, label in labels}
+def assert_groups_are_labelled(labels, points):
+    label_of = {node % 2**64: label % 2**64 for node, label in labels.collect()}
     for group in map(frozenset, groups_of(points, 2).values()):
         (label,) = {label_of.get(point, point) for point in group}
         assert label in group
 
 
+@pytest.mark.parametrize("links_in_one_task", [300, 100_000])
+def test_groups_span_shards(cluster, points, links_in_one_task):
+    assert_groups_are_labelled(vantage_tree.linked_groups(signed(cluster, points), 2, 200, links_in_one_task), points)
+
+
+def test_groups_survive_several_divisions_of_their_shards(spark, points, monkeypatch):
+    divided = Mock(wraps=vantage_tree._divided)
+    for name, value in {"MAX_SAMPLE": 48, "MAX_SHARD_SIZE": 700, "_SUBTREE_SAMPLE": 48, "_divided": divided}.items():
+        monkeypatch.setattr(vantage_tree, name, value)
+    assert_groups_are_labelled(vantage_tree.linked_groups(signed(spark, points), 2, 200), points)
+    assert divided.call_count > 1
+
+
 def test_the_job_matches_brute_force(spark):
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in sample_rows("sf0.01", "documents")}
     groups = groups_of(prints.values(), 2)
