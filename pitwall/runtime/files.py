@@ -17,6 +17,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's few entries; none if it does not exist."""
+    file_system, path = resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def has_entries(spark: SparkSession, folder: str, prefix: str = "") -> bool:
     """Tell whether a folder exists and holds anything whose name starts with ``prefix``, without listing it all."""
     file_system, path = resolve(spark, folder)

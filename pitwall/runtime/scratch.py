@@ -50,8 +50,11 @@ def scratch_scope() -> Iterator[None]:
     For jobs that store their outcome: a DataFrame built in the scope must not be used after it.
     """
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def at_scope_end(clean_up: Callable[[], object]) -> bool:
@@ -81,6 +84,25 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
         return _stored(spark, steps(), folder)
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Apply ``step`` to its own outcome until it returns none, and keep the last state.
+
+    Each state is stored, and whatever earlier steps stored is removed then, so a long loop needs no more room
+    than a short one.
+    """
+    spark = state.sparkSession
+    outcome = scratch_folder(spark, "rows")
+    with ExitStack() as earlier:
+        while True:
+            with scratch_scope():
+                following = step(state)
+                if following is None:
+                    return _stored(spark, state, outcome)
+                state = materialize(following)
+                earlier.close()
+                earlier.enter_context(_scope.get().pop_all())
+
+
 def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pitwall.runtime import files
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.frames import literal_frame
-from pitwall.runtime.scratch import materialize, scratch_folder, scratch_root, scratch_scope
+from pitwall.runtime.scratch import iterate, materialize, scratch_folder, scratch_root, scratch_scope
 from pitwall.tables.catalog import Database
 from pitwall.warehouse.layers import Warehouse
 from tests.support.compare import assert_same_rows
@@ -48,6 +48,19 @@ def test_a_scope_covers_databases_and_jobs_run_side_by_side(spark):
     assert not any(database.exists() or local_path(database.location).exists() for database in databases)
 
 
+def test_a_loop_holds_one_state_at_a_time_and_leaves_only_the_last(spark):
+    def folders():
+        return len(files.names_in(spark, scratch_root(spark)))
+
+    def double(state):
+        held.append(folders() - before)
+        return state.selectExpr("id * 2 AS id") if len(held) < 4 else None
+
+    held, before = [], folders()
+    assert_same_rows(iterate(spark.range(1, 3), double), [(8,), (16,)])
+    assert held == [1, 2, 2, 2] and folders() == before + 1
+
+
 def test_a_sibling_with_a_longer_name_is_not_within_a_folder(spark):
     assert files.lies_within(spark, "/data/layer/table", "file:///data/layer/")
     assert not files.lies_within(spark, "/data/layer_old", "/data/layer")
