@@ -4,23 +4,32 @@ Targets are set for each of several columns, such as source, language and topic,
 combinations. Spark sums the tokens of every combination that occurs. The rates of these cells are
 raked, one column after the other, until all margins are met, and each document is then drawn with
 the rate of its cell. Documents are never grouped, so a source of any size costs one row per cell.
+
+A sweep over a few cells takes microseconds in numpy and seconds as Spark jobs. So the cells are
+counted, and only a table too large to fetch, as when every web host is a source, is raked by
+joins on the cluster. Both ways take the same steps and give the same rates.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import uniform
 from pitwall.operators.joins import fits_broadcast, lookup
+from pitwall.runtime.scratch import iterate, materialize, materialize_measured
 
-MAX_CELLS = 1_000_000
+MAX_FETCHED_CELLS = 1_000_000
 MAX_SWEEPS = 2000
+STALLED_SWEEPS = 20
 TOLERANCE = 1e-9
 
+_MAX_PRODUCT = 1e100
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -73,20 +82,33 @@ class Mixture:
 
 
 def fit_mixture(
-    docs: DataFrame, margins: Sequence[Margin], size: float, max_copies: float = 1.0, max_cells: int = MAX_CELLS
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    size: float,
+    max_copies: float = 1.0,
+    *,
+    tolerance: float = TOLERANCE,
+    max_fetched_cells: int = MAX_FETCHED_CELLS,
 ) -> Mixture:
     """Calibrate a mixture with ``size`` times the ``tokens`` of ``docs``, using none more than ``max_copies`` times.
 
     A value with too few tokens for its target gives all it has, and the others share the rest in
-    proportion. Null or negative ``tokens`` count as 0, and repeated rows count each time. Only the
-    sums per cell leave the cluster; more than ``max_cells`` of them are refused, never cut short.
+    proportion. Null or negative ``tokens`` count as 0, and repeated rows count each time. Raking
+    ends when the margins are off by no more than the share ``tolerance`` of all tokens, or come no
+    closer. There may be any number of cells; at most ``max_fetched_cells`` leave the cluster.
     """
-    spark, columns = docs.sparkSession, [margin.column for margin in margins]
-    summed = docs.groupBy(*columns).agg(F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens"))
-    cells = summed.limit(max_cells + 1).toArrow().sort_by([(column, "ascending") for column in columns])
-    if cells.num_rows > max_cells:
-        raise ValueError(f"{', '.join(columns)} have over {max_cells} combinations. Group their values more coarsely.")
+    tokens = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
+    summed = docs.groupBy(*(margin.column for margin in margins)).agg(tokens)
+    cells, measured = materialize_measured(summed, cells=F.count("*"))
+    fit = _fit_in_memory if measured["cells"] <= max_fetched_cells else _fit_on_cluster
+    return fit(cells, margins, size, max_copies, tolerance)
+
 
+def _fit_in_memory(
+    summed: DataFrame, margins: Sequence[Margin], size: float, max_copies: float, tolerance: float
+) -> Mixture:
+    spark, columns = summed.sparkSession, [margin.column for margin in margins]
+    cells = summed.toArrow().sort_by([(column, "ascending") for column in columns])
     tokens = cells["tokens"].to_numpy()
     encoded = [cells[column].combine_chunks().dictionary_encode(null_encoding="encode") for column in columns]
     codes = [column.indices.to_numpy() for column in encoded]
@@ -98,7 +120,7 @@ def fit_mixture(
     usable = max_copies * tokens * np.all([weights[code] > 0 for weights, code in zip(wanted, codes)], axis=0)
     total = min(size * tokens.sum(), usable.sum())
     targets = [share_out(total, weights, np.bincount(code, usable)) for weights, code in zip(wanted, codes)]
-    rates = rake(tokens, codes, targets, max_copies)
+    rates = rake(tokens, codes, targets, max_copies, tolerance)
 
     rated = cells.select(columns).append_column("rate", pa.array(rates, pa.float64()))
     rate_table = spark.createDataFrame(rated)
@@ -125,16 +147,104 @@ def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarr
     return limits
 
 
-def rake(tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray], max_rate: float) -> np.ndarray:
+def rake(
+    tokens: np.ndarray,
+    codes: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    max_rate: float,
+    tolerance: float = TOLERANCE,
+) -> np.ndarray:
     """Rates per cell that meet the targets: a product of one factor per margin, but no more than ``max_rate``."""
-    products = np.ones(len(tokens))
-    for _ in range(MAX_SWEEPS):
-        error = 0.0
+    products, errors = np.ones(len(tokens)), []
+    while not _settled(errors, tolerance * tokens.sum()):
+        errors.append(0.0)
         for code, target in zip(codes, targets):
             reached = np.bincount(code, tokens * np.minimum(products, max_rate))
-            error = max(error, np.abs(reached - target).sum())
+            errors[-1] += np.abs(reached - target).sum()
             factors = np.divide(target, reached, out=np.zeros(len(target)), where=reached > 0)
-            products = np.minimum(products * factors[code], 1e100)
-        if error <= TOLERANCE * tokens.sum():
-            break
+            products = np.minimum(products * factors[code], _MAX_PRODUCT)
     return np.minimum(products, max_rate)
+
+
+def _settled(errors: Sequence[float], negligible: float) -> bool:
+    """By the error of each sweep so far. Under contradictory targets it levels off instead of vanishing."""
+    recent = errors[-STALLED_SWEEPS:]
+    stalled = len(recent) == STALLED_SWEEPS and max(recent) - min(recent) <= negligible
+    return bool(errors) and (errors[-1] <= negligible or stalled or len(errors) >= MAX_SWEEPS)
+
+
+def _fit_on_cluster(
+    summed: DataFrame, margins: Sequence[Margin], size: float, max_copies: float, tolerance: float
+) -> Mixture:
+    """Only grand totals leave the cluster. A value that holds most cells is summed before each shuffle."""
+    columns, keys = [margin.column for margin in margins], [f"key_{place}" for place in range(len(margins))]
+    cells = summed.toDF(*keys, "tokens")
+    values = {key: materialize(_weighed_values(cells, key, margin)) for key, margin in zip(keys, margins)}
+
+    cells = cells.withColumn("usable", max_copies * F.col("tokens"))
+    for key, weighed in values.items():
+        cells = _with_figures(cells, weighed.select(key, "weight"))
+        cells = cells.withColumn("usable", F.expr("IF(weight > 0, usable, 0)")).drop("weight")
+    cells, held = materialize_measured(cells, tokens=F.sum("tokens"), usable=F.sum("usable"))
+    total = min(size * held["tokens"], held["usable"])
+    targets = {
+        key: _with_target(_with_figures(weighed, _sums(cells, key, usable=F.col("usable"))), total)
+        for key, weighed in values.items()
+    }
+
+    rate, errors = F.least("product", F.lit(float(max_copies))), []
+
+    def outcome(raked: DataFrame, key: str) -> DataFrame:
+        return _with_figures(targets[key], _sums(raked, key, expected=F.col("tokens") * rate))
+
+    def sweep(raked: DataFrame) -> DataFrame | None:
+        if _settled(errors, tolerance * held["tokens"]):
+            return None
+        errors.append(0.0)
+        for key in keys:
+            reached, found = materialize_measured(outcome(raked, key), error=F.expr("sum(abs(expected - target))"))
+            errors[-1] += found["error"]
+            raked = _with_figures(raked, reached.selectExpr(key, "zeroifnull(try_divide(target, expected)) AS factor"))
+            raked = raked.withColumn("product", F.least(F.expr("product * factor"), F.lit(_MAX_PRODUCT))).drop("factor")
+        return raked
+
+    raked = iterate(cells.select(*keys, "tokens", F.lit(1.0).alias("product")), sweep)
+    figures = ("available", "target", "expected")
+    reports = (
+        outcome(raked, key).select(F.lit(column).alias("column"), F.col(key).cast("string").alias("value"), *figures)
+        for key, column in zip(keys, columns)
+    )
+    return Mixture(columns, raked.select(*keys, rate).toDF(*columns, "rate"), reduce(DataFrame.union, reports))
+
+
+def _weighed_values(cells: DataFrame, key: str, margin: Margin) -> DataFrame:
+    """Each value of a margin with its ``available`` tokens and the ``weight`` that it is wanted with."""
+    values = _sums(cells, key, available=F.col("tokens"))
+    if margin.weights is None:
+        return values.withColumn("weight", F.pow("available", margin.exponent))
+    listed = [(value, float(weight)) for value, weight in margin.weights.items()]
+    weights = cells.sparkSession.createDataFrame(listed, values.toDF(key, "weight").schema)
+    return _with_figures(values, weights).fillna({"weight": 0.0})
+
+
+def _with_target(values: DataFrame, total: float) -> DataFrame:
+    """:func:`share_out` for a table: the tokens per unit of weight rise until no further value runs short."""
+    values, level, short = materialize(values), 0.0, -1
+    while True:
+        runs_short = F.col("usable") <= level * F.col("weight")
+        found = values.agg(
+            F.count_if(runs_short).alias("short"),
+            F.sum(F.when(runs_short, F.col("usable")).otherwise(0.0)).alias("given"),
+            F.sum(F.when(~runs_short, F.col("weight"))).alias("weight"),
+        ).first()
+        if found["short"] <= short or not found["weight"]:
+            return values.withColumn("target", F.least("usable", level * F.col("weight")))
+        level, short = (total - found["given"]) / found["weight"], found["short"]
+
+
+def _sums(cells: DataFrame, key: str, **figures: Column) -> DataFrame:
+    return cells.groupBy(key).agg(*(F.sum(figure).alias(name) for name, figure in figures.items()))
+
+
+def _with_figures(rows: DataFrame, by_value: DataFrame) -> DataFrame:
+    return lookup(rows, by_value, by_value.columns[:1], "left", match_nulls=True)

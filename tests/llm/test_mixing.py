@@ -42,6 +42,11 @@ def shares(rows, column, weight):
     return {value: amount / tokens.total() for value, amount in tokens.items() if amount}
 
 
+def figures(table):
+    """The numbers of a table, by the values in its first two columns and their own column."""
+    return {(*row[:2], name): row[name] for row in table.collect() for name in table.columns[2:]}
+
+
 @pytest.mark.parametrize(("size", "max_copies"), [(0.5, 1), (2.0, 4)])
 def test_all_margins_are_met_in_expectation_and_nearly_in_the_draw(corpus, size, max_copies):
     mixture = fit_mixture(corpus, MARGINS, size, max_copies)
@@ -77,9 +82,14 @@ def test_the_draw_depends_on_the_seed_alone(corpus):
     assert not mixture.sample(corpus).exceptAll(mixture.sample(corpus, seed=1)).isEmpty()
 
 
-def test_too_many_cells_are_refused(corpus):
-    with pytest.raises(ValueError, match="combinations"):
-        fit_mixture(corpus, [Margin("doc_id")], 0.5, max_cells=1000)
+def test_cells_too_many_to_fetch_get_the_same_rates_on_the_cluster(corpus):
+    """One source is not wanted, one is null and one runs short, so that its cells reach the highest rate."""
+    margins = [Margin("source", TARGETS["source"]), Margin("lang", exponent=0.7)]
+    fetched, spread = (fit_mixture(corpus, margins, 0.7, tolerance=0.01, max_fetched_cells=most) for most in (8, 7))
+    assert figures(spread.rates) == pytest.approx(figures(fetched.rates), rel=1e-9)
+    report = figures(spread.margins)
+    assert report == pytest.approx(figures(fetched.margins), rel=1e-9)
+    assert report["source", None, "target"] == report["source", None, "available"]
 
 
 def test_odd_rows(spark):
