@@ -78,7 +78,7 @@ def train_language_model(
 
     Allow a few dozen ``landmarks`` per language. Without any example the model knows only ``und``.
     """
-    return LanguageModel.fit(*labelled_sample(docs, docs.select("doc_id", "lang"), bound), landmarks, ridge)
+    return LanguageModel.fit(*labelled_sample(docs, "lang", bound), landmarks, ridge)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

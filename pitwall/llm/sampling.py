@@ -21,20 +21,25 @@ class SampleBound:
 
 
 @scratch_scope()
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[list[bytes], list]:
+def labelled_sample(docs: DataFrame, labels: DataFrame | str, bound: SampleBound) -> tuple[list[bytes], list]:
     """Draw UTF-8 texts and their labels. The labels take turns, so a rare one is as well represented as it can be.
 
-    ``labels`` has two columns, ``doc_id`` and the label. Only ids are ranked, and only the bounded
-    choice among them is broadcast, so the texts are scanned once and never shuffled. Nulls in
-    either column teach nothing, nor do texts without a letter or longer than a tenth of the bound.
+    ``labels`` is a table of ``doc_id`` and label, or names a column of ``docs``; then each text keeps
+    the label of its own row even if it shares its id. Only ids are ranked, and only the bounded
+    choice among them is broadcast, so the texts are scanned once and never shuffled. A null id or
+    label teaches nothing, nor do texts without a letter or longer than a tenth of the bound.
     Copies of a text count once.
     """
+    key = ["doc_id"]
+    if isinstance(labels, str):
+        docs, key = docs.select("doc_id", "text", F.col(labels).alias("label")), ["doc_id", "label"]
+        labels = docs.select(*key)
     labels = labels.toDF("doc_id", "label").dropna()
     counted = lookup(labels, materialize(labels.groupBy("label").count()), ["label"])
     turns = counted.select("doc_id", "label", (uniform(0, "doc_id") * F.col("count")).alias("turn"))
     chosen = turns.where(F.col("turn") < bound.documents).distinct().orderBy("turn", "label").limit(bound.documents)
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select(*key, "text").join(F.broadcast(chosen), key)
     texts = texts.select("text", "label", "turn", text_hash().alias("copy"), F.octet_length("text").alias("size"))
     usable = texts.where(has_letter() & (F.col("size") <= bound.text_bytes // 10))
     distinct = first_per_key(usable, ["copy"], "turn", "label")

@@ -72,3 +72,9 @@ def test_the_sample_keeps_both_bounds_and_favours_rare_labels(cluster):
     assert len(labels) == 60 and labels.count("rare") == 20
     texts, _ = labelled_sample(docs, docs.select("doc_id", "lang"), SampleBound(60, 2000))
     assert 1800 < sum(map(len, texts)) <= 2000
+
+
+def test_texts_that_share_an_id_teach_their_own_languages(spark):
+    docs = documents(spark, [(1, "ka lo", "aa"), (1, "sch ür", "bb"), (1, "eau oi", None)])
+    texts, labels = labelled_sample(with_clashing_columns(docs), "lang", language.TRAINING_BOUND)
+    assert sorted(zip(labels, map(bytes.decode, texts))) == [("aa", "ka lo"), ("bb", "sch ür")]
