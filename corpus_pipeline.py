@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import language, line_templates, mixing, packing, recipe, simhash
 from pitwall.llm.corpus import DOCUMENT_COLUMNS, read_table
+from pitwall.llm.stages import run_stages
 from pitwall.llm.tokenizer import Tokenizer
 from pitwall.runtime.scratch import materialize, materialize_outcome
 
@@ -69,3 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """As :func:`run`, but keep every stage's result below ``output_dir``. Called again, it does only what is left."""
+    return run_stages(spark, STAGES, sf_dir, output_dir)
