@@ -73,5 +73,12 @@ def test_run_chains_the_stages(spark, rows, outputs, tmp_path):
     assert sorted(map(repr, rows_of(corpus_pipeline.run(spark, corpus)))) == sorted(map(repr, outputs["packing"]))
 
 
+def test_a_build_stores_the_same_pieces_and_finds_them_again(spark, rows, outputs, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[dict(zip(DOCUMENT_COLUMNS, row)) for row in rows])
+    first, second = (corpus_pipeline.build(spark, corpus, str(tmp_path / "built"))["packing"] for _ in range(2))
+    assert sorted(map(repr, rows_of(first))) == sorted(map(repr, outputs["packing"]))
+    assert sorted(second.inputFiles()) == sorted(first.inputFiles())
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
