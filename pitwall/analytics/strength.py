@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.scoring import finish_score, is_top_ten
 from pitwall.operators.joins import lookup
-from pitwall.runtime.scratch import materialize, materialize_outcome
+from pitwall.runtime.scratch import iterate, materialize
 
 ITERATIONS = 10
 SHRINKAGE = 10
@@ -31,14 +31,16 @@ def driver_ratings(latest_results: DataFrame, iterations: int = ITERATIONS, shri
         unexplained = F.sum(F.col("score") - F.col("finishes") * (mean + F.col("effect")))
         return with_other_effect.groupBy(side).agg((unexplained / (F.sum("finishes") + shrinkage)).alias("effect"))
 
-    def driver_effects() -> DataFrame:
-        drivers = pairings.select("driver_id", F.lit(0.0).alias("effect")).distinct()
-        for _ in range(iterations):
-            teams = effects_of("constructor_id", lookup(pairings, materialize(drivers), ["driver_id"]))
-            drivers = effects_of("driver_id", lookup(pairings, teams, ["constructor_id"]))
-        return drivers
+    passes = iter(range(iterations))
 
-    with_driver_effect = lookup(pairings, materialize_outcome(pairings.sparkSession, driver_effects), ["driver_id"])
+    def refitted(drivers: DataFrame) -> DataFrame | None:
+        if next(passes, None) is None:
+            return None
+        teams = effects_of("constructor_id", lookup(pairings, drivers, ["driver_id"]))
+        return effects_of("driver_id", lookup(pairings, teams, ["constructor_id"]))
+
+    unrated = pairings.select("driver_id", F.lit(0.0).alias("effect")).distinct()
+    with_driver_effect = lookup(pairings, iterate(unrated, refitted), ["driver_id"])
     return with_driver_effect.groupBy("driver_id").agg(
         F.sum("finishes").alias("finishes"),
         (F.sum("score") / F.sum("finishes")).alias("avg_score"),
