@@ -4,38 +4,34 @@ The tree is that of Drain (He et al., ICWS 2017), restated so that the order of
 
 1. Tokens that are plainly variable (numbers, addresses, links) are masked.
 2. A line descends by its token count and its leading tokens to a leaf.
-3. The rest of the line is dealt into twelve fields, one token each unless the line is long, which
-   form three bands. Within its leaf a line joins the largest cluster of lines that share a band with it.
-4. A cluster's template keeps the fields on which most of its lines agree; the others are variable.
-   A line that is similar enough to the template belongs to it. Any other is its own template.
-5. Lines whose template occurs in enough documents are dropped.
-
-A line travels as a few hashes, whatever its length. Text is shuffled at most once, to apply the verdicts.
+3. Each token is hashed with its leaf and position, and a line's tokens are ordered rarest first. If a line
+   may differ from a template in k tokens, the two share one of their k + 1 rarest, which are their keys.
+4. Lines with a key in common form a cluster, and each line votes in its largest. A cluster's template
+   keeps the tokens on which most voters agree; the others are variable.
+5. A template is compared, token by token, with every line that shares a key with it, so no match is missed.
+6. Lines that match a template found in enough documents are dropped.
+
+Equal lines are compared once, as a hash per token. Text is shuffled at most once, to apply the verdicts.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.predicates import any_of
 from pitwall.llm.arrays import bind
 from pitwall.llm.bitmaps import may_be_among
 from pitwall.llm.corpus import text_hash
-from pitwall.operators.joins import lookup
+from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.joins import lookup, never_broadcast, rows_of_groups
 from pitwall.runtime.frames import unused_name
 from pitwall.runtime.scratch import materialize, materialize_measured, materialize_outcome
 
 WILDCARD = "<*>"
 VARIABLE_TOKEN = "[0-9@]|://"
-BANDS, BAND_FIELDS = 3, 4
-FIELDS = BANDS * BAND_FIELDS
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = [*_DOCUMENT, "line_no"]
-_VARIABLE_FIELD = 0
 
 
 @dataclass(frozen=True)
@@ -48,15 +44,9 @@ class TemplateTree:
     similarity: float = 0.75
     min_docs: int = 5
 
-    def field_start(self, field: int) -> Column:
-        """How many of a line's ``size`` tokens come before a field."""
-        return F.expr(f"int({self.depth} + greatest(size - {self.depth}, 0L) * {field} DIV {FIELDS})")
-
-    def field_size(self, field: int) -> Column:
-        return self.field_start(field + 1) - self.field_start(field)
-
-    def field_tokens(self, field: int) -> Column:
-        return F.slice("tokens", self.field_start(field) + 1, self.field_size(field))
+    def tokens_needed(self) -> Column:
+        """How many of a line's ``size`` tokens a template must fix."""
+        return F.ceil(self.similarity * F.col("size")).cast("int")
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = True) -> DataFrame:
@@ -69,8 +59,11 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
     """
 
     def lines_to_drop() -> DataFrame:
-        lines = _templated_lines(docs, tree)
-        recurring = lookup(lines, _recurring(lines, tree).select("template", "first"), ["template"])
+        lines = _hashed_lines(docs, tree)
+        _, matches = _templates_and_matches(lines, tree)
+        # No template starts later than a line that matches it, so only the latest can start with that line.
+        firsts = matches.groupBy("variant").agg(F.max("first").alias("first"))
+        recurring = lookup(lines, firsts, ["variant"])
         if keep_first:
             recurring = recurring.where(~_precedence().eqNullSafe(F.col("first")))
         return recurring.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("line_nos"))
@@ -91,17 +84,21 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), *
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What :func:`drop_recurring_lines` takes for boilerplate: each ``template`` as text, with its ``documents``."""
 
-    def examples() -> DataFrame:
-        lines = _templated_lines(docs, tree)
-        example = lines.groupBy("template").agg(F.min(F.struct(*_LINE, "fields")).alias("example"))
-        return lookup(example, _recurring(lines, tree), ["template"]).select("example.*", "documents")
+    def spelled_out() -> DataFrame:
+        templates, _ = _templates_and_matches(_hashed_lines(docs, tree), tree)
+        fixed = templates.select("template", "documents", F.explode("hashes").alias("hash"))
+        hashed = _with_leaf(docs, tree).withColumn("hashes", _token_hashes())
+        tokens = hashed.select(F.posexplode(F.arrays_zip("hashes", "tokens"))).select("pos", "col.*")
+        spellings = rows_of_groups(tokens.toDF("position", "hash", "token"), fixed, ["hash"]).distinct()
 
-    shown = _tokenized(lookup(_lines(docs), materialize_outcome(docs.sparkSession, examples), _LINE, match_nulls=True))
-    fields = [
-        F.when(F.col("fields")[field] != _VARIABLE_FIELD, tree.field_tokens(field)).otherwise(F.array(F.lit(WILDCARD)))
-        for field in range(FIELDS)
-    ]
-    return shown.select(F.concat_ws(" ", F.slice("tokens", 1, tree.depth), *fields).alias("template"), "documents")
+        position = F.explode(F.sequence(F.lit(0), F.col("size") - 1)).alias("position")
+        places = templates.select("template", "documents", position)
+        filled = lookup(places, lookup(fixed, spellings, ["hash"]), places.columns, "left").fillna({"token": WILDCARD})
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "token")))["token"], " ")
+        shown = filled.groupBy("template", "documents").agg(text.alias("text"))
+        return shown.select(F.col("text").alias("template"), "documents")
+
+    return materialize_outcome(docs.sparkSession, spelled_out)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -127,51 +124,100 @@ def _tokenized(lines: DataFrame) -> DataFrame:
     return lines.withColumn("tokens", tokens).withColumn("size", F.size("tokens"))
 
 
-def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that could recur, with the id of their ``template`` and its ``fields``."""
-    leaf = F.xxhash64("size", F.slice("tokens", 1, tree.depth))
-    fields = F.array(*(F.hash(tree.field_tokens(field)).bitwiseOR(1) for field in range(FIELDS)))
-    parsed = materialize(_tokenized(_lines(docs)).select(*_LINE, "size", leaf.alias("leaf"), fields.alias("fields")))
-    clustered = materialize(_clustered(parsed, tree))
-
-    agreeing = (
-        F.when(F.col("fields")[field] == F.col("agreed")[field], tree.field_size(field)).otherwise(0)
-        for field in range(FIELDS)
-    )
-    fixed_tokens = reduce(add, agreeing, F.least("size", F.lit(tree.depth)))
-    generalised = F.when(fixed_tokens >= tree.similarity * F.col("size"), F.col("agreed")).otherwise(F.col("fields"))
-    lines = lookup(clustered, _agreed_fields(clustered), ["cluster"]).withColumn("fields", generalised)
-    return materialize(lines.select(*_LINE, "fields", F.xxhash64("leaf", "fields").alias("template")))
-
-
-def _clustered(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add each line's largest ``cluster``. Most lines of a corpus share no band with enough others, and end here."""
-    bands = [F.xxhash64("leaf", F.lit(i), F.slice("fields", i * BAND_FIELDS + 1, BAND_FIELDS)) for i in range(BANDS)]
-    cluster = F.explode(F.array(*bands)).alias("cluster")
-    sizes = parsed.select(cluster).groupBy("cluster").count()
-    large, measured = materialize_measured(sizes.where(F.col("count") >= tree.min_docs), clusters=F.count("*"))
-
-    may_be_large = may_be_among(large.select("cluster"), measured["clusters"])
-    hopeful = materialize(parsed.where(any_of([may_be_large(band) for band in bands])))
-    offers = lookup(hopeful.select(*_LINE, cluster), large, ["cluster"])
-    chosen = offers.groupBy(*_LINE).agg(F.max_by("cluster", F.struct("count", "cluster")).alias("cluster"))
-    return lookup(hopeful, chosen, _LINE, match_nulls=True)
-
-
-def _agreed_fields(clustered: DataFrame) -> DataFrame:
-    """Per cluster and field the value that more than half of its lines have, or else the mark of a variable."""
-    votes = clustered.select("cluster", F.posexplode("fields").alias("field", "value"))
-    counted = votes.groupBy("cluster", "field", "value").count()
-    majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("value", "count")).otherwise(_VARIABLE_FIELD)
-    decided = counted.groupBy("cluster", "field").agg(majority.alias("value"))
-    in_order = (F.max(F.when(F.col("field") == field, F.col("value"))) for field in range(FIELDS))
-    return decided.groupBy("cluster").agg(F.array(*in_order).alias("agreed"))
-
-
-def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    documents = lines.select("template", *_DOCUMENT).distinct()
+def _with_leaf(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    return _tokenized(_lines(docs)).withColumn("leaf", F.xxhash64("size", F.slice("tokens", 1, tree.depth)))
+
+
+def _token_hashes() -> Column:
+    return F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
+
+
+def _hashed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that could recur, with their tokens' ``hashes``. Those with equal tokens are one ``variant``.
+
+    Most lines of a corpus lie in a leaf with too few others, and end here.
+    """
+    lines = _with_leaf(docs, tree)
+    sizes = lines.groupBy("leaf").count()
+    large, measured = materialize_measured(sizes.where(F.col("count") >= tree.min_docs), leaves=F.count("*"))
+    flagged = lines.withColumn("hopeful", may_be_among(large.select("leaf"), measured["leaves"])(F.col("leaf")))
+
+    # A filter would be pushed below the tokens, and split every line again for each use of them.
+    hashes = F.explode(F.when(F.col("hopeful"), F.array(_token_hashes()))).alias("hashes")
+    return materialize(flagged.select(*_LINE, "size", hashes).withColumn("variant", F.xxhash64("hashes")))
+
+
+def _templates_and_matches(lines: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The recurring templates, and for each ``variant`` that matches one that template's ``first`` document."""
+    holders = materialize(lines.select("variant", *_DOCUMENT).distinct())
+    variants = materialize(_variants(lines, holders, tree))
+    proposed = materialize(_majority_templates(variants, tree))
+    matches = _recurring(_matches(proposed, variants, tree), holders, variants, tree)
+    return lookup(proposed, matches.select("template", "documents").distinct(), ["template"]), matches
+
+
+def _variants(lines: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant with its number of documents as ``weight``, and the ``hashes`` that could be fixed, rarest first."""
+    weights = holders.groupBy("variant").agg(F.count("*").alias("weight"))
+    distinct = first_per_key(lines.select("variant", "size", "hashes"), ["variant"], "size")
+    weighted = materialize(lookup(distinct, weights, ["variant"]))
+    tokens = weighted.select("variant", "size", "weight", F.explode("hashes").alias("hash"))
+    counts = tokens.groupBy("hash").agg(F.sum("weight").alias("count"))
+    shared = lookup(tokens, counts.where(F.col("count") >= min(2, tree.min_docs)), ["hash"])
+    return _rarest_first(shared, ["variant", "size", "weight"], tree)
+
+
+def _rarest_first(tokens: DataFrame, group: list[str], tree: TemplateTree) -> DataFrame:
+    """Gather each group's ``hashes`` and their ``counts``, if they are enough for a match."""
+    ordered = tokens.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("count", "hash"))).alias("tokens"))
+    gathered = ordered.select(*group, F.col("tokens.hash").alias("hashes"), F.col("tokens.count").alias("counts"))
+    return gathered.where(F.size("hashes") >= tree.tokens_needed())
+
+
+def _keys(tree: TemplateTree) -> Column:
+    """Of the tokens in which a line and a template match, the rarest is among these for both."""
+    return F.explode(F.slice("hashes", 1, F.size("hashes") - tree.tokens_needed() + 1)).alias("key")
+
+
+def _majority_templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per large cluster, the tokens of more than half of the lines that have no larger cluster."""
+    members = variants.select("variant", "weight", _keys(tree))
+    sizes = members.groupBy("key").agg(F.sum("weight").alias("lines"))
+    offers = lookup(members, sizes.where(F.col("lines") >= tree.min_docs), ["key"])
+    voters = materialize(first_per_key(offers, ["variant"], F.desc("lines"), "key"))
+    turnout = voters.groupBy("key").agg(F.sum("weight").alias("turnout"))
+
+    ballots = lookup(variants, voters.select("variant", "key"), ["variant"])
+    votes = ballots.select("key", "size", "weight", F.inline(F.arrays_zip("hashes", "counts")).alias("hash", "count"))
+    counted = votes.groupBy("key", "size", "hash", "count").agg(F.sum("weight").alias("votes"))
+    agreed = lookup(counted, turnout, ["key"]).where(2 * F.col("votes") > F.col("turnout"))
+    return _as_templates(_rarest_first(agreed, ["key", "size"], tree))
+
+
+def _as_templates(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows.select(F.xxhash64("hashes").alias("template"), "size", "hashes"), ["template"], "size")
+
+
+def _matches(templates: DataFrame, variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Every ``template`` with every ``variant`` of which it fixes enough tokens."""
+    keys = never_broadcast(templates.select("template", _keys(tree)))
+    pairs = lookup(variants.select("variant", _keys(tree)), keys, ["key"]).select("variant", "template").distinct()
+    fixed = never_broadcast(templates.select("template", F.col("hashes").alias("fixed")))
+    tokens = never_broadcast(variants.select("variant", "size", "hashes"))
+    compared = lookup(lookup(pairs, tokens, ["variant"]), fixed, ["template"])
+    similar = F.size(F.array_intersect("hashes", "fixed")) >= tree.tokens_needed()
+    judged = materialize(compared.select("variant", "template", similar.alias("similar")))
+    return judged.where("similar").drop("similar")
+
+
+def _recurring(matches: DataFrame, holders: DataFrame, unmatched: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The matches of the templates that recur and are the most widespread for one of the ``unmatched`` variants."""
+    documents = lookup(holders, matches, ["variant"]).select("template", *_DOCUMENT).distinct()
     counted = documents.groupBy("template").agg(F.count("*").alias("documents"), F.min(_precedence()).alias("first"))
-    return counted.where(F.col("documents") >= tree.min_docs)
+    recurring = materialize(lookup(matches, counted.where(F.col("documents") >= tree.min_docs), ["template"]))
+    offers = lookup(recurring, unmatched.select("variant"), ["variant"], "left_semi")
+    chosen = first_per_key(offers, ["variant"], F.desc("documents"), "template")
+    return materialize(rows_of_groups(recurring, chosen, ["template"]))
 
 
 def _precedence() -> Column:
