@@ -9,12 +9,15 @@ The tree is that of Drain (He et al., ICWS 2017), restated so that the order of
 4. Lines with a key in common form a cluster, and each line votes in its largest. A cluster's template
    keeps the tokens on which most voters agree; the others are variable.
 5. A template is compared, token by token, with every line that shares a key with it, so no match is missed.
-6. Lines that match a template found in enough documents are dropped.
+6. Lines without a recurring template are clustered again until no new one appears. Each line that is
+   still left is then tried as a template itself, which finds those that win no vote.
+7. Lines that match a template found in enough documents are dropped.
 
 Equal lines are compared once, as a hash per token. Text is shuffled at most once, to apply the verdicts.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,9 +154,20 @@ def _templates_and_matches(lines: DataFrame, tree: TemplateTree) -> tuple[DataFr
     """The recurring templates, and for each ``variant`` that matches one that template's ``first`` document."""
     holders = materialize(lines.select("variant", *_DOCUMENT).distinct())
     variants = materialize(_variants(lines, holders, tree))
-    proposed = materialize(_majority_templates(variants, tree))
-    matches = _recurring(_matches(proposed, variants, tree), holders, variants, tree)
-    return lookup(proposed, matches.select("template", "documents").distinct(), ["template"]), matches
+    unmatched, voting, templates, matches = variants, True, [], []
+    while True:
+        proposal = _majority_templates(unmatched, tree) if voting else _as_templates(unmatched)
+        proposed, measured = materialize_measured(proposal, templates=F.count("*"))
+        if voting and not measured["templates"]:
+            voting = False
+            continue
+        found = _recurring(_matches(proposed, variants, tree), holders, unmatched, tree)
+        templates.append(lookup(proposed, found.select("template", "documents").distinct(), ["template"]))
+        matches.append(found)
+        if not voting:
+            return reduce(DataFrame.union, templates), reduce(DataFrame.union, matches)
+        if voting := not found.isEmpty():
+            unmatched = materialize(lookup(unmatched, found.select("variant").distinct(), ["variant"], "left_anti"))
 
 
 def _variants(lines: DataFrame, holders: DataFrame, tree: TemplateTree) -> DataFrame:
