@@ -2,12 +2,14 @@
 
 The kernel of two texts is the number of letter n-grams, of all lengths from one to four, that are
 present in both, normalised to 1 for equal texts. Kernel ridge regression, one language against the
-rest, is solved in the span of a few hundred Nyström landmarks. N-grams are hashed into a fixed
-number of buckets, which turns the kernel into a matrix product. The landmarks and their
-coefficients are multiplied out once, so a batch of documents is scored by a single product.
+rest, is solved in the span of a few hundred Nyström landmarks. N-grams are matched by 64-bit hash.
+The landmarks and their coefficients are multiplied out once, so a text is scored by adding up the
+weights of its n-grams. A long text has the mean score of windows that cover all of it, since the
+many rare n-grams of a whole book would drown those that tell its language.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.corpus import has_letter, with_fields
 from pitwall.llm.sampling import SampleBound, labelled_sample
-from pitwall.llm.words import GOLDEN, letters
+from pitwall.llm.words import GOLDEN, letters, scramble
 from pitwall.llm.workers import map_texts
 
 UNDETERMINED = "und"
@@ -25,51 +27,81 @@ MIN_SCORE = 0.3
 TRAINING_BOUND = SampleBound(documents=2000, text_bytes=16 << 20)
 
 MAX_NGRAM = 4
-BUCKET_BITS = 16
 
-_BATCH = 32
-_LETTERS_AT_ONCE = 1 << 18
+_WINDOW_LETTERS = 1 << 14
 _EXCERPT_BYTES = (16, 32, 64, 128, 256)
-_WEIGHT_STEP = 2.0**-14
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per n-gram bucket and a column for each of the ``languages``."""
+    """``weights`` has a row for each of the sorted ``ngrams`` and a column for each of the ``languages``."""
 
     languages: tuple[str, ...]
+    ngrams: np.ndarray
     weights: np.ndarray
 
     @classmethod
     def fit(cls, texts: Sequence[bytes], labels: Sequence[str], landmarks: int, ridge: float) -> "LanguageModel":
         """The first texts are the landmarks. Each also teaches as an excerpt, so that short texts score fairly."""
         if not texts:
-            return cls((UNDETERMINED,), np.zeros((1 << BUCKET_BITS, 1), np.float32))
+            return cls((UNDETERMINED,), np.zeros(0, np.uint64), np.zeros((0, 1), np.float32))
         languages, classes = np.unique(labels, return_inverse=True)
         examples = [example for turn, text in enumerate(texts) for example in (text, _excerpt(text, turn))]
         targets = np.eye(len(languages))[np.repeat(classes, 2)]
 
-        basis = presence(examples[:landmarks])
-        used = np.flatnonzero(basis.any(axis=0))
-        basis = _normalised(basis, used)
-        batches = (presence(examples[start : start + 4 * _BATCH]) for start in range(0, len(examples), 4 * _BATCH))
-        kernel = np.vstack([_normalised(batch, used) @ basis.T for batch in batches]).astype(float)
-        system = kernel.T @ kernel + ridge * (kernel[: len(basis)] + 1e-4 * np.eye(len(basis)))
+        basis = _Landmarks(examples[:landmarks])
+        kernel = np.array([np.mean([*map(basis.kernel, _windows(example))], axis=0) for example in examples])
+        among_landmarks = np.array([basis.kernel(ngram_hashes(example)) for example in examples[:landmarks]])
+        system = kernel.T @ kernel + ridge * (among_landmarks + 1e-4 * np.eye(len(among_landmarks)))
         coefficients = np.linalg.solve(system, kernel.T @ targets)
-
-        # Rounded weights add up without error, so a score does not depend on the batch in which it is computed.
-        weights = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32)
-        weights[used] = np.round(basis.T @ coefficients.astype(np.float32) / _WEIGHT_STEP) * _WEIGHT_STEP
-        return cls(tuple(languages.tolist()), weights)
+        return cls(tuple(languages.tolist()), basis.ngrams, basis.weights(coefficients))
 
     def predict(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's best language, the first in the alphabet on a tie, and its regression value within 0 to 1."""
         values = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(texts), _BATCH):
-            present = presence(texts[start : start + _BATCH])
-            values[start : start + _BATCH] = present.astype(np.float32) @ self.weights / _norms(present)
+        for row, text in zip(values, texts):
+            row[:] = np.mean([*map(self._values, _windows(text))], axis=0)
         return np.array(self.languages)[values.argmax(axis=1)], values.max(axis=1).clip(0, 1)
 
+    def _values(self, present: np.ndarray) -> np.ndarray:
+        known = self.weights.take(_places(present, self.ngrams), axis=0)
+        return known.sum(axis=0, dtype=float) / np.sqrt(len(present))
+
+
+class _Landmarks:
+    """Texts indexed by n-gram, so that the work for a kernel grows only with the n-grams that are shared."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        present = [ngram_hashes(text) for text in texts]
+        self.ngrams = _distinct(present)
+        self._norms = np.sqrt([len(own) for own in present])
+        self._rows = [_places(own, self.ngrams).astype(np.int32) for own in present]
+        self._counts = np.zeros(len(self.ngrams), np.int32)
+        for rows in self._rows:
+            self._counts[rows] += 1
+
+        # The holders of each n-gram lie together, and are filled in from the end.
+        self._starts = np.cumsum(self._counts)
+        self._holders = np.empty(self._starts[-1], np.int32)
+        for landmark, rows in enumerate(self._rows):
+            self._starts[rows] -= 1
+            self._holders[self._starts[rows]] = landmark
+
+    def kernel(self, present: np.ndarray) -> np.ndarray:
+        """The kernel of a text, given by its n-grams, with each landmark."""
+        rows = _places(present, self.ngrams)
+        counts = self._counts[rows]
+        entries = np.repeat(self._starts[rows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self._holders.take(entries), minlength=len(self._norms))
+        return shared / (self._norms * np.sqrt(len(present)))
+
+    def weights(self, coefficients: np.ndarray) -> np.ndarray:
+        """Turn a row of coefficients per landmark into a row of weights per n-gram."""
+        weights = np.zeros((len(self.ngrams), coefficients.shape[1]), np.float32)
+        for rows, share in zip(self._rows, coefficients / self._norms[:, None]):
+            weights[rows] += share
+        return weights
+
 
 def train_language_model(
     docs: DataFrame, bound: SampleBound = TRAINING_BOUND, landmarks: int = 384, ridge: float = 0.1
@@ -85,7 +117,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, which is near 1 for a clear case and near 0 for an unknown script.
 
     Both depend on ``text`` alone, so repeated texts get the same answer. A text that is null or has
-    no letter is ``und`` with score 0. Nothing is shuffled; the model has 256 kB per language.
+    no letter is ``und`` with score 0. Nothing is shuffled; the model has a row per n-gram it knows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -111,26 +143,33 @@ def keep_identified(
     return identify_language(docs, model).where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score))
 
 
-def presence(texts: Sequence[bytes]) -> np.ndarray:
-    """One row per text that marks the buckets of all its n-grams. The gaps around words count as letters."""
-    present = np.zeros((len(texts), 1 << BUCKET_BITS), bool)
-    for row, text in zip(present, texts):
-        codes = letters(text)
-        for start in range(0, len(codes), _LETTERS_AT_ONCE):
-            part = codes[start : start + _LETTERS_AT_ONCE + MAX_NGRAM - 1] + np.uint64(1)
-            hashes = np.zeros(len(part) + 1, np.uint64)
-            for skip in range(MAX_NGRAM):
-                hashes = (hashes[:-1] + part[skip:]) * GOLDEN
-                row[(hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64)] = True
-    return present
+def ngram_hashes(text: bytes) -> np.ndarray:
+    """The sorted 64-bit hashes of all distinct n-grams of a text. The gaps around words count as letters."""
+    return _distinct(list(_windows(text)))
+
+
+def _windows(text: bytes) -> Iterator[np.ndarray]:
+    """The n-grams of each of a text's equal parts, which overlap so that none is lost between them."""
+    codes = letters(text)
+    width = math.ceil(len(codes) / math.ceil(len(codes) / _WINDOW_LETTERS))
+    for start in range(0, len(codes), width):
+        part = scramble(codes[start : start + width + MAX_NGRAM - 1] + np.uint64(1))
+        by_length = [part]
+        for skip in range(1, MAX_NGRAM):
+            by_length.append(by_length[-1][:-1] * GOLDEN + part[skip:])
+        yield _distinct(by_length)
 
 
-def _norms(present: np.ndarray) -> np.ndarray:
-    return np.sqrt([[np.count_nonzero(row)] for row in present], dtype=np.float32)
+def _distinct(parts: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.concatenate(parts)
+    hashes.sort()
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
-def _normalised(present: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return present.take(buckets, axis=1) / _norms(present)
+def _places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The places among the sorted ``known`` hashes of those ``hashes`` that are there."""
+    places = np.searchsorted(known, hashes)
+    return places[known.take(places, mode="clip") == hashes] if len(known) else places[:0]
 
 
 def _excerpt(text: bytes, turn: int) -> bytes:

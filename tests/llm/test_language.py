@@ -27,9 +27,27 @@ def test_the_kernel_counts_shared_ngrams_of_all_lengths():
     def ngrams(text):
         return {text[start : start + size] for size in range(1, 5) for start in range(len(text) - size + 1)}
 
-    left, right = language.presence(["Grüße, 12 Welten!".encode(), b"die welt welt"])
-    assert left.sum() == len(ngrams(" grüße welten "))
-    assert (left & right).sum() == len(ngrams(" grüße welten ") & ngrams(" die welt welt "))
+    left, right = map(language.ngram_hashes, ["Grüße, 12 Welten!".encode(), b"die welt welt"])
+    assert len(left) == len(ngrams(" grüße welten "))
+    assert len(np.intersect1d(left, right)) == len(ngrams(" grüße welten ") & ngrams(" die welt welt "))
+
+
+def test_books_in_large_alphabets_keep_their_language_and_unknown_ones_score_nothing():
+    chance = random.Random(4)
+
+    # The languages are made up for the test: each draws at random from 2000 ideographs of its own.
+    def text(alphabet, length):
+        signs = [chr(0x4E00 + 2000 * alphabet + rank) for rank in range(2000)]
+        return "".join(chance.choices(signs, [1 / rank for rank in range(1, 2001)], k=length)).encode()
+
+    taught = language.LanguageModel.fit([text(n % 2, 3000) for n in range(60)], ["aa", "bb"] * 30, 384, 0.1)
+    books = [text(alphabet, 300_000) for alphabet in range(3)]
+    found, scores = taught.predict(books)
+    assert list(found[:2]) == ["aa", "bb"] and min(scores[:2]) >= language.MIN_SCORE and scores[2] < 0.01
+
+    padded = f" {books[0].decode()} "
+    distinct = {padded[start : start + size] for size in range(1, 5) for start in range(len(padded))}
+    assert len(language.ngram_hashes(books[0])) == len(distinct)
 
 
 def test_held_out_documents_are_identified_and_teach_nothing(spark, tmp_path):

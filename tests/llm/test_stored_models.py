@@ -21,6 +21,7 @@ def test_a_language_model_comes_back_whole_and_is_never_overwritten(spark, tmp_p
 
     loaded = load_model(spark, LanguageModel, folder)
     assert loaded.languages == model.languages and (loaded.weights == model.weights).all()
+    assert (loaded.ngrams == model.ngrams).all()
     with pytest.raises(ValueError, match="holds no TextCnn"):
         load_model(spark, text_cnn.TextCnn, folder)
 
