@@ -1,13 +1,17 @@
 """The tables of a corpus, and expressions that identify and split their rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.functions.predicates import all_present
 from pitwall.operators.dedupe import first_per_key
+from pitwall.operators.joins import lookup
 from pitwall.runtime.frames import unused_name
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_TURNS_AT_ONCE = 1024
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``conversations`` from a corpus folder."""
@@ -15,18 +19,34 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 
 def prompts_and_responses(conversations: DataFrame) -> DataFrame:
-    """Each assistant turn as the ``response`` to the user turn before it, with a ``doc_id`` of conversation and turn.
+    """Every assistant turn as a ``response``, with a ``doc_id`` of conversation and turn.
+
+    Its ``prompt`` is all that was said since the response before, in any role, joined by line feeds; it may be empty.
+    Turns after a conversation's last response prompt nothing and are left out. A row without a conversation or
+    number has no place: if it is a response its prompt is empty, and otherwise it is left out.
 
-    Of several rows for one turn the least text counts. Turns are matched by number, so no conversation is gathered.
+    Of several rows for one turn and role the least text counts. No conversation is gathered whole.
     """
     key = ["conv_id", "turn"]
-
-    def said_by(role: str, turn: Column, name: str) -> DataFrame:
-        turns = conversations.where(F.col("role") == role).select("conv_id", turn, "text").toDF(*key, name)
-        return first_per_key(turns, key, F.asc_nulls_last(name))
-
-    pairs = said_by("user", F.col("turn") + 1, "prompt").join(said_by("assistant", F.col("turn"), "response"), key)
-    return pairs.select(F.concat_ws("/", *key).alias("doc_id"), "prompt", "response")
+    placed, is_response = all_present(key), F.col("role").eqNullSafe("assistant")
+    block = F.floor(F.col("turn") / _TURNS_AT_ONCE).alias("block")
+    turns = conversations.where(placed).select(*key, "role", "text", block)
+    response_turn = F.min(F.when(is_response, F.col("turn")))
+
+    # A turn leads to the next response in its block of turns, or else to the first in a later block.
+    blocks = turns.groupBy("conv_id", "block").agg(response_turn.alias("first"))
+    later = Window.partitionBy("conv_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = blocks.select("conv_id", "block", F.min("first").over(later).alias("beyond"))
+    ahead = response_turn.over(Window.partitionBy("conv_id", "block").orderBy(F.desc("turn")))
+    said = first_per_key(turns, [*key, "role"], F.asc_nulls_last("text")).withColumn("ahead", ahead)
+    led = lookup(said, beyond, ["conv_id", "block"]).withColumn("leads_to", F.coalesce("ahead", "beyond"))
+
+    context = F.sort_array(F.collect_list(F.when(~is_response, F.struct("turn", "role", "text"))))
+    prompt, response = F.array_join(context["text"], "\n"), F.min(F.when(is_response, F.col("text")))
+    pairs = led.where(F.isnotnull("leads_to")).groupBy("conv_id", "leads_to").agg(prompt, response)
+    unplaced = conversations.where(~placed & is_response).select(*key, F.lit(""), "text").distinct()
+    examples = pairs.union(unplaced).toDF(*key, "prompt", "response")
+    return examples.select(F.concat_ws("/", *key).alias("doc_id"), "prompt", "response")
 
 
 def whole_text(column: str = "text") -> Column:
