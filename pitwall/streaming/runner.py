@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.runtime.scratch import materialize, scratch_scope
+from pitwall.runtime.tasks import small_tasks
 from pitwall.tables.views import application_view
 
 BATCH_ID = "batch_id"
@@ -35,7 +36,8 @@ def start(
 
 def drain(stream: DataFrame, sink: Sink, checkpoint: str, *, copy_batches: bool = True) -> None:
     """Feed the sink everything that has arrived since the last run, then stop."""
-    start(stream, sink, checkpoint, copy_batches=copy_batches).awaitTermination()
+    with small_tasks(stream.sparkSession):
+        start(stream, sink, checkpoint, copy_batches=copy_batches).awaitTermination()
 
 
 def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
