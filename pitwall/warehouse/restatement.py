@@ -4,16 +4,17 @@ A result is published as its own delivery described it, so a renamed driver or t
 standings until this job has run.
 """
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import first_per_key
-from pitwall.operators.joins import lookup, never_broadcast
+from pitwall.operators.joins import lookup, never_broadcast, sift, with_possible_match
 from pitwall.runtime.concurrency import run_together
-from pitwall.runtime.scratch import materialize_measured
+from pitwall.runtime.scratch import materialize, materialize_measured
 from pitwall.sources.feeds import CONSTRUCTORS, DRIVERS, ENTRY, FILE_DATE, RACES, RESULTS, Feed, Source
 from pitwall.tables.changes import upsert
 from pitwall.warehouse import rules
@@ -60,13 +61,33 @@ def _restated(warehouse: Warehouse, source: Source, latest: date) -> DataFrame:
     def accepted(feed: Feed) -> DataFrame:
         return rules.accepted_from(source, feed, source.read(feed).where(F.col(FILE_DATE) <= latest))
 
+    def with_latest(rows: DataFrame, feed: Feed) -> DataFrame:
+        columns, last_listed = RESTATED[feed], first_per_key(accepted(feed), feed.identity, F.desc(FILE_DATE))
+        return lookup(rows, last_listed.select(*feed.identity, *columns).withColumnsRenamed(columns), feed.identity)
+
     # Race results do not keep the team's id, and the processed result may since have been overwritten.
     recovered = HeldResults(warehouse).table.read().where(F.col("status") == RECOVERED)
     entered_by = (*ENTRY, FILE_DATE, "constructor_id")
     teams = accepted(RESULTS).select(*entered_by).union(recovered.select(*ENTRY, "settled_date", "constructor_id"))
     rows = warehouse.read("race_results").withColumnsRenamed({name: f"old_{name}" for name in RESTATED_COLUMNS})
-    rows = lookup(rows, never_broadcast(teams), [*ENTRY, FILE_DATE])
-    for feed, columns in RESTATED.items():
-        last_listed = first_per_key(accepted(feed), feed.identity, F.desc(FILE_DATE))
-        rows = lookup(rows, last_listed.select(*feed.identity, *columns).withColumnsRenamed(columns), feed.identity)
-    return rows.where(" OR ".join(f"NOT ({name} <=> old_{name})" for name in RESTATED_COLUMNS))
+
+    # The rows that can change are found from a few columns, and only they pass through the joins whole.
+    entries = lookup(rows.select(*ENTRY, FILE_DATE, "old_team"), never_broadcast(teams), [*ENTRY, FILE_DATE])
+    entries, can_change = with_latest(entries, CONSTRUCTORS), _differs(["team"])
+    for feed in (RACES, DRIVERS):
+        names = RESTATED[feed].values()
+        published = rows.select(*feed.identity, *(f"old_{name}" for name in names)).distinct()
+        outdated = with_latest(published, feed).where(_differs(names)).select(*feed.identity)
+        entries = with_possible_match(entries, outdated, feed.name)
+        can_change |= F.col(feed.name)
+    suspects = materialize(entries.where(can_change).select(*entered_by))
+
+    rows, _ = sift(rows, suspects.select(*ENTRY))
+    rows = lookup(rows, never_broadcast(suspects), [*ENTRY, FILE_DATE])
+    for feed in RESTATED:
+        rows = with_latest(rows, feed)
+    return rows.where(_differs(RESTATED_COLUMNS))
+
+
+def _differs(names: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(f"NOT ({name} <=> old_{name})" for name in names))
