@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.timing import lap_totals
 from pitwall.operators.dedupe import CONFLICTING, COPIES, collapse_copies, first_per_key
-from pitwall.operators.joins import lookup
+from pitwall.operators.joins import never_broadcast
 from pitwall.runtime.concurrency import run_together
 from pitwall.runtime.scratch import materialize, scratch_scope
 from pitwall.sources.feeds import ENTRY, FILE_DATE, LAP_TIMES
@@ -56,7 +56,9 @@ class LapTotals:
 
         cars = materialize(laps.select(*ENTRY).distinct())
         agreed = self.delivered.scan_near(cars, ENTRY).where(f"NOT {CONFLICTING}")
-        counting = first_per_key(lookup(agreed, cars, ENTRY, "left_semi"), LAP_TIMES.merge_key, F.desc(FILE_DATE))
+        # Stored laps have no copies, so no car is hot, and one shuffle by car serves the join and both steps after it.
+        of_cars = agreed.join(never_broadcast(cars), list(ENTRY), "left_semi")
+        counting = first_per_key(of_cars, LAP_TIMES.merge_key, F.desc(FILE_DATE))
         replace_groups(self.table, lap_totals(counting), ENTRY, cars)
 
 
