@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 @contextmanager
 def work_done(spark):
-    """Yield a counter that holds ``rows_shuffled``, ``bytes_shuffled`` and ``rows_written`` once the block ends."""
+    """Yield a counter that holds ``rows_shuffled``, ``bytes_shuffled`` and ``rows_written`` once the block ends.
+
+    ``write_memory`` is what the tasks that wrote rows took for sorting and hashing, in bytes.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,3 +26,4 @@ def work_done(spark):
             work["rows_shuffled"] += stage.shuffleWriteRecords()
             work["bytes_shuffled"] += stage.shuffleWriteBytes()
             work["rows_written"] += stage.outputRecords()
+            work["write_memory"] += stage.peakExecutionMemory() if stage.outputRecords() else 0
