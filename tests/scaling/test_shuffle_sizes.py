@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from pitwall.operators.joins import lookup
 from pitwall.runtime import tasks
 from pitwall.warehouse import publish
 from tests.scaling.published import RACES, published
@@ -21,6 +24,17 @@ def test_standings_get_more_shuffle_partitions_as_the_results_grow(cluster, tmp_
     assert cluster.conf.get(PARTITIONS, None) is None
 
 
+def test_a_hot_team_is_split_as_soon_as_it_outgrows_a_task(cluster):
+    # The text is made up for the test, such that it does not compress: about 50 MB for the hot team.
+    text = F.concat(*(F.sha2(F.expr(f"STRING(id * 8 + {part})"), 512) for part in range(8)))
+    results = cluster.range(60_000, numPartitions=8).select(F.expr("IF(id % 6 = 0, id, 0) AS team"), text.alias("text"))
+    teams = cluster.range(60_000).selectExpr("id AS team")
+    with tasks.small_tasks(cluster), tasks.shuffles_for(cluster, 60_000):
+        summary = lookup(results, teams, ["team"]).agg(F.sum(F.length("text")))
+        assert summary.collect()[0][0] == 60_000 * 1024
+    assert "skew=true" in plan_of(summary)
+
+
 def test_the_largest_need_holds_unless_the_session_has_chosen(cluster):
     with tasks.shuffles_for(cluster, 1_000_000):
         with tasks.shuffles_for(cluster, 5_000_000), tasks.shuffles_for(cluster, 900_000):
