@@ -1,10 +1,14 @@
+from pitwall.plans.landed_files import create_raw_tables
 from pitwall.plans.workspace import zone_of_files
-from pitwall.sources.archive import Archive
+from pitwall.sources.archive import LANDING_FILES_SCHEMA, Archive
+from pitwall.sources.export import land_files
 from pitwall.sources.feeds import PIT_STOPS
+from pitwall.sources.landing import Arrangement, LandingZone
 from tests.support.archives import DAY_1, write_archive
 from tests.support.compare import assert_same_rows
-from tests.support.frames import local_path
+from tests.support.frames import frame, local_path
 from tests.support.sessions import session_with
+from tests.support.work import work_done
 
 CHECKSUMMED = {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -19,3 +23,29 @@ def test_each_archived_text_is_landed_as_a_single_file(spark, tmp_path):
     zone = zone_of_files(archive, [PIT_STOPS])
     assert_same_rows(zone.read(PIT_STOPS).select("race_id"), [(race,) for race in range(5)])
     assert len(list(local_path(zone.path(PIT_STOPS, DAY_1)).iterdir())) == len(texts)
+
+
+def test_tiny_files_are_counted_by_few_tasks(spark, tmp_path):
+    # The contents are made up for the test.
+    texts = [{"file_id": file, "feed": "pit_stops", "content": "[{}]", "file_date": DAY_1} for file in range(1200)]
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": "4"})
+    with work_done(session) as work:
+        counts = create_raw_tables(session, write_archive(tmp_path, landing_files=texts))
+        assert_same_rows(counts, [("pit_stops", DAY_1, 1200, 1200)])
+    assert 0 < work["tasks"] < 50 + spark.sparkContext.defaultParallelism
+
+
+def test_a_mounted_folder_gets_the_same_files_as_any_other_store(spark, tmp_path):
+    # The contents, some of them damaged, are made up for the test.
+    rows = [(1, "pit_stops", content, DAY_1) for content in ("﻿[]", "[]", "[]", "", None, '[{"time":"é\r\n')]
+    texts = frame(spark, LANDING_FILES_SCHEMA, [*rows, (None, "races", "raceId\n1", None)]).toArrow()
+    (tmp_path / "store").mkdir()
+    session = session_with(spark, {"fs.viewfs.mounttable.landing.link./zone": (tmp_path / "store").as_uri()})
+
+    def landed(root, folder):
+        land_files(LandingZone(session, root, Arrangement.BY_FEED), session.createDataFrame(texts))
+        return sorted((file.parent.relative_to(folder), file.read_bytes()) for file in folder.rglob("part-*"))
+
+    mounted = landed(str(tmp_path / "a mount"), tmp_path / "a mount")
+    assert len(mounted) == len(texts)
+    assert mounted == landed("viewfs://landing/zone", tmp_path / "store")

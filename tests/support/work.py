@@ -10,6 +10,7 @@ def work_done(spark):
     """Yield a counter that holds ``rows_shuffled``, ``bytes_shuffled`` and ``rows_written`` once the block ends.
 
     ``write_memory`` is what the tasks that wrote rows took for sorting and hashing, in bytes.
+    ``tasks`` counts all that finished.
     """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -23,6 +24,7 @@ def work_done(spark):
         # Spark forgets skipped stages first.
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work["tasks"] += stage.numCompleteTasks()
             work["rows_shuffled"] += stage.shuffleWriteRecords()
             work["bytes_shuffled"] += stage.shuffleWriteBytes()
             work["rows_written"] += stage.outputRecords()
